@@ -1,0 +1,76 @@
+"""Runs step-by-step algorithms whose components do not affect each other.
+
+Such an algorithm needs as many steps as its longest chain has links, and a step in Spark costs a
+few shuffles however little is left. Most components are tiny, though. So they are packed into
+tasks that run them to the end, and only components too large for a task go on in Spark.
+"""
+
+from collections.abc import Callable
+from itertools import count
+from math import ceil
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+from idloom.functions.frames import aggregate, derive, local_frame, stack
+from idloom.functions.shipping import ship_with_tasks
+from idloom.graph.components import entity_components
+from idloom.operators.skew import spread_join
+from idloom.sources.workspace import materialize, materialize_counted, materialize_measured
+
+ship_with_tasks(__name__)
+
+# Takes the open pairs and the step's number. Gives the rows it settled and the pairs still open,
+# or None if it can settle nothing more.
+Step = Callable[[DataFrame, int], tuple[DataFrame, DataFrame] | None]
+# Takes the open pairs of whole components and the next step's number. Gives all that is left to settle.
+Finish = Callable[[pd.DataFrame, int], pd.DataFrame]
+
+
+def settle(
+    pairs: DataFrame, step: Step, finish: Finish, schema: str, task_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """All settled rows, and the pairs of large components on which `step` gave up, if any."""
+    settled = [local_frame(pairs.sparkSession, [], schema)]
+    open_pairs: DataFrame | None = pairs
+    for step_no in count(1):
+        progress = None if open_pairs is None else step(open_pairs, step_no)
+        if progress is None:
+            break
+        settled.append(progress[0])
+        open_pairs, n_open = materialize_counted(progress[1])
+        # Large components fall apart as they are worked off. Look again after 1, 2, 4, ... steps.
+        if n_open <= task_rows or step_no.bit_count() == 1:
+            packed, open_pairs = _pack(open_pairs, n_open, task_rows)
+            settled.append(_finish_packs(packed, finish, step_no + 1, schema))
+    return stack(*settled), open_pairs
+
+
+def _pack(pairs: DataFrame, n_pairs: int, task_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The pairs of small components with their `pack` number, and those of large ones, if any."""
+    if n_pairs <= task_rows:
+        return derive(pairs, pack="0"), None
+    joined = spread_join(pairs, entity_components(pairs, task_rows), ["entity"], "left")
+    labelled = materialize(derive(joined, component="coalesce(component, entity)"))
+    large = aggregate(labelled, ["component"], size="count(*)").where(f"size > {task_rows}")
+    pack = f"if(size IS NULL, pmod(xxhash64(component), {ceil(4 * n_pairs / task_rows)}), NULL) AS pack"
+    packed, seen = materialize_measured(
+        spread_join(labelled, large, ["component"], "left").selectExpr(*pairs.columns, pack),
+        n_large="count_if(pack IS NULL)",
+    )
+    return packed.where("pack IS NOT NULL"), packed.where("pack IS NULL").drop("pack") if seen["n_large"] else None
+
+
+def _finish_packs(packed: DataFrame, finish: Finish, step_no: int, schema: str) -> DataFrame:
+    def finish_pack(pack: pd.DataFrame) -> pd.DataFrame:
+        return finish(pack, step_no)
+
+    return packed.groupBy("pack").applyInPandas(finish_pack, schema)
+
+
+def partners(pack: pd.DataFrame, side: str, other_side: str) -> dict[object, list]:
+    """For use inside a task: each value of one column with the values it is paired with."""
+    found: dict[object, list] = {}
+    for value, partner in zip(pack[side].tolist(), pack[other_side].tolist()):
+        found.setdefault(value, []).append(partner)
+    return found
