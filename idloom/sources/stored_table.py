@@ -180,3 +180,11 @@ def publish(rows: DataFrame, root: str) -> DataFrame:
     table = StoredTable(rows.sparkSession, root, rows.schema)
     table.overwrite(rows)
     return table.read()
+
+
+def read_published(spark: SparkSession, root: str) -> DataFrame:
+    """The current rows of any stored Parquet table, with the columns that its files have."""
+    folders = StoredTable(spark, root, StructType()).folders()
+    if not folders:
+        raise LoadError(f"Nothing is stored at {root}")
+    return spark.read.option("recursiveFileLookup", True).parquet(*folders)
