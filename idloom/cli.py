@@ -16,6 +16,7 @@ from idloom.errors import LoadError
 from idloom.jobs import archive, ingest, learning, linking, profiles, refresh, review, steps, streams, tangles, upkeep
 from idloom.jobs.inputs import name_book
 from idloom.operators.names import NameBook
+from idloom.plans.intake import read_bulk_files, read_response_files
 from idloom.plans.load import Load, Step
 from idloom.plans.maintenance import append_lines, drop_namespace, export_registry
 from idloom.schemas import FEED, REGISTRY, TABLES
@@ -79,10 +80,14 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.run_id:
         load = replace(load, run_id=args.run_id)
 
-    if args.responses:
+    if args.xml_files:
+        load.run_from_responses(read_response_files(spark, args.xml_files, args.date.date()))
+    elif args.responses:
         load.run_from_responses(spark.read.schema(TABLES["search_responses"]).parquet(args.responses))
+    elif args.id_list:
+        load.run(read_id_list(spark, args.id_list))
     else:
-        load.run(read_id_list(spark, args.id_list) if args.id_list else spark.read.schema(FEED).parquet(args.feed))
+        load.run(spark.read.schema(FEED).parquet(args.feed))
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,8 +95,7 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> None:
-    lines = spark.read.schema(TABLES["bulk_lines"]).parquet(args.lines)
-    append_lines(lines, _existing_registry(spark, args), args.output)
+    append_lines(read_bulk_files(spark, args.files), _existing_registry(spark, args), args.output)
 
 
 def _delete(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,7 +103,12 @@ def _delete(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    log.info("The bulk files are in %s", *export_registry(_existing_registry(spark, args).read(), args.output).folders())
+    exported = export_registry(_existing_registry(spark, args).read(), args.output)
+    log.info("The bulk files are in %s", *exported.folders())
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    _existing_registry(spark, args).restore(args.version)
 
 
 def _existing_registry(spark: SparkSession, args: argparse.Namespace) -> StoredRegistry:
@@ -142,12 +151,14 @@ def _parser() -> argparse.ArgumentParser:
 
     importing = command("import", _import, "store a registry so that it can be loaded into", stored)
     importing.add_argument("--rows", required=True, help="Parquet table of registry rows")
-    append = command("append", _append, "append bulk lines to a stored registry", stored, output)
-    append.add_argument("--lines", required=True, help="Parquet table of bulk lines")
+    append = command("append", _append, "append bulk files to a stored registry", stored, output)
+    append.add_argument("--files", required=True, help="bulk file or folder of bulk files")
     delete = command("delete", _delete, "delete one namespace from a stored registry", stored)
     delete.add_argument("--names", required=True, help="folder of the three name tables")
     delete.add_argument("--namespace", required=True, help="exact name of the namespace")
     command("export", _export, "dump a stored registry as bulk files", stored, output)
+    restore = command("restore", _restore, "undo changes by going back to an earlier version", stored)
+    restore.add_argument("--version", type=int, required=True, help="number of a file in the registry's commits folder")
     return parser
 
 
@@ -155,6 +166,7 @@ def _add_load_arguments(load: argparse.ArgumentParser) -> None:
     feed = load.add_mutually_exclusive_group(required=True)
     feed.add_argument("--id-list", help="text file or folder with one ID per line")
     feed.add_argument("--feed", help="Parquet table with the column ext_id")
+    feed.add_argument("--xml-files", help="downloaded XML search response or folder of them")
     feed.add_argument("--responses", help="Parquet table of XML search responses")
     place = load.add_mutually_exclusive_group(required=True)
     place.add_argument("--registry", help="folder of the stored registry")

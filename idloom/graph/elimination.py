@@ -32,7 +32,18 @@ def _claim(pairs: DataFrame, round_no: int) -> tuple[DataFrame, DataFrame] | Non
     if not n_claimed:
         return None
     won = claimed.where("n_claims = 1").selectExpr("id AS match_key", "entity AS entity_key", f"{round_no} AS round_no")
-    return won, spread_join(pairs, claimed.select("entity"), ["entity"], "left_anti")
+    left = spread_join(pairs, claimed.select("entity"), ["entity"], "left_anti")
+    return won, _without_stuck_ids(materialize(left)) if round_no == 1 else left
+
+
+def _without_stuck_ids(pairs: DataFrame) -> DataFrame:
+    """An ID with two entities that no other ID could take will never claim, and so affects nothing.
+
+    This removes placeholder IDs, which would otherwise hold a huge component together.
+    """
+    uncontested = aggregate(pairs, ["entity"], id="min(id)", n_ids="count(*)").where("n_ids = 1")
+    stuck = aggregate(uncontested, ["id"], n_entities="count(*)").where("n_entities > 1")
+    return spread_join(pairs, stuck, ["id"], "left_anti")
 
 
 def _claim_to_the_end(pack: pd.DataFrame, round_no: int) -> pd.DataFrame:

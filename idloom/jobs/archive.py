@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from idloom.jobs.inputs import output_folder, read_scope
 from idloom.operators.history import judge_past_runs, link_periods, rejection_ages, run_changes, run_totals
-from idloom.operators.matching import judge_feed
 from idloom.settings import STANDARD, LoadSettings
 from idloom.sources.stored_table import publish
 from idloom.sources.tables import read_table
@@ -26,9 +25,8 @@ def link_history(
 
 def discrepancy_aging(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
     """Tell new rejections from old ones: how often each ID rejected today was rejected before."""
-    scope = read_scope(spark, data_dir, settings)
-    past = judge_past_runs(read_table(spark, data_dir, "feed_archive"), scope)
-    return rejection_ages(judge_feed(read_table(spark, data_dir, "feed"), scope), past)
+    feed, archive = read_table(spark, data_dir, "feed"), read_table(spark, data_dir, "feed_archive")
+    return rejection_ages(feed, archive, read_scope(spark, data_dir, settings))
 
 
 def feed_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from idloom.jobs.inputs import name_book, output_folder, read_scope
 from idloom.models.anomalies import rank_unusual_ids
 from idloom.models.dropout import backtest_dropouts, forecast_dropouts
-from idloom.models.namespaces import predict_namespaces, train_rules
+from idloom.models.namespaces import describe_ids, predict_namespaces, train_rules
 from idloom.operators.matching import unknown_spellings
 from idloom.operators.names import namespace
 from idloom.settings import STANDARD, LoadSettings
 from idloom.sources.stored_table import publish
 from idloom.sources.tables import read_table
+from idloom.sources.workspace import materialize
 
 NAMESPACE_RULES = "namespace_rules"
 
@@ -20,9 +21,10 @@ def namespace_classifier(spark: SparkSession, data_dir: str, *, output_dir: str
 
     A fifth of the rows are `held_out` of training, so their predictions show how good the model is.
     """
-    rows = read_table(spark, data_dir, "registry").selectExpr(
+    labelled = read_table(spark, data_dir, "registry").selectExpr(
         "row_key", "ext_id", "namespace_key", "row_key % 5 = 0 AS held_out"
     )
+    rows = materialize(describe_ids(labelled).drop("ext_id"))
     rules = publish(train_rules(rows.where("NOT held_out")), f"{output_folder(spark, output_dir)}/{NAMESPACE_RULES}")
     return predict_namespaces(rows, rules).select("row_key", "namespace_key", "held_out", "predicted_key")
 
@@ -31,10 +33,10 @@ def unmatched_routing(
     spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
     """Guess from its spelling which namespace each unknown feed ID was meant for."""
-    registry = read_table(spark, data_dir, "registry")
+    registry = describe_ids(read_table(spark, data_dir, "registry"))
     rules = publish(train_rules(registry), f"{output_folder(spark, output_dir)}/{NAMESPACE_RULES}")
     unknown = unknown_spellings(read_table(spark, data_dir, "feed"), read_scope(spark, data_dir, settings))
-    return predict_namespaces(unknown.select("ext_id", "n_feed"), rules)
+    return predict_namespaces(materialize(describe_ids(unknown.select("ext_id", "n_feed"))), rules)
 
 
 def feed_dropout_model(spark: SparkSession, data_dir: str) -> DataFrame:

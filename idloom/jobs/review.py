@@ -17,9 +17,8 @@ TRANSLATIONS = {"register_id": "Marker Register", "model_id": "Gene Model", "pro
 
 def conflict_evidence(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
     """Show the registry rows behind each ambiguous or shared ID, with who entered them and when."""
-    scope = read_scope(spark, data_dir, settings)
-    verdicts = judge_feed(read_table(spark, data_dir, "feed"), scope)
-    return curation.conflict_evidence(verdicts, scope, read_table(spark, data_dir, "load_users"))
+    feed, users = read_table(spark, data_dir, "feed"), read_table(spark, data_dir, "load_users")
+    return curation.conflict_evidence(feed, read_scope(spark, data_dir, settings), users)
 
 
 def unmatched_elsewhere(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:

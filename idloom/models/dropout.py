@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from idloom.functions.frames import aggregate, derive, local_frame
 from idloom.operators.history import listing_records, run_dates
+from idloom.operators.skew import join_small
 from idloom.sources.workspace import materialize, materialize_measured
 
 # The behaviour of an ID, from the record of its `past` up to a run that lists it.
@@ -56,7 +57,7 @@ def _score(records: DataFrame, n_known: int) -> DataFrame:
     known = derive(records, past=f"concat({', '.join(listed[run] for run in sound)})")
 
     current = derive(known.where("endswith(past, '1')"), **_BEHAVIOUR)
-    return current.join(materialize(_group_risks(known)), list(_BEHAVIOUR))
+    return join_small(current, materialize(_group_risks(known)), list(_BEHAVIOUR))
 
 
 def _group_risks(known: DataFrame) -> DataFrame:

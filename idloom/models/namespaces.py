@@ -10,8 +10,7 @@ from idloom.errors import LoadError
 from idloom.functions.frames import aggregate, derive
 from idloom.functions.ids import id_shape, id_stem
 from idloom.operators.matching import fold_ids
-from idloom.operators.skew import leading, spread_join
-from idloom.sources.workspace import materialize
+from idloom.operators.skew import join_small, leading, spread_join
 
 _TRAITS = ["shape", "stem", "size"]
 # From the most detailed pattern to the one that fits every ID.
@@ -20,9 +19,15 @@ _PATTERNS = "array(array(shape, stem, string(size)), array(shape, stem), array(s
 MIN_SUPPORT = 3
 
 
+def describe_ids(rows: DataFrame) -> DataFrame:
+    """Add the traits of `ext_id` that the model goes by. Both training and prediction start from these."""
+    described = fold_ids(rows).withColumns({"shape": id_shape("match_key"), "stem": id_stem("match_key")})
+    return derive(described, size="length(match_key)").drop("match_key")
+
+
 def train_rules(labelled: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
-    """Learn from `ext_id` and `namespace_key`: per `pattern`, a `predicted_key` and its `confidence`."""
-    counts = aggregate(_with_traits(labelled), [*_TRAITS, "namespace_key"], n_rows="count(*)")
+    """Learn from described IDs and their `namespace_key`: per `pattern`, a `predicted_key` and its `confidence`."""
+    counts = aggregate(labelled, [*_TRAITS, "namespace_key"], n_rows="count(*)")
     votes = aggregate(derive(counts, pattern=f"explode({_PATTERNS})"), ["pattern", "namespace_key"], n="sum(n_rows)")
     rules = aggregate(
         votes,
@@ -34,18 +39,10 @@ def train_rules(labelled: DataFrame, min_support: int = MIN_SUPPORT) -> DataFram
     return rules.where(f"support >= {min_support} OR size(pattern) = 0")
 
 
-def predict_namespaces(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the `predicted_key` of each distinct row's `ext_id`, and the `confidence` of the rule used."""
-    if rules.isEmpty() and not rows.isEmpty():
+def predict_namespaces(described: DataFrame, rules: DataFrame) -> DataFrame:
+    """Replace the traits of each distinct row by a `predicted_key` and the `confidence` of its rule."""
+    if rules.isEmpty() and not described.isEmpty():
         raise LoadError("The namespace model was trained on no rows")
-    described = materialize(_with_traits(rows))
     patterns = derive(described.select(*_TRAITS).distinct(), pattern=f"explode({_PATTERNS})")
-    # Every pattern falls back on the last rule, so only the applicable ones are compared.
-    best = leading(patterns.join(rules, "pattern"), _TRAITS, "size(pattern) DESC")
-    predicted = spread_join(described, best.select(*_TRAITS, "predicted_key", "confidence"), _TRAITS)
-    return predicted.select(*rows.columns, "predicted_key", "confidence")
-
-
-def _with_traits(rows: DataFrame) -> DataFrame:
-    described = fold_ids(rows).withColumns({"shape": id_shape("match_key"), "stem": id_stem("match_key")})
-    return derive(described, size="length(match_key)").drop("match_key")
+    best = leading(join_small(patterns, rules, ["pattern"]), _TRAITS, "size(pattern) DESC")
+    return spread_join(described, best.select(*_TRAITS, "predicted_key", "confidence"), _TRAITS).drop(*_TRAITS)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from idloom.functions.frames import aggregate, stack
 from idloom.operators.matching import fold_ids
 from idloom.operators.numbering import number_rows
-from idloom.operators.skew import repeat_rows
+from idloom.operators.skew import join_small, repeat_rows
 from idloom.settings import CatalogSearch
 
 
@@ -18,7 +18,7 @@ def search_catalog(catalog: DataFrame, search: CatalogSearch) -> DataFrame:
 
 def search_for_loads(catalog: DataFrame, loads: DataFrame) -> DataFrame:
     """The hits of every load's `db`, `organism` and `tag`, in one pass over the catalog."""
-    hits = catalog.join(loads, ["db", "organism"]).where("array_contains(tags, tag)")
+    hits = join_small(catalog, loads, ["db", "organism"]).where("array_contains(tags, tag)")
     return hits.drop("db", "organism", "tags", "tag")
 
 

@@ -7,32 +7,34 @@ from pyspark.sql import functions as F
 
 from idloom.functions.frames import aggregate, stack
 from idloom.functions.ids import normal_form
-from idloom.operators.matching import fold_ids, index_scope
+from idloom.operators.matching import fold_ids, index_scope, judge_feed
+from idloom.operators.names import with_name
 from idloom.operators.skew import leading, spread_join
+from idloom.sources.workspace import materialize
 
 
-def conflict_evidence(verdicts: DataFrame, scope: DataFrame, users: DataFrame) -> DataFrame:
+def conflict_evidence(feed: DataFrame, scope: DataFrame, users: DataFrame) -> DataFrame:
     """Each rejected spelling with every scope row it matches, that row's author and its entity's size."""
-    rows = scope.selectExpr("row_key", "match_key", "entity_key", "created_by AS user_key", "created_on")
-    pairs = aggregate(scope, ["entity_key", "match_key"], n_rows="count(*)")
+    rows = materialize(scope.select("row_key", "match_key", "entity_key", "created_by", "created_on"))
+    rejected = judge_feed(feed, rows).where("NOT accepted").select("ext_id", "match_key")
     # Whichever ID the feed listed, the smallest other one is among the entity's smallest two.
     smallest = aggregate(
-        leading(pairs, ["entity_key"], "match_key", keep=2),
+        leading(rows.select("entity_key", "match_key").distinct(), ["entity_key"], "match_key", keep=2),
         ["entity_key"],
         first_id="min(match_key)",
         second_id="min(if(place = 2, match_key, NULL))",
     )
-    crowded = aggregate(scope, ["entity_key"], entity_rows="count(*)").where("entity_rows > 1")
+    crowded = aggregate(rows, ["entity_key"], entity_rows="count(*)").where("entity_rows > 1")
 
-    behind = spread_join(rows, verdicts.where("NOT accepted").select("ext_id", "match_key"), ["match_key"])
+    behind = spread_join(rows, rejected, ["match_key"])
     described = spread_join(behind, crowded.join(smallest, "entity_key"), ["entity_key"], "left", like=rows)
-    return described.join(users, "user_key", "left").selectExpr(
+    return with_name(described, "created_by", users, "user_name").selectExpr(
         "ext_id",
         "row_key",
         "entity_key",
         "coalesce(entity_rows, 1) AS entity_rows",
         "if(first_id = match_key, second_id, first_id) AS other_id",
-        "name AS user_name",
+        "user_name",
         "created_on",
     )
 
@@ -43,15 +45,14 @@ def registered_elsewhere(
     """The namespaces and entity types under which the registry does hold the `unknown` spellings."""
     rows = fold_ids(registry).select("row_key", "match_key", "namespace_key", "entity_type_key", "entity_key")
     places = aggregate(
-        spread_join(rows, unknown.select("ext_id", "match_key"), ["match_key"]),
+        spread_join(rows, materialize(unknown.select("ext_id", "match_key")), ["match_key"]),
         ["ext_id", "namespace_key", "entity_type_key"],
         n_rows="count(*)",
         n_entities="count(DISTINCT entity_key)",
     )
-    return (
-        places.join(namespaces.withColumnRenamed("name", "namespace_name"), "namespace_key", "left")
-        .join(entity_types.withColumnRenamed("name", "type_name"), "entity_type_key", "left")
-        .select("ext_id", "namespace_key", "entity_type_key", "namespace_name", "type_name", "n_rows", "n_entities")
+    named = with_name(places, "namespace_key", namespaces, "namespace_name")
+    return with_name(named, "entity_type_key", entity_types, "type_name").select(
+        "ext_id", "namespace_key", "entity_type_key", "namespace_name", "type_name", "n_rows", "n_entities"
     )
 
 

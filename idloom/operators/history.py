@@ -6,13 +6,15 @@ There is at most one run a day, so a list of runs stays small however long the r
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idloom.functions.frames import aggregate, derive, local_frame
-from idloom.operators.matching import TOTALS, decide, fold_ids
-from idloom.operators.skew import leading
+from idloom.functions.frames import aggregate, derive, local_frame, stack
+from idloom.operators.matching import TOTALS, count_spellings, decide, fold_ids
+from idloom.operators.skew import join_small, leading
 from idloom.sources.workspace import materialize_measured
 
 # Stands in for a missing creation date: such a row is taken to have always been there.
 _ALWAYS = "DATE '0001-01-01'"
+# The run date under which today's feed sees the whole scope.
+_TODAY = "DATE '9999-12-31'"
 
 
 def run_dates(archive: DataFrame) -> list:
@@ -42,20 +44,16 @@ def scope_timeline(scope: DataFrame) -> DataFrame:
     Rows are only ever added to a scope, so these three dates give its state on any day, and the
     scope need not be copied for each run. `entity_key` is that of the ID's oldest row.
     """
-    rows = scope.selectExpr("row_key", "match_key", "entity_key", f"coalesce(created_on, {_ALWAYS}) AS since")
+    rows = scope.selectExpr("match_key", "entity_key", f"coalesce(created_on, {_ALWAYS}) AS since")
     # An entity's oldest row is shared once the second one arrives; any other is shared at once.
-    oldest = aggregate(
-        leading(rows, ["entity_key"], "since, row_key", keep=2),
-        ["entity_key"],
-        row_key="min(if(place = 1, row_key, NULL))",
-        joined_on="min(if(place = 2, since, NULL))",
-    ).selectExpr("row_key", "joined_on", "true AS is_oldest")
+    first_two = leading(rows, ["entity_key"], "since, match_key", keep=2)
+    oldest = derive(first_two, joined_on="lead(since) OVER (PARTITION BY entity_key ORDER BY since, match_key, place)")
     days = aggregate(
-        rows.join(oldest, "row_key", "left"),
+        stack(rows, oldest.where("place = 1")),
         ["match_key", "since"],
-        n_rows="count(*)",
+        n_rows="count_if(place IS NULL)",
         entity_key="min(entity_key)",
-        shared_from="min(if(is_oldest, joined_on, since))",
+        shared_from="if(count_if(place IS NULL) > count(place), since, min(joined_on))",
     )
     return aggregate(
         derive(days, n_so_far="sum(n_rows) OVER (PARTITION BY match_key ORDER BY since)"),
@@ -69,8 +67,12 @@ def scope_timeline(scope: DataFrame) -> DataFrame:
 
 def judge_past_runs(archive: DataFrame, scope: DataFrame) -> DataFrame:
     """The verdict on each run's spellings against the scope of that day; `n_matches` stops at 2."""
+    return _judge_as_of_run(run_spellings(archive), scope)
+
+
+def _judge_as_of_run(spellings: DataFrame, scope: DataFrame) -> DataFrame:
     matched = derive(
-        run_spellings(archive).join(scope_timeline(scope), "match_key", "left"),
+        spellings.join(scope_timeline(scope), "match_key", "left"),
         n_matches="CASE WHEN ambiguous_from <= run_date THEN 2 WHEN known_from <= run_date THEN 1 END",
         shares_entity="shared_from <= run_date",
     )
@@ -98,7 +100,7 @@ def link_periods(past_verdicts: DataFrame) -> DataFrame:
     # Within an unbroken series the run number and the row number rise together.
     series = "run - row_number() OVER (PARTITION BY ext_id, entity_key ORDER BY run)"
     periods = aggregate(
-        derive(accepted.join(calendar, "run_date"), series=series),
+        derive(join_small(accepted, calendar, ["run_date"]), series=series),
         ["ext_id", "entity_key", "series"],
         valid_from="min(run_date)",
         valid_to="max_by(next_run, run)",
@@ -107,17 +109,21 @@ def link_periods(past_verdicts: DataFrame) -> DataFrame:
     return periods.select("ext_id", "valid_from", "valid_to", "entity_key", "n_runs")
 
 
-def rejection_ages(verdicts: DataFrame, past_verdicts: DataFrame) -> DataFrame:
-    """How each spelling that is rejected today fared in the runs that listed it."""
-    listings = verdicts.where("NOT accepted").select("ext_id").join(past_verdicts, "ext_id", "left")
-    return aggregate(
-        listings,
-        ["ext_id"],
-        n_listed="int(count(run_date))",
-        n_rejected="int(count_if(NOT accepted))",
-        first_rejected="min(if(NOT accepted, run_date, NULL))",
-        last_accepted="max(if(accepted, run_date, NULL))",
+def rejection_ages(feed: DataFrame, archive: DataFrame, scope: DataFrame) -> DataFrame:
+    """How each spelling that today's feed has rejected fared in the runs that listed it."""
+    spellings = stack(run_spellings(archive), derive(count_spellings(feed), run_date=_TODAY, today="true"))
+    verdicts = derive(_judge_as_of_run(spellings, scope), was_accepted="if(today, NULL, accepted)")
+    # The verdicts are already partitioned by match key, so grouping by it as well saves a shuffle.
+    ages = aggregate(
+        verdicts,
+        ["match_key", "ext_id"],
+        rejected_today="bool_or(today AND NOT accepted)",
+        n_listed="int(count(was_accepted))",
+        n_rejected="int(count_if(NOT was_accepted))",
+        first_rejected="min(if(NOT was_accepted, run_date, NULL))",
+        last_accepted="max(if(was_accepted, run_date, NULL))",
     )
+    return ages.where("rejected_today").drop("match_key", "rejected_today")
 
 
 def run_changes(archive: DataFrame) -> DataFrame:

@@ -5,14 +5,17 @@ from pyspark.sql import DataFrame
 from idloom.functions.frames import aggregate
 from idloom.operators.links import split_ids
 from idloom.operators.matching import fold_ids
+from idloom.operators.names import with_name
+from idloom.operators.profiling import with_names
 from idloom.operators.skew import spread_join
+from idloom.sources.workspace import materialize
 
 # Each problem that a registry row can have, and the condition that shows it.
 _PROBLEMS = {
-    "unknown_namespace": "namespace_key_known IS NULL",
-    "unknown_type": "entity_type_key_known IS NULL",
-    "unknown_user": """(created_by IS NOT NULL AND created_by_known IS NULL)
-                       OR (modified_by IS NOT NULL AND modified_by_known IS NULL)""",
+    "unknown_namespace": "namespace_name IS NULL",
+    "unknown_type": "type_name IS NULL",
+    "unknown_user": """(created_by IS NOT NULL AND user_name IS NULL)
+                       OR (modified_by IS NOT NULL AND editor_name IS NULL)""",
     "bad_flag": "(is_private IN (0, 1) AND is_preferred IN (0, 1)) IS NOT TRUE",
     "missing_audit": "created_by IS NULL OR modified_by IS NULL OR created_on IS NULL OR modified_on IS NULL",
     "date_order": "modified_on < created_on",
@@ -23,16 +26,9 @@ def integrity_problems(
     registry: DataFrame, namespaces: DataFrame, entity_types: DataFrame, users: DataFrame
 ) -> DataFrame:
     """One row per `row_key` and `problem`, found in a single pass over the registry."""
-    lookups = {
-        "namespace_key": namespaces.select("namespace_key"),
-        "entity_type_key": entity_types.select("entity_type_key"),
-        "created_by": users.selectExpr("user_key AS created_by"),
-        "modified_by": users.selectExpr("user_key AS modified_by"),
-    }
-    for column, keys in lookups.items():
-        registry = registry.join(keys.selectExpr(column, f"true AS {column}_known"), column, "left")
+    named = with_name(with_names(registry, namespaces, entity_types, users), "modified_by", users, "editor_name")
     found = ", ".join(f"if({condition}, '{problem}', NULL)" for problem, condition in _PROBLEMS.items())
-    return registry.selectExpr("row_key", f"explode(array({found})) AS problem").where("problem IS NOT NULL")
+    return named.selectExpr("row_key", f"explode(array({found})) AS problem").where("problem IS NOT NULL")
 
 
 def corrected_splits(registry: DataFrame) -> DataFrame:
@@ -53,7 +49,7 @@ def repeated_rows(registry: DataFrame) -> DataFrame:
     groups = aggregate(
         rows, same, n_rows="count(*)", kept_key="coalesce(min(if(is_preferred = 1, row_key, NULL)), min(row_key))"
     )
-    members = spread_join(rows.select("row_key", *same), groups.where("n_rows > 1"), same)
+    members = spread_join(rows.select("row_key", *same), materialize(groups.where("n_rows > 1")), same)
     return members.where("row_key <> kept_key").select("row_key", "kept_key")
 
 
@@ -64,7 +60,7 @@ def case_collisions(registry: DataFrame) -> DataFrame:
     ids = aggregate(spellings, ["namespace_key", "match_key"], n_spellings="count(*)")
     colliding = spread_join(
         rows.select("row_key", "namespace_key", "match_key", "ext_id", "entity_type_key", "entity_key"),
-        ids.where("n_spellings > 1"),
+        materialize(ids.where("n_spellings > 1")),
         ["namespace_key", "match_key"],
         "left_semi",
     )

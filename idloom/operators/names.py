@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from idloom.errors import NameLookupError
 from idloom.functions.frames import stack
+from idloom.operators.skew import join_small
 from idloom.schemas import TABLES
 from idloom.settings import LoadSettings
 
@@ -53,6 +54,11 @@ def load_names(settings: LoadSettings) -> list[Name]:
     ]
 
 
+def with_name(rows: DataFrame, key: str, name_table: DataFrame, name: str) -> DataFrame:
+    """Add the column `name` with what a name table calls each row's `key`; null if it is unknown."""
+    return join_small(rows, name_table.toDF(key, name), [key], "left")
+
+
 class NameBook:
     """The three small name tables; `read_table` gives one of them by its table name."""
 

@@ -4,19 +4,17 @@ from pyspark.sql import DataFrame
 
 from idloom.functions.frames import aggregate, stack
 from idloom.operators.matching import fold_ids
-from idloom.operators.names import LoadKeys
+from idloom.operators.names import LoadKeys, with_name
 from idloom.operators.skew import leading
 from idloom.sources.workspace import materialize
 
 
 def with_names(registry: DataFrame, namespaces: DataFrame, entity_types: DataFrame, users: DataFrame) -> DataFrame:
     """Add `namespace_name`, `type_name` and the author's `user_name`; an unknown key has none."""
-    return (
-        registry.join(namespaces.toDF("namespace_key", "namespace_name"), "namespace_key", "left")
-        .join(entity_types.toDF("entity_type_key", "type_name"), "entity_type_key", "left")
-        .join(users.toDF("created_by", "user_name"), "created_by", "left")
-        .selectExpr(*registry.columns, "namespace_name", "type_name", "user_name")
-    )
+    named = with_name(registry, "namespace_key", namespaces, "namespace_name")
+    named = with_name(named, "entity_type_key", entity_types, "type_name")
+    named = with_name(named, "created_by", users, "user_name")
+    return named.selectExpr(*registry.columns, "namespace_name", "type_name", "user_name")
 
 
 def key_usage(registry: DataFrame, keys: LoadKeys) -> DataFrame:
@@ -112,5 +110,5 @@ def monthly_activity(registry: DataFrame, users: DataFrame) -> DataFrame:
         n_created="count_if(NOT is_edit)",
         n_edited="count_if(is_edit)",
     )
-    named = counts.join(users, "user_key", "left")
-    return named.selectExpr("user_key", "namespace_key", "month", "name AS user_name", "n_created", "n_edited")
+    named = with_name(counts, "user_key", users, "user_name")
+    return named.select("user_key", "namespace_key", "month", "user_name", "n_created", "n_edited")

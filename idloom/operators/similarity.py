@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from idloom.functions.frames import aggregate, derive
 from idloom.operators.matching import fold_ids
-from idloom.operators.skew import spread_join
+from idloom.operators.skew import join_small, spread_join
 from idloom.sources.workspace import materialize
 
 # Signatures of a `match_key` at the position `at`. A gap stands for any one character.
@@ -44,7 +44,7 @@ def _positions(ids: DataFrame, others: DataFrame) -> DataFrame:
     """One row per position `at` of each ID whose length is within one of some other ID's."""
     sizes = others.selectExpr("length(match_key) AS size").distinct()
     reachable = materialize(sizes.selectExpr("explode(array(size - 1, size, size + 1)) AS size"))
-    sized = derive(ids, size="length(match_key)").join(reachable, "size", "left_semi")
+    sized = join_small(derive(ids, size="length(match_key)"), reachable, ["size"], "left_semi")
     return derive(sized, at="explode(sequence(0, size))")
 
 

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from idloom.functions.frames import aggregate, derive
 
 # A key is hot from about this many rows on.
-HOT_ROWS = 100_000
+HOT_ROWS = 10_000
 # A key that is not among this many heaviest holds under a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
 # Key frequencies are estimated at a rate that shows a barely hot key this many times.
-_SIGHTINGS = 50
+_SIGHTINGS = 20
+# A table is broadcast on request only if its files or rows take no more than this.
+_BROADCAST_BYTES = 8 * 2**20
 # One task makes at most this many copies of a row at a time.
-_COPIES_PER_BLOCK = 100_000
+_COPIES_PER_BLOCK = 10_000
 
 
 def spread_join(
@@ -41,15 +43,40 @@ def spread_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of the lookup rows")
     key_hash = f"xxhash64({', '.join(on)})"
-    hot = _hot_hashes(rows if like is None else like, key_hash, hot_rows)
-    if not hot:
+    sightings = _hot_keys(rows if like is None else like, key_hash, hot_rows)
+    if not sightings:
         return rows.join(lookup, list(on), how)
-    n_salts = f"if({key_hash} IN ({', '.join(f'{value}L' for value in hot)}), {4 * _shuffle_width(rows)}, 1)"
+    # The heavier a key, the more salts it gets, up to a few per shuffle partition.
+    most_salts = 4 * _shuffle_width(rows)
+    hot = ", ".join(f"{key}L" for key in sightings)
+    salts = ", ".join(f"{key}L, {min(n, most_salts)}" for key, n in sightings.items())
+    n_salts = f"if({key_hash} IN ({hot}), map({salts})[{key_hash}], 1)"
     salted = derive(rows, salt=f"pmod(xxhash64({', '.join(rows.columns)}), {n_salts})")
     copied = derive(lookup, salt=f"explode(sequence(0L, {n_salts} - 1))")
     return salted.join(copied, [*on, "salt"], how).drop("salt")
 
 
+def join_small(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a table that should not grow with the data, such as names, settings or a calendar.
+
+    Such a table has few keys, so all of them are hot. It is broadcast if its size bears out that
+    it is small, and otherwise joined like any other.
+    """
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size <= _BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(on), how)
+    return spread_join(rows, table, on, how)
+
+
+def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal an input of few splits out by its unique `key`, ahead of work that is costly per row.
+
+    A compressed file can hold minutes of parsing in one split. A large input is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < 2 * cores else rows
+
+
 def leading(rows: DataFrame, by: Sequence[str], order: str, keep: int = 1) -> DataFrame:
     """The first `keep` rows of each group in the SQL `order`, with their `place` from 1.
 
@@ -71,11 +98,12 @@ def repeat_rows(rows: DataFrame, times: str, block: int = _COPIES_PER_BLOCK) ->
     return copies.drop("first_copy", times)
 
 
-def _hot_hashes(rows: DataFrame, key_hash: str, hot_rows: int) -> list[int]:
+def _hot_keys(rows: DataFrame, key_hash: str, hot_rows: int) -> dict[int, int]:
+    """The hashes of the hot keys, heaviest first, with how often each was sighted."""
     rate = min(1.0, _SIGHTINGS / hot_rows)
     sighted = rows.sample(rate, seed=0).selectExpr(f"{key_hash} AS key_hash")
     frequent = aggregate(sighted, ["key_hash"], n="count(*)").where(f"n >= {rate * hot_rows}")
-    return [row.key_hash for row in frequent.orderBy(F.desc("n")).take(_MOST_HOT_KEYS)]
+    return dict(frequent.orderBy(F.desc("n")).take(_MOST_HOT_KEYS))
 
 
 def _shuffle_width(rows: DataFrame) -> int:

@@ -16,6 +16,7 @@ from idloom.operators.links import link_records
 from idloom.operators.matching import count_spellings, findings, fold_ids, index_scope, judge_spellings
 from idloom.operators.names import LoadKeys, NameBook, load_names
 from idloom.operators.numbering import number_rows
+from idloom.operators.skew import join_small
 from idloom.settings import LoadSettings, ReportWording
 from idloom.sources.registry import RegistryStore
 from idloom.sources.stored_table import publish
@@ -80,13 +81,13 @@ class ConfiguredLoads:
         if running:
             accepted = verdicts.where("accepted").select("load_id", "ext_id", "entity_key")
             numbered = number_rows(accepted, ["load_id", "ext_id"], "row_key", start=registry.next_key())
-            registry.replace(link_records(numbered.join(placement, "load_id"), load_date), targets)
-        return registry.read(targets).join(placement.select("load_id", "namespace_key"), "namespace_key")
+            registry.replace(link_records(join_small(numbered, placement, ["load_id"]), load_date), targets)
+        return join_small(registry.read(targets), placement.select("load_id", "namespace_key"), ["namespace_key"])
 
     def _judge(self, catalog: DataFrame, registry: DataFrame) -> DataFrame:
         hits = search_for_loads(catalog, self._loads.select("load_id", "db", "organism", "tag", *_SCOPE))
         of_sources = registry.where(F.col("namespace_key").isin(self._sources))
-        scopes = fold_ids(of_sources.join(self._loads, _SCOPE, "left_semi"))
+        scopes = fold_ids(join_small(of_sources, self._loads, _SCOPE, "left_semi"))
         return judge_spellings(count_spellings(hits, ["load_id", *_SCOPE]), index_scope(scopes, _SCOPE), _SCOPE)
 
     def _gates(self, verdicts: DataFrame) -> DataFrame:

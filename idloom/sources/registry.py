@@ -19,6 +19,11 @@ def next_key(registry: DataFrame) -> int:
     return aggregate(registry, next_key=NEXT_KEY).first().next_key
 
 
+def clustered(rows: DataFrame) -> DataFrame:
+    """Arrange registry rows to give few files of even size, however uneven the namespaces are."""
+    return rows.repartitionByRange("namespace_key", "row_key")
+
+
 class RegistryStore(Protocol):
     """A registry whose namespaces can be read alone and replaced in one step."""
 
@@ -44,9 +49,9 @@ class StoredRegistry(StoredTable):
 
     @classmethod
     def create(cls, rows: DataFrame, root: str) -> StoredRegistry:
-        """Store `rows` as the registry at `root`, in evenly sized files however uneven the namespaces."""
+        """Store `rows` as the registry at `root`."""
         registry = cls(rows.sparkSession, root)
-        registry.overwrite(rows.hint("rebalance", "namespace_key"))
+        registry.overwrite(clustered(rows))
         return registry
 
     def next_key(self) -> int:

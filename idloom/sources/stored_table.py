@@ -132,6 +132,10 @@ class StoredTable:
         """Drop the given partitions without reading or rewriting any rows."""
         self._publish(partitions, {}, {})
 
+    def restore(self, version: int) -> None:
+        """Make the rows of an earlier version current again, as one more change."""
+        self._publish(self.partitions, self._read_commit(version).folders, {})
+
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return local_frame(self.spark, [], self.schema.toDDL())

@@ -47,7 +47,7 @@ class FeedStaging(Follower):
         if self.lines.partitions:
             # A line that is delivered again is an exact copy, so only its own run can hold it.
             lines = lines.join(self.lines.read(run_dates(batch)), "line_id", "left_anti")
-        return lines.hint("rebalance", "run_date")
+        return lines
 
 
 class FeedOutcomes(Follower):
@@ -77,7 +77,7 @@ class FeedOutcomes(Follower):
                            WHEN {AMBIGUOUS} THEN 'ambiguous'
                            WHEN {SHARED} THEN 'shared'
                            ELSE 'accepted' END"""
-        return derive(verdicts, outcome=outcome).hint("rebalance", "run_date")
+        return derive(verdicts, outcome=outcome)
 
 
 class UnmatchedRate(Follower):

@@ -10,13 +10,10 @@ from idloom.sources.stored_table import read_published
 from tests import worked_example as example
 from tests.support import as_bulk_line, file_lines, registry_row, tuples, write_tables
 
-NEW_ROW = registry_row(99, "new", 1)
-
 
 @pytest.fixture
 def tables(tmp_path):
-    lines = [(1, "a.tsv", as_bulk_line(NEW_ROW))]
-    return write_tables(tmp_path / "tables", registry=example.REGISTRY, feed=zip(example.FEED), bulk_lines=lines)
+    return write_tables(tmp_path / "tables", registry=example.REGISTRY, feed=zip(example.FEED))
 
 
 @pytest.fixture
@@ -41,12 +38,31 @@ def test_load_stops_restarts_and_reports_failure(spark, tmp_path, tables, regist
     assert tuples(StoredRegistry(spark, registry).read()) == Counter(example.KEPT_ROWS + example.links())
 
 
-def test_append_delete_and_export(spark, tables, registry, output_dir):
+def test_load_from_downloaded_responses(spark, tmp_path, tables, registry, output_dir):
+    downloads = tmp_path / "downloads"
+    downloads.mkdir()
+    (downloads / "1.xml").write_text("<R>" + "".join(f"<Id>{ext_id}</Id>\n" for ext_id in example.FEED[1:]) + "</R>")
+    (downloads / "2.xml").write_text("")
+    command = ["load", "--xml-files", str(downloads), "--date", "2024-01-31"]
+    command += ["--registry", registry, "--names", tables, "--output", output_dir]
+
+    assert main(command, spark) == 1
+    (downloads / "2.xml").write_text(f"<Id>{example.FEED[0]}</Id>")
+    assert main(command, spark) == 0
+    assert tuples(StoredRegistry(spark, registry).read()) == Counter(example.KEPT_ROWS + example.links())
+
+
+def test_an_export_brings_a_deleted_namespace_back_and_a_restore_undoes_that(spark, tables, registry, output_dir):
     places = ["--registry", registry, "--output", output_dir]
-    assert main(["append", "--lines", f"{tables}/bulk_lines.parquet", *places], spark) == 0
-    assert main(["delete", "--registry", registry, "--names", tables, "--namespace", "GEO"], spark) == 0
-    assert main(["export", *places], spark) == 0
-    assert file_lines(spark, f"{output_dir}/export") == list(map(as_bulk_line, sorted([*example.KEPT_ROWS, NEW_ROW])))
+    commands = [
+        (["export", *places], example.REGISTRY),
+        (["delete", "--registry", registry, "--names", tables, "--namespace", "GEO"], example.KEPT_ROWS),
+        (["append", "--files", f"{output_dir}/export", *places], example.REGISTRY),
+        (["restore", "--registry", registry, "--version", "2"], example.KEPT_ROWS),
+    ]
+    for command, expected in commands:
+        assert main(command, spark) == 0
+        assert tuples(StoredRegistry(spark, registry).read()) == Counter(expected)
 
 
 def test_a_registry_has_to_be_imported_first(spark, tables, output_dir):

@@ -10,7 +10,7 @@ from idloom.errors import LoadError
 from idloom.jobs import learning
 from idloom.models.anomalies import rank_unusual_ids
 from idloom.models.dropout import backtest_dropouts, forecast_dropouts
-from idloom.models.namespaces import predict_namespaces, train_rules
+from idloom.models.namespaces import describe_ids, predict_namespaces, train_rules
 from idloom.operators.history import listing_records
 from idloom.sources.stored_table import read_published
 from idloom.sources.tables import read_table
@@ -37,14 +37,15 @@ def test_held_out_labels_do_not_reach_the_stored_model(spark, tmp_path, output_d
     assert all(row.held_out == (row.namespace_key == 404) and row.predicted_key != 404 for row in result.collect())
 
     later_feed = frame(spark, "feed", zip(["ab12345", "7_PS", "", "never ~ seen"]))
-    scored = predict_namespaces(later_feed, read_published(spark, f"{output_dir}/namespace_rules"))
+    scored = predict_namespaces(describe_ids(later_feed), read_published(spark, f"{output_dir}/namespace_rules"))
     expected = [("ab12345", SOURCE), ("7_PS", OTHER), ("", SOURCE), ("never ~ seen", SOURCE)]
     assert tuples(scored, "ext_id", "predicted_key") == Counter(expected)
 
 
 def test_an_untrained_model_refuses_to_predict(spark):
+    rules = train_rules(describe_ids(frame(spark, "registry", [])))
     with pytest.raises(LoadError, match="no rows"):
-        predict_namespaces(frame(spark, "feed", [("1",)]), train_rules(frame(spark, "registry", [])))
+        predict_namespaces(describe_ids(frame(spark, "feed", [("1",)])), rules)
 
 
 def test_unknown_ids_are_routed_by_their_spelling(spark, tmp_path):

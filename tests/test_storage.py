@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 
 from idloom.errors import ConcurrentWriteError, LoadError
 from idloom.functions.frames import local_frame
+from idloom.plans.intake import read_bulk_files
 from idloom.schemas import LONG, TEXT, schema
 from idloom.sources.stored_table import StoredTable, read_published
 from idloom.sources.text import read_id_list, write_id_list
@@ -87,6 +88,15 @@ def test_a_plain_file_is_an_id_list_too(spark, tmp_path):
     assert tuples(read_id_list(spark, str(tmp_path / "ids.txt"))) == Counter(zip(["1", "", " 2", "1"]))
 
 
+def test_bulk_lines_are_numbered_as_written_across_files_and_splits(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 200})
+    written = {"a.tsv": ["z", ""], "b.tsv": [f"line {n}" for n in range(100, 0, -1)]}
+    for name, lines in written.items():
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
+    in_order = [(name, line) for name, lines in written.items() for line in lines]
+    assert tuples(read_bulk_files(spark, str(tmp_path))) == Counter((n, *line) for n, line in enumerate(in_order, 1))
+
+
 def test_scratch_tables_lie_in_the_configured_folder(spark):
     [file, *_] = materialize(spark.range(3)).inputFiles()
     assert urlparse(file).path.startswith(spark.conf.get("spark.checkpoint.dir"))
