@@ -76,7 +76,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         raise LoadError("--registry needs --names")
     stop_after = Step[args.stop_after.upper()] if args.stop_after else None
-    load = Load(registry, names, args.output, _settings(args), stop_after=stop_after)
+    settings = replace(_settings(args), min_link_share=args.min_link_share)
+    load = Load(registry, names, args.output, settings, stop_after=stop_after)
     if args.run_id:
         load = replace(load, run_id=args.run_id)
 
@@ -173,5 +174,6 @@ def _add_load_arguments(load: argparse.ArgumentParser) -> None:
     place.add_argument("--jdbc-url", help="database that holds the registry and the three name tables")
     load.add_argument("--names", help="folder of the three name tables, with --registry")
     load.add_argument("--jdbc-options", type=Path, help="JSON file of connection options, such as the password")
+    load.add_argument("--min-link-share", type=float, default=0.0, help="stop if links shrink below this share")
     load.add_argument("--run-id", help="name of this run; give it again to restart the run")
     load.add_argument("--stop-after", choices=[step.name.lower() for step in Step], help="halt at this step")

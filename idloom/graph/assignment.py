@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 
 from idloom.functions.frames import aggregate, derive, local_frame, stack
 from idloom.functions.shipping import ship_with_tasks
-from idloom.graph.clusters import scope_pairs
-from idloom.graph.components import TASK_ROWS
+from idloom.graph.components import TASK_ROWS, scope_pairs
 from idloom.graph.stepping import partners, settle
 from idloom.operators.matching import fold_ids
 from idloom.operators.skew import spread_join
@@ -43,13 +42,14 @@ def maximum_matching(pairs: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     return matched if tangled is None else stack(matched, _match_by_joins(tangled))
 
 
-def _take_forced(pairs: DataFrame, _step_no: int) -> tuple[DataFrame, DataFrame] | None:
+def _take_forced(pairs: DataFrame, step_no: int) -> tuple[DataFrame, DataFrame] | None:
     lone_ids = aggregate(pairs, ["id"], entity="min(entity)", n="count(*)").where("n = 1")
     lone_entities = aggregate(pairs, ["entity"], id="min(id)", n="count(*)").where("n = 1")
     # A lone entity that an ID picks has no other ID to compete for it.
     picks = stack(lone_ids, aggregate(lone_entities, ["id"], entity="min(entity)"))
     forced, n_forced = materialize_counted(aggregate(picks, ["entity"], id="min(id)"))
-    if not n_forced:
+    # The first step always counts, so that small components get to be finished in tasks.
+    if not n_forced and step_no > 1:
         return None
     open_ids = spread_join(pairs, forced.select("id"), ["id"], "left_anti")
     return forced, spread_join(open_ids, forced.select("entity"), ["entity"], "left_anti", like=pairs)

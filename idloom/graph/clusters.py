@@ -3,33 +3,15 @@
 from pyspark.sql import DataFrame
 
 from idloom.functions.frames import aggregate, stack
-from idloom.graph.components import TASK_ROWS, entity_components, with_component
+from idloom.graph.components import TASK_ROWS, connected_components, entity_components, with_component
 from idloom.operators.matching import fold_ids, spellings_per_id
 from idloom.operators.skew import spread_join
 from idloom.sources.workspace import materialize
 
-# An `entity` of `registry_pairs` taken apart again.
-ENTITY_COLUMNS = (
-    "bigint(substring_index(entity, ':', 1)) AS entity_type_key",
-    "bigint(substring_index(entity, ':', -1)) AS entity_key",
-)
-
-
-def registry_pairs(registry: DataFrame) -> DataFrame:
-    """Add names that hold across the registry: the `id` with its namespace, the `entity` with its type."""
-    return fold_ids(registry).selectExpr(
-        "*", "concat(namespace_key, ':', match_key) AS id", "concat(entity_type_key, ':', entity_key) AS entity"
-    )
-
-
-def scope_pairs(scope: DataFrame) -> DataFrame:
-    """The distinct pairs of a scope, where match keys and entity keys are names enough."""
-    return scope.selectExpr("match_key AS id", "entity_key AS entity").distinct()
-
 
 def conflict_clusters(feed: DataFrame, scope: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """One row per tangle of several scope rows, named by its smallest key, with what it holds and blocks."""
-    rows = scope.selectExpr("row_key", "match_key AS id", "entity_key AS entity")
+    rows = materialize(scope.selectExpr("row_key", "match_key AS id", "entity_key AS entity"))
     # All entities of an ID are in the same cluster, so any one of them can carry the ID's counts.
     ids = aggregate(rows, ["id"], entity="min(entity)", first_key="min(row_key)", n_rows="count(*)")
     blocking = ids.join(spellings_per_id(feed).withColumnRenamed("match_key", "id"), "id", "left")
@@ -54,9 +36,17 @@ def conflict_clusters(feed: DataFrame, scope: DataFrame, task_rows: int = TASK_R
 
 
 def entity_clusters(registry: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
-    """Every entity with its cluster, named by the cluster's smallest row key, and the cluster's size."""
-    rows = registry_pairs(registry).select("row_key", "id", "entity")
-    entities = aggregate(rows, ["entity"], first_key="min(row_key)")
-    members = materialize(with_component(entities, entity_components(rows, task_rows)))
-    clusters = aggregate(members, ["component"], cluster_id="min(first_key)", n_entities="count(*)")
-    return spread_join(members, clusters, ["component"]).selectExpr(*ENTITY_COLUMNS, "cluster_id", "n_entities")
+    """Every entity with its cluster, named by the cluster's smallest row key, and the cluster's size.
+
+    Each entity and each shared ID is represented by its first row, so the graph consists of row keys.
+    """
+    an_id, an_entity = ["namespace_key", "match_key"], ["entity_type_key", "entity_key"]
+    rows = fold_ids(registry).select("row_key", *an_id, *an_entity)
+    entities = materialize(aggregate(rows, an_entity, entity="min(row_key)"))
+    shared = materialize(aggregate(rows, an_id, id="min(row_key)", n_rows="count(*)").where("n_rows > 1"))
+    ties = spread_join(spread_join(rows, shared, an_id), entities, an_entity, like=rows)
+    components = connected_components(ties.selectExpr("entity AS a", "id AS b"), task_rows)
+
+    members = materialize(with_component(entities, components.withColumnRenamed("node", "entity")))
+    clusters = aggregate(members, ["component"], cluster_id="min(entity)", n_entities="count(*)")
+    return spread_join(members, clusters, ["component"]).select(*an_entity, "cluster_id", "n_entities")

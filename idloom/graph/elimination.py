@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 
 from idloom.functions.frames import aggregate
 from idloom.functions.shipping import ship_with_tasks
-from idloom.graph.clusters import scope_pairs
-from idloom.graph.components import TASK_ROWS
+from idloom.graph.components import TASK_ROWS, scope_pairs
 from idloom.graph.stepping import partners, settle
 from idloom.operators.skew import spread_join
 from idloom.sources.workspace import materialize, materialize_counted

@@ -10,24 +10,28 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idloom.functions.frames import aggregate
+from idloom.functions.frames import aggregate, derive
 from idloom.functions.shipping import ship_with_tasks
-from idloom.graph.clusters import ENTITY_COLUMNS, registry_pairs
 from idloom.graph.components import TASK_ROWS
 from idloom.graph.stepping import partners, settle
+from idloom.operators.matching import fold_ids
 from idloom.operators.skew import spread_join
 from idloom.sources.workspace import materialize, materialize_counted
 
 ship_with_tasks(__name__)
 
+# Names that hold across the whole registry.
+_ID = "concat(namespace_key, ':', match_key)"
+_ENTITY = "concat(entity_type_key, ':', entity_key)"
+
 
 def nearest_markers(registry: DataFrame, marker_types: Sequence[int], task_rows: int = TASK_ROWS) -> DataFrame:
     """Every entity of another type with the `hops` to its nearest marker and the smallest such `marker_key`."""
-    rows = registry_pairs(registry).withColumn("reached", F.col("entity_type_key").isin(list(marker_types)))
-    pairs = rows.selectExpr("row_key", "id", "entity", "reached", "entity_key AS marker_key")
+    rows = fold_ids(registry).withColumn("reached", F.col("entity_type_key").isin(list(marker_types)))
+    pairs = rows.selectExpr("row_key", f"{_ID} AS id", f"{_ENTITY} AS entity", "reached", "entity_key AS marker_key")
     traced, _ = settle(pairs, _hop, _hop_to_the_end, "entity string, hops int, marker_key bigint", task_rows)
-    others = rows.where("NOT reached").select("entity").distinct()
-    return others.join(traced, "entity", "left").selectExpr(*ENTITY_COLUMNS, "hops", "marker_key")
+    others = rows.where("NOT reached").select("entity_type_key", "entity_key").distinct()
+    return derive(others, entity=_ENTITY).join(traced, "entity", "left").drop("entity")
 
 
 def _hop(pairs: DataFrame, hops: int) -> tuple[DataFrame, DataFrame] | None:

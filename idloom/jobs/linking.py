@@ -10,6 +10,7 @@ from idloom.operators.numbering import number_rows
 from idloom.operators.report import LINE_ORDER
 from idloom.plans.configured import ConfiguredLoads
 from idloom.plans.reconciliation import BULK_FILE, REPORT, reconciled
+from idloom.plans.run_log import run_log
 from idloom.settings import STANDARD, LoadSettings
 from idloom.sources.registry import next_key
 from idloom.sources.tables import read_table
@@ -24,10 +25,10 @@ def reconcile(
     keys = name_book(spark, data_dir).load_keys(settings)
     registry = read_table(spark, data_dir, "registry")
     scope = matching.scope_rows(registry, keys.source, keys.type)
-    with reconciled(read_table(spark, data_dir, "feed"), scope, settings) as outcome:
+    with run_log(spark, output_dir), reconciled(read_table(spark, data_dir, "feed"), scope, settings) as outcome:
         outcome.write_report(output_dir)
         links = outcome.links(keys, next_key(registry))
-    write_bulk_file(links, f"{output_dir}/{BULK_FILE}")
+        write_bulk_file(links, f"{output_dir}/{BULK_FILE}")
     return links
 
 

@@ -40,6 +40,24 @@ def unmatched_near_ids(spark: SparkSession, data_dir: str, *, settings: LoadSett
     return one_edit_candidates(unknown_spellings(read_table(spark, data_dir, "feed"), scope), scope)
 
 
+def run_together_ids(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
+    """Find the IDs that are hidden in feed lines with commas or semicolons, and which of them would link."""
+    return curation.run_together_ids(read_table(spark, data_dir, "feed"), read_scope(spark, data_dir, settings))
+
+
+def sole_blockers(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
+    """List the quickest wins: rejected IDs that a single registry row keeps from linking, with that row."""
+    return curation.sole_blockers(read_table(spark, data_dir, "feed"), read_scope(spark, data_dir, settings))
+
+
+def stale_links(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
+    """Find the stored links that changes to the source namespace have made wrong since the last load."""
+    source, marker, target = link_keys(spark, data_dir, settings)
+    registry = read_table(spark, data_dir, "registry")
+    links = registry.where(f"namespace_key = {target}")
+    return curation.stale_links(links, scope_rows(registry, source, marker), marker)
+
+
 def reconcile_preferred(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
     """Show the links that would be won or lost by ignoring repeats and rows that are not preferred."""
     scope = read_scope(spark, data_dir, settings)

@@ -9,6 +9,7 @@ from idloom.operators import hygiene, links
 from idloom.operators.bulk import check_lines
 from idloom.operators.numbering import number_rows
 from idloom.plans.maintenance import append_lines, drop_namespace, export_registry
+from idloom.plans.run_log import run_log
 from idloom.settings import STANDARD, LoadSettings
 from idloom.sources.registry import StoredRegistry
 from idloom.sources.tables import read_table
@@ -33,8 +34,10 @@ def delete_namespace(
     spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
     """Delete the target namespace without reloading it, and return the registry afterwards."""
-    registry = copy_registry(spark, data_dir, output_folder(spark, output_dir))
-    drop_namespace(registry, name_book(spark, data_dir), settings.target_name)
+    output_dir = output_folder(spark, output_dir)
+    registry = copy_registry(spark, data_dir, output_dir)
+    with run_log(spark, output_dir):
+        drop_namespace(registry, name_book(spark, data_dir), settings.target_name)
     return registry.read()
 
 

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from idloom.functions.frames import aggregate, stack
 from idloom.functions.ids import normal_form
-from idloom.operators.matching import fold_ids, index_scope, judge_feed
+from idloom.operators.matching import count_spellings, fold_ids, index_scope, judge_feed, judge_spellings
 from idloom.operators.names import with_name
 from idloom.operators.skew import leading, spread_join
 from idloom.sources.workspace import materialize
 
+# What is found between IDs that ended up on one line.
+_SEPARATORS = "[;,|]"
+
 
 def conflict_evidence(feed: DataFrame, scope: DataFrame, users: DataFrame) -> DataFrame:
     """Each rejected spelling with every scope row it matches, that row's author and its entity's size."""
@@ -116,3 +119,43 @@ def translate_ids(accepted: DataFrame, of_type: DataFrame, namespace_keys: Mappi
     columns = {name: f"min(if(namespace_key = {key}, ext_id, NULL))" for name, key in namespace_keys.items()}
     translated = accepted.join(aggregate(best, ["entity_key"], **columns), "entity_key", "left")
     return translated.select("ext_id", "entity_key", *columns)
+
+
+def sole_blockers(feed: DataFrame, scope: DataFrame) -> DataFrame:
+    """The rejected spellings that would link to `entity_key` if the one row `blocking_key` were gone."""
+    rivals = _rivals(scope, "match_key", "id_rival").join(_rivals(scope, "entity_key", "entity_rival"), "row_key")
+    # Both functions skip nulls, so this holds if there is one rival, or the same one twice.
+    blocked = rivals.where("least(id_rival, entity_rival) = greatest(id_rival, entity_rival)")
+    listed_once = count_spellings(feed).where("n_feed = 1")
+    return listed_once.join(blocked, "match_key").selectExpr(
+        "ext_id", "entity_key", "coalesce(id_rival, entity_rival) AS blocking_key"
+    )
+
+
+def _rivals(scope: DataFrame, column: str, rival: str) -> DataFrame:
+    """The rows that share their `column` with at most one other, and that one's key as `rival`."""
+    groups = aggregate(scope, [column], n_rows="count(*)", keys="array_distinct(array(min(row_key), max(row_key)))")
+    members = groups.where("n_rows <= 2").selectExpr("*", "explode(keys) AS row_key")
+    return members.selectExpr(column, "row_key", f"get(array_remove(keys, row_key), 0) AS {rival}")
+
+
+def run_together_ids(feed: DataFrame, scope: DataFrame) -> DataFrame:
+    """The IDs inside lines with separators, and the verdict on each if the feed were split there."""
+    split = feed.selectExpr(f"split(ext_id, '{_SEPARATORS}') AS pieces")
+    pieces = split.selectExpr("size(pieces) AS n_pieces", "pieces").selectExpr("n_pieces", "explode(pieces) AS ext_id")
+    counted = aggregate(pieces, ["ext_id"], n_feed="count(*)", n_hidden="count_if(n_pieces > 1)")
+    verdicts = judge_spellings(fold_ids(counted.where("n_hidden > 0 AND ext_id <> ''")), index_scope(scope))
+    return verdicts.select("ext_id", "n_hidden", "n_feed", "n_matches", "accepted", "entity_key")
+
+
+def stale_links(links: DataFrame, scope: DataFrame, entity_type_key: int) -> DataFrame:
+    """The stored `links` that the scope no longer bears out, each with its first `problem`."""
+    rows = fold_ids(links.select("row_key", "ext_id", "entity_key", "entity_type_key"))
+    index = index_scope(scope).withColumnRenamed("entity_key", "matched_key")
+    problem = f"""CASE WHEN entity_type_key <> {entity_type_key} THEN 'other_type'
+                       WHEN n_matches IS NULL THEN 'unmatched'
+                       WHEN n_matches > 1 THEN 'ambiguous'
+                       WHEN matched_key <> entity_key THEN 'moved'
+                       WHEN shares_entity THEN 'shared' END AS problem"""
+    checked = spread_join(rows, index, ["match_key"], "left").selectExpr("row_key", "ext_id", "entity_key", problem)
+    return checked.where("problem IS NOT NULL")

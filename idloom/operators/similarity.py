@@ -66,7 +66,7 @@ def similar_entities(rows: DataFrame, threshold: float = 0.5, min_shared: int =
     smaller = rare.where("holders <= as_smaller").selectExpr("id", "entity_key", "size")
     larger = rare.selectExpr("id", "entity_key AS other_key", "size AS other_size")
     proposed = (
-        larger.join(smaller, "id")
+        spread_join(larger, smaller, ["id"])
         .where("size < other_size OR (size = other_size AND entity_key < other_key)")
         .where(f"size >= {threshold} * other_size")
         .drop("id")

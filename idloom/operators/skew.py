@@ -50,9 +50,9 @@ def spread_join(
     most_salts = 4 * _shuffle_width(rows)
     hot = ", ".join(f"{key}L" for key in sightings)
     salts = ", ".join(f"{key}L, {min(n, most_salts)}" for key, n in sightings.items())
-    n_salts = f"if({key_hash} IN ({hot}), map({salts})[{key_hash}], 1)"
-    salted = derive(rows, salt=f"pmod(xxhash64({', '.join(rows.columns)}), {n_salts})")
-    copied = derive(lookup, salt=f"explode(sequence(0L, {n_salts} - 1))")
+    is_hot, n_salts = f"{key_hash} IN ({hot})", f"map({salts})[{key_hash}]"
+    salted = derive(rows, salt=f"if({is_hot}, pmod(xxhash64({', '.join(rows.columns)}), {n_salts}), 0)")
+    copied = derive(lookup, salt=f"explode(if({is_hot}, sequence(0L, {n_salts} - 1), array(0L)))")
     return salted.join(copied, [*on, "salt"], how).drop("salt")
 
 
@@ -62,19 +62,28 @@ def join_small(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     Such a table has few keys, so all of them are hot. It is broadcast if its size bears out that
     it is small, and otherwise joined like any other.
     """
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size <= _BROADCAST_BYTES:
+    if _is_small(table):
         return rows.join(F.broadcast(table), list(on), how)
     return spread_join(rows, table, on, how)
 
 
+def narrowed_to(rows: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """At least those `rows` whose key is in `batch`, ahead of a join that keeps all of the batch.
+
+    Spark cannot broadcast the kept side of an outer or anti join, so it would shuffle a large table
+    for every small batch. A batch that is small filters the table during the scan instead.
+    """
+    return rows.join(F.broadcast(batch.select(*on)), list(on), "left_semi") if _is_small(batch) else rows
+
+
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Deal an input of few splits out by its unique `key`, ahead of work that is costly per row.
 
     A compressed file can hold minutes of parsing in one split. A large input is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < 2 * cores else rows
+    splits = rows.rdd.getNumPartitions()
+    return rows.repartition(min(cores, 4 * splits), key) if 0 < splits < 2 * cores else rows
 
 
 def leading(rows: DataFrame, by: Sequence[str], order: str, keep: int = 1) -> DataFrame:
@@ -106,5 +115,9 @@ def _hot_keys(rows: DataFrame, key_hash: str, hot_rows: int) -> dict[int, int]:
     return dict(frequent.orderBy(F.desc("n")).take(_MOST_HOT_KEYS))
 
 
+def _is_small(table: DataFrame) -> bool:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _BROADCAST_BYTES
+
+
 def _shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

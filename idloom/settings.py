@@ -28,7 +28,11 @@ class ReportWording:
 
 @dataclass(frozen=True)
 class LoadSettings:
-    """One load: feed IDs are looked up in the source namespace and linked in the target."""
+    """One load: feed IDs are looked up in the source namespace and linked in the target.
+
+    A feed that was cut short passes every other check and wipes out links. With `min_link_share`,
+    the load stops if its new links would number less than that share of the old ones.
+    """
 
     source_name: str = "Entrez Gene"
     target_name: str = "GEO"
@@ -36,6 +40,7 @@ class LoadSettings:
     user_name: str = "Xref Load"
     load_date: date = date(2024, 1, 31)
     load_time: time = time.min
+    min_link_share: float = 0.0
     search: CatalogSearch = CatalogSearch()
     wording: ReportWording = ReportWording()
 

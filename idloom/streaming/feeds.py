@@ -9,10 +9,11 @@ from idloom.operators.matching import (
     SHARED,
     UNMATCHED,
     count_spellings,
+    fold_ids,
     index_scope,
     judge_spellings,
 )
-from idloom.operators.skew import leading
+from idloom.operators.skew import leading, narrowed_to
 from idloom.schemas import BOOLEAN, DATE, LONG, TEXT, TIMESTAMP, schema
 from idloom.sources.stored_table import StoredTable
 from idloom.sources.workspace import materialize
@@ -46,7 +47,8 @@ class FeedStaging(Follower):
         lines = derive(batch, is_late=_IS_LATE).select(*_LINES.names).distinct()
         if self.lines.partitions:
             # A line that is delivered again is an exact copy, so only its own run can hold it.
-            lines = lines.join(self.lines.read(run_dates(batch)), "line_id", "left_anti")
+            seen = narrowed_to(self.lines.read(run_dates(batch)), batch, ["line_id"])
+            lines = lines.join(seen, "line_id", "left_anti")
         return lines
 
 
@@ -69,10 +71,12 @@ class FeedOutcomes(Follower):
         return self.outcomes.read()
 
     def _changed_outcomes(self) -> DataFrame:
-        lines = self._staging.lines
-        before = self.outcomes.read(lines.added_partitions).selectExpr("run_date", "ext_id", "n_feed AS n_before")
-        arrived = count_spellings(lines.read_added(), ["run_date"]).join(before, ["run_date", "ext_id"], "left")
-        verdicts = judge_spellings(derive(arrived, n_feed="n_feed + coalesce(n_before, 0)"), self._index)
+        key = ["run_date", "ext_id"]
+        lines = fold_ids(self._staging.lines.read_added())
+        stored = narrowed_to(self.outcomes.table.read(self._staging.lines.added_partitions), lines, key)
+        arrived = count_spellings(lines, ["run_date"]).join(aggregate(stored, key, n_before="max(n_feed)"), key, "left")
+        index = narrowed_to(self._index, lines, ["match_key"])
+        verdicts = judge_spellings(derive(arrived, n_feed="n_feed + coalesce(n_before, 0)"), index)
         outcome = f"""CASE WHEN {UNMATCHED} THEN 'unmatched'
                            WHEN {AMBIGUOUS} THEN 'ambiguous'
                            WHEN {SHARED} THEN 'shared'
@@ -100,7 +104,8 @@ class UnmatchedRate(Follower):
 
     def _new_counts(self) -> DataFrame:
         timed = derive(self._staging.lines.read_added().where("listed_at IS NOT NULL"), hour_start=_UTC_HOUR)
-        matched = count_spellings(timed, ["hour_start"]).join(self._known, "match_key", "left")
+        known = narrowed_to(self._known, fold_ids(timed), ["match_key"])
+        matched = count_spellings(timed, ["hour_start"]).join(known, "match_key", "left")
         return _add_up_hours(derive(matched, n_lines="n_feed", n_unmatched="if(known, 0, n_feed)"))
 
 

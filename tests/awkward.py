@@ -75,7 +75,8 @@ def _registry(rng, ids):
         kind = rng.choice([MARKER, MARKER, PROBE, PROBE, PROBE, 99])
         placed.append((ext_id, rng.choice(entities[:110]), rng.choice([TARGET, 1, 3, 3, 4, 5, 999]), kind))
     placed += [(rng.choice([ext_id, ext_id.upper()]), *rest) for ext_id, *rest in rng.choices(placed, k=40)]
-    placed += [(ext_id, -entity, *rest) for ext_id, entity, *rest in placed if entity in entities[3:12] and ext_id > "2"]
+    entered_twice = [row for row in placed if row[1] in entities[3:12]]
+    placed += [(ext_id, -entity, *rest) for ext_id, entity, *rest in entered_twice if ext_id > "2"]
 
     rows = []
     for row_key, (ext_id, *rest) in zip(rng.sample(range(2**55, 2**55 + 5000), len(placed)), placed):

@@ -53,6 +53,11 @@ def accepted(feed, scope):
     }
 
 
+def accepted_in_run(data_dir, run_date):
+    lines = {r["line_id"]: r["ext_id"] for r in read_rows(data_dir, "feed_archive") if r["run_date"] == run_date}
+    return accepted(lines.values(), scope_of(data_dir))
+
+
 def parsed_responses(data_dir):
     """The responses in order, each with its `ids`, `declared` count, `status` and whether it is `bad`."""
     responses = sorted(read_rows(data_dir, "search_responses"), key=lambda row: row["response_id"])

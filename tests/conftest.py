@@ -14,10 +14,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
-        # The quick compiler alone is faster for many short queries.
-        "spark.driver.extraJavaOptions": (
-            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={scratch}/derby.log"
-        ),
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={scratch}/derby.log",
+        # Four cores, and a second attempt for a task that fails.
+        "spark.master": "local[4,2]",
     }
     session = build_session(local_cores=4, config=config)
     session.sparkContext.setLogLevel("OFF")

@@ -8,7 +8,7 @@ from idloom.cli import all_jobs, main
 from idloom.sources.registry import StoredRegistry
 from idloom.sources.stored_table import read_published
 from tests import worked_example as example
-from tests.support import as_bulk_line, file_lines, registry_row, tuples, write_tables
+from tests.support import tuples, write_tables
 
 
 @pytest.fixture

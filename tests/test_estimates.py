@@ -56,7 +56,8 @@ def test_hot_keys(spark, data_dir):
 
 def test_hot_keys_at_the_threshold_among_more_values_than_are_tracked(spark):
     ext_id = "CASE WHEN id % 200 = 0 THEN '' WHEN id % 252 = 1 THEN 'nearly' ELSE string(id) END AS ext_id"
-    registry = spark.range(0, 400_000, 1, 7).selectExpr(ext_id, "1L AS entity_type_key", "greatest(id, 1999) AS entity_key")
+    entity = ["1L AS entity_type_key", "greatest(id, 1999) AS entity_key"]
+    registry = spark.range(0, 400_000, 1, 7).selectExpr(ext_id, *entity)
     reported = {(kind, value): n for kind, value, n in sketches.hot_values(registry).collect()}
     assert reported.keys() == {("id", ""), ("entity", "1:1999")}
     assert all(abs(n - 2000) <= 400 for n in reported.values())

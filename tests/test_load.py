@@ -15,7 +15,7 @@ from idloom.settings import STANDARD
 from idloom.sources.registry import StoredRegistry
 from idloom.sources.text import text_table
 from tests import worked_example as example
-from tests.support import OTHER, as_bulk_line, file_lines, frame, registry_row, tuples, write_tables
+from tests.support import OTHER, TARGET, as_bulk_line, file_lines, frame, registry_row, tuples, write_tables
 
 
 @pytest.fixture
@@ -86,6 +86,14 @@ def test_a_bad_feed_leaves_the_old_links(spark, load, ids, error, message, repor
     assert message in logged(load)
 
 
+def test_a_feed_that_shrinks_the_links_too_far_waits_for_approval(spark, load):
+    short_feed = frame(spark, "feed", [("100",)])
+    with pytest.raises(LoadError, match="Only 1 links would replace 3"):
+        replace(load, settings=replace(STANDARD, min_link_share=0.5)).run(short_feed)
+    assert stored(load) == Counter(example.REGISTRY)
+    assert tuples(load.run(short_feed)) == Counter(example.links()[:1])
+
+
 def test_each_name_must_match_exactly(load, feed):
     for wrong in ({"source_name": "entrez gene"}, {"target_name": "GEO "}, {"type_name": ""}, {"user_name": "' OR '"}):
         with pytest.raises(NameLookupError):
@@ -129,6 +137,14 @@ def test_a_restart_goes_on_from_the_bulk_file_and_keeps_its_keys(spark, load, fe
     assert reopened(load).registry.version == version
 
 
+def test_a_restart_keeps_its_keys_though_the_largest_old_key_is_gone(load, feed):
+    with pytest.raises(LoadStopped):
+        replace(load, stop_after=Step.BULK_WRITTEN).run(feed)
+    load.registry.drop([TARGET])
+    reopened(load).run(feed)
+    assert stored(load) == Counter(example.KEPT_ROWS + example.links())
+
+
 def test_a_restart_draws_new_keys_if_another_load_took_them(spark, load, feed):
     with pytest.raises(LoadStopped):
         replace(load, stop_after=Step.BULK_WRITTEN).run(feed)

@@ -22,7 +22,6 @@ from tests.support import (
     as_bulk_line,
     file_lines,
     frame,
-    read_rows,
     registry_row,
     tuples,
     write_tables,
@@ -48,7 +47,8 @@ def test_a_merge_changes_only_what_differs(spark, tmp_path, output_dir):
     registry, names = copy_registry(spark, data_dir, output_dir), name_book(spark, data_dir)
 
     def merge(*ids):
-        return dict(tuples(merge_links(frame(spark, "feed", zip(ids)), registry, names, STANDARD), "ext_id", "action").keys())
+        links = merge_links(frame(spark, "feed", zip(ids)), registry, names, STANDARD)
+        return {link.ext_id: link.action for link in links.collect()}
 
     assert merge("kept", "moved", "new") == {"kept": "kept", "moved": "updated", "new": "inserted"}
     edited = {"modified_by": LOADER, "modified_on": today}
@@ -80,8 +80,7 @@ def test_configured_loads_replace_only_the_targets_of_running_loads(spark, awkwa
 
 def test_a_replay_stores_the_links_of_the_last_successful_run(spark, awkward_dir, output_dir):
     last = max(refresh.archive_replay(spark, awkward_dir, output_dir=output_dir).collect())
-    lines = {r["line_id"]: r["ext_id"] for r in read_rows(awkward_dir, "feed_archive") if r["run_date"] == last.run_date}
-    matches = sorted(brute_force.accepted(lines.values(), brute_force.scope_of(awkward_dir)).items())
+    matches = sorted(brute_force.accepted_in_run(awkward_dir, last.run_date).items())
 
     links = stored(spark, output_dir).where(f"namespace_key = {awkward.TARGET}")
     expected = [(key, *match, awkward.LOADER, last.run_date) for key, match in enumerate(matches, last.first_key)]

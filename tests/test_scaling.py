@@ -3,12 +3,14 @@
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from idloom.functions.frames import local_frame
 from idloom.jobs import linking
 from idloom.operators.numbering import number_rows
-from idloom.operators.skew import leading, repeat_rows, spread_join
+from idloom.operators.skew import join_small, leading, narrowed_to, repeat_rows, spread_join
+from idloom.sources.workspace import materialize_counted
 from tests.support import tuples
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -46,6 +48,26 @@ def test_spread_join_refuses_to_keep_unmatched_lookup_rows(skewed):
         spread_join(skewed, skewed, ["key"], "full")
 
 
+def test_only_a_small_table_is_broadcast(spark, skewed):
+    small, large = (spark.range(n).toDF("key") for n in (10, 10**9))
+    assert "BroadcastExchange" in plan_of(join_small(skewed, small, ["key"]))
+    assert "BroadcastExchange" not in plan_of(join_small(skewed, large, ["key"]))
+    assert tuples(narrowed_to(skewed, small, ["key"]), "id") == tuples(skewed.where("key < 10"), "id")
+    assert narrowed_to(skewed, large, ["key"]) is skewed
+
+
+def test_retried_tasks_change_no_count_and_no_number(spark):
+    def fail_late_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("simulated loss of an executor")
+
+    flaky = spark.range(0, 1000, 1, 3).mapInArrow(fail_late_on_the_first_attempt, "id bigint")
+    table, n_rows = materialize_counted(flaky)
+    assert n_rows == table.count() == 1000
+    assert tuples(number_rows(flaky, ["id"], "n")) == Counter((n, n + 1) for n in range(1000))
+
+
 def test_leading_cuts_groups_before_the_shuffle(skewed):
     first = leading(skewed, ["key"], "id DESC", keep=2)
     assert "Partial" in next(line for line in reversed(plan_of(first).splitlines()) if "WindowGroupLimit" in line)

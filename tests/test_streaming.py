@@ -89,8 +89,7 @@ def test_response_ids(spark, deliver_roughly, output_dir):
 def test_link_refresh(deliver_roughly):
     result, data_dir = deliver_roughly(streams.stream_link_refresh, "feed_archive")
     newest = awkward.RUNS[-1]
-    lines = {row["line_id"]: row["ext_id"] for row in read_rows(data_dir, "feed_archive") if row["run_date"] == newest}
-    expected = brute_force.accepted(lines.values(), brute_force.scope_of(data_dir))
+    expected = brute_force.accepted_in_run(data_dir, newest)
     links = result.collect()
     assert Counter(link[:3] for link in links) == Counter((*match, newest) for match in expected.items())
     keys = {link.row_key for link in links}
