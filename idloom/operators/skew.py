@@ -43,7 +43,7 @@ def spread_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of the lookup rows")
     key_hash = f"xxhash64({', '.join(on)})"
-    sightings = _hot_keys(rows if like is None else like, key_hash, hot_rows)
+    sightings = {} if _spark_broadcasts(lookup) else _hot_keys(rows if like is None else like, key_hash, hot_rows)
     if not sightings:
         return rows.join(lookup, list(on), how)
     # The heavier a key, the more salts it gets, up to a few per shuffle partition.
@@ -62,7 +62,7 @@ def join_small(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     Such a table has few keys, so all of them are hot. It is broadcast if its size bears out that
     it is small, and otherwise joined like any other.
     """
-    if _is_small(table):
+    if _size_in_bytes(table) <= _BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how)
     return spread_join(rows, table, on, how)
 
@@ -73,7 +73,8 @@ def narrowed_to(rows: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFra
     Spark cannot broadcast the kept side of an outer or anti join, so it would shuffle a large table
     for every small batch. A batch that is small filters the table during the scan instead.
     """
-    return rows.join(F.broadcast(batch.select(*on)), list(on), "left_semi") if _is_small(batch) else rows
+    keys = batch.select(*on)
+    return rows.join(keys, list(on), "left_semi") if _spark_broadcasts(keys) else rows
 
 
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
@@ -115,8 +116,14 @@ def _hot_keys(rows: DataFrame, key_hash: str, hot_rows: int) -> dict[int, int]:
     return dict(frequent.orderBy(F.desc("n")).take(_MOST_HOT_KEYS))
 
 
-def _is_small(table: DataFrame) -> bool:
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _BROADCAST_BYTES
+def _size_in_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _spark_broadcasts(table: DataFrame) -> bool:
+    """Whether the table is under the session's own broadcast limit, so that a join with it has no shuffle."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _size_in_bytes(table) <= limit
 
 
 def _shuffle_width(rows: DataFrame) -> int:

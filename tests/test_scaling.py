@@ -48,10 +48,12 @@ def test_spread_join_refuses_to_keep_unmatched_lookup_rows(skewed):
         spread_join(skewed, skewed, ["key"], "full")
 
 
-def test_only_a_small_table_is_broadcast(spark, skewed):
+def test_only_a_small_table_is_broadcast(spark, configure, skewed):
     small, large = (spark.range(n).toDF("key") for n in (10, 10**9))
     assert "BroadcastExchange" in plan_of(join_small(skewed, small, ["key"]))
     assert "BroadcastExchange" not in plan_of(join_small(skewed, large, ["key"]))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1MB"})
     assert tuples(narrowed_to(skewed, small, ["key"]), "id") == tuples(skewed.where("key < 10"), "id")
     assert narrowed_to(skewed, large, ["key"]) is skewed
 
