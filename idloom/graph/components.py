@@ -18,7 +18,7 @@ from idloom.sources.workspace import materialize, materialize_counted
 ship_with_tasks(__name__)
 
 # A piece of a graph is handed to a single task only once it is counted at no more rows than this.
-TASK_ROWS = 50_000
+TASK_ROWS = 100_000
 
 
 def scope_pairs(scope: DataFrame) -> DataFrame:
