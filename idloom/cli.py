@@ -92,7 +92,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
-    StoredRegistry.create(spark.read.schema(REGISTRY).parquet(args.rows), args.registry)
+    stored = StoredTable(spark, args.rows, REGISTRY)
+    rows = stored.read() if stored.version else spark.read.schema(REGISTRY).parquet(args.rows)
+    StoredRegistry.create(rows, args.registry)
 
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -151,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_load_arguments(command("load", _load, "replace a namespace by the links of a feed", settings, output))
 
     importing = command("import", _import, "store a registry so that it can be loaded into", stored)
-    importing.add_argument("--rows", required=True, help="Parquet table of registry rows")
+    importing.add_argument("--rows", required=True, help="Parquet table of registry rows, or a job's copy")
     append = command("append", _append, "append bulk files to a stored registry", stored, output)
     append.add_argument("--files", required=True, help="bulk file or folder of bulk files")
     delete = command("delete", _delete, "delete one namespace from a stored registry", stored)

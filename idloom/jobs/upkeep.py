@@ -11,7 +11,7 @@ from idloom.operators.numbering import number_rows
 from idloom.plans.maintenance import append_lines, drop_namespace, export_registry
 from idloom.plans.run_log import run_log
 from idloom.settings import STANDARD, LoadSettings
-from idloom.sources.registry import StoredRegistry
+from idloom.sources.stored_table import publish
 from idloom.sources.tables import read_table
 from idloom.sources.workspace import materialize
 
@@ -48,28 +48,26 @@ def registry_export(spark: SparkSession, data_dir: str, *, output_dir: str | Non
 
 
 def split_ids(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Store the registry with every ID's prefix and number recomputed, and return the rows that changed."""
+    """Copy the registry with every ID's prefix and number recomputed, and return the rows that changed."""
     registry = read_table(spark, data_dir, "registry")
-    StoredRegistry.create(links.split_ids(registry), f"{output_folder(spark, output_dir)}/{REGISTRY_COPY}")
+    publish(links.split_ids(registry), f"{output_folder(spark, output_dir)}/{REGISTRY_COPY}")
     return hygiene.corrected_splits(registry)
 
 
 def assign_keys(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Store the registry with gap-free keys in namespace and ID order, and return each old key's new one."""
+    """Copy the registry with gap-free keys in namespace and ID order, and return each old key's new one."""
     registry = read_table(spark, data_dir, "registry")
     numbered = number_rows(registry, ["namespace_key", "ext_id", "row_key"], "new_key")
-    # The rows are already in namespace order, so they can be stored without another shuffle.
-    stored = StoredRegistry(spark, f"{output_folder(spark, output_dir)}/{REGISTRY_COPY}")
-    stored.overwrite(derive(numbered, row_key="new_key"))
+    publish(derive(numbered, row_key="new_key").drop("new_key"), f"{output_folder(spark, output_dir)}/{REGISTRY_COPY}")
     return numbered.select("row_key", "new_key")
 
 
 def registry_dedupe(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Store the registry without repeated rows, and return each removed key with the key kept for it."""
+    """Copy the registry without repeated rows, and return each removed key with the key kept for it."""
     registry = read_table(spark, data_dir, "registry")
     removed = materialize(hygiene.repeated_rows(registry))
     kept = registry.join(removed, "row_key", "left_anti")
-    StoredRegistry.create(kept, f"{output_folder(spark, output_dir)}/{REGISTRY_COPY}")
+    publish(kept, f"{output_folder(spark, output_dir)}/{REGISTRY_COPY}")
     return removed
 
 

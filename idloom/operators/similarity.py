@@ -31,7 +31,8 @@ def one_edit_candidates(unknown: DataFrame, scope: DataFrame) -> DataFrame:
     registered = _positions(known, unknown).selectExpr(
         "known_hash", f"if(at < size, {_GAP_FOR_CHARACTER}, {_WHOLE}) AS signature"
     )
-    pairs = registered.join(typed, "signature").select("typed_hash", "known_hash").distinct()
+    # Spark does not allow for an explode when it estimates a size, and might broadcast far too much.
+    pairs = registered.hint("merge").join(typed, "signature").select("typed_hash", "known_hash").distinct()
     return (
         pairs.join(unknown, "typed_hash")
         .join(known.withColumnRenamed("match_key", "candidate"), "known_hash")

@@ -33,7 +33,10 @@ _RESOLVED = """load_id bigint, db string, organism string, tag string, name_faul
 
 
 class ConfiguredLoads:
-    """The loads of a settings table, with their names resolved. A bad name stops only its own load."""
+    """The loads of a settings table, with their names resolved. A bad name stops only its own load.
+
+    The table is configuration with one row per load, so it is read into memory.
+    """
 
     def __init__(self, load_settings: DataFrame, names: NameBook) -> None:
         rows = load_settings.collect()

@@ -63,6 +63,8 @@ class StoredTable:
         self._partition_by = partition_by
         self._file_format = file_format
         self._commit = self._latest_commit()
+        if partition_by and _WHOLE in self.partitions:
+            raise LoadError(f"{self.root} is not partitioned by {partition_by}")
 
     @property
     def version(self) -> int:

@@ -167,3 +167,9 @@ def test_the_files_hold_the_returned_lines_in_order(spark, awkward_dir, output_d
     for job, name in ((linking.discrepancy_report, "report"), (linking.link_export, "bulk")):
         lines = job(spark, awkward_dir, output_dir=output_dir).orderBy("line_no").collect()
         assert file_lines(spark, f"{output_dir}/{name}") == [row.line for row in lines]
+
+
+def test_the_report_pads_by_characters_and_never_cuts(spark, tmp_path):
+    ids = ["", "%s", "x" * 40, "Δ", "\U0001f9ec"]
+    report = linking.discrepancy_report(spark, write_tables(tmp_path, feed=zip(ids))).orderBy("line_no").collect()
+    assert [row.line for row in report[5:-2]] == [f"{ext_id:15}  {example.UNMATCHED:75}" for ext_id in ids]

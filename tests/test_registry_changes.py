@@ -9,7 +9,6 @@ from idloom.operators.hygiene import corrected_splits, repeated_rows
 from idloom.plans.maintenance import append_lines, drop_namespace
 from idloom.plans.merge import merge_links
 from idloom.settings import STANDARD
-from idloom.sources.registry import StoredRegistry
 from idloom.sources.stored_table import read_published
 from idloom.sources.tables import read_table
 from tests import awkward, brute_force
@@ -29,7 +28,7 @@ from tests.support import (
 
 
 def stored(spark, output_dir):
-    return StoredRegistry(spark, f"{output_dir}/registry").read()
+    return read_published(spark, f"{output_dir}/registry")
 
 
 def test_a_merge_changes_only_what_differs(spark, tmp_path, output_dir):

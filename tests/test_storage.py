@@ -12,7 +12,7 @@ from idloom.errors import ConcurrentWriteError, LoadError
 from idloom.functions.frames import local_frame
 from idloom.plans.intake import read_bulk_files
 from idloom.schemas import LONG, TEXT, schema
-from idloom.sources.stored_table import StoredTable, read_published
+from idloom.sources.stored_table import StoredTable, publish, read_published
 from idloom.sources.text import read_id_list, write_id_list
 from idloom.sources.workspace import materialize, shared_folder, staged
 from tests.support import file_lines, frame, tuples
@@ -74,13 +74,20 @@ def test_the_second_of_two_writers_fails(spark, table):
     assert tuples(reopen(table).read([3])) == Counter([(3, "first")])
 
 
+def test_a_table_without_partitions_cannot_be_opened_as_one_with(spark, output_dir):
+    publish(rows(spark, FIRST_ROWS), output_dir)
+    with pytest.raises(LoadError, match="not partitioned by key"):
+        StoredTable(spark, output_dir, SCHEMA, "key")
+
+
 def test_an_id_list_replaces_the_earlier_one_and_keeps_ids_as_they_are(spark, output_dir):
     ids = ["007", "", " 1\t", "007", '"a,b"', "\\N", "Δ"]
+    unlistable = ["\N{BYTE ORDER MARK}007", "two\nlines"]
     write_id_list(frame(spark, "feed", [("old",)]), output_dir)
-    write_id_list(frame(spark, "feed", zip([*ids, "two\nlines"])), output_dir)
+    write_id_list(frame(spark, "feed", zip(unlistable + ids)), output_dir)
     assert file_lines(spark, output_dir) == ids
     assert tuples(read_id_list(spark, output_dir)) == Counter(zip(ids))
-    assert tuples(read_published(spark, f"{output_dir}/refused")) == Counter([("two\nlines",)])
+    assert tuples(read_published(spark, f"{output_dir}/refused")) == Counter(zip(unlistable))
 
 
 def test_a_plain_file_is_an_id_list_too(spark, tmp_path):
