@@ -46,8 +46,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     if args.command == "jobs":
-        for name, job in all_jobs().items():
-            print(f"{name:<28} {inspect.getdoc(job).splitlines()[0]}")
+        print(_describe_jobs(args.job))
         return 0
     try:
         args.handler(spark or build_session(), args)
@@ -57,6 +56,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
+def _describe_jobs(chosen: str | None) -> str:
+    texts = {name: inspect.getdoc(job) for name, job in all_jobs().items()}
+    if chosen:
+        return texts[chosen]
+    return "\n".join(f"{name:<28} {text.splitlines()[0]}" for name, text in texts.items())
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
     offered = {"settings": _settings(args), "output_dir": args.output}
@@ -145,7 +151,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(handler=handler)
         return subparser
 
-    command("jobs", None, "list the ready-made jobs")
+    jobs = command("jobs", None, "list the ready-made jobs, or describe one")
+    jobs.add_argument("job", nargs="?", choices=all_jobs(), metavar="JOB")
     run = command("run", _run_job, "run a ready-made job on a folder of tables", settings, output)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--tables", required=True, help="folder of the input tables")

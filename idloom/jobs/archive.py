@@ -10,7 +10,10 @@ from idloom.sources.tables import read_table
 
 
 def discrepancy_trend(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
-    """Count each past run's lines, findings and links."""
+    """Count each past run's lines, findings and links.
+
+    A run sees only the scope rows created by its date, and those without a date.
+    """
     scope = read_scope(spark, data_dir, settings)
     return run_totals(judge_past_runs(read_table(spark, data_dir, "feed_archive"), scope))
 
@@ -18,17 +21,30 @@ def discrepancy_trend(spark: SparkSession, data_dir: str, *, settings: LoadSetti
 def link_history(
     spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
-    """Store and return the periods for which each ID was linked, a history that every refresh discards."""
+    """Store and return the periods for which each ID was linked, a history that every refresh discards.
+
+    A period runs from the first run that linked the pair (`valid_from`) to the first that no longer did
+    (`valid_to`, null while it lasts). A run without any link is passed over, as the load would have
+    stopped.
+    """
     past = judge_past_runs(read_table(spark, data_dir, "feed_archive"), read_scope(spark, data_dir, settings))
     return publish(link_periods(past), f"{output_folder(spark, output_dir)}/link_history")
 
 
 def discrepancy_aging(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
-    """Tell new rejections from old ones: how often each ID rejected today was rejected before."""
+    """Tell new rejections from old ones: how often each ID rejected today was rejected before.
+
+    Each spelling comes with the runs that listed and rejected it, its first rejection and its last
+    acceptance.
+    """
     feed, archive = read_table(spark, data_dir, "feed"), read_table(spark, data_dir, "feed_archive")
     return rejection_ages(feed, archive, read_scope(spark, data_dir, settings))
 
 
 def feed_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the IDs that entered or left the feed from each run to the next."""
+    """List the IDs that entered or left the feed from each run to the next.
+
+    A `change` is dated by the later run. `last_listed` is the ID's latest run before that, so an added
+    ID without one is new and not returning. Case and repeats are ignored.
+    """
     return run_changes(read_table(spark, data_dir, "feed_archive"))

@@ -18,20 +18,29 @@ from idloom.sources.workspace import materialize
 def fetch_id_list(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write each fetch's XML responses as the ID list that a load reads, and return the numbered lines.
 
-    A fetch with a bad response, an ID that spans lines or no ID at all is reported and gets no list.
+    Lines are numbered per `run_date`, by response and then as in the document; repeats stay. A fetch
+    with a bad response, an ID that spans lines or no ID at all is reported and gets no list.
     """
     return publish_id_lists(read_table(spark, data_dir, "search_responses"), output_folder(spark, output_dir))
 
 
 def xml_extract_ids(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """List the IDs of every usable response in document order, and set the bad responses aside."""
+    """List the IDs of every usable response in document order, and set the bad responses aside.
+
+    An ID is the first text of an `Id` element at any depth, decoded but not trimmed. A response is bad
+    if it is missing, is not well-formed or has an `Id` without text; it costs only its own IDs.
+    """
     parsed = materialize(parse_responses(read_table(spark, data_dir, "search_responses")))
     publish(bad_responses(parsed), f"{output_folder(spark, output_dir)}/{REFUSED}")
     return listed_ids(parsed).select("response_id", "pos", "ext_id")
 
 
 def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each response whether it is damaged, empty, or shorter than it says it is."""
+    """Tell for each response whether it is damaged, empty, or shorter than it says it is.
+
+    The `status` is the first that fits of `missing`, `malformed`, `empty_id`, `truncated` (it
+    `declared` more hits than its `n_ids`), `no_ids` and `ok`.
+    """
     parsed = parse_responses(read_table(spark, data_dir, "search_responses"))
     return parsed.select("response_id", "run_date", "status", "n_ids", "declared")
 
@@ -39,18 +48,30 @@ def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_search(
     spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the load's search on the catalog, write the hits as an ID list and return them."""
+    """Run the load's search on the catalog, write the hits as an ID list and return them.
+
+    Database, organism and tag must match exactly. There is no cap, and a repeated catalog row is a
+    repeated hit.
+    """
     hits = search_catalog(read_table(spark, data_dir, "gene_catalog"), settings.search)
     write_id_list(hits, f"{output_folder(spark, output_dir)}/{ID_LIST}")
     return hits
 
 
 def cap_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each configured load's first `max_rows` hits, and show where the cap cut any off."""
+    """Keep each configured load's first `max_rows` hits, and show where the cap cut any off.
+
+    Hits are numbered by `pos` in text order of their IDs. `n_hits` is the count before the cap, so
+    `truncated` reveals what a capped search would hide. A load without `max_rows` keeps all.
+    """
     loads = read_table(spark, data_dir, "load_settings").select("load_id", "db", "organism", "tag", "max_rows")
     return cap_hits(search_for_loads(read_table(spark, data_dir, "gene_catalog"), loads))
 
 
 def feed_catalog_audit(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
-    """Find the IDs that the feed lacks or should no longer have, going by the catalog."""
+    """Find the IDs that the feed lacks or should no longer have, going by the catalog.
+
+    A hit that the feed lacks is `not_in_feed`. A feed ID that is no hit is `not_in_catalog`, of an
+    `other_organism` or `not_tagged`, whichever part of the search it fails first. Case is ignored.
+    """
     return audit_feed(read_table(spark, data_dir, "feed"), read_table(spark, data_dir, "gene_catalog"), settings.search)

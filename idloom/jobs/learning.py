@@ -32,7 +32,11 @@ def namespace_classifier(spark: SparkSession, data_dir: str, *, output_dir: str
 def unmatched_routing(
     spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
-    """Guess from its spelling which namespace each unknown feed ID was meant for."""
+    """Guess from its spelling which namespace each unknown feed ID was meant for.
+
+    `confidence` is the share of registry IDs of that spelling pattern that are in the predicted
+    namespace.
+    """
     registry = describe_ids(read_table(spark, data_dir, "registry"))
     rules = publish(train_rules(registry), f"{output_folder(spark, output_dir)}/{NAMESPACE_RULES}")
     unknown = unknown_spellings(read_table(spark, data_dir, "feed"), read_scope(spark, data_dir, settings))
@@ -40,16 +44,27 @@ def unmatched_routing(
 
 
 def feed_dropout_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the second-latest run's IDs by their risk of dropping out, beside what the latest run did."""
+    """Score the second-latest run's IDs by their risk of dropping out, beside what the latest run did.
+
+    The `risk` is learned without the latest run, so comparing it with `dropped` measures the model. It
+    takes at least three runs.
+    """
     return backtest_dropouts(read_table(spark, data_dir, "feed_archive"))
 
 
 def feed_dropout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the latest archived run's IDs by their risk of missing from the next feed."""
+    """Score the latest archived run's IDs by their risk of missing from the next feed.
+
+    A refresh removes the link of every ID that drops out, so these are the links least to be relied on.
+    """
     return forecast_dropouts(read_table(spark, data_dir, "feed_archive"))
 
 
 def id_anomaly_scores(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
-    """Rank the registry's and the feed's IDs by how unusual they look for their namespace."""
+    """Rank the registry's and the feed's IDs by how unusual they look for their namespace.
+
+    The `score` is the surprise in bits at an ID's shape, leading letters and length, and `oddest` names
+    the trait that adds most. Registry and feed are ranked apart, the most unusual first.
+    """
     [source] = name_book(spark, data_dir).keys(namespace(settings.source_name))
     return rank_unusual_ids(read_table(spark, data_dir, "registry"), read_table(spark, data_dir, "feed"), source)

@@ -20,7 +20,11 @@ from idloom.sources.text import write_bulk_file, write_lines
 def reconcile(
     spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
-    """Report the doubtful IDs, then export and return a new link for each ID that maps one-to-one."""
+    """Report the doubtful IDs, then export and return a new link for each ID that maps one-to-one.
+
+    The links are complete registry rows of the target namespace, spelled as in the feed and keyed from
+    the registry's largest key on. The report comes first, so it exists even if no link does.
+    """
     output_dir = output_folder(spark, output_dir)
     keys = name_book(spark, data_dir).load_keys(settings)
     registry = read_table(spark, data_dir, "registry")
@@ -35,7 +39,11 @@ def reconcile(
 def discrepancy_report(
     spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the curators' fixed-width report of the IDs that cannot be linked, and return its lines."""
+    """Write the curators' fixed-width report of the IDs that cannot be linked, and return its lines.
+
+    Five heading lines are followed by the findings, by rule and then by ID, and by their total. The
+    report is written even if there is nothing to report.
+    """
     with reconciled(read_table(spark, data_dir, "feed"), read_scope(spark, data_dir, settings), settings) as outcome:
         lines = number_rows(outcome.report_lines(), LINE_ORDER, "line_no").select("line_no", "line")
     write_lines(lines, f"{output_folder(spark, output_dir)}/{REPORT}")
@@ -45,7 +53,11 @@ def discrepancy_report(
 def link_export(
     spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the new links as a bulk file in key order, and return the lines read back from it."""
+    """Write the new links as a bulk file in key order, and return the lines read back from it.
+
+    A line has the registry's 13 columns, separated by tabs. The format has no escapes, so an accepted
+    ID with a tab, line break or backslash fails the job.
+    """
     keys = name_book(spark, data_dir).load_keys(settings)
     registry = read_table(spark, data_dir, "registry")
     first_key = next_key(registry)
@@ -57,28 +69,46 @@ def link_export(
 
 
 def match_ids(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
-    """List every entity that each feed spelling matches, before any rule is applied."""
+    """List every entity that each feed spelling matches, before any rule is applied.
+
+    `n_pairs` is the spelling's feed lines times the entity's matching rows. The pairs themselves are
+    never formed, since for a placeholder ID they would grow with the square of the data.
+    """
     return matching.match_pairs(read_table(spark, data_dir, "feed"), read_scope(spark, data_dir, settings))
 
 
 def discrepancies(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
-    """List the findings as a table: unknown IDs (1), ambiguous IDs (2) and IDs that share an entity (3)."""
+    """List the findings as a table: unknown IDs (1), ambiguous IDs (2) and IDs that share an entity (3).
+
+    An unknown ID is listed once per feed line, the others once per spelling. A spelling can break both
+    of the last two rules.
+    """
     return matching.findings(read_verdicts(spark, data_dir, settings), settings.wording).drop("copy_no")
 
 
 def feed_outcomes(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
-    """Give the verdict on each feed spelling, with the counts that decide it."""
+    """Give the verdict on each feed spelling, with the counts that decide it.
+
+    A spelling is `accepted`, and has an `entity_key`, if it is on one line (`n_feed`), matches one
+    scope row (`n_matches`) and that row's entity has no other (`shares_entity`).
+    """
     verdicts = read_verdicts(spark, data_dir, settings)
     return verdicts.select("ext_id", "n_feed", "n_matches", "shares_entity", "accepted", "entity_key")
 
 
 def multi_id_entities(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
-    """Find the entities with several source rows, and how many feed spellings each keeps from linking."""
+    """Find the entities with several source rows, and how many feed spellings each keeps from linking.
+
+    `n_rows` above `n_ids` points to repeated rows, and `n_blocked` shows where a fix would pay most.
+    """
     return matching.multi_id_entities(read_table(spark, data_dir, "feed"), read_scope(spark, data_dir, settings))
 
 
 def load_summary(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
-    """Give a load's control totals without running it: findings, links, rows to delete and next key."""
+    """Give a load's control totals without running it: findings, links, rows to delete and next key.
+
+    `n_discrepancies` counts findings, as the report does, and `n_rejected` the spellings behind them.
+    """
     source, entity_type, target = link_keys(spark, data_dir, settings)
     registry = read_table(spark, data_dir, "registry")
     scope = matching.scope_rows(registry, source, entity_type)
@@ -86,7 +116,11 @@ def load_summary(spark: SparkSession, data_dir: str, *, settings: LoadSettings =
 
 
 def refresh_preview(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
-    """Show which links a refresh would add, keep, move and lose."""
+    """Show which links a refresh would add, keep, move and lose.
+
+    There is one row per exact ID that is linked now or would be. An old link is lost as `rejected` if
+    the feed still lists its ID, and as `unlisted` if not.
+    """
     source, entity_type, target = link_keys(spark, data_dir, settings)
     registry = read_table(spark, data_dir, "registry")
     scope = matching.scope_rows(registry, source, entity_type)
@@ -95,6 +129,11 @@ def refresh_preview(spark: SparkSession, data_dir: str, *, settings: LoadSetting
 
 
 def load_gates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each configured load whether it would run, or at which gate it would stop."""
+    """Tell for each configured load whether it would run, or at which gate it would stop.
+
+    A load's feed is its uncapped catalog search. The gates are, in order, `empty_feed`, `bad_target`,
+    `bad_source`, `bad_type`, `bad_user` and `no_links`. `n_links` is null for a load that stops before
+    matching.
+    """
     loads = ConfiguredLoads(read_table(spark, data_dir, "load_settings"), name_book(spark, data_dir))
     return loads.check(read_table(spark, data_dir, "gene_catalog"), read_table(spark, data_dir, "registry"))

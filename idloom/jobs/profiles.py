@@ -11,51 +11,82 @@ from idloom.sources.tables import read_table
 
 
 def namespace_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how close each namespace is to one-to-one, and so how well it would serve as a source."""
+    """Measure how close each namespace is to one-to-one, and so how well it would serve as a source.
+
+    Counts are exact, per namespace and entity type, and ignore case. `n_linkable` counts the rows that
+    share neither their ID nor their entity, which are the ones a load could link.
+    """
     return profiling.namespace_cardinality(read_table(spark, data_dir, "registry"))
 
 
 def namespace_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the IDs that two namespaces share, where a wrongly chosen source would still match."""
+    """Count the IDs that two namespaces share, where a wrongly chosen source would still match.
+
+    Case is ignored. Each pair with an ID in common is listed once, with the share of either side's IDs.
+    """
     return profiling.namespace_overlap(read_table(spark, data_dir, "registry"))
 
 
 def entity_id_index(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Store and return the public lookup: each entity's number of IDs per namespace and its first five."""
+    """Store and return the public lookup: each entity's number of IDs per namespace and its first five.
+
+    Only rows with `is_private` 0 are public. Preferred IDs lead, and the rest is in text order.
+    """
     index = profiling.public_id_index(read_table(spark, data_dir, "registry"))
     return publish(index, f"{output_folder(spark, output_dir)}/id_index")
 
 
 def registry_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that each user created and edited, by namespace and month."""
+    """Count the rows that each user created and edited, by namespace and month.
+
+    A row counts as edited only if it was modified on a later day than it was created. A stamp without a
+    user or a date is left out.
+    """
     registry = read_table(spark, data_dir, "registry")
     return profiling.monthly_activity(registry, read_table(spark, data_dir, "load_users"))
 
 
 def approx_namespace_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct IDs and entities of each namespace and of the whole registry."""
+    """Estimate the distinct IDs and entities of each namespace and of the whole registry.
+
+    The row with a null key is the whole registry. Row counts are exact, and estimates are well within
+    5%.
+    """
     return sketches.namespace_distincts(read_table(spark, data_dir, "registry"))
 
 
 def approx_run_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how far each two archived feeds overlap, which shows drift and cut-off or wrong feeds."""
+    """Estimate how far each two archived feeds overlap, which shows drift and cut-off or wrong feeds.
+
+    The IDs in either run and in both are each estimated to well within 5% of those in either.
+    """
     return sketches.run_overlap(read_table(spark, data_dir, "feed_archive"))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find placeholder IDs and catch-all entities: the values on at least 0.5% of all registry rows."""
+    """Find placeholder IDs and catch-all entities: the values on at least 0.5% of all registry rows.
+
+    An `id` is given in lower case and an `entity` as `type:key`. Nothing under 0.4% is reported, and
+    counts are within 0.1% of all rows.
+    """
     return sketches.hot_values(read_table(spark, data_dir, "registry"))
 
 
 def approx_fanout_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many rows a typical and an extreme entity has in each namespace."""
+    """Estimate how many rows a typical and an extreme entity has in each namespace.
+
+    The 50th, 90th and 99th percentiles are values that occur and are off by under half a point in rank.
+    """
     return sketches.fanout_quantiles(read_table(spark, data_dir, "registry"))
 
 
 def feed_prescreen(
     spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a small summary of the scope's IDs, and use it alone to mark feed IDs that are surely unknown."""
+    """Store a small summary of the scope's IDs, and use it alone to mark feed IDs that are surely unknown.
+
+    `maybe_known` is true for every ID in the scope and for about one in a thousand others.
+    """
     summary = f"{output_folder(spark, output_dir)}/summary"
     write_summary(read_scope(spark, data_dir, settings), summary)
     return screen_feed(read_table(spark, data_dir, "feed"), summary)

@@ -26,7 +26,8 @@ def refresh_namespace(
 ) -> DataFrame:
     """Run the load on today's feed and return the registry afterwards.
 
-    If the feed gives no link, the log says so and the registry is returned unchanged.
+    All old rows of the target namespace go, whatever their type, and the new links take their place. If
+    the feed gives no link, the log says so and the registry is returned unchanged.
     """
     output_dir = output_folder(spark, output_dir)
     registry = copy_registry(spark, data_dir, output_dir)
@@ -38,7 +39,11 @@ def refresh_namespace(
 def full_load(
     spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the whole load from the latest sound fetch of XML responses, and return the links it stored."""
+    """Run the whole load from the latest sound fetch of XML responses, and return the links it stored.
+
+    The fetch becomes an ID list, from which the report, the bulk file and the links are made, all dated
+    as the fetch. Without a sound fetch or a link, nothing is replaced and no row returned.
+    """
     output_dir = output_folder(spark, output_dir)
     registry = copy_registry(spark, data_dir, output_dir)
     load = Load(registry, name_book(spark, data_dir), output_dir, settings)
@@ -52,7 +57,11 @@ def full_load(
 def refresh_rerun(
     spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the load, run it a week later on its own result, and return the links stored after each run."""
+    """Run the load, run it a week later on its own result, and return the links stored after each run.
+
+    The second run replaces the first one's links and files instead of adding to them, and its keys
+    continue where the first one's ended.
+    """
     output_dir = output_folder(spark, output_dir)
     registry = copy_registry(spark, data_dir, output_dir)
     runs = []
@@ -86,7 +95,11 @@ def refresh_restart(
 def refresh_upsert(
     spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the new links into the target namespace, so that lasting links keep their keys and dates."""
+    """Merge the new links into the target namespace, so that lasting links keep their keys and dates.
+
+    Each link is returned with its `action`: `kept` as it was, `updated` to another entity, or
+    `inserted` with a new key. All other rows of the namespace are deleted.
+    """
     registry = copy_registry(spark, data_dir, output_folder(spark, output_dir))
     links = merge_links(read_table(spark, data_dir, "feed"), registry, name_book(spark, data_dir), settings)
     return links.select("row_key", "ext_id", "entity_key", "created_on", "modified_on", "action")
@@ -95,7 +108,12 @@ def refresh_upsert(
 def multi_load_refresh(
     spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
-    """Run all configured loads from their catalog searches, skipping those that fail a gate."""
+    """Run all configured loads from their catalog searches, skipping those that fail a gate.
+
+    Every load sees the registry as it was before any of them, and of several passing loads with one
+    target only the last runs. The links are returned, keyed by load and then by ID. Each load's outcome
+    and findings are stored.
+    """
     output_dir = output_folder(spark, output_dir)
     registry = copy_registry(spark, data_dir, output_dir)
     loads = ConfiguredLoads(read_table(spark, data_dir, "load_settings"), name_book(spark, data_dir))
@@ -107,7 +125,11 @@ def multi_load_refresh(
 def archive_replay(
     spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
-    """Catch up on the archived feeds in date order, and return what each run added and deleted."""
+    """Catch up on the archived feeds in date order, and return what each run added and deleted.
+
+    Every run is matched against the whole scope. A run without a link changes nothing, has no
+    `first_key` or `last_key`, and does not hold up the runs after it.
+    """
     output_dir = output_folder(spark, output_dir)
     registry = copy_registry(spark, data_dir, output_dir)
     ledger = replay_runs(read_table(spark, data_dir, "feed_archive"), registry, name_book(spark, data_dir), settings)

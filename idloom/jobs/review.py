@@ -16,42 +16,68 @@ TRANSLATIONS = {"register_id": "Marker Register", "model_id": "Gene Model", "pro
 
 
 def conflict_evidence(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
-    """Show the registry rows behind each ambiguous or shared ID, with who entered them and when."""
+    """Show the registry rows behind each ambiguous or shared ID, with who entered them and when.
+
+    There is one row per rejected spelling and scope row that it matches. `entity_rows` counts that
+    entity's scope rows, and `other_id` is the smallest of its other IDs.
+    """
     feed, users = read_table(spark, data_dir, "feed"), read_table(spark, data_dir, "load_users")
     return curation.conflict_evidence(feed, read_scope(spark, data_dir, settings), users)
 
 
 def unmatched_elsewhere(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
-    """Find the other namespaces and entity types under which unknown feed IDs are registered."""
+    """Find the other namespaces and entity types under which unknown feed IDs are registered.
+
+    Such an ID was most likely filed in the wrong place or sent in the wrong feed. IDs that are nowhere
+    are left out.
+    """
     unknown = unknown_spellings(read_table(spark, data_dir, "feed"), read_scope(spark, data_dir, settings))
     tables = ("registry", "id_namespaces", "entity_types")
     return curation.registered_elsewhere(unknown, *(read_table(spark, data_dir, table) for table in tables))
 
 
 def unmatched_repair(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
-    """Suggest an entity for unknown IDs that are only off by padding, a label, a version or zeros."""
+    """Suggest an entity for unknown IDs that are only off by padding, a label, a version or zeros.
+
+    Every unknown spelling is listed with its `normal_form` and the `n_entities` that have the same. The
+    `entity_key` is given only if there is exactly one.
+    """
     scope = read_scope(spark, data_dir, settings)
     return curation.suggest_repairs(unknown_spellings(read_table(spark, data_dir, "feed"), scope), scope)
 
 
 def unmatched_near_ids(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
-    """Find all registered IDs that are one typing error away from an unknown feed ID."""
+    """Find all registered IDs that are one typing error away from an unknown feed ID.
+
+    An error is one character inserted, dropped or replaced; a swap is two. Case is ignored.
+    """
     scope = read_scope(spark, data_dir, settings)
     return one_edit_candidates(unknown_spellings(read_table(spark, data_dir, "feed"), scope), scope)
 
 
 def run_together_ids(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
-    """Find the IDs that are hidden in feed lines with commas or semicolons, and which of them would link."""
+    """Find the IDs that are hidden in feed lines with commas or semicolons, and which of them would link.
+
+    Such a line is reported as one unknown ID, so the links of all IDs on it are silently lost.
+    """
     return curation.run_together_ids(read_table(spark, data_dir, "feed"), read_scope(spark, data_dir, settings))
 
 
 def sole_blockers(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
-    """List the quickest wins: rejected IDs that a single registry row keeps from linking, with that row."""
+    """List the quickest wins: rejected IDs that a single registry row keeps from linking, with that row.
+
+    The `blocking_key` is the only other row of the ID or of the entity. Without it, the ID would link
+    to `entity_key`.
+    """
     return curation.sole_blockers(read_table(spark, data_dir, "feed"), read_scope(spark, data_dir, settings))
 
 
 def stale_links(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
-    """Find the stored links that changes to the source namespace have made wrong since the last load."""
+    """Find the stored links that changes to the source namespace have made wrong since the last load.
+
+    The `problem` is `other_type`, `unmatched`, `ambiguous`, `moved` to another entity, or `shared`. The
+    feed plays no part.
+    """
     source, marker, target = link_keys(spark, data_dir, settings)
     registry = read_table(spark, data_dir, "registry")
     links = registry.where(f"namespace_key = {target}")
@@ -59,13 +85,20 @@ def stale_links(spark: SparkSession, data_dir: str, *, settings: LoadSettings =
 
 
 def reconcile_preferred(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
-    """Show the links that would be won or lost by ignoring repeats and rows that are not preferred."""
+    """Show the links that would be won or lost by ignoring repeats and rows that are not preferred.
+
+    Only spellings whose entity differs between the two rules are listed; null stands for no link.
+    """
     scope = read_scope(spark, data_dir, settings)
     return curation.relaxed_differences(judge_feed(read_table(spark, data_dir, "feed"), scope), scope)
 
 
 def marker_link_coverage(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
-    """Tell for every marker whether the load would link it and, if not, why."""
+    """Tell for every marker whether the load would link it and, if not, why.
+
+    The `status` is `linked`, `rejected`, `not_in_feed` or `no_source_id`. With `had_link` it shows the
+    markers that are about to lose their link.
+    """
     source, marker, target = link_keys(spark, data_dir, settings)
     markers = read_table(spark, data_dir, "registry").where(f"entity_type_key = {marker}")
     verdicts = judge_feed(read_table(spark, data_dir, "feed"), scope_rows(markers, source, marker))
@@ -73,7 +106,10 @@ def marker_link_coverage(spark: SparkSession, data_dir: str, *, settings: LoadSe
 
 
 def id_translation(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
-    """Translate the accepted feed IDs, through their markers, into public IDs of other namespaces."""
+    """Translate the accepted feed IDs, through their markers, into public IDs of other namespaces.
+
+    Where a marker has several, the oldest preferred one is taken, or else the oldest.
+    """
     source, marker, *others = name_book(spark, data_dir).keys(
         namespace(settings.source_name), entity_type(settings.type_name), *map(namespace, TRANSLATIONS.values())
     )
@@ -83,6 +119,10 @@ def id_translation(spark: SparkSession, data_dir: str, *, settings: LoadSettings
 
 
 def duplicate_marker_candidates(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
-    """Find markers that were probably entered twice: they share at least two IDs and half of all theirs."""
+    """Find markers that were probably entered twice: they share at least two IDs and half of all theirs.
+
+    IDs count per namespace and regardless of case. All such pairs are found, and their `similarity` is
+    exact.
+    """
     marker_types = name_book(spark, data_dir).all_keys(entity_type(settings.type_name))
     return similar_entities(read_table(spark, data_dir, "registry").where(F.col("entity_type_key").isin(marker_types)))

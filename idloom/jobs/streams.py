@@ -16,13 +16,20 @@ from idloom.streaming.responses import ResponseIds
 
 
 def stream_response_ids(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Collect each fetch's IDs from XML responses as they arrive, setting bad responses aside."""
+    """Collect each fetch's IDs from XML responses as they arrive, setting bad responses aside.
+
+    Each ID of a fetch comes with how often it was listed, in how many responses, and when first.
+    """
     follower = ResponseIds(spark, output_folder(spark, output_dir))
     return follower.catch_up(stream_table(spark, data_dir, "search_responses"))
 
 
 def stream_feed_staging(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Stage each arriving feed line once in its run, however late it comes and however often."""
+    """Stage each arriving feed line once in its run, however late it comes and however often.
+
+    `is_late` marks the lines that took more than an hour, and is null if the time of sending is
+    unknown.
+    """
     follower = FeedStaging(spark, output_folder(spark, output_dir))
     return follower.catch_up(stream_table(spark, data_dir, "feed_archive"))
 
@@ -30,7 +37,11 @@ def stream_feed_staging(spark: SparkSession, data_dir: str, *, output_dir: str |
 def stream_feed_outcomes(
     spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each run's verdict on every spelling current as its lines arrive."""
+    """Keep each run's verdict on every spelling current as its lines arrive.
+
+    The `outcome` is `unmatched`, `ambiguous`, `shared` or `accepted`. A new line for an accepted ID
+    withdraws the acceptance; a line delivered again does not.
+    """
     follower = FeedOutcomes(spark, output_folder(spark, output_dir), read_scope(spark, data_dir, settings))
     return follower.catch_up(stream_table(spark, data_dir, "feed_archive"))
 
@@ -38,7 +49,10 @@ def stream_feed_outcomes(
 def stream_unmatched_rate(
     spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
-    """Watch the hourly share of unknown IDs, which gives a wrong feed away before it is loaded."""
+    """Watch the hourly share of unknown IDs, which gives a wrong feed away before it is loaded.
+
+    A line counts once, in the UTC hour in which it was sent. Lines without that time are left out.
+    """
     follower = UnmatchedRate(spark, output_folder(spark, output_dir), read_scope(spark, data_dir, settings))
     return follower.catch_up(stream_table(spark, data_dir, "feed_archive"))
 
@@ -46,7 +60,11 @@ def stream_unmatched_rate(
 def stream_link_refresh(
     spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the target namespace equal to the newest feed's links as feed lines arrive."""
+    """Keep the target namespace equal to the newest feed's links as feed lines arrive.
+
+    The newest feed is the latest run with any link, so late lines of an older run never bring its links
+    back.
+    """
     output_dir = output_folder(spark, output_dir)
     keys = name_book(spark, data_dir).load_keys(settings)
     registry = StoredRegistry(spark, f"{output_dir}/{REGISTRY_COPY}")
@@ -57,6 +75,10 @@ def stream_link_refresh(
 
 
 def stream_bulk_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Merge arriving bulk lines into the registry by key, keeping the newest version of each row."""
+    """Merge arriving bulk lines into the registry by key, keeping the newest version of each row.
+
+    The latest `modified_on` wins, and null is oldest. On a tie a line beats the stored row and a later
+    line an earlier one. Lines that are not in the bulk format are set aside.
+    """
     follower = BulkUpsert(spark, output_folder(spark, output_dir), read_table(spark, data_dir, "registry"))
     return follower.catch_up(stream_table(spark, data_dir, "bulk_lines"))

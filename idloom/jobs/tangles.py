@@ -12,26 +12,47 @@ from idloom.sources.tables import read_table
 
 
 def conflict_clusters(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
-    """Group tangled IDs and markers into cases that a curator can settle one at a time."""
+    """Group tangled IDs and markers into cases that a curator can settle one at a time.
+
+    Scope rows belong together if they share an ID or a marker, directly or through other rows. Each
+    cluster of several rows is named by its smallest row key; `n_blocked` counts the feed spellings it
+    holds up.
+    """
     return clusters.conflict_clusters(read_table(spark, data_dir, "feed"), read_scope(spark, data_dir, settings))
 
 
 def entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the entities of all types that shared IDs tie together."""
+    """Group the entities of all types that shared IDs tie together.
+
+    Two entities are tied if they have the same ID in the same namespace. Every entity is listed with
+    its cluster's smallest row key and size.
+    """
     return clusters.entity_clusters(read_table(spark, data_dir, "registry"))
 
 
 def resolve_by_elimination(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
-    """Assign markers to IDs by elimination: once a marker is taken, other IDs have fewer to choose from."""
+    """Assign markers to IDs by elimination: once a marker is taken, other IDs have fewer to choose from.
+
+    An ID with one marker left claims it and gets it unless another does so too. `round_no` tells how
+    many waves of claims that took.
+    """
     return elimination.resolve_by_elimination(read_scope(spark, data_dir, settings))
 
 
 def nearest_marker(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
-    """Trace every probe, sequence and other entity to its nearest marker through shared IDs."""
+    """Trace every probe, sequence and other entity to its nearest marker through shared IDs.
+
+    `hops` counts the steps between entities with the same ID in the same namespace. Of equally near
+    markers the smallest key wins, and both columns are null if none can be reached.
+    """
     marker_types = name_book(spark, data_dir).all_keys(entity_type(settings.type_name))
     return nearest_markers(read_table(spark, data_dir, "registry"), marker_types)
 
 
 def max_link_matching(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
-    """Propose a largest one-to-one linking of feed IDs to markers: the most that curation could recover."""
+    """Propose a largest one-to-one linking of feed IDs to markers: the most that curation could recover.
+
+    Every matched feed ID is listed with the marker it gets, if any. `n_assigned` is the size of the
+    linking; others of that size may exist.
+    """
     return largest_linking(read_table(spark, data_dir, "feed"), read_scope(spark, data_dir, settings))

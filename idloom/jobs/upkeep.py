@@ -17,7 +17,11 @@ from idloom.sources.workspace import materialize
 
 
 def registry_append(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Append the waiting bulk lines, set the refused ones aside, and return the registry afterwards."""
+    """Append the waiting bulk lines, set the refused ones aside, and return the registry afterwards.
+
+    A line is refused if it is not in the bulk format, if the registry has its key, or if an earlier
+    well-formed line has. Namespace, type and user keys are taken as they come.
+    """
     output_dir = output_folder(spark, output_dir)
     registry = copy_registry(spark, data_dir, output_dir)
     append_lines(read_table(spark, data_dir, "bulk_lines"), registry, output_dir)
@@ -25,7 +29,11 @@ def registry_append(spark: SparkSession, data_dir: str, *, output_dir: str | Non
 
 
 def bulk_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the first fault of each bulk line that an append would refuse."""
+    """Give the first fault of each bulk line that an append would refuse.
+
+    The `fault` is `field_count`; or `null_field`, `bad_integer` or `bad_date` in the leftmost bad
+    field, whose `field_no` is given; or, for a well-formed line, `key_exists` or `key_repeated`.
+    """
     checked = check_lines(read_table(spark, data_dir, "bulk_lines"), read_table(spark, data_dir, "registry"))
     return checked.where("fault IS NOT NULL").select("line_id", "file_name", "fault", "field_no")
 
@@ -33,7 +41,11 @@ def bulk_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def delete_namespace(
     spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
-    """Delete the target namespace without reloading it, and return the registry afterwards."""
+    """Delete the target namespace without reloading it, and return the registry afterwards.
+
+    Every namespace with exactly that name goes, with its rows of all types. If there is none, nothing
+    does.
+    """
     output_dir = output_folder(spark, output_dir)
     registry = copy_registry(spark, data_dir, output_dir)
     with run_log(spark, output_dir):
@@ -42,20 +54,32 @@ def delete_namespace(
 
 
 def registry_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Dump the registry as bulk files that load back without loss, and return the lines read back."""
+    """Dump the registry as bulk files that load back without loss, and return the lines read back.
+
+    The files are in key order. A row whose ID or prefix holds a tab, line break or backslash cannot be
+    written and is set aside.
+    """
     files = export_registry(read_table(spark, data_dir, "registry"), output_folder(spark, output_dir))
     return files.read().select(line_key().alias("row_key"), "line")
 
 
 def split_ids(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Copy the registry with every ID's prefix and number recomputed, and return the rows that changed."""
+    """Copy the registry with every ID's prefix and number recomputed, and return the rows that changed.
+
+    The number is the ID's trailing ASCII digits, or null if there are none or too many. The prefix is
+    the rest, which may be empty but is never null.
+    """
     registry = read_table(spark, data_dir, "registry")
     publish(links.split_ids(registry), f"{output_folder(spark, output_dir)}/{REGISTRY_COPY}")
     return hygiene.corrected_splits(registry)
 
 
 def assign_keys(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Copy the registry with gap-free keys in namespace and ID order, and return each old key's new one."""
+    """Copy the registry with gap-free keys in namespace and ID order, and return each old key's new one.
+
+    Every refresh draws fresh keys and leaves a gap behind; this wins the gaps back. Rows with equal IDs
+    keep their old order.
+    """
     registry = read_table(spark, data_dir, "registry")
     numbered = number_rows(registry, ["namespace_key", "ext_id", "row_key"], "new_key")
     publish(derive(numbered, row_key="new_key").drop("new_key"), f"{output_folder(spark, output_dir)}/{REGISTRY_COPY}")
@@ -63,7 +87,11 @@ def assign_keys(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
 
 def registry_dedupe(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Copy the registry without repeated rows, and return each removed key with the key kept for it."""
+    """Copy the registry without repeated rows, and return each removed key with the key kept for it.
+
+    A row that gives an entity an ID it already has in that namespace, in whatever case, makes a good ID
+    look ambiguous. The oldest preferred row stays, or else the oldest.
+    """
     registry = read_table(spark, data_dir, "registry")
     removed = materialize(hygiene.repeated_rows(registry))
     kept = registry.join(removed, "row_key", "left_anti")
@@ -72,11 +100,18 @@ def registry_dedupe(spark: SparkSession, data_dir: str, *, output_dir: str | Non
 
 
 def registry_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the registry for unknown keys, bad flags and impossible audit stamps."""
+    """Audit the registry for unknown keys, bad flags and impossible audit stamps.
+
+    There is one row per `row_key` and `problem`: `unknown_namespace`, `unknown_type`, `unknown_user`,
+    `bad_flag` (neither 0 nor 1), `missing_audit` or `date_order` (modified before it was created).
+    """
     tables = ("registry", "id_namespaces", "entity_types", "load_users")
     return hygiene.integrity_problems(*(read_table(spark, data_dir, table) for table in tables))
 
 
 def case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the IDs of a namespace that differ only by case, which matching cannot tell apart."""
+    """Find the IDs of a namespace that differ only by case, which matching cannot tell apart.
+
+    Each comes with its sorted `spellings` and the numbers of rows and entities that have any of them.
+    """
     return hygiene.case_collisions(read_table(spark, data_dir, "registry"))

@@ -67,8 +67,8 @@ def suggest_repairs(unknown: DataFrame, scope: DataFrame) -> DataFrame:
         n_entities="count(DISTINCT entity_key)",
         entity_key="min(entity_key)",
     )
-    matched = unknown.withColumn("normal_form", normal_form()).join(forms, "normal_form", "left")
-    return matched.selectExpr(
+    cleaned = materialize(unknown.select("ext_id", normal_form().alias("normal_form")))
+    return spread_join(cleaned, forms, ["normal_form"], "left").selectExpr(
         "ext_id",
         "normal_form",
         "coalesce(n_entities, 0) AS n_entities",

@@ -77,3 +77,8 @@ def test_run_passes_the_settings_on_and_stores_the_result(spark, tables, output_
 def test_jobs_lists_every_job(capsys):
     assert main(["jobs"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
+
+
+def test_jobs_describes_one_job_in_full(capsys):
+    assert main(["jobs", "load_gates"]) == 0
+    assert "empty_feed" in capsys.readouterr().out
