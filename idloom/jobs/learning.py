@@ -63,8 +63,8 @@ def feed_dropout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def id_anomaly_scores(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
     """Rank the registry's and the feed's IDs by how unusual they look for their namespace.
 
-    The `score` is the surprise in bits at an ID's shape, leading letters and length, and `oddest` names
-    the trait that adds most. Registry and feed are ranked apart, the most unusual first.
+    A `score` of n says that one in 2**n IDs there is as rare in shape, leading letters and length, and
+    `oddest` names the rarest of the three. Registry and feed are ranked apart, the most unusual first.
     """
     [source] = name_book(spark, data_dir).keys(namespace(settings.source_name))
     return rank_unusual_ids(read_table(spark, data_dir, "registry"), read_table(spark, data_dir, "feed"), source)

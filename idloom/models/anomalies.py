@@ -1,8 +1,9 @@
 """Scores how unusual an ID looks for its namespace.
 
-An ID is described by three traits: its shape, its leading letters and its length. Its score is
-the surprise in bits at meeting each trait among the namespace's IDs that agree on the traits
-before it, so one more bit means half as likely.
+An ID's *look* is its shape, its leading letters and its length. A score of n bits says that only
+one in 2**n of the namespace's IDs has a look as rare as this or rarer. So in a namespace where
+rare looks are common, such as one of hexadecimal IDs, they score low, and scores of different
+namespaces can be compared.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,9 @@ from idloom.operators.numbering import number_rows
 from idloom.operators.skew import spread_join
 from idloom.sources.workspace import materialize
 
-_LOOK = ["namespace_key", "shape", "stem", "size"]
+_SHAPE = ["namespace_key", "shape"]
+_STEM = [*_SHAPE, "stem"]
+_LOOK = [*_STEM, "size"]
 # A trait that a namespace has never shown counts as this fraction of one ID.
 _UNSEEN = 0.1
 
@@ -36,20 +39,26 @@ def rank_unusual_ids(registry: DataFrame, feed: DataFrame, source_key: int) -> D
 
 
 def _score_looks(ids: DataFrame) -> DataFrame:
-    looks = materialize(aggregate(ids, _LOOK, n_size="count_if(origin = 'registry')"))
-    counted = looks
-    for depth, count in enumerate(["n_namespace", "n_shape", "n_stem"], start=1):
-        totals = aggregate(looks, _LOOK[:depth], **{count: "sum(n_size)"})
-        counted = spread_join(counted, totals, _LOOK[:depth], like=looks)
+    looks = materialize(aggregate(ids, _LOOK, n_look="count_if(origin = 'registry')"))
+    # Looks of equal frequency are merged first, which keeps the windows short for any namespace.
+    rarities = aggregate(looks, ["namespace_key", "n_look"], n_ids="sum(n_look)").selectExpr(
+        "namespace_key",
+        "n_look",
+        "sum(n_ids) OVER (PARTITION BY namespace_key ORDER BY n_look) AS n_as_rare",
+        "sum(n_ids) OVER (PARTITION BY namespace_key) AS n_namespace",
+    )
+    counted = spread_join(looks, rarities, ["namespace_key", "n_look"])
+    counted = spread_join(counted, aggregate(looks, _SHAPE, n_shape="sum(n_look)"), _SHAPE, like=looks)
+    counted = spread_join(counted, aggregate(looks, _STEM, n_stem="sum(n_look)"), _STEM, like=looks)
     surprises = derive(
         counted,
         shape_bits=_surprise("n_shape", "n_namespace"),
         stem_bits=_surprise("n_stem", "n_shape"),
-        size_bits=_surprise("n_size", "n_stem"),
+        size_bits=_surprise("n_look", "n_stem"),
     )
     return surprises.selectExpr(
         *_LOOK,
-        f"{_surprise('n_size', 'n_namespace')} AS score",
+        f"{_surprise('n_as_rare', 'n_namespace')} AS score",
         """CASE greatest(shape_bits, stem_bits, size_bits)
                 WHEN 0 THEN NULL WHEN shape_bits THEN 'shape' WHEN stem_bits THEN 'letters' ELSE 'length'
            END AS oddest""",

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,3 +103,11 @@ def test_planted_oddities_rank_first(spark):
     assert [row.rank for row in stored] == list(range(1, 304))
     assert {row.ext_id: row.oddest for row in stored[:3] if row.namespace_key == SOURCE} == planted
     assert [row.ext_id for row in listed] == ["MK:999 ", "MK:1234567", "MK:999"]
+
+
+def test_rare_looks_are_no_news_where_all_looks_are_rare(spark):
+    varied = ["".join(letters) + "1" for letters in product("abcdef", repeat=3)]
+    registry = [registry_row(key, ext_id, key, OTHER) for key, ext_id in enumerate(varied)]
+    registry += [registry_row(-key, str(key), key) for key in range(10, 40)] + [registry_row(-1, "N/A", 1)]
+    ranked = rank_unusual_ids(frame(spark, "registry", registry), frame(spark, "feed", []), SOURCE)
+    assert tuples(ranked.where("score > 0"), "rank", "ext_id") == Counter([(1, "N/A")])
