@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from idloom.errors import LoadError
 from idloom.jobs import archive, ingest, learning, linking, profiles, refresh, review, steps, streams, tangles, upkeep
 from idloom.jobs.inputs import name_book
+from idloom.operators.catalog import search_catalog
 from idloom.operators.names import NameBook
 from idloom.plans.intake import read_bulk_files, read_response_files
 from idloom.plans.load import Load, Step
 from idloom.plans.maintenance import append_lines, drop_namespace, export_registry
 from idloom.schemas import FEED, REGISTRY, TABLES
 from idloom.session import build_session
-from idloom.settings import STANDARD, LoadSettings
+from idloom.settings import STANDARD, CatalogSearch, LoadSettings, ReportWording
 from idloom.sources.database import Database, DatabaseRegistry
 from idloom.sources.registry import StoredRegistry
 from idloom.sources.stored_table import StoredTable
@@ -74,8 +75,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.jdbc_url:
-        options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
-        database = Database(spark, args.jdbc_url, options)
+        database = Database(spark, args.jdbc_url, args.jdbc_options)
         registry, names = DatabaseRegistry(database), NameBook(database.read_table)
     elif args.names:
         registry, names = _existing_registry(spark, args), name_book(spark, args.names)
@@ -91,6 +91,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         load.run_from_responses(read_response_files(spark, args.xml_files, args.date.date()))
     elif args.responses:
         load.run_from_responses(spark.read.schema(TABLES["search_responses"]).parquet(args.responses))
+    elif args.catalog:
+        catalog = spark.read.schema(TABLES["gene_catalog"]).parquet(args.catalog)
+        load.run(search_catalog(catalog, settings.search))
     elif args.id_list:
         load.run(read_id_list(spark, args.id_list))
     else:
@@ -128,19 +131,27 @@ def _existing_registry(spark: SparkSession, args: argparse.Namespace) -> StoredR
 
 
 def _settings(args: argparse.Namespace) -> LoadSettings:
-    return LoadSettings(args.source, args.target, args.type, args.user, args.date.date(), args.date.time())
+    return LoadSettings(
+        source_name=args.source,
+        target_name=args.target,
+        type_name=args.type,
+        user_name=args.user,
+        load_date=args.date.date(),
+        load_time=args.date.time(),
+        search=CatalogSearch(args.db, args.organism, args.tag),
+        wording=ReportWording(**args.wording),
+    )
+
+
+def _json_file(path: str) -> dict[str, str]:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="idloom", description="Reconcile ID feeds with a registry.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    settings = argparse.ArgumentParser(add_help=False)
-    settings.add_argument("--source", default=STANDARD.source_name, help="namespace that feed IDs are looked up in")
-    settings.add_argument("--target", default=STANDARD.target_name, help="namespace that holds the links")
-    settings.add_argument("--type", default=STANDARD.type_name, help="type of the entities to link")
-    settings.add_argument("--user", default=STANDARD.user_name, help="user that new links are stamped with")
-    settings.add_argument("--date", type=datetime.fromisoformat, default=datetime.now(), help="ISO date; default now")
+    settings = _settings_arguments()
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", required=True, help="folder for everything that the command writes")
     stored = argparse.ArgumentParser(add_help=False)
@@ -172,17 +183,32 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _settings_arguments() -> argparse.ArgumentParser:
+    settings = argparse.ArgumentParser(add_help=False)
+    settings.add_argument("--source", default=STANDARD.source_name, help="namespace that feed IDs are looked up in")
+    settings.add_argument("--target", default=STANDARD.target_name, help="namespace that holds the links")
+    settings.add_argument("--type", default=STANDARD.type_name, help="type of the entities to link")
+    settings.add_argument("--user", default=STANDARD.user_name, help="user that new links are stamped with")
+    settings.add_argument("--date", type=datetime.fromisoformat, default=datetime.now(), help="ISO date; default now")
+    settings.add_argument("--db", default=STANDARD.search.db, help="database of the catalog search")
+    settings.add_argument("--organism", default=STANDARD.search.organism, help="organism of the catalog search")
+    settings.add_argument("--tag", default=STANDARD.search.tag, help="tag of the catalog search")
+    settings.add_argument("--wording", type=_json_file, default={}, help="JSON file of other texts for the report")
+    return settings
+
+
 def _add_load_arguments(load: argparse.ArgumentParser) -> None:
     feed = load.add_mutually_exclusive_group(required=True)
     feed.add_argument("--id-list", help="text file or folder with one ID per line")
     feed.add_argument("--feed", help="Parquet table with the column ext_id")
+    feed.add_argument("--catalog", help="Parquet catalog to search by --db, --organism and --tag")
     feed.add_argument("--xml-files", help="downloaded XML search response or folder of them")
     feed.add_argument("--responses", help="Parquet table of XML search responses")
     place = load.add_mutually_exclusive_group(required=True)
     place.add_argument("--registry", help="folder of the stored registry")
     place.add_argument("--jdbc-url", help="database that holds the registry and the three name tables")
     load.add_argument("--names", help="folder of the three name tables, with --registry")
-    load.add_argument("--jdbc-options", type=Path, help="JSON file of connection options, such as the password")
+    load.add_argument("--jdbc-options", type=_json_file, help="JSON file of connection options, such as the password")
     load.add_argument("--min-link-share", type=float, default=0.0, help="stop if links shrink below this share")
     load.add_argument("--run-id", help="name of this run; give it again to restart the run")
     load.add_argument("--stop-after", choices=[step.name.lower() for step in Step], help="halt at this step")

@@ -26,8 +26,8 @@ def number_rows(
     partition's numbers begin. The result keeps the sort order, so it can be written as it is.
 
     `order` must tell all rows apart. The count restarts for each value of the `within` columns,
-    which may have huge groups but only few of them, such as loads or days. If `total` is given,
-    a column of that name holds the size of the row's group.
+    which are never null and may have huge groups but only few of them, such as loads or days. If
+    `total` is given, a column of that name holds the size of the row's group.
     """
     ordered = rows.orderBy(*within, *order)
     placed = checkpoint(derive(ordered, _slice="spark_partition_id()", _position="monotonically_increasing_id()"))

@@ -3,4 +3,6 @@
 A feed line can come days late or be delivered again, and it still has to count exactly once, so
 no watermark is ever safe. What has been seen is therefore remembered in stored tables that are
 partitioned by run, not in stream state that could only grow.
+
+A job that matches IDs indexes the scope once, when it starts.
 """

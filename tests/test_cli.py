@@ -8,7 +8,7 @@ from idloom.cli import all_jobs, main
 from idloom.sources.registry import StoredRegistry
 from idloom.sources.stored_table import read_published
 from tests import worked_example as example
-from tests.support import tuples, write_tables
+from tests.support import add_file, file_lines, tuples, write_tables
 
 
 @pytest.fixture
@@ -52,6 +52,17 @@ def test_load_from_downloaded_responses(spark, tmp_path, tables, registry, outpu
     assert tuples(StoredRegistry(spark, registry).read()) == Counter(example.KEPT_ROWS + example.links())
 
 
+def test_load_from_a_catalog_search_with_other_wording(spark, tmp_path, tables, registry, output_dir):
+    add_file(tables, "gene_catalog", [("100", "gene", "Danio rerio", ["t"]), ("99", "gene", "Mus musculus", ["t"])])
+    (tmp_path / "wording.json").write_text('{"title": "Fish report"}')
+    command = ["load", "--catalog", f"{tables}/gene_catalog.parquet", "--organism", "Danio rerio", "--tag", "t"]
+    command += ["--wording", str(tmp_path / "wording.json"), "--date", "2024-01-31"]
+
+    assert main([*command, "--registry", registry, "--names", tables, "--output", output_dir], spark) == 0
+    assert tuples(StoredRegistry(spark, registry).read()) == Counter(example.KEPT_ROWS + example.links()[:1])
+    assert file_lines(spark, f"{output_dir}/report")[0].strip() == "Fish report"
+
+
 def test_an_export_brings_a_deleted_namespace_back_and_a_restore_undoes_that(spark, tables, registry, output_dir):
     places = ["--registry", registry, "--output", output_dir]
     commands = [
