@@ -44,7 +44,7 @@ def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """The `component` of each `node` that an edge from `a` to `b` ties to another node."""
-    edges, n_edges = materialize_counted(edges.where("a <> b"))
+    edges, n_edges = materialize_counted(edges.where("a <> b").distinct())
     merges: list[DataFrame] = []
     while n_edges > task_rows:
         merges.append(materialize(_leaders(edges, seed=len(merges))))

@@ -30,6 +30,8 @@ class ReportWording:
 class LoadSettings:
     """One load: feed IDs are looked up in the source namespace and linked in the target.
 
+    The default `load_date` is fixed, so that results can be repeated; a real load passes its own.
+
     A feed that was cut short passes every other check and wipes out links. With `min_link_share`,
     the load stops if its new links would number less than that share of the old ones.
     """
