@@ -15,7 +15,7 @@ from idloom.sources.workspace import new_folder
 log = logging.getLogger(__name__)
 
 # Where a job keeps its copy of the registry within its output folder.
-REGISTRY_COPY = "registry"
+REGISTRY_COPY = "registry_copy"
 
 
 def name_book(spark: SparkSession, data_dir: str) -> NameBook:

@@ -3,6 +3,8 @@
 There is at most one run a day, so a list of runs stays small however long the runs get.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ _ALWAYS = "DATE '0001-01-01'"
 _TODAY = "DATE '9999-12-31'"
 
 
-def run_dates(archive: DataFrame) -> list:
+def run_dates(archive: DataFrame) -> list[date]:
     """The dates of all runs, oldest first."""
     return sorted(row.run_date for row in archive.select("run_date").distinct().collect())
 
@@ -27,7 +29,7 @@ def run_spellings(archive: DataFrame) -> DataFrame:
     return fold_ids(aggregate(archive, ["run_date", "ext_id"], n_feed="count(DISTINCT line_id)"))
 
 
-def listing_records(archive: DataFrame, runs: list) -> DataFrame:
+def listing_records(archive: DataFrame, runs: list[date]) -> DataFrame:
     """One row per `match_key` with its `record`: per run, a `1` if it was listed and a `0` if not."""
     placed = fold_ids(archive).withColumn("run", F.array_position(F.lit(runs).cast("array<date>"), F.col("run_date")))
     # The runs are gathered as bits of 64-bit words, which Spark can combine in a hash aggregate.
@@ -48,6 +50,7 @@ def scope_timeline(scope: DataFrame) -> DataFrame:
     # An entity's oldest row is shared once the second one arrives; any other is shared at once.
     first_two = leading(rows, ["entity_key"], "since, match_key", keep=2)
     oldest = derive(first_two, joined_on="lead(since) OVER (PARTITION BY entity_key ORDER BY since, match_key, place)")
+    # Each oldest row is added a second time, with its `place`, which spares a join on the entity.
     days = aggregate(
         stack(rows, oldest.where("place = 1")),
         ["match_key", "since"],
@@ -55,6 +58,7 @@ def scope_timeline(scope: DataFrame) -> DataFrame:
         entity_key="min(entity_key)",
         shared_from="if(count_if(place IS NULL) > count(place), since, min(joined_on))",
     )
+    # An ID has at most one row per day by now, so the window is short even for a placeholder.
     return aggregate(
         derive(days, n_so_far="sum(n_rows) OVER (PARTITION BY match_key ORDER BY since)"),
         ["match_key"],

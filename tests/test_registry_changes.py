@@ -28,7 +28,7 @@ from tests.support import (
 
 
 def stored(spark, output_dir):
-    return read_published(spark, f"{output_dir}/registry")
+    return read_published(spark, f"{output_dir}/registry_copy")
 
 
 def test_a_merge_changes_only_what_differs(spark, tmp_path, output_dir):

@@ -103,7 +103,7 @@ def test_links_follow_the_newest_run_that_has_any(spark, tmp_path, output_dir):
     def target_after(*lines):
         add_file(data_dir, "feed_archive", [(*line, None, datetime(2024, 1, 11)) for line in lines])
         streams.stream_link_refresh(spark, data_dir, output_dir=output_dir)
-        rows = StoredRegistry(spark, f"{output_dir}/registry").read().collect()
+        rows = StoredRegistry(spark, f"{output_dir}/registry_copy").read().collect()
         assert Counter(tuple(row) for row in rows if row.namespace_key != TARGET) == Counter(example.KEPT_ROWS)
         return {row.ext_id: row.row_key for row in rows if row.namespace_key == TARGET}
 
