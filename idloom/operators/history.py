@@ -19,9 +19,9 @@ _ALWAYS = "DATE '0001-01-01'"
 _TODAY = "DATE '9999-12-31'"
 
 
-def run_dates(archive: DataFrame) -> list[date]:
-    """The dates of all runs, oldest first."""
-    return sorted(row.run_date for row in archive.select("run_date").distinct().collect())
+def run_dates(rows: DataFrame) -> list[date]:
+    """The distinct values of `run_date`, oldest first."""
+    return sorted(row.run_date for row in rows.select("run_date").distinct().collect())
 
 
 def run_spellings(archive: DataFrame) -> DataFrame:
