@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from idloom.functions.bulk_format import unwritable
 from idloom.operators.bulk import check_lines
 from idloom.operators.names import NameBook, namespace
-from idloom.sources.registry import StoredRegistry, clustered
+from idloom.sources.registry import StoredRegistry
 from idloom.sources.stored_table import StoredTable, publish
 from idloom.sources.text import write_bulk_file
 from idloom.sources.workspace import staged
@@ -30,7 +30,8 @@ def append_lines(lines: DataFrame, registry: StoredRegistry, output_dir: str) ->
             refused.selectExpr("line_id", "file_name", "fault AS reason", "field_no", "line"), f"{output_dir}/{REFUSED}"
         )
         if counts["n_appended"]:
-            registry.append(clustered(checked.where("fault IS NULL")))
+            # Ranges give few files of even size, however uneven the namespaces are.
+            registry.append(checked.where("fault IS NULL").repartitionByRange("namespace_key", "row_key"))
     log.info("Appended %(n_appended)d rows and refused %(n_refused)d lines", counts)
 
 

@@ -12,6 +12,7 @@ from idloom.schemas import REGISTRY
 from idloom.sources.stored_table import StoredTable
 
 NEXT_KEY = "coalesce(max(row_key), 0) + 1"
+_SPLITS_PER_TASK = 16
 
 
 def next_key(registry: DataFrame) -> int:
@@ -19,11 +20,6 @@ def next_key(registry: DataFrame) -> int:
     return aggregate(registry, next_key=NEXT_KEY).first().next_key
 
 
-def clustered(rows: DataFrame) -> DataFrame:
-    """Arrange registry rows to give few files of even size, however uneven the namespaces are."""
-    return rows.repartitionByRange("namespace_key", "row_key")
-
-
 class RegistryStore(Protocol):
     """A registry whose namespaces can be read alone and replaced in one step."""
 
@@ -49,9 +45,13 @@ class StoredRegistry(StoredTable):
 
     @classmethod
     def create(cls, rows: DataFrame, root: str) -> StoredRegistry:
-        """Store `rows` as the registry at `root`."""
+        """Store a table's `rows` as the registry at `root`, without a shuffle.
+
+        A task writes one file per namespace, so on a large table each takes several input splits.
+        """
+        cores = rows.sparkSession.sparkContext.defaultParallelism
         registry = cls(rows.sparkSession, root)
-        registry.overwrite(clustered(rows))
+        registry.overwrite(rows.coalesce(max(2 * cores, rows.rdd.getNumPartitions() // _SPLITS_PER_TASK)))
         return registry
 
     def next_key(self) -> int:
