@@ -23,13 +23,7 @@ _COPIES_PER_BLOCK = 10_000
 
 
 def spread_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    *,
-    like: DataFrame | None = None,
-    hot_rows: int = HOT_ROWS,
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, like: DataFrame | None = None
 ) -> DataFrame:
     """`rows.join(lookup, on, how)`, with the rows of each hot key dealt out over many tasks.
 
@@ -43,7 +37,7 @@ def spread_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of the lookup rows")
     key_hash = f"xxhash64({', '.join(on)})"
-    sightings = {} if _spark_broadcasts(lookup) else _hot_keys(rows if like is None else like, key_hash, hot_rows)
+    sightings = {} if _spark_broadcasts(lookup) else _hot_keys(rows if like is None else like, key_hash)
     if not sightings:
         return rows.join(lookup, list(on), how)
     # The heavier a key, the more salts it gets, up to a few per shuffle partition.
@@ -108,11 +102,11 @@ def repeat_rows(rows: DataFrame, times: str, block: int = _COPIES_PER_BLOCK) ->
     return copies.drop("first_copy", times)
 
 
-def _hot_keys(rows: DataFrame, key_hash: str, hot_rows: int) -> dict[int, int]:
+def _hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
     """The hashes of the hot keys, heaviest first, with how often each was sighted."""
-    rate = min(1.0, _SIGHTINGS / hot_rows)
+    rate = min(1.0, _SIGHTINGS / HOT_ROWS)
     sighted = rows.sample(rate, seed=0).selectExpr(f"{key_hash} AS key_hash")
-    frequent = aggregate(sighted, ["key_hash"], n="count(*)").where(f"n >= {rate * hot_rows}")
+    frequent = aggregate(sighted, ["key_hash"], n="count(*)").where(f"n >= {rate * HOT_ROWS}")
     return dict(frequent.orderBy(F.desc("n")).take(_MOST_HOT_KEYS))
 
 

@@ -40,8 +40,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_on_a_cluster(configure):
-    """Makes tiny inputs take the path of large ones: several partitions and shuffled joins."""
+def as_on_a_cluster(configure, monkeypatch):
+    """Makes tiny inputs take the path of large ones: several partitions, shuffled joins and salted keys."""
+    monkeypatch.setattr("idloom.operators.skew.HOT_ROWS", 8)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 

@@ -100,6 +100,11 @@ def test_the_smaller_marker_wins_halfway_along_a_chain(spark, length, task_rows)
     assert tuples(nearest_markers(frame(spark, "registry", rows), [MARKER], task_rows)) == Counter(expected)
 
 
+def test_without_a_marker_type_nothing_can_be_traced(spark):
+    rows = frame(spark, "registry", [registry_row(1, "a", 1), registry_row(2, "A", 2, SOURCE, PROBE)])
+    assert tuples(nearest_markers(rows, [])) == Counter([(MARKER, 1, None, None), (PROBE, 2, None, None)])
+
+
 def test_max_link_matching(spark, data_dir):
     listed = {row["ext_id"].lower() for row in read_rows(data_dir, "feed")}
     pairs = {pair for pair in brute_force.scope_pairs(data_dir) if pair[0] in listed}
@@ -115,9 +120,10 @@ def test_max_link_matching(spark, data_dir):
     [
         (random_pairs(1, 300, 300, [1, 2, 3, 4]), TASK_ROWS),
         (random_pairs(2, 300, 200, [2, 3]), TASK_ROWS),
+        ({(f"ring{n}", at % 400) for n in range(400) for at in (n, n + 1)}, TASK_ROWS),
         (random_pairs(3, 8, 8, [3]) | {(f"ring{n}", 50 + at % 3) for n in range(3) for at in (n, n + 1)}, 8),
     ],
-    ids=["balanced", "too few entities", "as joins"],
+    ids=["balanced", "too few entities", "nothing forced", "as joins"],
 )
 def test_matching_is_largest_where_greedy_choices_are_not(spark, pairs, task_rows):
     matching = maximum_matching(local_frame(spark, sorted(pairs), "id string, entity bigint"), task_rows)

@@ -17,8 +17,9 @@ pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 
 @pytest.fixture
-def skewed(spark):
-    """Half of the rows have the key 0, and some have none."""
+def skewed(spark, as_on_a_cluster, monkeypatch):
+    """Half of the rows have the key 0, which is the only hot one, and some have none."""
+    monkeypatch.setattr("idloom.operators.skew.HOT_ROWS", 500)
     return spark.range(4000).selectExpr("id", "if(id % 2 = 0, 0, nullif(id % 101, 100)) AS key")
 
 
@@ -34,13 +35,13 @@ def plan_of(rows):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_equals_a_plain_join(spark, skewed, how):
     lookup = local_frame(spark, [(0, "a"), (0, "b"), (1, "c"), (None, "d"), (999, "e")], "key bigint, value string")
-    assert tuples(spread_join(skewed, lookup, ["key"], how, hot_rows=500)) == tuples(skewed.join(lookup, "key", how))
+    assert tuples(spread_join(skewed, lookup, ["key"], how)) == tuples(skewed.join(lookup, "key", how))
 
 
 def test_spread_join_splits_a_hot_key(skewed):
     sizes = skewed.groupBy("key").count()
     assert largest_share(skewed.join(sizes, "key").where("count = 2020")) == 1
-    assert largest_share(spread_join(skewed, sizes, ["key"], hot_rows=500).where("count = 2020")) < 0.5
+    assert largest_share(spread_join(skewed, sizes, ["key"]).where("count = 2020")) < 0.5
 
 
 def test_spread_join_refuses_to_keep_unmatched_lookup_rows(skewed):
