@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idloom.errors import NameLookupError
+from idloom.errors import LoadError, NameLookupError
 from idloom.functions.frames import stack
 from idloom.operators.skew import join_small
 from idloom.schemas import TABLES
@@ -90,6 +90,8 @@ class NameBook:
 
     def load_keys(self, settings: LoadSettings) -> LoadKeys:
         """The keys of a load's four names."""
+        if settings.source_name == settings.target_name:
+            raise LoadError(f"A load into {settings.target_name!r} would replace the rows that it matches against")
         return LoadKeys(*self.keys(*load_names(settings)))
 
     def _matches(self, table: str, texts: list[str]) -> DataFrame:

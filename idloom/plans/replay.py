@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idloom.errors import LoadError
 from idloom.functions.frames import local_frame
 from idloom.operators.history import run_spellings, run_totals
 from idloom.operators.links import build_links
@@ -28,8 +27,6 @@ def replay_runs(archive: DataFrame, registry: RegistryStore, names: NameBook, se
     last successful run have to be written.
     """
     keys = names.load_keys(settings)
-    if keys.source == keys.target:
-        raise LoadError("Runs that replace their own source have to be loaded one by one")
     index = index_scope(scope_rows(registry.read([keys.source]), keys.source, keys.type))
     next_key, n_standing = registry.next_key(), registry.read([keys.target]).count()
 

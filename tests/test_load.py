@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from idloom.errors import LoadError, LoadStopped, NameLookupError, NothingToLoad
+from idloom.errors import ConcurrentWriteError, LoadError, LoadStopped, NameLookupError, NothingToLoad
 from idloom.jobs import linking
 from idloom.jobs.inputs import name_book
 from idloom.plans.load import Load, Step
@@ -101,6 +101,20 @@ def test_each_name_must_match_exactly(load, feed):
     assert stored(load) == Counter(example.REGISTRY)
 
 
+def test_a_load_cannot_replace_its_own_source(load, feed):
+    with pytest.raises(LoadError, match="matches against"):
+        replace(load, settings=replace(STANDARD, target_name=STANDARD.source_name)).run(feed)
+    assert stored(load) == Counter(example.REGISTRY)
+
+
+def test_a_load_does_not_commit_over_a_change_made_meanwhile(spark, load, feed):
+    newcomer = registry_row(51, "other", 1, OTHER)
+    reopened(load).registry.append(frame(spark, "registry", [newcomer]))
+    with pytest.raises(ConcurrentWriteError):
+        load.run(feed)
+    assert stored(load) == Counter([*example.REGISTRY, newcomer])
+
+
 def test_an_accepted_id_that_a_bulk_file_cannot_hold_stops_the_load(spark, load):
     odd_row = registry_row(60, "a\tb", 60)
     load.registry.append(frame(spark, "registry", [odd_row]))
