@@ -6,6 +6,8 @@ factor per pass, whatever its shape (Boegeholz et al., "In-database connected co
 analysis", 2020).
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -46,39 +48,50 @@ def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFr
     """The `component` of each `node` that an edge from `a` to `b` ties to another node."""
     edges, n_edges = materialize_counted(edges.where("a <> b").distinct())
     merges: list[DataFrame] = []
-    while n_edges > task_rows:
-        merges.append(materialize(_leaders(edges, seed=len(merges))))
+    while n_edges:
+        merges.append(materialize(_leaders(edges, len(merges), task_rows)))
         edges, n_edges = materialize_counted(_contract(edges, merges[-1]))
 
-    schema = edges.toDF("node", "component").schema
-    labels = materialize(derive(edges, pack="0").groupBy("pack").applyInPandas(_label_remainder, schema))
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for leaders in reversed(merges):
         inherited = spread_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
         labels = materialize(inherited.selectExpr("node", "coalesce(component, leader) AS component"))
     return labels
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's `leader`: itself or a neighbour, whichever has the lowest hash in this pass."""
-    lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS offer")
+def lowest_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For use inside a task: the lowest number that each of the nodes 0, 1, ... reaches over the edges."""
+    root = np.arange(n_nodes)
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+    return root
+
+
+def _leaders(edges: DataFrame, seed: int, task_rows: int) -> DataFrame:
+    """Each node's `leader`: of the nodes it reaches within one batch of edges, the one with the lowest hash."""
+
+    def offer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first in range(0, len(batch), task_rows):
+                yield _offers(batch.iloc[first : first + task_rows])
+
+    ranked = derive(edges, rank_a=f"xxhash64({seed}, a)", rank_b=f"xxhash64({seed}, b)")
+    offers = ranked.mapInPandas(offer, edges.toDF("node", "offer").schema)
     return aggregate(offers, ["node"], leader=f"min_by(offer, xxhash64({seed}, offer))")
 
 
+def _offers(edges: pd.DataFrame) -> pd.DataFrame:
+    ends = pd.concat([edges["a"], edges["b"]])
+    nodes = pd.Index(ends.iloc[np.argsort(np.concatenate([edges["rank_a"], edges["rank_b"]]))].unique())
+    a, b = np.split(nodes.get_indexer(ends), 2)
+    return pd.DataFrame({"node": nodes, "offer": nodes[lowest_reachable(len(nodes), a, b)]})
+
+
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     half = spread_join(edges, leaders.toDF("a", "leader_a"), ["a"])
     both = spread_join(half, leaders.toDF("b", "leader_b"), ["b"], like=edges).where("leader_a <> leader_b")
     return both.selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b").distinct()
-
-
-def _label_remainder(edges: pd.DataFrame) -> pd.DataFrame:
-    codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]))
-    a, b = np.split(codes, 2)
-    root = np.arange(len(nodes))
-    while len(a):
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        apart = root[a] != root[b]
-        a, b = root[a[apart]], root[b[apart]]
-    return pd.DataFrame({"node": nodes, "component": nodes[root]})

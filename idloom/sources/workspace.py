@@ -13,6 +13,7 @@ from idloom.functions.frames import named
 from idloom.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Measures = dict[str, Any]
 
@@ -76,6 +77,21 @@ def staged(rows: DataFrame, /, **measures: str) -> Iterator[tuple[DataFrame, Mea
         system.delete(location, True)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle space when the query ends.
+
+    Otherwise that waits for a garbage collection, and a job of several large steps needs the disk
+    space of all of them at once.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _write(rows: DataFrame, folder: str, measures: dict[str, str]) -> tuple[DataFrame, Measures]:
     observation = Observation()
     observed = rows.observe(observation, *named(**measures)) if measures else rows
