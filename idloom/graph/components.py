@@ -52,7 +52,7 @@ def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFr
         merges.append(materialize(_leaders(edges, len(merges), task_rows)))
         edges, n_edges = materialize_counted(_contract(edges, merges[-1]))
 
-    labels = merges.pop() if merges else edges.toDF("node", "component")
+    labels = (merges.pop() if merges else edges).toDF("node", "component")
     for leaders in reversed(merges):
         inherited = spread_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
         labels = materialize(inherited.selectExpr("node", "coalesce(component, leader) AS component"))
