@@ -1,0 +1,44 @@
+"""What the two near-duplicate searches share: splitting crowded buckets, and naming the classes."""
+
+from pyspark.sql import DataFrame
+
+from idloom.functions.frames import aggregate, derive
+from idloom.graph.components import connected_components
+from idloom.operators.skew import spread_join
+from idloom.sources.workspace import materialize
+
+MEETING = ["bucket", "low_tile", "high_tile"]
+
+
+def arrange_meetings(members: DataFrame, tile_weight: int) -> DataFrame:
+    """Deal each bucket into tiles, and let any two members of different families meet in exactly one pair of tiles.
+
+    A member has a `bucket`, an `id`, a `weight` and a `family`, within which nothing is left to compare.
+    A bucket is mostly crowded because one family is huge. That family's tiles do not meet each other,
+    so the work grows with its size and not with the square of it.
+
+    The result has the `MEETING` columns, and `id`, `family` and `tile`.
+    """
+    families = aggregate(members, ["bucket", "family"], weight="sum(weight)")
+    buckets = aggregate(families, ["bucket"], largest="max(struct(weight, family))", total="sum(weight)")
+    core_weight = f"if(largest.weight > {tile_weight}, largest.weight, 0)"
+    plans = buckets.where("total > largest.weight").selectExpr(
+        "bucket",
+        f"if(largest.weight > {tile_weight}, largest.family, NULL) AS core",
+        f"ceil({core_weight} / {tile_weight}) AS n_core",
+        f"ceil((total - {core_weight}) / {tile_weight}) AS n_other",
+    )
+    seated = derive(
+        spread_join(members, materialize(plans), ["bucket"]),
+        tile="if(family = core, n_other + pmod(xxhash64(bucket, id), n_core), pmod(xxhash64(bucket, id), n_other))",
+        partner="explode(sequence(0L, n_other + if(family = core, 0, n_core) - 1))",
+    )
+    meetings = derive(seated, low_tile="least(tile, partner)", high_tile="greatest(tile, partner)")
+    return meetings.select(*MEETING, "id", "family", "tile")
+
+
+def smallest_linked(links: DataFrame) -> DataFrame:
+    """For each `id` that a link from `a` to `b` ties to another, the `smallest` ID it can reach."""
+    components = connected_components(links)
+    names = aggregate(components, ["component"], smallest="min(node)")
+    return spread_join(components, names, ["component"]).selectExpr("node AS id", "smallest")

@@ -32,6 +32,13 @@ def one_row_per_id(rows: DataFrame, id_column: str, content_column: str) -> Data
     return placed.where(F.col(place) == 1).drop(place).union(rows.where(F.col(id_column).isNull()))
 
 
+def attach(rows: DataFrame, id_column: str, facts: DataFrame) -> DataFrame:
+    """Add the facts of each row's `id`, or nulls, in place of any columns of the same names."""
+    owner = unused_name(rows, "owner")
+    rows, facts = rows.drop(*facts.drop("id").columns), facts.withColumnRenamed("id", owner)
+    return rows.join(facts, F.col(id_column).cast("long") == F.col(owner), "left").drop(owner)
+
+
 def draw(text: Column) -> Column:
     """A number from 0 up to 1 that looks random but depends on the text alone."""
     return F.pmod(F.xxhash64(text), F.lit(_DRAWS)) / _DRAWS

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from idloom.llm.bpe import BpeTokenizer, encode_texts
 from idloom.llm.corpus import read_corpus_table
 from idloom.llm.decontamination import find_contamination
+from idloom.llm.embedding_dedup import group_similar_vectors
+from idloom.llm.html_extraction import extract_main_text, fit_block_labeller
+from idloom.llm.language_id import fit_language_model, identify_language
+from idloom.llm.order_minhash import group_near_copies
+from idloom.llm.secret_scan import LEARNED, RULES, findings_labelled_by_rules, fit_secret_classifier, scan_secrets
 from idloom.llm.substring_dedup import remove_repeated_passages
 from idloom.llm.suffix_array_dedup import remove_repeated_bytes
 
@@ -22,6 +27,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", _digest("kept_text").alias("kept_sha256"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each document's language, with a model that never saw the third of them marked as held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    predicted = identify_language(docs, fit_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document how many words it shares with benchmark items, in runs of ten, and with which items."""
     docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -35,6 +48,34 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's secrets by rule, with a digest of their spans, and list all spans, learned ones too."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scanned = scan_secrets(docs, fit_secret_classifier(findings_labelled_by_rules(docs)))
+
+    def listed(condition: str) -> Column:
+        chosen = F.expr(f"filter(secrets, secret -> {condition})")
+        return F.array_join(F.transform(chosen, lambda at: F.concat_ws(":", at.kind, at.start, at.end)), ",")
+
+    return scanned.select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(secrets, secret -> secret.kind = '{kind}'))) AS n_{kind}") for kind, *_ in RULES),
+        _digest(listed(f"secret.kind <> '{LEARNED}'")).alias("base_sha256"),
+        listed("true").alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of each web page, without the menus, adverts, comments and markup around it."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_block_labeller(pages)).select("page_id", "url", "text", "n_chars")
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its class of exact and near copies, and mark the one of each class that is kept."""
+    return group_near_copies(read_corpus_table(spark, data_dir, "documents")).select("doc_id", "class_id", "kept")
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document how many bytes lie in 400-byte strings that occur twice, with a digest of the rest."""
     return remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents")).select(
@@ -46,6 +87,12 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each embedding how many others have a cosine of 0.9 or more with it, and which group they form."""
+    grouped = group_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document, and give its number of tokens with digests of the IDs and the decoded text."""
     tokenizer = BpeTokenizer.from_file(TOKENIZER_FILE, tokenizer_dir)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from idloom.functions.frames import aggregate, derive, stack
 from idloom.llm.arrays import run_starts, span_mask
 from idloom.llm.batches import Columns, annotate, expand, unused_name
-from idloom.llm.corpus import as_text
+from idloom.llm.corpus import as_text, attach
 from idloom.llm.units import Units, merged_spans, span_lists
 from idloom.operators.skew import spread_join
 from idloom.sources.workspace import materialize, materialize_counted, releasing_shuffles
@@ -99,10 +99,9 @@ def remove_spans(docs: DataFrame, id_column: str, text_column: str, spans: DataF
         kept = sequence.keep(~span_mask(start, end, sequence.bounds[-1]), n_units - n_removed)
         return n_units, n_removed, span_lists(text, start, end, sequence.bounds), kept
 
-    owner, listed = unused_name(docs, "owner"), unused_name(docs, "spans")
-    per_document = spans.groupBy(F.col("doc_id").alias(owner)).agg(F.collect_list(F.struct("start", "end")).alias(listed))
-    joined = docs.join(per_document, F.col(id_column).cast("long") == F.col(owner), "left")
-    return annotate(joined, remove, schema, as_text(text_column), listed).drop(owner, listed)
+    listed = unused_name(docs, "spans")
+    per_document = aggregate(derive(spans, id="doc_id"), ["id"], **{listed: "collect_list(struct(start, end))"})
+    return annotate(attach(docs, id_column, per_document), remove, schema, as_text(text_column), listed).drop(listed)
 
 
 class _Runs(NamedTuple):

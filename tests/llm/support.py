@@ -3,8 +3,10 @@
 import random
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from idloom.functions.frames import local_frame
 
@@ -56,3 +58,13 @@ def patchwork(seed, n_texts, alphabet, separator):
             parts = parts + source[first : first + chance.randrange(45)] + chance.choices(alphabet, k=chance.randrange(6))
         texts.append(parts)
     return [separator.join(parts) for parts in texts]
+
+
+def assert_gradients(weights, scores, gradients, labels):
+    """The gradients of the mean logistic loss predict its change along a random direction of each weight."""
+    chance, weights = np.random.default_rng(0), {name: value.astype(np.float64) for name, value in weights.items()}
+    for name, gradient in gradients(weights).items():
+        step = 1e-7 * chance.normal(size=gradient.shape)
+        up, down = (scores(weights | {name: weights[name] + sign * step}) for sign in (1, -1))
+        change = np.mean(np.logaddexp(0, up) - np.logaddexp(0, down) - labels * (up - down))
+        assert change == pytest.approx(2 * (gradient * step).sum(), rel=1e-3), name
