@@ -33,10 +33,13 @@ def one_row_per_id(rows: DataFrame, id_column: str, content_column: str) -> Data
 
 
 def attach(rows: DataFrame, id_column: str, facts: DataFrame) -> DataFrame:
-    """Add the facts of each row's `id`, or nulls, in place of any columns of the same names."""
+    """Add the facts of each row's `id`, or nulls, in place of any columns of the same names.
+
+    Facts about documents grow with the corpus, so they are not broadcast even while they are few.
+    """
     owner = unused_name(rows, "owner")
     rows, facts = rows.drop(*facts.drop("id").columns), facts.withColumnRenamed("id", owner)
-    return rows.join(facts, F.col(id_column).cast("long") == F.col(owner), "left").drop(owner)
+    return rows.join(facts.hint("merge"), F.col(id_column).cast("long") == F.col(owner), "left").drop(owner)
 
 
 def draw(text: Column) -> Column:

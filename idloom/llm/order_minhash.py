@@ -86,7 +86,7 @@ def group_near_copies(
         schema = "id long, digest binary, n_shingles long, sketches array<long>"
         sketched = materialize(expand(digested, partial(_sketch, resemblance), schema))
         originals = materialize(aggregate(sketched, ["digest"], original="min(id)"))
-        distinct = sketched.join(originals.selectExpr("original AS id"), "id", "left_semi")
+        distinct = sketched.join(originals.selectExpr("original AS id").hint("merge"), "id", "left_semi")
         classes = smallest_linked(_links(distinct, texts, resemblance, tile_shingles))
         named = originals.join(classes.withColumnRenamed("id", "original"), "original", "left")
         members = spread_join(sketched.select("id", "digest"), named, ["digest"])
@@ -170,10 +170,10 @@ def _links(sketched: DataFrame, texts: DataFrame, resemblance: Resemblance, tile
         buckets.selectExpr("bucket", f"ceil(total / {tile_shingles}) AS n_tiles"), n_crowded="count_if(n_tiles > 1)"
     )
     members = materialize(spread_join(slots, buckets, ["bucket"]))
-    texts = materialize(texts.join(members.select("id").distinct(), "id", "left_semi"))
+    texts = materialize(texts.join(members.select("id").distinct().hint("merge"), "id", "left_semi"))
 
     def verified(meetings: DataFrame) -> DataFrame:
-        return map_groups(meetings.join(texts, "id"), MEETING, partial(_link_meetings, resemblance), "a long, b long")
+        return map_groups(meetings.join(texts.hint("merge"), "id"), MEETING, partial(_link_meetings, resemblance), "a long, b long")
 
     tile = "pmod(xxhash64(bucket, id), n_tiles)"
     links = verified(derive(members, low_tile=tile, high_tile=tile, tile=tile, family="id"))
