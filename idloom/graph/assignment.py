@@ -1,119 +1,147 @@
 """A largest one-to-one assignment of IDs to entities (a maximum bipartite matching).
 
-A pair whose ID or entity has no other choice belongs to some largest assignment (Karp and Sipser,
-1981). Taking those settles almost everything, placeholders and catch-all entities included. What
-remains is solved exactly with augmenting paths: inside tasks for small components, and as joins
-for large ones.
+Two reductions lose nothing (Karp and Sipser, 1981). A pair whose ID or entity has no other choice
+belongs to some largest assignment, and an unbranched chain can be shortened to one or two pairs,
+because all others alternate with these. Taken in turns, they settle chains, rings and trees of any
+length, placeholders and catch-all entities included. What remains is solved with augmenting paths.
 """
 
 from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 
-from idloom.functions.frames import aggregate, derive, local_frame, stack
-from idloom.functions.shipping import ship_with_tasks
-from idloom.graph.components import TASK_ROWS, scope_pairs
-from idloom.graph.stepping import partners, settle
+from idloom.functions.frames import aggregate, derive, stack
+from idloom.graph.chains import both_ways, degrees, follow_chains, numbered_pairs
+from idloom.graph.components import scope_pairs
 from idloom.operators.matching import fold_ids
 from idloom.operators.skew import spread_join
-from idloom.sources.workspace import materialize, materialize_counted
+from idloom.sources.workspace import Journal, freeing_scratch, materialize, materialize_counted
 
-ship_with_tasks(__name__)
+_EDGE = "edge", "id_node", "entity_node"
 
-_PAIR = "id string, entity bigint"
 
-
-def largest_linking(feed: DataFrame, scope: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+def largest_linking(feed: DataFrame, scope: DataFrame) -> DataFrame:
     """Each matched feed ID with its `n_candidates`, the `entity_key` it gets if any, and `n_assigned`."""
     listed = fold_ids(feed).select("match_key").distinct()
     matched = spread_join(scope.select("row_key", "match_key", "entity_key"), listed, ["match_key"], "left_semi")
     pairs = materialize(scope_pairs(matched))
-    assigned, n_assigned = materialize_counted(maximum_matching(pairs, task_rows))
+    assigned = maximum_matching(pairs)
     proposal = aggregate(pairs, ["id"], n_candidates="count(*)").join(assigned, "id", "left")
     return proposal.selectExpr(
-        "id AS match_key", "n_candidates", "entity AS entity_key", f"{n_assigned}L AS n_assigned"
+        "id AS match_key", "n_candidates", "entity AS entity_key", f"{assigned.count()}L AS n_assigned"
     )
 
 
-def maximum_matching(pairs: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+@freeing_scratch
+def maximum_matching(pairs: DataFrame) -> DataFrame:
     """As many of the distinct `pairs` as possible, with no `id` and no `entity` twice."""
-    matched, tangled = settle(pairs, _take_forced, _match_pack, _PAIR, task_rows)
-    return matched if tangled is None else stack(matched, _match_by_joins(tangled))
+    numbered, n_edges = numbered_pairs(pairs)
+    edges, levels = numbered.select(*_EDGE), []
+    while n_edges:
+        forced = materialize(_forced_edges(edges))
+        open_ids = spread_join(edges, forced.select("id_node"), ["id_node"], "left_anti")
+        left, n_left = materialize_counted(
+            spread_join(open_ids, forced.select("entity_node"), ["entity_node"], "left_anti", like=edges)
+        )
+        stand_ins = materialize(_shorten_chains(left, len(levels))) if n_left else None
+        levels.append((forced, stand_ins))
+        edges = left if stand_ins is None else stand_ins.where("edge = stand_in").select(*_EDGE)
+        n_before, n_edges = n_edges, n_left and edges.count()
+        if n_edges == n_before:
+            break
+
+    matched = (_match_by_search(edges) if n_edges else edges).select("edge")
+    for forced, stand_ins in reversed(levels):
+        if stand_ins is not None:
+            taken = matched.selectExpr("edge AS stand_in", "true AS taken")
+            decided = spread_join(stand_ins, taken, ["stand_in"], "left")
+            matched = materialize(decided.where("agrees = coalesce(taken, false)").select("edge"))
+        matched = stack(matched, forced.select("edge"))
+    return numbered.join(matched, "edge", "left_semi").select("id", "entity")
 
 
-def _take_forced(pairs: DataFrame, step_no: int) -> tuple[DataFrame, DataFrame] | None:
-    lone_ids = aggregate(pairs, ["id"], entity="min(entity)", n="count(*)").where("n = 1")
-    lone_entities = aggregate(pairs, ["entity"], id="min(id)", n="count(*)").where("n = 1")
+def _forced_edges(edges: DataFrame) -> DataFrame:
+    def first_per(rows: DataFrame, node: str) -> DataFrame:
+        return aggregate(rows, [node], first=f"min(struct({', '.join(_EDGE)}))", n="count(*)").select("first.*", "n")
+
+    lone_ids, lone_entities = (first_per(edges, node).where("n = 1") for node in ("id_node", "entity_node"))
     # A lone entity that an ID picks has no other ID to compete for it.
-    picks = stack(lone_ids, aggregate(lone_entities, ["id"], entity="min(entity)"))
-    forced, n_forced = materialize_counted(aggregate(picks, ["entity"], id="min(id)"))
-    # The first step always counts, so that small components get to be finished in tasks.
-    if not n_forced and step_no > 1:
-        return None
-    open_ids = spread_join(pairs, forced.select("id"), ["id"], "left_anti")
-    return forced, spread_join(open_ids, forced.select("entity"), ["entity"], "left_anti", like=pairs)
+    return first_per(stack(lone_ids, first_per(lone_entities, "id_node")), "entity_node").drop("n")
+
+
+def _shorten_chains(edges: DataFrame, level: int) -> DataFrame:
+    """Each edge with its `stand_in`: it is to be taken if that one is, or if it is not, as `agrees` says.
+
+    The edges that stand in for themselves form the shortened graph, with the nodes given here. A chain
+    of odd length becomes one edge, and one of even length two with a new node between them. A ring
+    needs no stand-in, since every other edge of it is taken.
+    """
+    arcs = both_ways(edges)
+    prolonged = follow_chains(arcs, degrees(arcs).where("degree = 2"), "edge")
+    ahead, behind = (
+        prolonged.where(f"arc % 2 = {parity}").selectExpr(
+            "edge", f"struct(other AS node, back div 2 AS edge, length % 2 = 1 AS odd, lowest) AS {name}"
+        )
+        for parity, name in enumerate(["ahead", "behind"])
+    )
+    # An edge alternates in step with the end edges that are an odd distance away, itself counted.
+    ends = derive(
+        ahead.join(behind, "edge"),
+        first="least(ahead.edge, behind.edge)",
+        last="greatest(ahead.edge, behind.edge)",
+        in_step="if(ahead.odd, ahead.edge, behind.edge)",
+    )
+    rule = """CASE WHEN ahead.node IS NULL THEN struct(NULL AS stand_in, ahead.lowest % 2 = 0 AS agrees)
+                   WHEN ahead.odd = behind.odd THEN struct(first AS stand_in, ahead.odd AS agrees)
+                   WHEN edge = first THEN struct(first AS stand_in, true AS agrees)
+                   ELSE struct(last AS stand_in, in_step = last AS agrees) END"""
+    middle = f"concat('m{level}:', first)"
+    return derive(ends, rule=rule).selectExpr(
+        "edge",
+        "rule.*",
+        f"if(behind.odd, behind.node, {middle}) AS id_node",
+        f"if(ahead.odd, ahead.node, {middle}) AS entity_node",
+    )
 
 
-def _match_by_joins(pairs: DataFrame) -> DataFrame:
-    matched = local_frame(pairs.sparkSession, [], _PAIR)
+def _match_by_search(edges: DataFrame) -> DataFrame:
+    matched = edges.limit(0)
     for seed in count():
-        moves, n_moves = materialize_counted(_augmenting_moves(pairs, matched, seed))
-        if not n_moves:
+        moves = _augmenting_moves(edges, matched, seed)
+        if moves.isEmpty():
             break
-        matched = materialize(stack(matched.join(moves, "id", "left_anti"), moves))
+        matched = materialize(stack(matched.join(moves, "id_node", "left_anti"), moves))
     return matched
 
 
-def _augmenting_moves(pairs: DataFrame, matched: DataFrame, seed: int) -> DataFrame:
-    """New pairs that each give one more ID an entity; there are none once `matched` is largest.
+@freeing_scratch
+def _augmenting_moves(edges: DataFrame, matched: DataFrame, seed: int) -> DataFrame:
+    """New edges that give some more IDs an entity; there are none once `matched` is largest.
 
     Every ID without an entity grows a tree: to an entity, on to that entity's holder, and so on.
-    An entity joins only one tree, so all trees that reach a free entity can move at once.
+    An entity joins only one tree, so all trees that reach a free entity can move at once. Each step
+    points to the entity that its ID `vacates`, which is the way back to the root.
     """
-    holders = matched.selectExpr("entity", "id AS holder")
-    roots = pairs.select("id").distinct().join(matched, "id", "left_anti")
-    frontier = derive(roots, root="id", moves=f"CAST(array() AS array<struct<{_PAIR}>>)")
-    visited = local_frame(pairs.sparkSession, [], "entity bigint")
-    found = [local_frame(pairs.sparkSession, [], _PAIR)]
-    while True:
-        offers = derive(spread_join(pairs, frontier, ["id"]), moves="array_append(moves, struct(id, entity))")
-        taken = aggregate(offers, ["entity"], tree=f"min_by(struct(root, moves), xxhash64({seed}, id, entity))")
-        fresh = taken.join(visited, "entity", "left_anti").join(holders, "entity", "left")
-        reached, n_reached = materialize_counted(fresh.select("entity", "holder", "tree.*"))
-        if not n_reached:
-            return stack(*found)
-        complete = aggregate(reached.where("holder IS NULL"), ["root"], moves="min_by(moves, entity)")
-        found.append(complete.selectExpr("inline(moves)"))
-        growing = reached.where("holder IS NOT NULL").selectExpr("holder AS id", "root", "moves")
-        frontier = spread_join(growing, complete.select("root"), ["root"], "left_anti")
-        visited = stack(visited, reached.select("entity"))
-
-
-def _match_pack(pack: pd.DataFrame, _step_no: int) -> pd.DataFrame:
-    candidates = partners(pack.sort_values(["id", "entity"]), "id", "entity")
-    holder: dict[int, str] = {}
-    free = list(candidates)
-    while True:
-        visited: set[int] = set()
-        still_free = [root for root in free if not _augment(root, candidates, holder, visited)]
-        if len(still_free) == len(free):
-            return pd.DataFrame({"id": list(holder.values()), "entity": list(holder)})
-        free = still_free
-
-
-def _augment(root: str, candidates: dict, holder: dict[int, str], visited: set[int]) -> bool:
-    """Search breadth first for a free entity, and move each ID on the way there one entity on."""
-    queue: list[tuple[str, tuple | None]] = [(root, None)]
-    for id_, earlier in queue:
-        for entity in candidates[id_]:
-            move = (id_, entity, earlier)
-            if entity not in holder:
-                while move:
-                    mover, target, move = move
-                    holder[target] = mover
-                return True
-            if entity not in visited:
-                visited.add(entity)
-                queue.append((holder[entity], move))
-    return False
+    holders = matched.selectExpr("entity_node", "id_node AS holder")
+
+    def grow(frontier: DataFrame) -> DataFrame:
+        offers = spread_join(edges, frontier, ["id_node"])
+        step = f"min_by(struct(edge, id_node, root, vacates), xxhash64({seed}, edge))"
+        reached = aggregate(offers, ["entity_node"], step=step).select("entity_node", "step.*")
+        return reached.join(holders, "entity_node", "left")
+
+    roots = edges.select("id_node").distinct().join(matched, "id_node", "left_anti")
+    steps = Journal(grow(derive(roots, root="id_node", vacates="string(NULL)")), "holder")
+    while steps.n_latest:
+        growing = steps.latest.where("holder IS NOT NULL").selectExpr(
+            "holder AS id_node", "root", "entity_node AS vacates"
+        )
+        complete = steps.latest.where("holder IS NULL").select("root").distinct()
+        frontier = spread_join(growing, complete, ["root"], "left_anti")
+        steps.add(grow(frontier).join(steps.read(), "entity_node", "left_anti"))
+
+    goals = aggregate(steps.read().where("holder IS NULL"), ["root"], edge="min(edge)")
+    moves = Journal(steps.read().join(goals, "edge", "left_semi"), "vacates")
+    while moves.n_latest:
+        moves.add(steps.read().join(moves.latest.selectExpr("vacates AS entity_node"), "entity_node", "left_semi"))
+    return moves.read().select(*_EDGE)

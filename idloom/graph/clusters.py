@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 
 from idloom.functions.frames import aggregate, stack
-from idloom.graph.components import TASK_ROWS, connected_components, entity_components, with_component
+from idloom.graph.components import connected_components, entity_components, with_component
 from idloom.operators.matching import fold_ids, spellings_per_id
 from idloom.operators.skew import spread_join
 from idloom.sources.workspace import materialize
 
 
-def conflict_clusters(feed: DataFrame, scope: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+def conflict_clusters(feed: DataFrame, scope: DataFrame) -> DataFrame:
     """One row per tangle of several scope rows, named by its smallest key, with what it holds and blocks."""
     rows = materialize(scope.selectExpr("row_key", "match_key AS id", "entity_key AS entity"))
     # All entities of an ID are in the same cluster, so any one of them can carry the ID's counts.
@@ -24,7 +24,7 @@ def conflict_clusters(feed: DataFrame, scope: DataFrame, task_rows: int = TASK_R
         n_blocked="sum(n_spellings)",
     )
     clusters = aggregate(
-        with_component(entities, entity_components(rows, task_rows)),
+        with_component(entities, entity_components(rows)),
         ["component"],
         cluster_id="min(first_key)",
         n_rows="sum(n_rows)",
@@ -35,7 +35,7 @@ def conflict_clusters(feed: DataFrame, scope: DataFrame, task_rows: int = TASK_R
     return clusters.where("n_rows > 1").drop("component")
 
 
-def entity_clusters(registry: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+def entity_clusters(registry: DataFrame) -> DataFrame:
     """Every entity with its cluster, named by the cluster's smallest row key, and the cluster's size.
 
     Each entity and each shared ID is represented by its first row, so the graph consists of row keys.
@@ -45,7 +45,7 @@ def entity_clusters(registry: DataFrame, task_rows: int = TASK_ROWS) -> DataFram
     entities = materialize(aggregate(rows, an_entity, entity="min(row_key)"))
     shared = materialize(aggregate(rows, an_id, id="min(row_key)", n_rows="count(*)").where("n_rows > 1"))
     ties = spread_join(spread_join(rows, shared, an_id), entities, an_entity, like=rows)
-    components = connected_components(ties.selectExpr("entity AS a", "id AS b"), task_rows)
+    components = connected_components(ties.selectExpr("entity AS a", "id AS b"))
 
     members = materialize(with_component(entities, components.withColumnRenamed("node", "entity")))
     clusters = aggregate(members, ["component"], cluster_id="min(entity)", n_entities="count(*)")

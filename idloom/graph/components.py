@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from idloom.functions.frames import aggregate, derive
 from idloom.functions.shipping import ship_with_tasks
 from idloom.operators.skew import spread_join
-from idloom.sources.workspace import materialize, materialize_counted
+from idloom.sources.workspace import freeing_scratch, materialize, materialize_counted
 
 ship_with_tasks(__name__)
 
-# A piece of a graph is handed to a single task only once it is counted at no more rows than this.
-TASK_ROWS = 100_000
+# Edges are combined on the map side, this many at a time, before nodes agree on their leaders.
+BATCH_EDGES = 4096
 
 
 def scope_pairs(scope: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def scope_pairs(scope: DataFrame) -> DataFrame:
     return scope.selectExpr("match_key AS id", "entity_key AS entity").distinct()
 
 
-def entity_components(pairs: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+def entity_components(pairs: DataFrame) -> DataFrame:
     """The `component` of each `entity` that shares an ID with another; it is one of their names.
 
     The entities on an ID are each tied to the first of them, so an ID on n entities makes n
@@ -36,7 +36,7 @@ def entity_components(pairs: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame
     """
     ids = aggregate(pairs, ["id"], hub="min(entity)", n_pairs="count(*)").where("n_pairs > 1")
     edges = spread_join(pairs, ids, ["id"]).selectExpr("entity AS a", "hub AS b")
-    return connected_components(edges, task_rows).withColumnRenamed("node", "entity")
+    return connected_components(edges).withColumnRenamed("node", "entity")
 
 
 def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -44,21 +44,31 @@ def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return derive(rows.join(components, "entity", "left"), component="coalesce(component, entity)")
 
 
-def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+@freeing_scratch
+def connected_components(edges: DataFrame, batch_edges: int = BATCH_EDGES) -> DataFrame:
     """The `component` of each `node` that an edge from `a` to `b` ties to another node."""
     edges, n_edges = materialize_counted(edges.where("a <> b").distinct())
     merges: list[DataFrame] = []
     while n_edges:
-        merges.append(materialize(_leaders(edges, len(merges), task_rows)))
+        merges.append(materialize(_leaders(edges, len(merges), batch_edges)))
         edges, n_edges = materialize_counted(_contract(edges, merges[-1]))
 
     labels = (merges.pop() if merges else edges).toDF("node", "component")
     for leaders in reversed(merges):
         inherited = spread_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
-        labels = materialize(inherited.selectExpr("node", "coalesce(component, leader) AS component"))
+        labels = inherited.selectExpr("node", "coalesce(component, leader) AS component")
+        if leaders is not merges[0]:
+            labels = materialize(labels)
     return labels
 
 
+def smallest_connected(edges: DataFrame) -> DataFrame:
+    """The `smallest` node in the component of each `node` that an edge ties to another."""
+    components = connected_components(edges)
+    names = aggregate(components, ["component"], smallest="min(node)")
+    return spread_join(components, names, ["component"]).select("node", "smallest")
+
+
 def lowest_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For use inside a task: the lowest number that each of the nodes 0, 1, ... reaches over the edges."""
     root = np.arange(n_nodes)
@@ -71,13 +81,13 @@ def lowest_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def _leaders(edges: DataFrame, seed: int, task_rows: int) -> DataFrame:
+def _leaders(edges: DataFrame, seed: int, batch_edges: int) -> DataFrame:
     """Each node's `leader`: of the nodes it reaches within one batch of edges, the one with the lowest hash."""
 
     def offer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for first in range(0, len(batch), task_rows):
-                yield _offers(batch.iloc[first : first + task_rows])
+            for first in range(0, len(batch), batch_edges):
+                yield _offers(batch.iloc[first : first + batch_edges])
 
     ranked = derive(edges, rank_a=f"xxhash64({seed}, a)", rank_b=f"xxhash64({seed}, b)")
     offers = ranked.mapInPandas(offer, edges.toDF("node", "offer").schema)

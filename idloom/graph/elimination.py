@@ -3,63 +3,33 @@
 Every ID with one entity left claims it, all at the same time. A sole claimant gets the entity;
 several get nothing. Either way the entity is then gone for all other IDs, which may leave them
 with one entity in turn.
+
+That is a wave through the graph of IDs and entities. It starts at the IDs with a single entity, and
+it reaches an entity from any one of its IDs, but an ID only from all its entities but one.
 """
 
-import pandas as pd
 from pyspark.sql import DataFrame
 
-from idloom.functions.frames import aggregate
-from idloom.functions.shipping import ship_with_tasks
-from idloom.graph.components import TASK_ROWS, scope_pairs
-from idloom.graph.stepping import partners, settle
+from idloom.functions.frames import aggregate, derive
+from idloom.graph.chains import both_ways, numbered_pairs
+from idloom.graph.components import scope_pairs
+from idloom.graph.spreading import arrival_times
 from idloom.operators.skew import spread_join
-from idloom.sources.workspace import materialize, materialize_counted
-
-ship_with_tasks(__name__)
+from idloom.sources.workspace import freeing_scratch, materialize
 
 
-def resolve_by_elimination(scope: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+@freeing_scratch
+def resolve_by_elimination(scope: DataFrame) -> DataFrame:
     """Each `match_key` that wins an entity, with that `entity_key` and the `round_no` of its claim."""
-    schema = "match_key string, entity_key bigint, round_no int"
-    assigned, _ = settle(materialize(scope_pairs(scope)), _claim, _claim_to_the_end, schema, task_rows)
-    return assigned
-
-
-def _claim(pairs: DataFrame, round_no: int) -> tuple[DataFrame, DataFrame] | None:
-    claims = aggregate(pairs, ["id"], entity="min(entity)", n_left="count(*)").where("n_left = 1")
-    claimed, n_claimed = materialize_counted(aggregate(claims, ["entity"], id="min(id)", n_claims="count(*)"))
-    if not n_claimed:
-        return None
-    won = claimed.where("n_claims = 1").selectExpr("id AS match_key", "entity AS entity_key", f"{round_no} AS round_no")
-    left = spread_join(pairs, claimed.select("entity"), ["entity"], "left_anti")
-    return won, _without_stuck_ids(materialize(left)) if round_no == 1 else left
-
-
-def _without_stuck_ids(pairs: DataFrame) -> DataFrame:
-    """An ID with two entities that no other ID could take will never claim, and so affects nothing.
-
-    This removes placeholder IDs, which would otherwise hold a huge component together.
-    """
-    uncontested = aggregate(pairs, ["entity"], id="min(id)", n_ids="count(*)").where("n_ids = 1")
-    stuck = aggregate(uncontested, ["id"], n_entities="count(*)").where("n_entities > 1")
-    return spread_join(pairs, stuck, ["id"], "left_anti")
-
-
-def _claim_to_the_end(pack: pd.DataFrame, round_no: int) -> pd.DataFrame:
-    left = {id_: set(entities) for id_, entities in partners(pack, "id", "entity").items()}
-    holders = partners(pack, "entity", "id")
-    won = []
-    affected = set(left)
-    while affected:
-        claims: dict[int, list[str]] = {}
-        for id_ in affected:
-            if len(left[id_]) == 1:
-                claims.setdefault(min(left[id_]), []).append(id_)
-        won += [(ids[0], entity, round_no) for entity, ids in claims.items() if len(ids) == 1]
-        affected = set()
-        for entity in claims:
-            for id_ in holders[entity]:
-                left[id_].remove(entity)
-                affected.add(id_)
-        round_no += 1
-    return pd.DataFrame(won, columns=["match_key", "entity_key", "round_no"])
+    pairs = scope_pairs(scope)
+    edges, _ = numbered_pairs(spread_join(pairs, aggregate(pairs, ["id"], n_entities="count(*)"), ["id"]))
+    arcs = derive(both_ways(edges), need="if(node = id_node, n_entities - 1, 1)")
+    sources = edges.where("n_entities = 1").selectExpr("id_node AS node", "0L AS origin")
+    times = materialize(arrival_times(arcs, sources))
+
+    claiming = spread_join(edges, times.selectExpr("node AS id_node", "time AS id_time"), ["id_node"])
+    claimed = spread_join(claiming, times.selectExpr("node AS entity_node", "time"), ["entity_node"], like=edges)
+    claims = aggregate(claimed.where("time = id_time + 1"), ["entity", "time"], id="min(id)", n_claims="count(*)")
+    return claims.where("n_claims = 1").selectExpr(
+        "id AS match_key", "entity AS entity_key", "int(time div 2 + 1) AS round_no"
+    )

@@ -1,69 +1,40 @@
-"""Traces entities to their nearest marker by a breadth-first search from all markers at once.
+"""Traces entities to their nearest marker, by a wave that starts at the IDs of all markers at once.
 
-The search goes from entity to ID to entity, so neighbours are never listed pair by pair. The
-pairs of the entities reached last carry a `marker_key`; those of earlier ones are gone.
+The wave goes from ID to entity to ID, so neighbours are never listed pair by pair.
 """
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idloom.functions.frames import aggregate, derive
-from idloom.functions.shipping import ship_with_tasks
-from idloom.graph.components import TASK_ROWS
-from idloom.graph.stepping import partners, settle
+from idloom.graph.chains import both_ways, numbered_pairs
+from idloom.graph.spreading import arrival_times
 from idloom.operators.matching import fold_ids
 from idloom.operators.skew import spread_join
-from idloom.sources.workspace import materialize, materialize_counted
-
-ship_with_tasks(__name__)
+from idloom.sources.workspace import freeing_scratch, materialize
 
 # Names that hold across the whole registry.
 _ID = "concat(namespace_key, ':', match_key)"
 _ENTITY = "concat(entity_type_key, ':', entity_key)"
 
 
-def nearest_markers(registry: DataFrame, marker_types: Sequence[int], task_rows: int = TASK_ROWS) -> DataFrame:
+@freeing_scratch
+def nearest_markers(registry: DataFrame, marker_types: Sequence[int]) -> DataFrame:
     """Every entity of another type with the `hops` to its nearest marker and the smallest such `marker_key`."""
-    rows = fold_ids(registry).withColumn("reached", F.col("entity_type_key").isin(list(marker_types)))
-    pairs = rows.selectExpr("row_key", f"{_ID} AS id", f"{_ENTITY} AS entity", "reached", "entity_key AS marker_key")
-    traced, _ = settle(pairs, _hop, _hop_to_the_end, "entity string, hops int, marker_key bigint", task_rows)
-    others = rows.where("NOT reached").select("entity_type_key", "entity_key").distinct()
-    return derive(others, entity=_ENTITY).join(traced, "entity", "left").drop("entity")
-
-
-def _hop(pairs: DataFrame, hops: int) -> tuple[DataFrame, DataFrame] | None:
-    ids = aggregate(pairs, ["id"], via="min(if(reached, marker_key, NULL))", n_pairs="count(*)").where("n_pairs > 1")
-    waiting = materialize(spread_join(pairs.where("NOT reached").select("row_key", "id", "entity"), ids, ["id"]))
-    found, n_found = materialize_counted(aggregate(waiting.where("via IS NOT NULL"), ["entity"], marker_key="min(via)"))
-    if not n_found:
-        return None
-    onward = spread_join(waiting.where("via IS NULL"), found, ["entity"], "left").selectExpr(
-        "row_key",
-        "id",
-        "entity",
-        "marker_key IS NOT NULL AS reached",
-        # With nulls in it, pandas would turn the column into floats and lose digits.
-        "coalesce(marker_key, 0) AS marker_key",
+    rows = derive(fold_ids(registry), id=_ID, entity=_ENTITY)
+    rows = rows.withColumn("is_marker", F.col("entity_type_key").isin(list(marker_types)))
+    ids = aggregate(
+        rows, ["id"], origin="min(if(is_marker, entity_key, NULL))", n_rows="count(*)", n_markers="count_if(is_marker)"
     )
-    return found.selectExpr("entity", f"{hops} AS hops", "marker_key"), onward
-
-
-def _hop_to_the_end(pack: pd.DataFrame, hops: int) -> pd.DataFrame:
-    ids_of, holders = partners(pack, "entity", "id"), partners(pack, "id", "entity")
-    frontier = {entity: keys[0] for entity, keys in partners(pack[pack["reached"]], "entity", "marker_key").items()}
-    seen = set(frontier)
-    traced = []
-    while frontier:
-        found = {}
-        # Smaller markers go first, so the first to arrive anywhere is the one to keep.
-        for source in sorted(frontier, key=frontier.get):
-            for entity in (entity for id_ in ids_of[source] for entity in holders.pop(id_, [])):
-                if entity not in seen:
-                    seen.add(entity)
-                    found[entity] = frontier[source]
-        traced += [(entity, hops, marker_key) for entity, marker_key in found.items()]
-        frontier, hops = found, hops + 1
-    return pd.DataFrame(traced, columns=["entity", "hops", "marker_key"])
+    shared = materialize(ids.where("n_rows > greatest(n_markers, 1)").select("id", "origin"))
+    others = rows.where("NOT is_marker")
+    tied = spread_join(others.select("row_key", "id", "entity"), shared, ["id"])
+    edges, _ = numbered_pairs(tied.drop("row_key").distinct())
+
+    sources = materialize(edges.where("origin IS NOT NULL").selectExpr("id_node AS node", "origin").distinct())
+    times = arrival_times(derive(both_ways(edges), need="1"), sources)
+    traced = edges.selectExpr("entity", "entity_node AS node").distinct().join(times, "node")
+    entities = others.select("entity_type_key", "entity_key", "entity").distinct().join(traced, "entity", "left")
+    return entities.selectExpr("entity_type_key", "entity_key", "int(time div 2 + 1) AS hops", "origin AS marker_key")

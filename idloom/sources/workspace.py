@@ -1,8 +1,10 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 from uuid import uuid4
 
@@ -17,6 +19,9 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Measures = dict[str, Any]
 
+# The scratch folders of the innermost `own_scratch` block.
+_own_scratch: ContextVar[list[str]] = ContextVar("own_scratch")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -43,7 +48,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table that lasts until the application ends.
+    """Compute `rows` once into a scratch table that lasts until the application or an `own_scratch` block ends.
 
     Unlike a checkpoint, a Parquet table lets later steps prune columns and tells the optimizer
     its true size, so a join broadcasts it only if it really is small.
@@ -59,11 +64,55 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def materialize_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, Measures]:
     """Like `materialize`, and compute each `name="SQL aggregate"` as the rows are written."""
-    folder = new_folder(rows.sparkSession, "scratch")
-    system, location = locate(rows.sparkSession, folder)
-    written = _write(rows, folder, measures)
-    system.deleteOnExit(location)
-    return written
+    return _write(rows, f"{_scratch_folder(rows.sparkSession)}/rows", measures)
+
+
+class Journal:
+    """A scratch table that each pass of a loop adds to, without rewriting it and without a growing plan.
+
+    `latest` is the last addition, and `n_latest` the number of its rows in which `counted` is not null.
+    """
+
+    def __init__(self, first_rows: DataFrame, counted: str = "*") -> None:
+        self._folder = _scratch_folder(first_rows.sparkSession)
+        self._counted = counted
+        self.add(first_rows)
+
+    def add(self, rows: DataFrame) -> None:
+        self.latest, measured = _write(rows, f"{self._folder}/{uuid4().hex}", {"n": f"count({self._counted})"})
+        self.n_latest = measured["n"]
+
+    def read(self) -> DataFrame:
+        """All rows added so far."""
+        reader = self.latest.sparkSession.read.schema(self.latest.schema)
+        return reader.option("recursiveFileLookup", True).parquet(self._folder)
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made in the block as soon as it is left."""
+    folders: list[str] = []
+    outer = _own_scratch.set(folders)
+    try:
+        yield
+    finally:
+        _own_scratch.reset(outer)
+        for folder in folders:
+            system, location = locate(spark, folder)
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
+
+
+def freeing_scratch(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Materialize a function's result, and then remove the scratch tables that it made on the way."""
+
+    @wraps(compute)
+    def tidy(rows: DataFrame, *args: Any, **kwargs: Any) -> DataFrame:
+        result_folder = _scratch_folder(rows.sparkSession)
+        with own_scratch(rows.sparkSession):
+            return _write(compute(rows, *args, **kwargs), f"{result_folder}/rows", {})[0]
+
+    return tidy
 
 
 @contextmanager
@@ -92,6 +141,15 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def _scratch_folder(spark: SparkSession) -> str:
+    folder = new_folder(spark, "scratch")
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    _own_scratch.get([]).append(folder)
+    return folder
+
+
 def _write(rows: DataFrame, folder: str, measures: dict[str, str]) -> tuple[DataFrame, Measures]:
     observation = Observation()
     observed = rows.observe(observation, *named(**measures)) if measures else rows

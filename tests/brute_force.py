@@ -86,17 +86,6 @@ def _first_text(element):
     return text
 
 
-def distances(pairs, start):
-    """The hops from one entity to every entity that it can reach."""
-    found = {start: 0}
-    while True:
-        ids = {id_ for id_, entity in pairs if entity in found}
-        new = {entity for id_, entity in pairs if id_ in ids} - found.keys()
-        if not new:
-            return found
-        found |= dict.fromkeys(new, max(found.values()) + 1)
-
-
 def components(pairs):
     """One chosen member of each entity's component."""
     parent = {entity: entity for _, entity in pairs}
@@ -124,18 +113,20 @@ def elimination(pairs):
 
 
 def nearest(pairs, marker_type):
-    component = components(pairs)
-    pairs_of = grouped((component[pair[1]], pair) for pair in pairs)
-    traced = []
-    for entity in component:
-        if entity[0] != marker_type:
-            traced.append((*entity, *_first_marker(pairs_of[component[entity]], entity, marker_type)))
-    return traced
-
-
-def _first_marker(pairs, start, marker_type):
-    reached = distances(pairs, start).items()
-    return min(((hops, key) for (kind, key), hops in reached if kind == marker_type), default=(None, None))
+    """A search of its own from every entity, until it meets a marker."""
+    holders, ids_of = grouped(pairs), grouped((entity, id_) for id_, entity in pairs)
+
+    def first_marker(start):
+        seen, frontier, hops = {start}, {start}, 0
+        while frontier:
+            if markers := [key for kind, key in frontier if kind == marker_type]:
+                return hops, min(markers)
+            ids = set().union(*(ids_of[entity] for entity in frontier))
+            frontier, hops = set().union(*(holders[id_] for id_ in ids)) - seen, hops + 1
+            seen |= frontier
+        return None, None
+
+    return [(*entity, *first_marker(entity)) for entity in ids_of if entity[0] != marker_type]
 
 
 def largest_matching_size(pairs):

@@ -1,17 +1,19 @@
-"""The graph algorithms against brute force, both inside tasks and, with tiny task limits, as joins."""
+"""The graph algorithms against brute force, and the number of passes they take along long chains."""
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from idloom.functions.frames import local_frame
 from idloom.graph.assignment import maximum_matching
-from idloom.graph.components import TASK_ROWS, connected_components
+from idloom.graph.components import BATCH_EDGES, connected_components
 from idloom.graph.elimination import resolve_by_elimination
 from idloom.graph.nearest import nearest_markers
 from idloom.jobs import tangles
-from tests import awkward, brute_force
+from idloom.sources import workspace
+from tests import brute_force
 from tests.brute_force import entity_of, grouped
 from tests.support import MARKER, PROBE, SOURCE, frame, read_rows, registry_row, tuples
 
@@ -26,6 +28,31 @@ def random_pairs(seed, n_ids, n_entities, choices):
     return {(f"r{n}", entity) for n in range(n_ids) for entity in rng.sample(range(n_entities), rng.choice(choices))}
 
 
+def tangle(seed, n_junctions, n_chains):
+    """Chains of all lengths between a few IDs and entities, with loops, parallel chains, dead ends and a ring."""
+    rng, pairs = random.Random(seed), {(f"ring{n}", -1 - at % 5) for n in range(5) for at in (n, n + 1)}
+    for number in range(1, n_chains + 1):
+        first, length = rng.randrange(2), rng.choice([1, 1, 2, 2, 3, 4, 5, 8, 21])
+        island = number % 4 * n_junctions
+        nodes = [island + rng.randrange(n_junctions), *range(1000 * number, 1000 * number + length)]
+        if rng.random() < 0.7:
+            nodes[-1] = island + rng.randrange(n_junctions)
+        for at in range(length):
+            id_, entity = nodes[at : at + 2] if (at + first) % 2 else nodes[at : at + 2][::-1]
+            pairs.add((f"t{id_}", entity))
+    return pairs
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The folders of the scratch tables written during the test, one per pass."""
+    folders, write = [], workspace._write
+    monkeypatch.setattr(
+        workspace, "_write", lambda rows, folder, *rest: folders.append(folder) or write(rows, folder, *rest)
+    )
+    return folders
+
+
 def partition_of(labels):
     return {frozenset(members) for members in grouped((label, node) for node, label in labels).values()}
 
@@ -36,13 +63,13 @@ def assert_largest_matching(matching, pairs):
     assert len(matching) == len({id_ for id_, _ in matching}) == len({entity for _, entity in matching}) == size
 
 
-@pytest.mark.parametrize("task_rows", [TASK_ROWS, 60])
-def test_components_of_long_chains_stars_and_rings(spark, task_rows):
+@pytest.mark.parametrize("batch_edges", [BATCH_EDGES, 60])
+def test_components_of_long_chains_stars_and_rings(spark, batch_edges):
     names = random.Random(0).sample(range(10**6), 1000)
     shapes = [(n, n + 1) for n in range(400)] + [(500, n) for n in range(501, 800)]
     shapes += [(800 + n, 800 + n // 5 * 5 + (n + 1) % 5) for n in range(100)] + [(950, 951), (951, 950)]
     edges = [(names[a], names[b]) for a, b in shapes]
-    labels = connected_components(local_frame(spark, edges, "a bigint, b bigint"), task_rows).collect()
+    labels = connected_components(local_frame(spark, edges, "a bigint, b bigint"), batch_edges).collect()
     expected = brute_force.components({(edge, node) for edge in edges for node in edge})
     assert len(labels) == len(expected)
     assert partition_of(labels) == partition_of(expected.items())
@@ -76,28 +103,49 @@ def test_resolve_by_elimination(spark, data_dir):
     assert tuples(tangles.resolve_by_elimination(spark, data_dir)) == Counter(expected)
 
 
-@pytest.mark.parametrize(("length", "task_rows"), [(300, TASK_ROWS), (9, 8)])
-def test_elimination_along_chains(spark, length, task_rows):
+def test_elimination_along_chains_and_through_junctions(spark):
     stuck = {(f"stuck{n}", 900 + entity) for n in range(3) for entity in range(3)}
-    pairs = chain("long", 0, length) | chain("short", 500, 4) | {("rival", 502), ("rival", 501)} | stuck
+    pairs = chain("long", 100, 300) | chain("short", 500, 4) | {("rival", 502), ("rival", 501)} | stuck
+    pairs |= tangle(1, 12, 160)
     scope = local_frame(spark, pairs, "match_key string, entity_key bigint")
-    assert tuples(resolve_by_elimination(scope, task_rows)) == Counter(brute_force.elimination(pairs))
+    assert tuples(resolve_by_elimination(scope)) == Counter(brute_force.elimination(pairs))
 
 
-def test_nearest_marker(spark, awkward_dir, as_on_a_cluster):
-    expected = brute_force.nearest(brute_force.registry_pairs(awkward_dir), awkward.MARKER)
-    assert tuples(tangles.nearest_marker(spark, awkward_dir)) == Counter(expected)
+def test_nearest_marker(spark, data_dir):
+    marker = brute_force.key_of(data_dir, "entity_types", "Marker")
+    expected = brute_force.nearest(brute_force.registry_pairs(data_dir), marker)
+    assert tuples(tangles.nearest_marker(spark, data_dir)) == Counter(expected)
 
 
-@pytest.mark.parametrize(("length", "task_rows"), [(41, TASK_ROWS), (9, 8)])
-def test_the_smaller_marker_wins_halfway_along_a_chain(spark, length, task_rows):
-    probes = chain("long", 0, length) | {("end", length - 1)} | chain("short", 100, 3) | chain("adrift", 200, 7)
+def test_the_smaller_marker_wins_halfway_along_a_chain(spark):
+    probes = chain("long", 300, 41) | {("end", 340)} | chain("short", 100, 3) | chain("adrift", 200, 7)
+    probes |= tangle(2, 8, 100)
     placed = [(id_, entity, PROBE) for id_, entity in sorted(probes)]
+    placed += [(f"t{n}", 50 - n, MARKER) for n in (1, 2, 9, 17)]
     placed += [("long0", 2**60 + 3, MARKER), ("end", 2**60 + 1, MARKER), ("short0", 0, MARKER)]
     rows = [registry_row(key, id_, entity, SOURCE, kind) for key, (id_, entity, kind) in enumerate(placed)]
     expected = brute_force.nearest({(id_, (kind, entity)) for id_, entity, kind in placed}, MARKER)
-    assert (PROBE, length // 2, length // 2 + 1, 2**60 + 1) in expected
-    assert tuples(nearest_markers(frame(spark, "registry", rows), [MARKER], task_rows)) == Counter(expected)
+    assert (PROBE, 320, 21, 2**60 + 1) in expected
+    assert tuples(nearest_markers(frame(spark, "registry", rows), [MARKER])) == Counter(expected)
+
+
+def test_a_chain_of_60000_links_with_branches_takes_few_passes_and_leaves_no_scratch(spark, written):
+    length = 60_000
+    branches = {(f"side{n}", entity) for n in range(0, length, 3) for entity in (n, -1 - n)}
+    pairs = local_frame(spark, chain("", 0, length) | branches, "id string, entity bigint")
+    steps = {entity: entity + 1 if entity >= 0 else 1 - entity for _, entity in chain("", 0, length) | branches}
+
+    won = resolve_by_elimination(pairs.toDF("match_key", "entity_key"))
+    assert {row.entity_key: row.round_no for row in won.collect()} == steps
+
+    probes = pairs.selectExpr("id AS ext_id", "entity AS entity_key", f"{PROBE}L AS entity_type_key")
+    rows = probes.union(local_frame(spark, [("0", 7, MARKER)], probes.schema.toDDL()))
+    traced = nearest_markers(rows.selectExpr("*", "xxhash64(*) AS row_key", "1L AS namespace_key"), [MARKER])
+    assert {row.entity_key: row.hops for row in traced.where("marker_key = 7").collect()} == steps
+
+    matching = maximum_matching(pairs).collect()
+    assert len(matching) == len({id_ for id_, _ in matching}) == len({entity for _, entity in matching}) == len(steps)
+    assert len(written) < 150 and sum(Path(folder).exists() for folder in written) == 3
 
 
 def test_without_a_marker_type_nothing_can_be_traced(spark):
@@ -116,15 +164,16 @@ def test_max_link_matching(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("pairs", "task_rows"),
+    "pairs",
     [
-        (random_pairs(1, 300, 300, [1, 2, 3, 4]), TASK_ROWS),
-        (random_pairs(2, 300, 200, [2, 3]), TASK_ROWS),
-        ({(f"ring{n}", at % 400) for n in range(400) for at in (n, n + 1)}, TASK_ROWS),
-        (random_pairs(3, 8, 8, [3]) | {(f"ring{n}", 50 + at % 3) for n in range(3) for at in (n, n + 1)}, 8),
+        random_pairs(1, 300, 300, [1, 2, 3, 4]),
+        random_pairs(2, 300, 200, [2, 3]),
+        {(f"ring{n}", at % 400) for n in range(400) for at in (n, n + 1)},
+        random_pairs(3, 8, 8, [3]) | {(f"ring{n}", 50 + at % 3) for n in range(3) for at in (n, n + 1)},
+        tangle(3, 4, 70),
     ],
-    ids=["balanced", "too few entities", "nothing forced", "as joins"],
+    ids=["balanced", "too few entities", "nothing forced", "no chains", "chains between junctions"],
 )
-def test_matching_is_largest_where_greedy_choices_are_not(spark, pairs, task_rows):
-    matching = maximum_matching(local_frame(spark, sorted(pairs), "id string, entity bigint"), task_rows)
+def test_matching_is_largest_where_greedy_choices_are_not(spark, pairs):
+    matching = maximum_matching(local_frame(spark, sorted(pairs), "id string, entity bigint"))
     assert_largest_matching([tuple(row) for row in matching.collect()], pairs)
