@@ -3,25 +3,37 @@
 IDs are grouped by how they have behaved so far: how often they dropped out before, whether they
 joined late, and whether they have only just appeared. An ID's risk is the share of past cases in
 its group that dropped out next.
+
+Missing from a run that was cut short says little about an ID. So every run has a weight, the chance
+that an absence from it is real, and absences are counted by weight.
 """
 
+import logging
 from statistics import median
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from idloom.functions.frames import aggregate, derive, local_frame
 from idloom.operators.history import listing_records, run_dates
-from idloom.operators.skew import join_small
-from idloom.sources.workspace import materialize, materialize_measured
+from idloom.operators.skew import join_small, spread_join
+from idloom.sources.workspace import materialize
+
+log = logging.getLogger(__name__)
 
-# The behaviour of an ID, from the record of its `past` up to a run that lists it.
+# The behaviour of an ID, from the record of its `past` up to a run that lists it and the runs' `weights`.
+_WEIGHT_OF_RUNS = "aggregate(slice(weights, {first}, {count}), 0D, (total, weight) -> total + weight)"
+_ABSENCES = "zip_with(split(past, ''), weights, (listed, weight) -> if(listed = '0', weight, 0))"
+_BEFORE_JOINING = _WEIGHT_OF_RUNS.format(first=1, count="instr(past, '1') - 1")
+_LAST_GAP = "length(regexp_extract(past, '(0*)1$'))"
+_N_MISSED = f"aggregate({_ABSENCES}, 0D, (total, weight) -> total + weight)"
 _BEHAVIOUR = {
-    "n_gaps": "least(regexp_count(past, '10'), 2)",
-    "joined_late": "startswith(past, '0')",
-    "just_appeared": "endswith(past, '01')",
+    "n_gaps": f"least(int(round({_N_MISSED} - {_BEFORE_JOINING})), regexp_count(past, '10'), 2)",
+    "joined_late": f"{_BEFORE_JOINING} >= 0.5",
+    "just_appeared": _WEIGHT_OF_RUNS.format(first=f"length(past) - {_LAST_GAP}", count=_LAST_GAP) + " >= 0.5",
 }
-# A run with less than this share of the usual number of IDs was cut short or is the wrong feed.
-_SOUND_SHARE = 0.8
+# A run that lacks no more than this share of its IDs has full weight, however complete the others are.
+_ORDINARY_ABSENCE = 0.01
 # A group's rate is pulled towards that of all IDs as steady as it, as if by this many cases.
 _PRIOR_CASES = 20
 
@@ -48,29 +60,43 @@ def forecast_dropouts(archive: DataFrame) -> DataFrame:
 
 def _score(records: DataFrame, n_known: int) -> DataFrame:
     """Add the `risk` of each ID of run number `n_known`, learned from the runs up to it."""
-    listed = {run: f"substring(record, {run}, 1)" for run in range(1, n_known + 1)}
-    counts = ", ".join(f"count_if({flag} = '1')" for flag in listed.values())
-    records, seen = materialize_measured(records, sizes=f"array({counts})")
-    # Missing from a faulty run says nothing about an ID, so such runs are cut out of the records.
-    usual = median(seen["sizes"])
-    sound = [run for run, size in zip(listed, seen["sizes"]) if size >= _SOUND_SHARE * usual or run == n_known]
-    known = derive(records, past=f"concat({', '.join(listed[run] for run in sound)})")
+    known = materialize(derive(records, past=f"left(record, {n_known})"))
+    histories = materialize(aggregate(known.selectExpr("past AS history"), ["history"], n_ids="count(*)"))
+    steps = derive(histories, run=f"explode(sequence(1, {n_known}))")
+    weights = _run_weights(steps, n_known)
+    log.info("The runs weigh %s", ", ".join(f"{weight:.2f}" for weight in weights))
+
+    cases = derive(steps, past="left(history, run)", next="substring(history, run + 1, 1)").where("endswith(past, '1')")
+    cases = materialize(derive(cases.withColumn("weights", F.lit(weights)), **_BEHAVIOUR))
+    risks = join_small(cases.where("next = ''"), materialize(_group_risks(cases)), list(_BEHAVIOUR))
+    return spread_join(known, materialize(risks.select("past", "risk")), ["past"])
 
-    current = derive(known.where("endswith(past, '1')"), **_BEHAVIOUR)
-    return join_small(current, materialize(_group_risks(known)), list(_BEHAVIOUR))
+
+def _run_weights(steps: DataFrame, n_runs: int) -> list[float]:
+    """For each run, the usual rate of absence over its own, and at most 1.
+
+    The rate is taken among the IDs that are listed both earlier and later, so a feed that merely grows
+    or shrinks has runs of equal weight.
+    """
+    spanned = steps.where("contains(left(history, run - 1), '1') AND contains(substring(history, run + 1), '1')")
+    absent = "sum(if(substring(history, run, 1) = '0', n_ids, 0))"
+    # The added cases keep a single absence from discrediting a small run.
+    rate = f"greatest({absent} / (sum(n_ids) + {1 / _ORDINARY_ABSENCE}D), {_ORDINARY_ABSENCE}D)"
+    rates = dict(aggregate(spanned, ["run"], rate=rate).collect())
+    usual = median(rates.values() or [_ORDINARY_ABSENCE])
+    return [min(1.0, usual / rates.get(run, usual)) for run in range(1, n_runs + 1)]
 
 
-def _group_risks(known: DataFrame) -> DataFrame:
+def _group_risks(cases: DataFrame) -> DataFrame:
     """The `risk` of each of the at most twelve groups that an ID is or ever was in."""
-    histories = aggregate(known.selectExpr("past AS history"), ["history"], n_ids="count(*)")
-    steps = derive(histories, run="explode(sequence(1, length(history)))")
-    cases = derive(steps, past="left(history, run)", next="substring(history, run + 1, 1)")
+    weight = "weights[run - 1] * CASE next WHEN '1' THEN 1 WHEN '0' THEN weights[run] ELSE 0 END"
+    # Decimals add up the same in any order, so equal input gives equal risks.
     groups = aggregate(
-        derive(cases.where("endswith(past, '1')"), steady="NOT contains(past, '0')", **_BEHAVIOUR),
+        derive(cases, steady="n_gaps = 0 AND NOT joined_late", n=f"CAST(n_ids * {weight} AS decimal(24, 6))"),
         ["steady", *_BEHAVIOUR],
-        n_cases="sum(if(next = '', 0, n_ids))",
-        n_dropped="sum(if(next = '0', n_ids, 0))",
+        n_cases="sum(n)",
+        n_dropped="sum(if(next = '0', n, 0))",
     )
-    prior = "(sum(n_dropped) OVER (PARTITION BY steady) + 1) / (sum(n_cases) OVER (PARTITION BY steady) + 2)"
+    prior = "double(sum(n_dropped) OVER (PARTITION BY steady) + 1) / (sum(n_cases) OVER (PARTITION BY steady) + 2)"
     risk = f"(n_dropped + {_PRIOR_CASES} * {prior}) / (n_cases + {_PRIOR_CASES}) AS risk"
     return groups.selectExpr(*_BEHAVIOUR, risk)

@@ -3,6 +3,7 @@
 There is at most one run a day, so a list of runs stays small however long the runs get.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -31,13 +32,18 @@ def run_spellings(archive: DataFrame) -> DataFrame:
 
 def listing_records(archive: DataFrame, runs: list[date]) -> DataFrame:
     """One row per `match_key` with its `record`: per run, a `1` if it was listed and a `0` if not."""
-    placed = fold_ids(archive).withColumn("run", F.array_position(F.lit(runs).cast("array<date>"), F.col("run_date")))
+    return run_records(fold_ids(archive), ["match_key"], runs)
+
+
+def run_records(rows: DataFrame, by: Sequence[str], runs: list[date]) -> DataFrame:
+    """One row per value of the `by` columns with its `record`: per run, a `1` if it occurs and a `0` if not."""
+    placed = rows.withColumn("run", F.array_position(F.lit(runs).cast("array<date>"), F.col("run_date")))
     # The runs are gathered as bits of 64-bit words, which Spark can combine in a hash aggregate.
     words = (
         f"reverse(lpad(bin(bit_or(if((run - 1) DIV 64 = {word}, shiftleft(1L, int(run - 1)), 0))), 64, '0'))"
         for word in range(len(runs) // 64 + 1)
     )
-    return aggregate(placed, ["match_key"], record=f"left(concat({', '.join(words)}), {len(runs)})")
+    return aggregate(placed, by, record=f"left(concat({', '.join(words)}), {len(runs)})")
 
 
 def scope_timeline(scope: DataFrame) -> DataFrame:

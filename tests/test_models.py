@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import product
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,11 +66,22 @@ def test_the_backtest_covers_the_second_latest_run(spark, data_dir):
     assert all(0 <= row.risk <= 1 for row in rows)
 
 
-def test_ids_that_drop_out_had_the_higher_risk(spark, sample_dir):
-    rows = learning.feed_dropout_model(spark, sample_dir).collect()
-    dropped, stayed = ([row.risk for row in rows if row.dropped == wanted] for wanted in (True, False))
-    wins = sum((high > low) + (high == low) / 2 for high in dropped for low in stayed)
-    assert wins >= 0.75 * len(dropped) * len(stayed)
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_ids_that_drop_out_had_the_higher_risk(spark, sample_dir, scale):
+    rows = learning.feed_dropout_model(spark, str(Path(sample_dir).with_name(scale))).collect()
+    dropped, stayed = (Counter(row.risk for row in rows if row.dropped == wanted) for wanted in (True, False))
+    wins = sum(dropped[high] * stayed[low] * ((high > low) + (high == low) / 2) for high in dropped for low in stayed)
+    assert wins >= 0.75 * dropped.total() * stayed.total()
+
+
+def test_the_early_runs_of_a_growing_feed_count_and_a_cut_short_run_counts_little(spark):
+    runs = [[f"id{n}" for n in range(10 * 2**week)] for week in range(7)]
+    runs[4] = runs[4][:5]
+    for week in (0, 2, 3, 4, 5, 6):
+        runs[week].append("flaky")
+    listings = [(date(2024, 1, 1) + timedelta(weeks=week), id_) for week, ids in enumerate(runs) for id_ in ids]
+    risk = dict(forecast_dropouts(archive_of(spark, listings)).collect())
+    assert risk["flaky"] > risk["id0"] == risk["id9"]
 
 
 def test_neither_the_latest_run_nor_redelivery_affects_the_risk(spark, sample_dir):
