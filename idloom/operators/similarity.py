@@ -49,32 +49,21 @@ def _positions(ids: DataFrame, others: DataFrame) -> DataFrame:
     return derive(sized, at="explode(sequence(0, size))")
 
 
+def held_ids(rows: DataFrame) -> DataFrame:
+    """The distinct pairs of `entity_key` and `id`, where IDs count per namespace and regardless of case."""
+    return fold_ids(rows).selectExpr("entity_key", "concat(namespace_key, ':', match_key) AS id").distinct()
+
+
 def similar_entities(rows: DataFrame, threshold: float = 0.5, min_shared: int = 2) -> DataFrame:
-    """All pairs of entities whose sets of IDs have a Jaccard `similarity` of at least `threshold`.
+    """The `similar_sets` among the entities of some registry rows."""
+    return similar_sets(materialize(held_ids(rows)), threshold, min_shared)
 
-    This is prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-    Detection", 2008): two sets that overlap enough must share one of their rarest IDs. Only those
-    propose pairs, so a placeholder that many entities hold does not pair them all up, and yet it
-    counts when a proposed pair is measured.
-    """
-    held = fold_ids(rows).selectExpr("entity_key", "concat(namespace_key, ':', match_key) AS id")
-    held = materialize(held.distinct())
-    common = aggregate(held, ["id"], holders="count(*)").where("holders > 1")
-    shared = materialize(spread_join(held, common, ["id"]))
-
-    cutoffs = _rarity_cutoffs(shared, aggregate(held, ["entity_key"], size="count(*)"), threshold, min_shared)
-    rare = materialize(spread_join(shared, cutoffs, ["entity_key"]).where("holders <= as_larger"))
-    smaller = rare.where("holders <= as_smaller").selectExpr("id", "entity_key", "size")
-    larger = rare.selectExpr("id", "entity_key AS other_key", "size AS other_size")
-    proposed = (
-        spread_join(larger, smaller, ["id"])
-        .where("size < other_size OR (size = other_size AND entity_key < other_key)")
-        .where(f"size >= {threshold} * other_size")
-        .drop("id")
-        .distinct()
-    )
 
-    offered = spread_join(shared.select("entity_key", "id"), proposed, ["entity_key"])
+def similar_sets(held: DataFrame, threshold: float = 0.5, min_shared: int = 2) -> DataFrame:
+    """All pairs of entities that share `min_shared` IDs and have a Jaccard `similarity` of at least `threshold`."""
+    shared = shared_ids(held)
+    proposed = materialize(candidate_pairs(held, shared, threshold, min_shared))
+    offered = spread_join(shared.select("entity_key", "id"), proposed, ["entity_key"], like=shared)
     in_both = offered.join(shared.selectExpr("entity_key AS other_key", "id"), ["other_key", "id"])
     measured = aggregate(in_both, ["entity_key", "other_key", "size", "other_size"], n_shared="count(*)")
     return measured.selectExpr(
@@ -85,19 +74,80 @@ def similar_entities(rows: DataFrame, threshold: float = 0.5, min_shared: int =
     ).where(f"n_shared >= {min_shared} AND similarity >= {threshold}")
 
 
-def _rarity_cutoffs(shared: DataFrame, sizes: DataFrame, threshold: float, min_shared: int) -> DataFrame:
-    """Per entity, the most holders that the rarest ID it shares with a similar entity can have.
+def shared_ids(held: DataFrame) -> DataFrame:
+    """The held IDs that have several `holders`."""
+    return materialize(spread_join(held, aggregate(held, ["id"], holders="count(*)").where("holders > 1"), ["id"]))
+
+
+def candidate_pairs(held: DataFrame, shared: DataFrame, threshold: float, min_shared: int) -> DataFrame:
+    """The pairs of entities that have two of their rarest IDs in common, which all similar pairs do.
+
+    This is prefix filtering with pairs as signatures (Wang et al., "Local similarity search for
+    unstructured text", 2016). An ID with many holders proposes nothing by itself, yet no ID is left out.
+    A large set would have too many pairs, so its IDs are hashed into classes and paired within those:
+    of any g + 1 shared IDs, two fall into the same of g classes. Where one shared ID can be enough,
+    there are no classes and each ID is a signature.
+    """
+    slack = _slack(shared, aggregate(held, ["entity_key"], size="count(*)"), threshold, min_shared)
+    rare = spread_join(shared, slack.where("as_larger >= 0"), ["entity_key", "holders"])
+    classes = aggregate(
+        derive(rare, id_class="pmod(xxhash64(id), greatest(n_classes, 1))"),
+        ["entity_key", "size", "n_classes", "id_class"],
+        ids="collect_list(struct(xxhash64(id) AS hash, as_larger, as_smaller))",
+    )
+    pairs = classes.selectExpr("*", "posexplode(ids) AS (at, a)").selectExpr("*", "posexplode(ids) AS (other_at, b)")
+    # Both IDs are among the rarest that could be shared, and one has to leave room for the other.
+    useful = "least(a.{0}, b.{0}) >= 0 AND greatest(a.{0}, b.{0}) >= sign(n_classes)".format
+    signatures = materialize(
+        pairs.where(f"if(n_classes = 0, at = other_at, at < other_at) AND {useful('as_larger')}").selectExpr(
+            "xxhash64(n_classes, least(a.hash, b.hash), greatest(a.hash, b.hash)) AS signature",
+            "entity_key",
+            "size",
+            f"{useful('as_smaller')} AS rarest",
+        )
+    )
+    larger = signatures.selectExpr("signature", "entity_key AS other_key", "size AS other_size")
+    return (
+        spread_join(larger, signatures.where("rarest"), ["signature"])
+        .where("size < other_size OR (size = other_size AND entity_key < other_key)")
+        .where(f"size >= {threshold} * other_size")
+        .drop("signature", "rarest")
+        .distinct()
+    )
+
+
+def _slack(shared: DataFrame, sizes: DataFrame, threshold: float, min_shared: int) -> DataFrame:
+    """Per entity, `holders` and `n_classes`: how many IDs there are to spare if such an ID is among the rarest shared.
 
-    The rarest shared ID has to leave enough equally or more common IDs to make up the overlap.
-    The smaller set of a pair needs a larger part of itself shared, so its cutoff is tighter. IDs
-    are counted by their number of holders first, which keeps the window short for any entity.
+    The rarest shared IDs have to leave enough equally or more common ones to make up the overlap. The
+    smaller set of a pair needs a larger part of itself shared, so it has less to spare, and it decides
+    the number of classes. IDs are counted by their holders first, which keeps the window short.
     """
-    classes = aggregate(shared, ["entity_key", "holders"], n_ids="count(*)")
-    running = derive(classes, n_left="sum(n_ids) OVER (PARTITION BY entity_key ORDER BY holders DESC)")
-    enough = running.join(sizes, "entity_key").where(f"n_left >= greatest({min_shared}, {threshold} * size)")
-    return aggregate(
-        enough,
-        ["entity_key", "size"],
-        as_larger="max(holders)",
-        as_smaller=f"max(if(n_left * (1 + {threshold}) >= 2 * {threshold} * size, holders, NULL))",
+
+    def overlap(share: str, size: str) -> str:
+        return f"greatest({min_shared}, ceil({share} * {size} - 1e-9))"
+
+    def doublings(needed: str) -> str:
+        return f"if({needed} > 1, greatest(length(bin({needed})) - 3, 0), -1)"
+
+    of_smaller, of_larger = f"{2 * threshold / (1 + threshold)}D", f"{threshold}D"
+    needed_as_smaller, needed_as_larger = overlap(of_smaller, "size"), overlap(of_larger, "size")
+    counted = aggregate(shared, ["entity_key", "holders"], n_ids="count(*)")
+    running = derive(
+        counted,
+        n_left="sum(n_ids) OVER (PARTITION BY entity_key ORDER BY holders DESC)",
+        n_shared="sum(n_ids) OVER (PARTITION BY entity_key)",
+    )
+    hopeful = running.join(sizes, "entity_key").where(f"n_shared >= {needed_as_larger}")
+    own, fewest = doublings(needed_as_smaller), doublings(overlap(of_smaller, needed_as_larger))
+    ways = derive(hopeful, way=f"explode(sequence({fewest}, {own}))")
+    ways = derive(ways, n_classes="if(way < 0, 0, shiftleft(1L, way))")
+    can_be_smaller = f"way = {own} AND n_shared >= {needed_as_smaller}"
+    return ways.selectExpr(
+        "entity_key",
+        "holders",
+        "size",
+        "n_classes",
+        f"n_left + n_classes - {needed_as_larger} AS as_larger",
+        f"if({can_be_smaller}, n_left + n_classes - {needed_as_smaller}, -1) AS as_smaller",
     )
