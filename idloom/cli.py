@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -12,20 +13,21 @@ from pathlib import Path
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from idloom.errors import LoadError
+from idloom.errors import LoadError, LoadSkipped
 from idloom.jobs import archive, ingest, learning, linking, profiles, refresh, review, steps, streams, tangles, upkeep
 from idloom.jobs.inputs import name_book
 from idloom.operators.catalog import search_catalog
-from idloom.operators.names import NameBook
+from idloom.operators.names import NameBook, namespace
 from idloom.plans.intake import read_bulk_files, read_response_files
 from idloom.plans.load import Load, Step
 from idloom.plans.maintenance import append_lines, drop_namespace, export_registry
+from idloom.plans.rollback import undo_load
 from idloom.schemas import FEED, REGISTRY, TABLES
 from idloom.session import build_session
 from idloom.settings import STANDARD, CatalogSearch, LoadSettings, ReportWording
-from idloom.sources.database import Database, DatabaseRegistry
-from idloom.sources.registry import StoredRegistry
-from idloom.sources.stored_table import StoredTable
+from idloom.sources.database import Database, DatabaseRegistry, TableNames
+from idloom.sources.registry import StoredRegistry, check_keys
+from idloom.sources.stored_table import StoredTable, read_published
 from idloom.sources.text import read_id_list
 
 log = logging.getLogger(__name__)
@@ -67,15 +69,20 @@ def _describe_jobs(chosen: str | None) -> str:
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
     offered = {"settings": _settings(args), "output_dir": args.output}
-    result = job(spark, args.tables, **{name: offered[name] for name in job.__kwdefaults__ or {}})
+    with warnings.catch_warnings(record=True, action="always", category=LoadSkipped) as caught:
+        result = job(spark, args.tables, **{name: offered[name] for name in job.__kwdefaults__ or {}})
     table = StoredTable(spark, f"{args.output}/result", result.schema)
     table.overwrite(result)
     log.info("The result is in %s", *table.folders())
+    for warning in caught:
+        if warning.category is LoadSkipped:
+            raise LoadError(warning.message)
+        log.warning("%s", warning.message)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.jdbc_url:
-        database = Database(spark, args.jdbc_url, args.jdbc_options)
+        database = Database(spark, args.jdbc_url, args.jdbc_options, args.jdbc_connections, args.jdbc_layout)
         registry, names = DatabaseRegistry(database), NameBook(database.read_table)
     elif args.names:
         registry, names = _existing_registry(spark, args), name_book(spark, args.names)
@@ -101,8 +108,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
-    stored = StoredTable(spark, args.rows, REGISTRY)
-    rows = stored.read() if stored.version else spark.read.schema(REGISTRY).parquet(args.rows)
+    is_stored = StoredTable(spark, args.rows, REGISTRY).version
+    rows = read_published(spark, args.rows) if is_stored else spark.read.schema(REGISTRY).parquet(args.rows)
+    check_keys(rows)
     StoredRegistry.create(rows, args.registry)
 
 
@@ -123,6 +131,10 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
     _existing_registry(spark, args).restore(args.version)
 
 
+def _undo(spark: SparkSession, args: argparse.Namespace) -> None:
+    undo_load(_existing_registry(spark, args), *name_book(spark, args.names).keys(namespace(args.target)))
+
+
 def _existing_registry(spark: SparkSession, args: argparse.Namespace) -> StoredRegistry:
     registry = StoredRegistry(spark, args.registry)
     if not registry.version:
@@ -138,15 +150,21 @@ def _settings(args: argparse.Namespace) -> LoadSettings:
         user_name=args.user,
         load_date=args.date.date(),
         load_time=args.date.time(),
+        max_lost_share=args.max_lost_share,
+        bulk_date_format=args.bulk_date_format,
         search=CatalogSearch(args.db, args.organism, args.tag),
         wording=ReportWording(**args.wording),
     )
 
 
-def _json_file(path: str) -> dict[str, str]:
+def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
+def _layout_file(path: str) -> dict[str, TableNames]:
+    return {name: TableNames(**names) for name, names in _json_file(path).items()}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="idloom", description="Reconcile ID feeds with a registry.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -180,6 +198,9 @@ def _parser() -> argparse.ArgumentParser:
     command("export", _export, "dump a stored registry as bulk files", stored, output)
     restore = command("restore", _restore, "undo changes by going back to an earlier version", stored)
     restore.add_argument("--version", type=int, required=True, help="number of a file in the registry's commits folder")
+    undo = command("undo", _undo, "take back the last load into a namespace, and only that", stored)
+    undo.add_argument("--names", required=True, help="folder of the three name tables")
+    undo.add_argument("--target", default=STANDARD.target_name, help="namespace that the load replaced")
     return parser
 
 
@@ -194,6 +215,8 @@ def _settings_arguments() -> argparse.ArgumentParser:
     settings.add_argument("--organism", default=STANDARD.search.organism, help="organism of the catalog search")
     settings.add_argument("--tag", default=STANDARD.search.tag, help="tag of the catalog search")
     settings.add_argument("--wording", type=_json_file, default={}, help="JSON file of other texts for the report")
+    settings.add_argument("--max-lost-share", type=float, help="stop if more than this share of the links would go")
+    settings.add_argument("--bulk-date-format", help="Spark pattern for the dates of the bulk file; default ISO")
     return settings
 
 
@@ -209,6 +232,8 @@ def _add_load_arguments(load: argparse.ArgumentParser) -> None:
     place.add_argument("--jdbc-url", help="database that holds the registry and the three name tables")
     load.add_argument("--names", help="folder of the three name tables, with --registry")
     load.add_argument("--jdbc-options", type=_json_file, help="JSON file of connection options, such as the password")
+    load.add_argument("--jdbc-layout", type=_layout_file, help="JSON file of the database's table and column names")
+    load.add_argument("--jdbc-connections", type=int, default=8, help="most connections to use at once; default 8")
     load.add_argument("--min-link-share", type=float, default=0.0, help="stop if links shrink below this share")
     load.add_argument("--run-id", help="name of this run; give it again to restart the run")
     load.add_argument("--stop-after", choices=[step.name.lower() for step in Step], help="halt at this step")

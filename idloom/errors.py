@@ -19,3 +19,7 @@ class LoadStopped(LoadError):
 
 class ConcurrentWriteError(LoadError):
     """Another job changed a stored table between this job's read and its commit."""
+
+
+class LoadSkipped(UserWarning):
+    """A job returned its result, but its load had nothing to load and left the registry as it was."""

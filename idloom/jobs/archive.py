@@ -1,13 +1,17 @@
-"""Jobs that look back over the archived feeds, each judged by the registry of its own day."""
+"""Jobs that look back over the archived feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from idloom.jobs.inputs import output_folder, read_scope
+from idloom.jobs.inputs import link_keys, output_folder, read_scope
 from idloom.operators.history import judge_past_runs, link_periods, rejection_ages, run_changes, run_totals
+from idloom.operators.matching import scope_rows
+from idloom.operators.shrinkage import gate_past_runs
 from idloom.settings import STANDARD, LoadSettings
 from idloom.sources.stored_table import publish
 from idloom.sources.tables import read_table
 
+_USUAL_MAX_LOST_SHARE = 0.25
+
 
 def discrepancy_trend(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
     """Count each past run's lines, findings and links.
@@ -48,3 +52,17 @@ def feed_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     ID without one is new and not returning. Case and repeats are ignored.
     """
     return run_changes(read_table(spark, data_dir, "feed_archive"))
+
+
+def feed_shrink_gate(spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD) -> DataFrame:
+    """Tell which past runs would have been stopped for losing too many of the standing links.
+
+    At first the target namespace's links stand, and runs are matched against the whole scope. A run's
+    `outcome` is `no_links`, `shrunk` if its `lost_share` is over the settings' `max_lost_share` (a
+    quarter if they have none), or `ok`. Only then do its links replace the standing ones.
+    """
+    source, entity_type, target = link_keys(spark, data_dir, settings)
+    archive, registry = read_table(spark, data_dir, "feed_archive"), read_table(spark, data_dir, "registry")
+    scope, standing = scope_rows(registry, source, entity_type), registry.where(f"namespace_key = {target}")
+    allowed = _USUAL_MAX_LOST_SHARE if settings.max_lost_share is None else settings.max_lost_share
+    return gate_past_runs(archive, scope, standing, entity_type, allowed)

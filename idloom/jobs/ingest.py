@@ -51,7 +51,7 @@ def catalog_search(
     """Run the load's search on the catalog, write the hits as an ID list and return them.
 
     Database, organism and tag must match exactly. There is no cap, and a repeated catalog row is a
-    repeated hit.
+    repeated hit. A hit with a line break cannot stand on one line and is stored whole beside the list.
     """
     hits = search_catalog(read_table(spark, data_dir, "gene_catalog"), settings.search)
     write_id_list(hits, f"{output_folder(spark, output_dir)}/{ID_LIST}")

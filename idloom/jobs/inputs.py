@@ -4,19 +4,17 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from idloom.operators.matching import judge_feed, scope_rows
 from idloom.operators.names import NameBook, entity_type, namespace
 from idloom.settings import LoadSettings
-from idloom.sources.registry import StoredRegistry
+from idloom.sources.registry import REGISTRY_COPY, StoredRegistry
 from idloom.sources.tables import read_table
 from idloom.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
-# Where a job keeps its copy of the registry within its output folder.
-REGISTRY_COPY = "registry_copy"
-
 
 def name_book(spark: SparkSession, data_dir: str) -> NameBook:
     """The name tables of a data folder."""
@@ -29,6 +27,12 @@ def read_scope(spark: SparkSession, data_dir: str, settings: LoadSettings) -> Da
     return scope_rows(read_table(spark, data_dir, "registry"), *keys)
 
 
+def read_markers(spark: SparkSession, data_dir: str, settings: LoadSettings) -> DataFrame:
+    """The registry rows of every entity type that has the load's type name, in all namespaces."""
+    marker_types = name_book(spark, data_dir).all_keys(entity_type(settings.type_name))
+    return read_table(spark, data_dir, "registry").where(F.col("entity_type_key").isin(marker_types))
+
+
 def read_verdicts(spark: SparkSession, data_dir: str, settings: LoadSettings) -> DataFrame:
     """The verdict on each spelling of today's feed."""
     return judge_feed(read_table(spark, data_dir, "feed"), read_scope(spark, data_dir, settings))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from idloom.errors import LoadError
 from idloom.functions.bulk_format import line_key
 from idloom.jobs.inputs import link_keys, name_book, output_folder, read_scope, read_verdicts
 from idloom.operators import matching
@@ -32,7 +33,7 @@ def reconcile(
     with run_log(spark, output_dir), reconciled(read_table(spark, data_dir, "feed"), scope, settings) as outcome:
         outcome.write_report(output_dir)
         links = outcome.links(keys, next_key(registry))
-        write_bulk_file(links, f"{output_dir}/{BULK_FILE}")
+        write_bulk_file(links, f"{output_dir}/{BULK_FILE}", settings.bulk_date_format)
     return links
 
 
@@ -63,8 +64,10 @@ def link_export(
     first_key = next_key(registry)
     scope = matching.scope_rows(registry, keys.source, keys.type)
     with reconciled(read_table(spark, data_dir, "feed"), scope, settings) as outcome:
+        if n_unwritable := outcome.totals["n_unwritable"]:
+            raise LoadError(f"{n_unwritable} accepted IDs hold a tab, line break or backslash")
         links = outcome.links(keys, first_key)
-    bulk = write_bulk_file(links, f"{output_folder(spark, output_dir)}/{BULK_FILE}")
+    bulk = write_bulk_file(links, f"{output_folder(spark, output_dir)}/{BULK_FILE}", settings.bulk_date_format)
     return bulk.read().select((line_key() - first_key + 1).alias("line_no"), "line")
 
 

@@ -1,18 +1,21 @@
 """Jobs that run a load against a stored copy of the registry."""
 
-from contextlib import suppress
+import warnings
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from idloom.errors import LoadStopped, NothingToLoad
+from idloom.errors import LoadSkipped, LoadStopped, NothingToLoad
 from idloom.functions.frames import stack
 from idloom.jobs.inputs import copy_registry, name_book, output_folder
 from idloom.plans.configured import ConfiguredLoads
 from idloom.plans.load import Load, Step
 from idloom.plans.merge import merge_links
 from idloom.plans.replay import replay_runs
+from idloom.plans.rollback import changed_rows, undo_load
 from idloom.settings import STANDARD, LoadSettings
 from idloom.sources.registry import StoredRegistry
 from idloom.sources.stored_table import publish
@@ -31,7 +34,7 @@ def refresh_namespace(
     """
     output_dir = output_folder(spark, output_dir)
     registry = copy_registry(spark, data_dir, output_dir)
-    with suppress(NothingToLoad):
+    with _skipping_empty_load():
         Load(registry, name_book(spark, data_dir), output_dir, settings).run(read_table(spark, data_dir, "feed"))
     return registry.read()
 
@@ -47,10 +50,9 @@ def full_load(
     output_dir = output_folder(spark, output_dir)
     registry = copy_registry(spark, data_dir, output_dir)
     load = Load(registry, name_book(spark, data_dir), output_dir, settings)
-    try:
+    links = registry.read([])
+    with _skipping_empty_load():
         links = load.run_from_responses(read_table(spark, data_dir, "search_responses"))
-    except NothingToLoad:
-        links = registry.read([])
     return links.select("row_key", "ext_id", "entity_key", "created_by", "created_on")
 
 
@@ -67,10 +69,9 @@ def refresh_rerun(
     runs = []
     for run_no, load_date in enumerate([settings.load_date, settings.load_date + _LOAD_INTERVAL], start=1):
         load = Load(registry, name_book(spark, data_dir), output_dir, replace(settings, load_date=load_date))
-        try:
+        links = registry.read([])
+        with _skipping_empty_load():
             links = load.run(read_table(spark, data_dir, "feed"))
-        except NothingToLoad:
-            links = registry.read([])
         runs.append(links.selectExpr(f"{run_no} AS run_no", "row_key", "ext_id", "entity_key", "created_on"))
     return stack(*runs)
 
@@ -87,11 +88,27 @@ def refresh_restart(
     load = Load(registry, name_book(spark, data_dir), output_dir, settings)
     for stop_after in (Step.BULK_WRITTEN, Step.REPLACING, None):
         registry = StoredRegistry(spark, registry.root)
-        with suppress(LoadStopped, NothingToLoad):
+        with suppress(LoadStopped), _skipping_empty_load():
             replace(load, registry=registry, stop_after=stop_after).run(read_table(spark, data_dir, "feed"))
     return registry.read().select("row_key", "ext_id", "namespace_key", "entity_key", "entity_type_key")
 
 
+def refresh_rollback(
+    spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD, output_dir: str | None = None
+) -> DataFrame:
+    """Rehearse an undo: run the load to its end, take it back from what is stored, and return the changed rows.
+
+    Each new link is `removed`, and each row that the load deleted is `restored`, hand-made ones included.
+    """
+    output_dir, names = output_folder(spark, output_dir), name_book(spark, data_dir)
+    registry = copy_registry(spark, data_dir, output_dir)
+    changed = changed_rows(registry.read([]), registry.read([]))
+    with _skipping_empty_load():
+        Load(registry, names, output_dir, settings).run(read_table(spark, data_dir, "feed"))
+        changed = undo_load(StoredRegistry(spark, registry.root), names.load_keys(settings).target)
+    return changed.select("row_key", "action", "ext_id", "entity_key", "entity_type_key", "created_by", "created_on")
+
+
 def refresh_upsert(
     spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
@@ -134,3 +151,12 @@ def archive_replay(
     registry = copy_registry(spark, data_dir, output_dir)
     ledger = replay_runs(read_table(spark, data_dir, "feed_archive"), registry, name_book(spark, data_dir), settings)
     return publish(ledger, f"{output_dir}/ledger")
+
+
+@contextmanager
+def _skipping_empty_load() -> Iterator[None]:
+    """A job has a result even if its load found nothing to do, so that is passed on as a warning."""
+    try:
+        yield
+    except NothingToLoad as reason:
+        warnings.warn(LoadSkipped(reason), stacklevel=3)

@@ -1,9 +1,8 @@
 """Jobs that help curators understand and fix what a load rejects."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from idloom.jobs.inputs import link_keys, name_book, read_scope
+from idloom.jobs.inputs import link_keys, name_book, read_markers, read_scope
 from idloom.operators import curation
 from idloom.operators.matching import accepted_matches, judge_feed, scope_rows, unknown_spellings
 from idloom.operators.names import entity_type, namespace
@@ -124,5 +123,4 @@ def duplicate_marker_candidates(spark: SparkSession, data_dir: str, *, settings:
     IDs count per namespace and regardless of case. All such pairs are found, and their `similarity` is
     exact.
     """
-    marker_types = name_book(spark, data_dir).all_keys(entity_type(settings.type_name))
-    return similar_entities(read_table(spark, data_dir, "registry").where(F.col("entity_type_key").isin(marker_types)))
+    return similar_entities(read_markers(spark, data_dir, settings))

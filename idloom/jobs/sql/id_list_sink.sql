@@ -1 +1 @@
-SELECT ext_id FROM feed WHERE NOT regexp_matches(ext_id, '[\r\n]|^\x{FEFF}')
+SELECT ext_id FROM feed

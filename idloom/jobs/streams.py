@@ -5,14 +5,16 @@ Run one again with the same `output_dir` and it takes in only the files that cam
 
 from pyspark.sql import DataFrame, SparkSession
 
-from idloom.jobs.inputs import REGISTRY_COPY, copy_registry, name_book, output_folder, read_scope
+from idloom.jobs.inputs import copy_registry, name_book, output_folder, read_scope
+from idloom.operators.names import entity_type, namespace
 from idloom.settings import STANDARD, LoadSettings
-from idloom.sources.registry import StoredRegistry
+from idloom.sources.registry import REGISTRY_COPY, StoredRegistry
 from idloom.sources.tables import read_table, stream_table
 from idloom.streaming.bulk import BulkUpsert
 from idloom.streaming.feeds import FeedOutcomes, FeedStaging, UnmatchedRate
 from idloom.streaming.links import LinkRefresh
 from idloom.streaming.responses import ResponseIds
+from idloom.streaming.source_changes import SourceChanges
 
 
 def stream_response_ids(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -82,3 +84,17 @@ def stream_bulk_upsert(spark: SparkSession, data_dir: str, *, output_dir: str |
     """
     follower = BulkUpsert(spark, output_folder(spark, output_dir), read_table(spark, data_dir, "registry"))
     return follower.catch_up(stream_table(spark, data_dir, "bulk_lines"))
+
+
+def stream_source_changes(
+    spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD, output_dir: str | None = None
+) -> DataFrame:
+    """Add, move and withdraw the feed's links as arriving bulk lines change the source rows that they rest on.
+
+    Each accepted spelling comes with its entity and the `source_key` of that row. A row's versions are
+    ranked as in `stream_bulk_upsert`, and a row can enter or leave the scope.
+    """
+    keys = name_book(spark, data_dir).keys(namespace(settings.source_name), entity_type(settings.type_name))
+    feed, registry = read_table(spark, data_dir, "feed"), read_table(spark, data_dir, "registry")
+    follower = SourceChanges(spark, output_folder(spark, output_dir), feed, registry, *keys)
+    return follower.catch_up(stream_table(spark, data_dir, "bulk_lines"))

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from idloom.functions.bulk_format import line_key
 from idloom.functions.frames import derive
-from idloom.jobs.inputs import REGISTRY_COPY, copy_registry, name_book, output_folder
+from idloom.graph.duplicates import apply_merges, plan_merges
+from idloom.jobs.inputs import copy_registry, name_book, output_folder, read_markers
 from idloom.operators import hygiene, links
 from idloom.operators.bulk import check_lines
 from idloom.operators.numbering import number_rows
 from idloom.plans.maintenance import append_lines, drop_namespace, export_registry
 from idloom.plans.run_log import run_log
 from idloom.settings import STANDARD, LoadSettings
+from idloom.sources.registry import REGISTRY_COPY
 from idloom.sources.stored_table import publish
 from idloom.sources.tables import read_table
 from idloom.sources.workspace import materialize
@@ -99,6 +101,21 @@ def registry_dedupe(spark: SparkSession, data_dir: str, *, output_dir: str | Non
     return removed
 
 
+def merge_duplicate_markers(
+    spark: SparkSession, data_dir: str, *, settings: LoadSettings = STANDARD, output_dir: str | None = None
+) -> DataFrame:
+    """Copy the registry with markers that were entered more than once merged, and return what became of their rows.
+
+    Two markers are duplicates if they share at least two IDs and half of all theirs, and a chain of
+    duplicates goes to its smallest key. Of the group's rows with one ID, the oldest preferred one is
+    kept, or else the oldest, so the ID is no longer ambiguous.
+    """
+    merges = plan_merges(read_markers(spark, data_dir, settings))
+    merged = apply_merges(read_table(spark, data_dir, "registry"), merges)
+    publish(merged, f"{output_folder(spark, output_dir)}/{REGISTRY_COPY}")
+    return merges
+
+
 def registry_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the registry for unknown keys, bad flags and impossible audit stamps.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from idloom.functions.bulk_format import parse_lines
 from idloom.functions.frames import aggregate, derive
-from idloom.operators.skew import spread_join
+from idloom.operators.skew import narrowed_to, spread_join
 from idloom.sources.workspace import materialize
 
 
@@ -16,7 +16,7 @@ def check_lines(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """
     parsed = materialize(parse_lines(lines))
     offered = aggregate(parsed.where("fault IS NULL"), ["row_key"], first_line="min(line_id)", n_lines="count(*)")
-    taken = registry.selectExpr("row_key", "true AS taken")
-    contested = offered.join(taken, "row_key", "left").where("taken OR n_lines > 1")
+    taken = narrowed_to(registry.selectExpr("row_key", "true AS taken"), parsed, ["row_key"])
+    contested = materialize(offered.join(taken, "row_key", "left").where("taken OR n_lines > 1"))
     fault = "coalesce(fault, CASE WHEN taken THEN 'key_exists' WHEN line_id > first_line THEN 'key_repeated' END)"
     return derive(spread_join(parsed, contested, ["row_key"], "left"), fault=fault).selectExpr(*parsed.columns)

@@ -10,6 +10,9 @@ from idloom.operators.profiling import with_names
 from idloom.operators.skew import spread_join
 from idloom.sources.workspace import materialize
 
+# Of rows that say the same, the oldest preferred one is kept, or else the oldest.
+ROW_TO_KEEP = "coalesce(min(if(is_preferred = 1, row_key, NULL)), min(row_key))"
+
 # Each problem that a registry row can have, and the condition that shows it.
 _PROBLEMS = {
     "unknown_namespace": "namespace_name IS NULL",
@@ -46,9 +49,7 @@ def repeated_rows(registry: DataFrame) -> DataFrame:
     """
     same = ["namespace_key", "entity_type_key", "entity_key", "match_key"]
     rows = fold_ids(registry)
-    groups = aggregate(
-        rows, same, n_rows="count(*)", kept_key="coalesce(min(if(is_preferred = 1, row_key, NULL)), min(row_key))"
-    )
+    groups = aggregate(rows, same, n_rows="count(*)", kept_key=ROW_TO_KEEP)
     members = spread_join(rows.select("row_key", *same), materialize(groups.where("n_rows > 1")), same)
     return members.where("row_key <> kept_key").select("row_key", "kept_key")
 

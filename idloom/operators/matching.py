@@ -101,15 +101,18 @@ def accepted_matches(verdicts: DataFrame) -> DataFrame:
     return verdicts.where("accepted").select("ext_id", "entity_key")
 
 
-def findings(verdicts: DataFrame, wording: ReportWording, by: Sequence[str] = ()) -> DataFrame:
+def findings(
+    verdicts: DataFrame, wording: ReportWording, by: Sequence[str] = (), most_lines: int | None = None
+) -> DataFrame:
     """One row per broken rule: `rule_no`, `ext_id`, `reason`, and a `copy_no` among equal rows.
 
     An unmatched ID is a finding on each of its lines; the other rules count a spelling once.
+    `most_lines` is the most lines of any unmatched spelling, if that is known.
     """
     per_rule = f"array(if({UNMATCHED}, n_feed, 0), if({AMBIGUOUS}, 1, 0), if({SHARED}, 1, 0))"
     broken = verdicts.where("NOT accepted").selectExpr(*by, "ext_id", f"posexplode({per_rule}) AS (rule, times)")
     reason = F.get(F.lit([wording.unmatched, wording.ambiguous, wording.shared]), "rule")
-    listed = repeat_rows(broken, "times").withColumn("reason", reason)
+    listed = repeat_rows(broken, "times", most=most_lines).withColumn("reason", reason)
     return listed.selectExpr(*by, "rule + 1 AS rule_no", "ext_id", "reason", "copy_no")
 
 

@@ -4,6 +4,7 @@ Registries have such keys: a placeholder ID on many entities, a catch-all entity
 """
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ _BROADCAST_BYTES = 8 * 2**20
 # One task makes at most this many copies of a row at a time.
 _COPIES_PER_BLOCK = 10_000
 
+_searched: WeakKeyDictionary[DataFrame, dict[str, dict[int, int]]] = WeakKeyDictionary()
+
 
 def spread_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, like: DataFrame | None = None
@@ -91,23 +94,31 @@ def leading(rows: DataFrame, by: Sequence[str], order: str, keep: int = 1) -> Da
     return derive(rows, place=place).where(f"place <= {keep}")
 
 
-def repeat_rows(rows: DataFrame, times: str, block: int = _COPIES_PER_BLOCK) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str, block: int = _COPIES_PER_BLOCK, most: int | None = None) -> DataFrame:
     """Each row as often as its `times` column says, with a `copy_no` from 1.
 
-    This undoes a count. The copies of one row are made in blocks, by different tasks.
+    This undoes a count. A row's first block of copies is made where the row is, and only further
+    blocks are dealt out to other tasks. Knowing the `most` times of any row can spare looking for those.
     """
-    blocks = derive(rows.where(f"{times} > 0"), first_copy=f"explode(sequence(1L, {times}, {block}L))")
-    dealt = blocks.repartition(_shuffle_width(rows), *blocks.columns)
-    copies = derive(dealt, copy_no=f"explode(sequence(first_copy, least(first_copy + {block - 1}, {times})))")
+    blocks = derive(rows.where(f"{times} > 0"), first_copy="1L")
+    if most is None or most > block:
+        further = derive(
+            rows.where(f"{times} > {block}"), first_copy=f"explode(sequence({block + 1}L, {times}, {block}L))"
+        )
+        blocks = blocks.union(further.repartition(_shuffle_width(rows), *further.columns))
+    copies = derive(blocks, copy_no=f"explode(sequence(first_copy, least(first_copy + {block - 1}, {times})))")
     return copies.drop("first_copy", times)
 
 
 def _hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
-    """The hashes of the hot keys, heaviest first, with how often each was sighted."""
-    rate = min(1.0, _SIGHTINGS / HOT_ROWS)
-    sighted = rows.sample(rate, seed=0).selectExpr(f"{key_hash} AS key_hash")
-    frequent = aggregate(sighted, ["key_hash"], n="count(*)").where(f"n >= {rate * HOT_ROWS}")
-    return dict(frequent.orderBy(F.desc("n")).take(_MOST_HOT_KEYS))
+    """The hashes of the hot keys, heaviest first, with how often each was sighted. A frame is searched once."""
+    known = _searched.setdefault(rows, {})
+    if key_hash not in known:
+        rate = min(1.0, _SIGHTINGS / HOT_ROWS)
+        sighted = rows.sample(rate, seed=0).selectExpr(f"{key_hash} AS key_hash")
+        frequent = aggregate(sighted, ["key_hash"], n="count(*)").where(f"n >= {rate * HOT_ROWS}")
+        known[key_hash] = dict(frequent.orderBy(F.desc("n")).take(_MOST_HOT_KEYS))
+    return known[key_hash]
 
 
 def _size_in_bytes(table: DataFrame) -> int:

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from idloom.errors import LoadError
 from idloom.operators.numbering import number_rows
-from idloom.sources.text import read_lines
+from idloom.sources.text import WHOLE, read_lines, text_table
 
 
 def read_bulk_files(spark: SparkSession, path: str) -> DataFrame:
     """Bulk files as a table of lines, numbered in the order of the files' names and then as written."""
+    if text_table(spark, path).notes.get(WHOLE):
+        raise LoadError(
+            f"Some rows of {path} cannot stand on a line and lie beside it, so only their load can store them"
+        )
     lines = read_lines(spark, path).selectExpr(
         "line",
         "_metadata.file_name",

@@ -2,15 +2,15 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from idloom.functions.bulk_format import unwritable
+from idloom.functions.frames import named
 from idloom.operators.bulk import check_lines
 from idloom.operators.names import NameBook, namespace
 from idloom.sources.registry import StoredRegistry
 from idloom.sources.stored_table import StoredTable, publish
 from idloom.sources.text import write_bulk_file
-from idloom.sources.workspace import staged
 
 log = logging.getLogger(__name__)
 
@@ -24,15 +24,16 @@ def append_lines(lines: DataFrame, registry: StoredRegistry, output_dir: str) ->
     Loading the same lines again appends nothing, because their keys then exist.
     """
     checked = check_lines(lines, registry.read())
-    with staged(checked, n_appended="count_if(fault IS NULL)", n_refused="count(fault)") as (checked, counts):
-        refused = checked.where("fault IS NOT NULL")
-        publish(
-            refused.selectExpr("line_id", "file_name", "fault AS reason", "field_no", "line"), f"{output_dir}/{REFUSED}"
-        )
-        if counts["n_appended"]:
-            # Ranges give few files of even size, however uneven the namespaces are.
-            registry.append(checked.where("fault IS NULL").repartitionByRange("namespace_key", "row_key"))
-    log.info("Appended %(n_appended)d rows and refused %(n_refused)d lines", counts)
+    seen = Observation()
+    counted = checked.observe(seen, *named(n_appended="count_if(fault IS NULL)", n_refused="count(fault)"))
+    refused = counted.where("fault IS NOT NULL").selectExpr(
+        "line_id", "file_name", "fault AS reason", "field_no", "line"
+    )
+    publish(refused, f"{output_dir}/{REFUSED}")
+    if seen.get["n_appended"]:
+        # Rebalancing gives few files of even size, however uneven the namespaces are.
+        registry.append(checked.where("fault IS NULL").hint("rebalance", "namespace_key"))
+    log.info("Appended %(n_appended)d rows and refused %(n_refused)d lines", seen.get)
 
 
 def drop_namespace(registry: StoredRegistry, names: NameBook, name: str) -> int:

@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -15,6 +16,7 @@ from pyspark.sql.types import (
 
 BOOLEAN = BooleanType()
 DATE = DateType()
+DOUBLE = DoubleType()
 INT = IntegerType()
 LONG = LongType()
 TEXT = StringType()

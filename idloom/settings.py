@@ -33,7 +33,10 @@ class LoadSettings:
     The default `load_date` is fixed, so that results can be repeated; a real load passes its own.
 
     A feed that was cut short passes every other check and wipes out links. With `min_link_share`,
-    the load stops if its new links would number less than that share of the old ones.
+    the load stops if its new links would number less than that share of the old ones. With
+    `max_lost_share`, it stops if more than that share of the old links would go, however many come.
+
+    The bulk file has ISO dates, unless `bulk_date_format` is a Spark pattern such as `MM/dd/yyyy`.
     """
 
     source_name: str = "Entrez Gene"
@@ -43,6 +46,8 @@ class LoadSettings:
     load_date: date = date(2024, 1, 31)
     load_time: time = time.min
     min_link_share: float = 0.0
+    max_lost_share: float | None = None
+    bulk_date_format: str | None = None
     search: CatalogSearch = CatalogSearch()
     wording: ReportWording = ReportWording()
 

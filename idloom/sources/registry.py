@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from typing import Protocol
+from typing import Any, NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from idloom.functions.frames import aggregate
+from idloom.errors import LoadError
+from idloom.functions.frames import aggregate, named
 from idloom.schemas import REGISTRY
-from idloom.sources.stored_table import StoredTable
+from idloom.sources.stored_table import BeforeCommit, StoredTable
 
+# Where a job keeps its copy of the registry within its output folder.
+REGISTRY_COPY = "registry_copy"
 NEXT_KEY = "coalesce(max(row_key), 0) + 1"
 _SPLITS_PER_TASK = 16
 
@@ -20,6 +23,21 @@ def next_key(registry: DataFrame) -> int:
     return aggregate(registry, next_key=NEXT_KEY).first().next_key
 
 
+def check_keys(registry: DataFrame) -> None:
+    """Refuse a table in which a `row_key` is missing or repeated."""
+    keys = aggregate(registry, ["row_key"], n_rows="count(*)")
+    if n_bad := keys.where("n_rows > 1 OR row_key IS NULL").count():
+        raise LoadError(f"{n_bad} row keys are missing or repeated, so this is not a registry")
+
+
+class PastLoad(NamedTuple):
+    """A load, and the versions of the stored registry before and after it."""
+
+    run_id: str
+    before: int
+    after: int
+
+
 class RegistryStore(Protocol):
     """A registry whose namespaces can be read alone and replaced in one step."""
 
@@ -36,6 +54,9 @@ class RegistryStore(Protocol):
     ) -> None:
         """Put `rows` in the place of the given namespaces, or on any failure change nothing."""
 
+    def load(self, links: DataFrame, namespace_key: int, run_id: str, before_commit: Callable[[], None]) -> None:
+        """Replace one namespace on behalf of a run, which a store that keeps its history remembers."""
+
 
 class StoredRegistry(StoredTable):
     """The registry as Parquet, one partition per namespace, so a refresh writes only its links."""
@@ -55,5 +76,41 @@ class StoredRegistry(StoredTable):
         return registry
 
     def next_key(self) -> int:
-        """The first key above all keys in use."""
-        return next_key(self.read())
+        """The first key above all keys in use. The keys are scanned only if the largest one was deleted."""
+        top = self._top_row()
+        return top[0] + 1 if top else next_key(self.read())
+
+    def replace(
+        self, rows: DataFrame, partitions: Iterable[object], before_commit: BeforeCommit | None = None, **notes: Any
+    ) -> None:
+        """Drop the given namespaces and add `rows`, noting the largest key as they are written."""
+        dropped, old, seen = set(map(str, partitions)), self._top_row(), Observation()
+
+        def with_top_row() -> dict[str, Any]:
+            more_notes = (before_commit and before_commit()) or {}
+            new = None if seen.get["row_key"] is None else [seen.get["row_key"], seen.get["namespace_key"]]
+            if dropped.issuperset(self.partitions) or (new and old and new >= old):
+                top = new
+            else:
+                top = old if old and str(old[1]) not in dropped else None
+            return more_notes | {"top_row": {"version": self.version + 1, "keys": top}}
+
+        observed = rows.observe(seen, *named(row_key="max(row_key)", namespace_key="max_by(namespace_key, row_key)"))
+        super().replace(observed, dropped, with_top_row, **notes)
+
+    def load(self, links: DataFrame, namespace_key: int, run_id: str, before_commit: Callable[[], None]) -> None:
+        """Replace one namespace, and note in the same commit what it takes to undo that."""
+        last, target = self.last_load(namespace_key), [namespace_key]
+        repeated = last and last.run_id == run_id and self.at(last.after).folders(target) == self.folders(target)
+        load = PastLoad(run_id, last.before if repeated else self.version, self.version + 1)
+        self.replace(links, target, before_commit, **{f"load_into_{namespace_key}": load._asdict()})
+
+    def last_load(self, namespace_key: int) -> PastLoad | None:
+        """The latest load into a namespace, if there was one."""
+        note = self.notes.get(f"load_into_{namespace_key}")
+        return note and PastLoad(**note)
+
+    def _top_row(self) -> list[int] | None:
+        """The largest key and its namespace, if the latest change could tell."""
+        note = self.notes.get("top_row", {})
+        return note["keys"] if note.get("version") == self.version else None

@@ -27,11 +27,14 @@ from pyspark.sql.types import StructType
 from idloom.errors import ConcurrentWriteError, LoadError
 from idloom.functions.frames import local_frame
 from idloom.sources import files
+from idloom.sources.merging import MergeRule
 
 _PART = "part"
 _WHOLE = "all"
 
 Folders = dict[str, list[str]]
+# Runs between writing a change and committing it. It can add notes, or call the change off by raising.
+BeforeCommit = Callable[[], dict[str, Any] | None]
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,8 @@ class _Commit:
     folders: Folders = field(default_factory=dict)
     added: Folders = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    partition_by: str | None = None
+    rule: dict[str, Any] | None = None
 
 
 class StoredTable:
@@ -47,6 +52,9 @@ class StoredTable:
 
     An instance stays at the version it last read or wrote, and its next change fails if someone
     else has committed since. A change can carry `notes`, which later versions inherit.
+
+    With a `rule`, appending a row upserts it. A change must then have one row per key. It costs no more
+    than its own rows, and is merged with the earlier ones by whoever reads the table.
     """
 
     def __init__(
@@ -56,6 +64,7 @@ class StoredTable:
         schema: StructType,
         partition_by: str | None = None,
         file_format: str = "parquet",
+        rule: MergeRule | None = None,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
@@ -63,7 +72,8 @@ class StoredTable:
         self._partition_by = partition_by
         self._file_format = file_format
         self._commit = self._latest_commit()
-        if partition_by and _WHOLE in self.partitions:
+        self._rule = MergeRule(**self._commit.rule) if self._commit.rule else rule
+        if partition_by and (_WHOLE in self.partitions or self._commit.partition_by not in (None, partition_by)):
             raise LoadError(f"{self.root} is not partitioned by {partition_by}")
 
     @property
@@ -103,7 +113,8 @@ class StoredTable:
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Other partitions are not even listed."""
-        return self._scan(self.folders(partitions))
+        rows = self._merged(self.partitions if partitions is None else list(partitions))
+        return self._rule.shown(rows) if self._rule else rows
 
     def read_added(self) -> DataFrame:
         """The rows that the latest change wrote."""
@@ -121,22 +132,38 @@ class StoredTable:
         self,
         rows: DataFrame,
         partitions: Iterable[object],
-        before_commit: Callable[[], None] | None = None,
+        before_commit: BeforeCommit | None = None,
         **notes: Any,
     ) -> None:
-        """Drop the given partitions and add `rows`; `before_commit` can call that off by raising."""
+        """Drop the given partitions and add `rows`."""
         added = self._write(rows)
         if before_commit:
-            before_commit()
+            notes |= before_commit() or {}
         self._publish(partitions, added, notes)
 
+    def compact(self, partitions: list[str]) -> None:
+        """Rewrite the given partitions in one piece each. Readers see no difference."""
+        self.replace(self._merged(partitions), partitions)
+
     def drop(self, partitions: Iterable[object]) -> None:
         """Drop the given partitions without reading or rewriting any rows."""
         self._publish(partitions, {}, {})
 
-    def restore(self, version: int) -> None:
-        """Make the rows of an earlier version current again, as one more change."""
-        self._publish(self.partitions, self._read_commit(version).folders, {})
+    def restore(self, version: int, partitions: Iterable[object] | None = None) -> None:
+        """Make the given partitions, or all, as they were in an earlier version, as one more change."""
+        earlier = self._read_commit(version).folders
+        chosen = {*self.partitions, *earlier} if partitions is None else set(map(str, partitions))
+        self._publish(chosen, {value: folders for value, folders in earlier.items() if value in chosen}, {})
+
+    def _merged(self, partitions: list) -> DataFrame:
+        folders = self.folders(partitions)
+        if not self._rule:
+            return self._scan(folders)
+        # Folders sort by age. If the partition is part of the key, the oldest of each have no key in common.
+        oldest = sorted({folder for value in partitions for folder in self.folders([value])[:1]})
+        base = oldest if self._commit.partition_by in self._rule.key else oldest[:1]
+        rows, changes = self._scan(base), sorted(set(folders) - set(base))
+        return self._rule.upsert(rows, self._scan(changes)) if changes else rows
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -147,18 +174,21 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> Folders:
         folder = f"{self.version + 1:06d}-{uuid4().hex[:12]}"
         path = f"{self.root}/{folder}"
+        # Text relies on a task starting a new file only for a new partition.
+        options = {"maxRecordsPerFile": 0} if self._file_format == "text" else {}
         if self._partition_by is None:
-            rows.selectExpr(*self.schema.names).write.save(path, self._file_format)
+            rows.selectExpr(*self.schema.names).write.save(path, self._file_format, **options)
             return {_WHOLE: [folder]}
         labelled = rows.selectExpr(*self.schema.names, f"{self._partition_by} AS {_PART}")
-        labelled.write.save(path, self._file_format, partitionBy=_PART)
+        labelled.write.save(path, self._file_format, partitionBy=_PART, **options)
         return {name.removeprefix(f"{_PART}="): [f"{folder}/{name}"] for name in files.list_names(self.spark, path)}
 
     def _publish(self, dropped: Iterable[object], added: Folders, notes: dict[str, Any]) -> None:
         gone = {str(value) for value in dropped}
         folders = {value: kept for value, kept in self._commit.folders.items() if value not in gone}
         folders.update({value: folders.get(value, []) + new for value, new in added.items()})
-        commit = _Commit(self.version + 1, folders, added, self.notes | notes)
+        rule = self._rule and asdict(self._rule)
+        commit = _Commit(self.version + 1, folders, added, self.notes | notes, self._partition_by, rule)
         try:
             files.create_text(self.spark, self._commit_path(commit.version), json.dumps(asdict(commit), indent=1))
         except FileExistsError as taken:
@@ -193,4 +223,4 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
     folders = StoredTable(spark, root, StructType()).folders()
     if not folders:
         raise LoadError(f"Nothing is stored at {root}")
-    return spark.read.option("recursiveFileLookup", True).parquet(*folders)
+    return StoredTable(spark, root, spark.read.option("recursiveFileLookup", True).parquet(folders[0]).schema).read()

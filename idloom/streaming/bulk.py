@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from idloom.functions.bulk_format import parse_lines
-from idloom.functions.frames import derive, stack
-from idloom.operators.skew import leading
+from idloom.functions.frames import derive
 from idloom.schemas import INT, LONG, REGISTRY, TEXT, schema
+from idloom.sources.merging import MergeRule
+from idloom.sources.registry import REGISTRY_COPY
 from idloom.sources.stored_table import StoredTable
 from idloom.sources.workspace import staged
-from idloom.streaming.follower import BatchTable, Follower
+from idloom.streaming.follower import BEFORE_FIRST_BATCH, Follower, add_batch
 
 # A row remembers the line it came from, which settles ties; an original row has none.
 _VERSIONED = StructType([*REGISTRY, *schema(line_id=LONG, origin=TEXT)])
+_NEWEST = MergeRule(["row_key"], "modified_on DESC NULLS LAST, line_id DESC NULLS LAST", hidden=["line_id", "origin"])
 _REFUSED = schema(line_id=LONG, file_name=TEXT, reason=TEXT, field_no=INT, line=TEXT)
 _ORIGINAL, _UPSERTED = "original", "upserted"
-_BEFORE_FIRST_BATCH = -1
 
 
 class BulkUpsert(Follower):
@@ -23,32 +24,25 @@ class BulkUpsert(Follower):
 
     Corrections are scattered over all namespaces, so applying each batch in place would rewrite
     the whole registry every time. The copy keeps upserted rows in a partition of their own
-    instead, and a reader gets whichever version of a key is newest.
+    instead, and every reader gets whichever version of a key is newest.
     """
 
     def __init__(self, spark: SparkSession, folder: str, original: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.versions = BatchTable(StoredTable(spark, f"{folder}/versions", _VERSIONED, "origin"), _newest)
-        self.refused = BatchTable(StoredTable(spark, f"{folder}/refused", _REFUSED))
-        self.versions.add(
-            _BEFORE_FIRST_BATCH, lambda: derive(original, line_id="CAST(NULL AS bigint)", origin=f"'{_ORIGINAL}'")
+        self.registry = StoredTable(spark, f"{folder}/{REGISTRY_COPY}", _VERSIONED, "origin", rule=_NEWEST)
+        self.refused = StoredTable(spark, f"{folder}/refused", _REFUSED)
+        add_batch(
+            self.registry, BEFORE_FIRST_BATCH, lambda: derive(original, line_id="bigint(NULL)", origin=f"'{_ORIGINAL}'")
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the valid lines and set the others aside."""
         with staged(parse_lines(batch), n_refused="count(fault)") as (parsed, seen):
             if seen["n_refused"]:
-                self.refused.add(batch_id, lambda: derive(parsed.where("fault IS NOT NULL"), reason="fault"))
+                add_batch(self.refused, batch_id, lambda: derive(parsed.where("fault IS NOT NULL"), reason="fault"))
             valid = derive(parsed.where("fault IS NULL"), origin=f"'{_UPSERTED}'")
-            self.versions.add(batch_id, lambda: _newest(valid))
+            add_batch(self.registry, batch_id, lambda: _NEWEST.merge(valid))
 
     def result(self) -> DataFrame:
         """The registry with all lines so far applied."""
-        original, upserted = (self.versions.table.read([origin]) for origin in (_ORIGINAL, _UPSERTED))
-        contested = stack(original.join(upserted, "row_key", "left_semi"), upserted)
-        return stack(original.join(upserted, "row_key", "left_anti"), _newest(contested)).selectExpr(*REGISTRY.names)
-
-
-def _newest(versions: DataFrame) -> DataFrame:
-    newest_first = "modified_on DESC NULLS LAST, line_id DESC NULLS LAST"
-    return leading(versions, ["row_key"], newest_first).drop("place")
+        return self.registry.read()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from idloom.functions.frames import aggregate, derive
+from idloom.functions.frames import derive
 from idloom.operators.history import run_dates
 from idloom.operators.matching import (
     AMBIGUOUS,
@@ -13,15 +13,27 @@ from idloom.operators.matching import (
     index_scope,
     judge_spellings,
 )
-from idloom.operators.skew import leading, narrowed_to
-from idloom.schemas import BOOLEAN, DATE, LONG, TEXT, TIMESTAMP, schema
+from idloom.operators.skew import narrowed_to
+from idloom.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, TIMESTAMP, schema
+from idloom.sources.merging import MergeRule
 from idloom.sources.stored_table import StoredTable
 from idloom.sources.workspace import materialize
-from idloom.streaming.follower import BatchTable, Follower
+from idloom.streaming.follower import Follower, add_batch
 
 _LINES = schema(line_id=LONG, run_date=DATE, ext_id=TEXT, is_late=BOOLEAN, listed_at=TIMESTAMP)
 _OUTCOMES = schema(run_date=DATE, ext_id=TEXT, n_feed=LONG, outcome=TEXT, entity_key=LONG)
-_HOURS = schema(hour_start=TIMESTAMP, n_lines=LONG, n_unmatched=LONG)
+_HOURS = schema(hour_start=TIMESTAMP, n_lines=LONG, n_unmatched=LONG, unmatched_share=DOUBLE)
+
+# A spelling's count only rises, so its highest count marks its latest verdict.
+_LATEST_OUTCOME = MergeRule(["run_date", "ext_id"], "n_feed DESC")
+_HOUR_TOTALS = MergeRule(
+    ["hour_start"],
+    totals={
+        "n_lines": "sum(n_lines)",
+        "n_unmatched": "sum(n_unmatched)",
+        "unmatched_share": "sum(n_unmatched) / sum(n_lines)",
+    },
+)
 
 _IS_LATE = "received_at > listed_at + INTERVAL 1 HOUR"
 # Counted from the epoch, so that the session's time zone plays no part.
@@ -37,7 +49,7 @@ class FeedStaging(Follower):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Stage the lines not seen before. Afterwards they are the latest addition to `lines`."""
-        BatchTable(self.lines).add(batch_id, lambda: self._unseen(batch))
+        add_batch(self.lines, batch_id, lambda: self._unseen(batch))
 
     def result(self) -> DataFrame:
         """The staged lines of all runs."""
@@ -59,12 +71,12 @@ class FeedOutcomes(Follower):
         super().__init__(spark, folder)
         self._staging = FeedStaging(spark, folder)
         self._index = materialize(index_scope(scope))
-        self.outcomes = BatchTable(StoredTable(spark, f"{folder}/outcomes", _OUTCOMES, "run_date"), _latest_outcomes)
+        self.outcomes = StoredTable(spark, f"{folder}/outcomes", _OUTCOMES, "run_date", rule=_LATEST_OUTCOME)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the verdicts on the spellings that got new lines."""
         self._staging.absorb(batch, batch_id)
-        self.outcomes.add(batch_id, self._changed_outcomes)
+        add_batch(self.outcomes, batch_id, self._changed_outcomes)
 
     def result(self) -> DataFrame:
         """The current verdicts of all runs."""
@@ -73,8 +85,8 @@ class FeedOutcomes(Follower):
     def _changed_outcomes(self) -> DataFrame:
         key = ["run_date", "ext_id"]
         lines = fold_ids(self._staging.lines.read_added())
-        stored = narrowed_to(self.outcomes.table.read(self._staging.lines.added_partitions), lines, key)
-        arrived = count_spellings(lines, ["run_date"]).join(aggregate(stored, key, n_before="max(n_feed)"), key, "left")
+        stored = narrowed_to(self.outcomes.read(self._staging.lines.added_partitions), lines, key)
+        arrived = count_spellings(lines, ["run_date"]).join(stored.selectExpr(*key, "n_feed AS n_before"), key, "left")
         index = narrowed_to(self._index, lines, ["match_key"])
         verdicts = judge_spellings(derive(arrived, n_feed="n_feed + coalesce(n_before, 0)"), index)
         outcome = f"""CASE WHEN {UNMATCHED} THEN 'unmatched'
@@ -91,28 +103,19 @@ class UnmatchedRate(Follower):
         super().__init__(spark, folder)
         self._staging = FeedStaging(spark, folder)
         self._known = materialize(scope.selectExpr("match_key", "true AS known").distinct())
-        self.hours = BatchTable(StoredTable(spark, f"{folder}/hours", _HOURS), _add_up_hours)
+        self.hours = StoredTable(spark, f"{folder}/hours", _HOURS, rule=_HOUR_TOTALS)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Count the new lines into the hours in which they were sent, however long ago."""
         self._staging.absorb(batch, batch_id)
-        self.hours.add(batch_id, self._new_counts)
+        add_batch(self.hours, batch_id, self._new_counts)
 
     def result(self) -> DataFrame:
         """The counts and the `unmatched_share` of every hour so far."""
-        return derive(self.hours.read(), unmatched_share="n_unmatched / n_lines")
+        return self.hours.read()
 
     def _new_counts(self) -> DataFrame:
         timed = derive(self._staging.lines.read_added().where("listed_at IS NOT NULL"), hour_start=_UTC_HOUR)
         known = narrowed_to(self._known, fold_ids(timed), ["match_key"])
         matched = count_spellings(timed, ["hour_start"]).join(known, "match_key", "left")
-        return _add_up_hours(derive(matched, n_lines="n_feed", n_unmatched="if(known, 0, n_feed)"))
-
-
-def _latest_outcomes(outcomes: DataFrame) -> DataFrame:
-    """A spelling's count only rises, so its highest count marks its latest verdict."""
-    return leading(outcomes, ["run_date", "ext_id"], "n_feed DESC").drop("place")
-
-
-def _add_up_hours(counts: DataFrame) -> DataFrame:
-    return aggregate(counts, ["hour_start"], n_lines="sum(n_lines)", n_unmatched="sum(n_unmatched)")
+        return _HOUR_TOTALS.merge(derive(matched, n_lines="n_feed", n_unmatched="if(known, 0, n_feed)"))

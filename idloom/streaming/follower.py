@@ -1,16 +1,20 @@
 """What all streaming jobs share: starting the query, and taking each micro-batch exactly once."""
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from idloom.functions.frames import stack
+from idloom.errors import LoadError
+from idloom.sources import files
 from idloom.sources.stored_table import StoredTable
+from idloom.sources.workspace import own_scratch
 
 # A partition is rewritten in one piece once this many micro-batches have added to it.
 MAX_PIECES = 32
+BEFORE_FIRST_BATCH = -1
 
 
 class Follower(ABC):
@@ -30,8 +34,9 @@ class Follower(ABC):
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow `arrivals` at an interval such as `10 minutes`, or else until none are waiting."""
+        self._check_progress()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = arrivals.writeStream.foreachBatch(self.absorb).trigger(**trigger)
+        writer = arrivals.writeStream.foreachBatch(self._absorb_own).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
@@ -39,38 +44,32 @@ class Follower(ABC):
         self.start(arrivals).awaitTermination()
         return self.result()
 
+    def _absorb_own(self, batch: DataFrame, batch_id: int) -> None:
+        self._check_progress()
+        self.absorb(batch, batch_id)
 
-class BatchTable:
-    """A stored table that micro-batches add to, each once however often it is offered.
+    def _check_progress(self) -> None:
+        """A query with new progress numbers its batches from 0 again, and they would pass for absorbed."""
+        progress = files.read_text(self.spark, f"{self.folder}/progress/metadata")
+        query_id = progress and json.loads(progress)["id"]
+        known_id = files.read_text(self.spark, f"{self.folder}/query_id")
+        if known_id is None and query_id:
+            files.create_text(self.spark, f"{self.folder}/query_id", query_id)
+        elif known_id != query_id:
+            raise LoadError(f"The progress that belongs to the tables in {self.folder} is lost; start in a new folder")
 
-    A batch only appends, so its cost does not grow with the table. If rows of different batches
-    can have the same key, `merge` turns them into one. It is applied on reading, to partitions of
-    more than one piece, and for good when a partition is compacted.
-    """
 
-    def __init__(
-        self, table: StoredTable, merge: Callable[[DataFrame], DataFrame] | None = None, max_pieces: int = MAX_PIECES
-    ) -> None:
-        self.table = table
-        self._merge = merge
-        self._max_pieces = max_pieces
-
-    def add(self, batch_id: int, make_rows: Callable[[], DataFrame]) -> None:
-        """Commit the batch's rows, one per key, together with its number, unless that has been done."""
-        if "batch_id" in self.table.notes and self.table.notes["batch_id"] >= batch_id:
-            return
-        crowded = self._in_pieces(self.table.partitions, self._max_pieces)
-        if crowded:
-            self.table.replace(self.read(crowded), crowded)
-        self.table.append(make_rows(), batch_id=batch_id)
-
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The current rows of the given partitions, or of all."""
-        if self._merge is None:
-            return self.table.read(partitions)
-        wanted = set(self.table.partitions if partitions is None else partitions)
-        unmerged = self._in_pieces(wanted, 2)
-        return stack(self.table.read(wanted - unmerged), self._merge(self.table.read(unmerged)))
-
-    def _in_pieces(self, partitions: Iterable[object], at_least: int) -> set[object]:
-        return {value for value in partitions if len(self.table.folders([value])) >= at_least}
+def add_batch(
+    table: StoredTable, batch_id: int, make_rows: Callable[[], DataFrame], max_pieces: int = MAX_PIECES
+) -> None:
+    """Commit the batch's rows together with its number, unless that has been done.
+
+    A batch only appends, so its cost does not grow with the table. If the table has a merge rule, that
+    is an upsert.
+    """
+    if "batch_id" in table.notes and table.notes["batch_id"] >= batch_id:
+        return
+    if crowded := [value for value in table.partitions if len(table.folders([value])) >= max_pieces]:
+        table.compact(crowded)
+    with own_scratch(table.spark):
+        table.append(make_rows(), batch_id=batch_id)

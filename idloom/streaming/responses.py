@@ -5,28 +5,39 @@ from pyspark.sql import DataFrame, SparkSession
 from idloom.functions.frames import aggregate
 from idloom.operators.responses import IS_BAD, bad_responses, listed_ids, parse_responses
 from idloom.schemas import DATE, LONG, TEXT, TIMESTAMP, schema
+from idloom.sources.merging import MergeRule
 from idloom.sources.stored_table import StoredTable
 from idloom.sources.workspace import staged
-from idloom.streaming.follower import BatchTable, Follower
+from idloom.streaming.follower import Follower, add_batch
 
 _IDS = schema(run_date=DATE, ext_id=TEXT, n_listed=LONG, n_responses=LONG, first_fetched_at=TIMESTAMP)
 _REFUSED = schema(response_id=LONG, run_date=DATE, reason=TEXT)
 
+# A response is in only one batch, so even the counts of distinct responses add up.
+_ID_TOTALS = MergeRule(
+    ["run_date", "ext_id"],
+    totals={
+        "n_listed": "sum(n_listed)",
+        "n_responses": "sum(n_responses)",
+        "first_fetched_at": "min(first_fetched_at)",
+    },
+)
+
 
 class ResponseIds(Follower):
     """Per fetch and ID: how often it was listed, in how many responses, and when first."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.ids = BatchTable(StoredTable(spark, f"{folder}/ids", _IDS, "run_date"), _add_up)
-        self.refused = BatchTable(StoredTable(spark, f"{folder}/refused", _REFUSED))
+        self.ids = StoredTable(spark, f"{folder}/ids", _IDS, "run_date", rule=_ID_TOTALS)
+        self.refused = StoredTable(spark, f"{folder}/refused", _REFUSED)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Count the IDs of the usable responses and set the bad ones aside."""
         with staged(parse_responses(batch), n_bad=f"count_if({IS_BAD})") as (parsed, seen):
             if seen["n_bad"]:
-                self.refused.add(batch_id, lambda: bad_responses(parsed))
-            self.ids.add(batch_id, lambda: _count_ids(parsed))
+                add_batch(self.refused, batch_id, lambda: bad_responses(parsed))
+            add_batch(self.ids, batch_id, lambda: _count_ids(parsed))
 
     def result(self) -> DataFrame:
         """The IDs of all fetches so far."""
@@ -41,14 +52,3 @@ def _count_ids(parsed: DataFrame) -> DataFrame:
         n_responses="count(DISTINCT response_id)",
         first_fetched_at="min(fetched_at)",
     )
-
-
-def _add_up(counts: DataFrame) -> DataFrame:
-    """A response is in only one batch, so even the counts of distinct responses add up."""
-    return aggregate(
-        counts,
-        ["run_date", "ext_id"],
-        n_listed="sum(n_listed)",
-        n_responses="sum(n_responses)",
-        first_fetched_at="min(first_fetched_at)",
-    )

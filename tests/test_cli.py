@@ -85,6 +85,26 @@ def test_run_passes_the_settings_on_and_stores_the_result(spark, tables, output_
     assert tuples(read_published(spark, f"{output_dir}/result")) == Counter([("700", 11)])
 
 
+def test_run_reports_a_load_that_had_nothing_to_load_and_still_stores_the_result(spark, tmp_path, output_dir):
+    tables = write_tables(tmp_path / "no_feed", registry=example.REGISTRY)
+    assert main(["run", "refresh_namespace", "--tables", tables, "--output", output_dir], spark) == 1
+    assert tuples(read_published(spark, f"{output_dir}/result")) == Counter(example.REGISTRY)
+
+
+def test_import_refuses_repeated_keys(spark, tables, output_dir):
+    add_file(tables, "registry", example.REGISTRY[:1])
+    assert main(["import", "--rows", f"{tables}/registry.parquet", "--registry", output_dir], spark) == 1
+    assert StoredRegistry(spark, output_dir).version == 0
+
+
+def test_a_load_can_be_gated_and_undone(spark, tables, registry, output_dir):
+    places = ["--registry", registry, "--names", tables]
+    load = ["load", "--feed", f"{tables}/feed.parquet", "--output", output_dir, *places]
+    assert main([*load, "--max-lost-share", "0.25"], spark) == main(["undo", *places], spark) == 1
+    assert main(load, spark) == main(["undo", *places], spark) == 0
+    assert tuples(StoredRegistry(spark, registry).read()) == Counter(example.REGISTRY)
+
+
 def test_jobs_lists_every_job(capsys):
     assert main(["jobs"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())

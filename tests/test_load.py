@@ -8,14 +8,18 @@ from pathlib import Path
 import pytest
 
 from idloom.errors import ConcurrentWriteError, LoadError, LoadStopped, NameLookupError, NothingToLoad
-from idloom.jobs import linking
+from idloom.jobs import ingest, linking, refresh, steps
 from idloom.jobs.inputs import name_book
 from idloom.plans.load import Load, Step
+from idloom.plans.rollback import undo_load
 from idloom.settings import STANDARD
 from idloom.sources.registry import StoredRegistry
-from idloom.sources.text import text_table
+from idloom.sources.text import read_bulk_file, read_id_list, text_table
 from tests import worked_example as example
-from tests.support import OTHER, TARGET, as_bulk_line, file_lines, frame, registry_row, tuples, write_tables
+from tests.support import OTHER, TARGET, as_bulk_line, file_lines, frame, registry_row, split_id, tuples, write_tables
+
+ODD_IDS = ["\N{BYTE ORDER MARK}7", "100", "\N{BYTE ORDER MARK}8"]
+ODD_IDS += ["a\\b1", "a\tb", "\\N", "\\N5", "two\nlines", "return\r"]
 
 
 @pytest.fixture
@@ -115,12 +119,79 @@ def test_a_load_does_not_commit_over_a_change_made_meanwhile(spark, load, feed):
     assert stored(load) == Counter([*example.REGISTRY, newcomer])
 
 
-def test_an_accepted_id_that_a_bulk_file_cannot_hold_stops_the_load(spark, load):
-    odd_row = registry_row(60, "a\tb", 60)
-    load.registry.append(frame(spark, "registry", [odd_row]))
-    with pytest.raises(LoadError, match="hold a tab"):
-        load.run(frame(spark, "feed", [("100",), ("a\tb",)]))
-    assert stored(load) == Counter([*example.REGISTRY, odd_row])
+@pytest.fixture
+def odd_ids_dir(tmp_path):
+    """Each of the odd IDs maps one-to-one, in the feed, in a fetch and in the catalog. One more is unknown."""
+    listed = [*ODD_IDS, "un\nknown"]
+    escaped = ("".join(f"&#{ord(letter)};" for letter in ext_id) for ext_id in listed)
+    xml = f"<R><Id>{'</Id><Id>'.join(escaped)}</Id></R>"
+    return write_tables(
+        tmp_path / "tables",
+        registry=[registry_row(key, ext_id, key) for key, ext_id in enumerate(ODD_IDS)],
+        feed=zip(listed),
+        search_responses=[(1, date(2024, 1, 31), datetime(2024, 1, 31), xml)],
+        gene_catalog=[(ext_id, "gene", "Mus musculus", ["gene_geoprofiles"]) for ext_id in listed],
+    )
+
+
+@pytest.mark.parametrize(
+    "job", [
+        linking.reconcile, refresh.refresh_namespace, refresh.full_load, refresh.refresh_rerun, refresh.refresh_restart
+    ]
+)
+def test_every_accepted_spelling_is_linked_whatever_it_holds(spark, odd_ids_dir, output_dir, job):
+    links = job(spark, odd_ids_dir, output_dir=output_dir).where(f"row_key div {len(ODD_IDS)} = 1")
+    expected = [(key, ext_id, ODD_IDS.index(ext_id)) for key, ext_id in enumerate(sorted(ODD_IDS), len(ODD_IDS))]
+    assert tuples(links, "row_key", "ext_id", "entity_key") == Counter(expected)
+    exported = read_bulk_file(text_table(spark, f"{output_dir}/bulk"))
+    assert tuples(exported, "ext_id", "id_prefix", "id_number") == Counter((id_, *split_id(id_)) for id_ in ODD_IDS)
+    assert f"{'un' + chr(10) + 'known':17}{example.UNMATCHED}" in "\n".join(file_lines(spark, f"{output_dir}/report"))
+
+
+def test_the_id_lists_of_feed_and_catalog_lose_no_id(spark, odd_ids_dir, output_dir):
+    listed = Counter(zip([*ODD_IDS, "un\nknown"]))
+    assert tuples(steps.id_list_sink(spark, odd_ids_dir)) == listed
+    assert tuples(ingest.catalog_search(spark, odd_ids_dir, output_dir=output_dir)) == listed
+    assert tuples(read_id_list(spark, f"{output_dir}/id_list")) == listed
+
+
+def test_a_bulk_file_for_other_programs_refuses_what_they_could_misread(spark, odd_ids_dir):
+    with pytest.raises(LoadError, match="6 accepted IDs hold a tab"):
+        linking.link_export(spark, odd_ids_dir)
+
+
+def test_gains_do_not_make_up_for_lost_links(load, feed):
+    with pytest.raises(LoadError, match="66.7% of the standing links"):
+        replace(load, settings=replace(STANDARD, max_lost_share=0.6)).run(feed)
+    assert stored(load) == Counter(example.REGISTRY)
+    replace(load, settings=replace(STANDARD, max_lost_share=2 / 3)).run(feed)
+    assert stored(load) == Counter(example.KEPT_ROWS + example.links())
+
+
+def test_an_undo_brings_the_old_rows_back_and_keeps_later_changes_to_other_namespaces(spark, load, feed):
+    with pytest.raises(LoadError, match="no load"):
+        undo_load(load.registry, TARGET)
+    with pytest.raises(LoadStopped):
+        replace(load, stop_after=Step.REPLACED).run(feed)
+    load.run(feed)
+    newcomer = registry_row(70, "other", 1, OTHER)
+    load.registry.append(frame(spark, "registry", [newcomer]))
+
+    expected = [(*row, "removed") for row in example.links()] + [(*row, "restored") for row in example.OLD_LINKS]
+    assert tuples(undo_load(reopened(load).registry, TARGET)) == Counter(expected)
+    version = reopened(load).registry.version
+    assert undo_load(reopened(load).registry, TARGET).collect() == []
+    assert stored(load) == Counter([*example.REGISTRY, newcomer]) and reopened(load).registry.version == version
+
+
+@pytest.mark.parametrize(("key", "namespace", "message"), [(70, TARGET, "has changed"), (40, OTHER, "taken")])
+def test_an_undo_is_refused_if_it_would_lose_a_row_or_repeat_a_key(spark, load, feed, key, namespace, message):
+    load.run(feed)
+    load.registry.append(frame(spark, "registry", [registry_row(key, "new", 1, namespace)]))
+    before = stored(load)
+    with pytest.raises(LoadError, match=message):
+        undo_load(load.registry, TARGET)
+    assert stored(load) == before
 
 
 def test_bad_responses_leave_the_old_links(spark, load):

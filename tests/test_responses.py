@@ -7,6 +7,7 @@ from idloom.jobs import ingest, refresh
 from idloom.operators.responses import parse_responses
 from idloom.plans.fetch import publish_id_lists
 from idloom.sources.stored_table import read_published
+from idloom.sources.text import read_id_list
 from tests import brute_force
 from tests.support import file_lines, frame, read_rows, tuples
 
@@ -88,6 +89,11 @@ def test_only_good_fetches_replace_their_list(spark, output_dir):
     assert [row.outcome for row in outcomes] == ["ok", "bad_response", "line_break", "empty"]
 
 
+def test_each_fetchs_list_keeps_a_leading_byte_order_mark(spark, output_dir):
+    publish_id_lists(responses(spark, [(day, "<Id>&#xFEFF;7</Id>") for day in (DAY_1, DAY_2, DAY_2)]), output_dir)
+    assert tuples(read_id_list(spark, f"{output_dir}/id_lists")) == {("\N{BYTE ORDER MARK}7",): 3}
+
+
 def test_response_validation(spark, data_dir):
     expected = Counter(
         (r["response_id"], r["run_date"], r["status"], None if r["ids"] is None else len(r["ids"]), r["declared"])

@@ -1,5 +1,6 @@
 """The building blocks that keep hot keys and global orders parallel."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 
 from idloom.functions.frames import local_frame
 from idloom.jobs import linking
+from idloom.operators import bulk
 from idloom.operators.numbering import number_rows
 from idloom.operators.skew import join_small, leading, narrowed_to, repeat_rows, spread_join
-from idloom.sources.workspace import materialize_counted
-from tests.support import tuples
+from idloom.sources.workspace import materialize, materialize_counted
+from tests.support import frame, tuples
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -84,6 +86,28 @@ def test_repeat_rows_makes_every_copy_once_and_in_several_tasks(spark):
     assert largest_share(copies) < 0.5
 
 
+def test_repeat_rows_shuffles_only_the_blocks_after_the_first(spark):
+    counts = spark.range(100).selectExpr("id + 1 AS n")
+    _, shuffled = plan_of(repeat_rows(counts, "n", block=10)).split("Exchange")
+    assert "> 10" in shuffled
+    assert "Exchange" not in plan_of(repeat_rows(counts, "n", block=100, most=100))
+
+
+def test_hot_keys_are_searched_once_per_table(spark, skewed, monkeypatch):
+    lookup = spark.range(10).toDF("key")
+    spread_join(skewed, lookup, ["key"])
+    monkeypatch.delattr(type(skewed), "sample")
+    assert "salt" in plan_of(spread_join(skewed.where("id > 5"), lookup, ["key"], like=skewed))
+
+
+def test_a_few_bulk_lines_do_not_shuffle_the_keys_of_the_registry(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1MB"})
+    plans = []
+    monkeypatch.setattr(bulk, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    bulk.check_lines(frame(spark, "bulk_lines", [(1, "f", "x")]), spark.range(10**6).toDF("row_key"))
+    assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n.*Range", plans[-1])
+
+
 @pytest.mark.parametrize("partitions", [1, 4, 32])
 def test_numbers_follow_code_point_order_at_any_partitioning(spark, configure, partitions):
     configure({"spark.sql.shuffle.partitions": partitions})

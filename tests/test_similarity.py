@@ -1,16 +1,19 @@
 """The similarity joins against a comparison of all pairs."""
 
+import random
 from collections import Counter
 from itertools import combinations, product
 
 import pytest
 
-from idloom.jobs import review
-from idloom.operators.similarity import similar_entities
+from idloom.graph.duplicates import plan_merges
+from idloom.jobs import review, upkeep
+from idloom.operators.similarity import candidate_pairs, held_ids, shared_ids, similar_entities
+from idloom.sources.stored_table import read_published
 from idloom.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import grouped
-from tests.support import registry_row, tuples, write_tables
+from tests.support import PROBE, SOURCE, frame, registry_row, tuples, write_tables
 
 
 def similar_pairs(ids_of, threshold=0.5, min_shared=2):
@@ -50,3 +53,37 @@ def test_placeholders_count_but_do_not_pair_up_their_holders(spark):
         "id AS entity_key", "1L AS namespace_key", f"explode(array('0', 'n/a', {own})) AS ext_id"
     )
     assert tuples(similar_entities(rows)) == Counter([(0, 1, 3, 0.6)])
+
+
+def test_common_ids_alone_propose_no_pairs(spark):
+    """Every marker shares one ID with each of 198 others, and every hundredth is entered twice."""
+    markers = spark.range(10_100).selectExpr("id AS entity_key", "if(id < 10000, id, (id - 10000) * 101) AS n")
+    ids = "explode(array(concat('a', n % 100), concat('b', n div 100))) AS ext_id"
+    rows = markers.selectExpr("entity_key", "1L AS namespace_key", ids)
+    assert candidate_pairs(held_ids(rows), shared_ids(held_ids(rows)), 0.5, 2).count() == 100
+    assert tuples(similar_entities(rows)) == Counter((101 * n, 10_000 + n, 2, 1.0) for n in range(100))
+
+
+def test_large_sets_of_unequal_sizes_are_not_missed(spark):
+    rng = random.Random(0)
+    ids_of = {key: set(rng.sample(range(size + size // 3 + 1), size)) for key, size in enumerate(range(1, 140))}
+    rows = [registry_row(1000 * key + id_, str(id_), key) for key, ids in ids_of.items() for id_ in ids]
+    assert tuples(similar_entities(frame(spark, "registry", rows))) == similar_pairs(ids_of)
+
+
+def test_a_chain_of_duplicates_is_merged_in_the_copy(spark, tmp_path, output_dir):
+    placed = [(id_, entity) for entity, ids in {7: "ab", 5: "ABcd", 6: "cd", 8: "ax"}.items() for id_ in ids]
+    rows = [registry_row(key, *place, is_preferred=int(key > 0)) for key, place in enumerate(placed)]
+    rows += [registry_row(20, "a", 7, SOURCE, PROBE)]
+    merges = upkeep.merge_duplicate_markers(
+        spark, write_tables(tmp_path / "tables", registry=rows), output_dir=output_dir
+    )
+    assert [row.kept_key for row in merges.orderBy("row_key").collect()] == [2, 1, 2, 1, 4, 5, 4, 5]
+    expected = [registry_row(1, "b", 5), rows[2], *rows[4:6], *rows[8:]]
+    assert tuples(read_published(spark, f"{output_dir}/registry_copy")) == Counter(expected)
+
+
+def test_a_marker_entered_50000_times_is_merged_without_listing_its_pairs(spark):
+    columns = "id AS row_key", "id div 2 AS entity_key", "1L AS namespace_key", "string(id % 2) AS ext_id"
+    merges = plan_merges(spark.range(100_000).selectExpr(*columns, "1 AS is_preferred"))
+    assert tuples(merges, "new_entity_key", "kept_key") == {(0, 0): 50_000, (0, 1): 50_000}

@@ -12,10 +12,11 @@ from idloom.errors import ConcurrentWriteError, LoadError
 from idloom.functions.frames import local_frame
 from idloom.plans.intake import read_bulk_files
 from idloom.schemas import LONG, TEXT, schema
+from idloom.sources.registry import StoredRegistry, next_key
 from idloom.sources.stored_table import StoredTable, publish, read_published
 from idloom.sources.text import read_id_list, write_id_list
 from idloom.sources.workspace import materialize, shared_folder, staged
-from tests.support import file_lines, frame, tuples
+from tests.support import file_lines, frame, registry_row, tuples
 
 SCHEMA = schema(key=LONG, name=TEXT)
 FIRST_ROWS = [(1, "a"), (1, "b"), (-2, "c")]
@@ -81,13 +82,42 @@ def test_a_table_without_partitions_cannot_be_opened_as_one_with(spark, output_d
 
 
 def test_an_id_list_replaces_the_earlier_one_and_keeps_ids_as_they_are(spark, output_dir):
-    ids = ["007", "", " 1\t", "007", '"a,b"', "\\N", "Δ"]
-    unlistable = ["\N{BYTE ORDER MARK}007", "two\nlines"]
-    write_id_list(frame(spark, "feed", [("old",)]), output_dir)
-    write_id_list(frame(spark, "feed", zip(unlistable + ids)), output_dir)
+    ids, broken = ["007", "", " 1\t", "007", '"a,b"', "\\N", "Δ"], ["two\nlines", "return\r"]
+    write_id_list(frame(spark, "feed", [("old",), ("old\nbreak",)]), output_dir)
+    write_id_list(frame(spark, "feed", zip(broken + ids)), output_dir)
     assert file_lines(spark, output_dir) == ids
+    assert tuples(read_published(spark, f"{output_dir}/whole")) == Counter(zip(broken))
+    assert tuples(read_id_list(spark, output_dir)) == Counter(zip(broken + ids))
+
+    write_id_list(frame(spark, "feed", zip(ids)), output_dir)
+    assert read_published(spark, f"{output_dir}/whole").collect() == []
+    assert tuples(read_id_list(spark, output_dir)) == Counter(zip(ids))
+
+
+@pytest.mark.parametrize("n_parts", [1, 3])
+def test_an_id_keeps_its_byte_order_mark_on_the_first_line_of_a_part_and_later(spark, configure, output_dir, n_parts):
+    configure({"spark.sql.files.maxRecordsPerFile": 2})
+    ids = ["\N{BYTE ORDER MARK}" * (1 + n % 2) + "7" * n for n in range(7)]
+    write_id_list(frame(spark, "feed", zip(ids)).repartition(n_parts), output_dir)
+    assert len(file_lines(spark, output_dir)) == len(ids)
     assert tuples(read_id_list(spark, output_dir)) == Counter(zip(ids))
-    assert tuples(read_published(spark, f"{output_dir}/refused")) == Counter(zip(unlistable))
+
+
+def test_the_next_key_is_noted_with_each_change_and_scanned_for_only_if_it_was_deleted(spark, output_dir, monkeypatch):
+    scans = []
+    monkeypatch.setattr("idloom.sources.registry.next_key", lambda rows: scans.append(1) or next_key(rows))
+
+    def after(change, *arguments, keys=None):
+        rows = [] if keys is None else [frame(spark, "registry", [registry_row(key, "a", 1, key % 10) for key in keys])]
+        getattr(StoredRegistry(spark, output_dir), change)(*rows, *arguments)
+        return StoredRegistry(spark, output_dir).next_key(), len(scans)
+
+    assert after("overwrite", keys=[11, 52, 23]) == (53, 0)
+    assert after("append", keys=[31]) == after("append", keys=[]) == after("replace", [3], keys=[43]) == (53, 0)
+    assert after("replace", [2], keys=[62]) == (63, 0)
+    assert after("replace", [2], keys=[12]) == (44, 1)
+    assert after("restore", 1) == (53, 2)
+    assert after("drop", [1, 2, 3]) == (1, 3)
 
 
 def test_a_plain_file_is_an_id_list_too(spark, tmp_path):

@@ -1,24 +1,38 @@
 """The streaming jobs give the batch answer whatever the arrival order, batching and stops."""
 
 import random
+import shutil
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from idloom.functions.frames import aggregate, local_frame
+from idloom.cli import main
+from idloom.errors import LoadError
+from idloom.functions.frames import local_frame
 from idloom.jobs import streams
 from idloom.jobs.sql import expected_sql
 from idloom.schemas import LONG, schema
+from idloom.sources.merging import MergeRule
 from idloom.sources.registry import StoredRegistry
 from idloom.sources.stored_table import StoredTable, read_published
 from idloom.sources.tables import stream_table
 from idloom.streaming.feeds import FeedStaging
-from idloom.streaming.follower import BatchTable
+from idloom.streaming.follower import add_batch
 from tests import awkward, brute_force
 from tests import worked_example as example
-from tests.support import TARGET, add_file, assert_equals_sql, read_rows, tuples, write_tables
+from tests.support import (
+    OTHER,
+    TARGET,
+    add_file,
+    as_bulk_line,
+    assert_equals_sql,
+    read_rows,
+    registry_row,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -46,6 +60,7 @@ def deliver_roughly(spark, tmp_path, output_dir, monkeypatch):
                 assert "simulated crash" in str(error)
             else:
                 assert attempt > 0
+                monkeypatch.setattr(StoredTable, "replace", replace)
                 return result, data_dir
         pytest.fail("The job keeps redoing what it has committed")
 
@@ -53,22 +68,31 @@ def deliver_roughly(spark, tmp_path, output_dir, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("job", "table"),
+    ("job", "table", "stored"),
     [
-        (streams.stream_feed_staging, "feed_archive"),
-        (streams.stream_feed_outcomes, "feed_archive"),
-        (streams.stream_unmatched_rate, "feed_archive"),
+        (streams.stream_feed_staging, "feed_archive", "lines"),
+        (streams.stream_feed_outcomes, "feed_archive", "outcomes"),
+        (streams.stream_unmatched_rate, "feed_archive", "hours"),
+        (streams.stream_source_changes, "bulk_lines", "links"),
     ],
 )
-def test_feed_streams(deliver_roughly, configure, job, table):
+def test_the_result_and_the_stored_table_equal_the_batch_answer(
+    spark, deliver_roughly, configure, output_dir, job, table, stored
+):
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     result, data_dir = deliver_roughly(job, table)
-    assert_equals_sql(result, expected_sql(job.__name__), data_dir)
+    for rows in (result, read_published(spark, f"{output_dir}/{stored}").drop("listed_at")):
+        assert_equals_sql(rows, expected_sql(job.__name__), data_dir)
 
 
-def test_bulk_upsert(spark, deliver_roughly, output_dir):
+def test_bulk_upsert(spark, deliver_roughly, tmp_path, output_dir):
     result, data_dir = deliver_roughly(streams.stream_bulk_upsert, "bulk_lines")
-    assert_equals_sql(result, expected_sql("stream_bulk_upsert"), data_dir)
+    assert main(["import", "--rows", f"{output_dir}/registry_copy", "--registry", f"{tmp_path}/imported"], spark) == 0
+    stored = (read_published(spark, root) for root in (f"{output_dir}/registry_copy", f"{tmp_path}/imported"))
+    for rows in (result, *stored):
+        assert_equals_sql(rows, expected_sql("stream_bulk_upsert"), data_dir)
+    with pytest.raises(LoadError, match="not partitioned by namespace_key"):
+        StoredRegistry(spark, f"{output_dir}/registry_copy")
     faults = f"SELECT line_id, fault AS reason FROM ({expected_sql('bulk_fields')}) WHERE fault IS NOT NULL"
     assert_equals_sql(read_published(spark, f"{output_dir}/refused").select("line_id", "reason"), faults, data_dir)
 
@@ -81,7 +105,8 @@ def test_response_ids(spark, deliver_roughly, output_dir):
         for ext_id in [] if response["bad"] else response["ids"]:
             listings[response["run_date"], ext_id].append((response["fetched_at"], response["response_id"]))
     expected = Counter((*key, len(seen), len(set(seen)), min(seen)[0]) for key, seen in listings.items())
-    assert Counter(tuple(row.values()) for row in result.toArrow().to_pylist()) == expected
+    for rows in (result, read_published(spark, f"{output_dir}/ids")):
+        assert Counter(tuple(row.values()) for row in rows.toArrow().to_pylist()) == expected
     refused = tuples(read_published(spark, f"{output_dir}/refused"), "response_id", "reason")
     assert refused == Counter((response["response_id"], response["status"]) for response in parsed if response["bad"])
 
@@ -132,10 +157,37 @@ def test_a_running_stream_picks_up_new_files_and_runs_can_be_read_alone(spark, t
     assert tuples(staging.lines.read([date(2024, 1, 2)]), "line_id") == Counter([(2,)])
 
 
+def test_links_are_added_moved_and_withdrawn_as_source_rows_change(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path / "tables", registry=example.REGISTRY, feed=zip(["100", "300", "900"]))
+
+    def changes_after(first_line, *rows):
+        add_file(data_dir, "bulk_lines", [(n, "f", as_bulk_line(row)) for n, row in enumerate(rows, first_line)])
+        streams.stream_source_changes(spark, data_dir, output_dir=output_dir)
+        return sorted(tuples(read_published(spark, f"{output_dir}/links")).elements())
+
+    assert changes_after(0, registry_row(60, "900", 60)) == [("100", 1, 1), ("900", 60, 60)]
+    # One row moves to another entity, and the row that kept 300 from linking leaves the scope.
+    moved = changes_after(10, registry_row(1, "100", 77), registry_row(7, "301", 6, OTHER))
+    assert moved == [("100", 77, 1), ("300", 6, 6), ("900", 60, 60)]
+    # An entity gains a second ID, a row is renamed, and an older version of a row changes nothing.
+    late = registry_row(6, "x", 6, modified_on=None)
+    assert changes_after(20, registry_row(61, "x", 77), registry_row(60, "901", 60), late) == [("300", 6, 6)]
+
+
+def test_a_stream_whose_progress_is_lost_stops_instead_of_skipping_input(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path / "tables", feed_archive=[(1, date(2024, 1, 1), "a", None, datetime(2024, 1, 1))])
+    streams.stream_feed_staging(spark, data_dir, output_dir=output_dir)
+    moved = shutil.copytree(output_dir, tmp_path / "moved", ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(LoadError, match="progress .* is lost"):
+        streams.stream_feed_staging(spark, data_dir, output_dir=str(moved))
+
+
 def test_compaction_bounds_the_pieces_and_keeps_the_totals(spark, output_dir):
-    stored = StoredTable(spark, output_dir, schema(key=LONG, n=LONG), "key")
-    totals = BatchTable(stored, lambda rows: aggregate(rows, ["key"], n="sum(n)"), max_pieces=2)
+    totals = StoredTable(
+        spark, output_dir, schema(key=LONG, n=LONG), "key", rule=MergeRule(["key"], totals={"n": "sum(n)"})
+    )
     for batch_id in (0, 1, 1, 2, 3):
-        totals.add(batch_id, lambda: local_frame(spark, [(0, 1), (1 + batch_id, 5)], "key bigint, n bigint"))
-        assert len(stored.folders([0])) <= 2
-    assert dict(totals.read().collect()) == {0: 4, 1: 5, 2: 5, 3: 5, 4: 5}
+        rows = local_frame(spark, [(0, 1), (1 + batch_id, 5)], "key bigint, n bigint")
+        add_batch(totals, batch_id, lambda: rows, max_pieces=2)
+        assert len(totals.folders([0])) <= 2
+    assert tuples(read_published(spark, output_dir)) == Counter([(0, 4), (1, 5), (2, 5), (3, 5), (4, 5)])
