@@ -1,5 +1,8 @@
 """Numpy steps on ragged data: one flat array, and `bounds` that say where each row's part begins."""
 
+from collections.abc import Iterable
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 
@@ -19,6 +22,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def chained(hashes: Iterable[np.ndarray]) -> np.ndarray:
+    """One hash of several, which depends on their order."""
+    return reduce(lambda so_far, following: so_far * GOLDEN + following, hashes)
+
+
 def bounds_of(counts: np.ndarray) -> np.ndarray:
     """Where parts of these lengths begin, and where the last one ends."""
     bounds = np.zeros(len(counts) + 1, np.int64)

@@ -72,7 +72,9 @@ def expand(rows: DataFrame, compute: Callable[..., Iterable[Columns]], schema: s
     return rows.mapInArrow(expansion, schema)
 
 
-def map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
     """The rows that `compute` makes of batches of whole groups, ordered by their integer `keys`.
 
     Unlike `applyInArrow`, this does not pay a Python call for each of millions of tiny groups. The

@@ -38,7 +38,9 @@ def log_odds(weights: Weights, features: np.ndarray, bounds: np.ndarray) -> np.n
 
 
 def initial_weights(chance: np.random.Generator, n_features: int) -> Weights:
-    weights = {"output": random_matrix(chance, 2 * _UNITS + n_features, 1).ravel(), "output_bias": np.zeros(1, np.float32)}
+    weights = {
+        "output": random_matrix(chance, 2 * _UNITS + n_features, 1).ravel(), "output_bias": np.zeros(1, np.float32)
+    }
     for direction in _DIRECTIONS:
         weights[f"{direction}_input"] = random_matrix(chance, n_features, 4 * _UNITS)
         weights[f"{direction}_state"] = random_matrix(chance, _UNITS, 4 * _UNITS)

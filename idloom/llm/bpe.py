@@ -33,7 +33,11 @@ _MERGED_AWAY = -1
 
 
 class BpeTokenizer:
-    """A byte-level BPE tokenizer, with or without a mark for the end of a word."""
+    """A byte-level BPE tokenizer, with or without a mark for the end of a word.
+
+    Character classes and normal forms are those of this Python and its `regex`. Other programs may
+    differ on the newest letters, and on the order of stacked combining marks added after Unicode 9.
+    """
 
     def __init__(self, spec: dict) -> None:
         model = spec["model"]
@@ -119,7 +123,9 @@ class BpeTokenizer:
         return b"".join(packed)
 
 
-def encode_texts(docs: DataFrame, tokenizer: BpeTokenizer, *, text_column: str = "text", decoded: bool = False) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, tokenizer: BpeTokenizer, *, text_column: str = "text", decoded: bool = False
+) -> DataFrame:
     """Add `token_ids` and `n_tokens`, and on request the `decoded` IDs, in place of any columns of these names.
 
     No special token is added, and nothing is truncated, padded or shuffled. Every row is encoded on its
@@ -138,7 +144,9 @@ def encode_texts(docs: DataFrame, tokenizer: BpeTokenizer, *, text_column: str =
 def decode_tokens(rows: DataFrame, tokenizer: BpeTokenizer, *, ids_column: str = "token_ids") -> DataFrame:
     """Add the text of each row's IDs as `decoded`; see `BpeTokenizer.decode`."""
     shared = PerWorker(rows.sparkSession, tokenizer)
-    return annotate(rows, lambda ids: [shared.get().decode(ids)], "decoded string", F.col(ids_column).cast("array<int>"))
+    return annotate(
+        rows, lambda ids: [shared.get().decode(ids)], "decoded string", F.col(ids_column).cast("array<int>")
+    )
 
 
 class _WordMemory(dict):

@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idloom.functions.frames import aggregate, derive, stack
-from idloom.graph.components import lowest_reachable
+from idloom.graph.components import lowest_reachable, smallest_connected
 from idloom.llm.arrays import mix, run_bounds
 from idloom.llm.batches import Columns, expand, map_groups
-from idloom.llm.classes import MEETING, arrange_meetings, smallest_linked
 from idloom.llm.corpus import attach, one_row_per_id
+from idloom.llm.tiles import MEETING, arrange_meetings
 from idloom.operators.skew import spread_join
-from idloom.sources.workspace import materialize, materialize_counted, releasing_shuffles
+from idloom.sources.workspace import freeing_scratch, materialize, materialize_counted, releasing_shuffles
 
 # The nodes draw their planes from a pool of this many.
 _N_PLANES = 512
@@ -95,22 +95,9 @@ def group_similar_vectors(
     narrow = rows.select(vector_column).dtypes[0][1] == "array<float>"
     vector = F.col(vector_column) if narrow else F.col(vector_column).cast("array<double>")
     usable = "id IS NOT NULL AND exists(vector, x -> x <> 0) AND forall(vector, x -> abs(x) < double('inf'))"
+    vectors = rows.select(vector.alias("vector"), F.col(id_column).cast("long").alias("id")).where(usable)
     with releasing_shuffles(rows.sparkSession):
-        vectors = rows.select(vector.alias("vector"), F.col(id_column).cast("long").alias("id")).where(usable)
-        vectors, n_vectors = materialize_counted(vectors)
-        forest = Forest.plan(n_vectors, threshold, leaf_size, spill, miss_rate)
-        slots = materialize(expand(vectors, partial(_route, forest), "bucket long, id long"))
-
-        cliques = materialize(_cliques(slots, vectors, threshold, 2 * leaf_size))
-        members = derive(slots.join(cliques, "id", "left"), family="coalesce(family, id)", weight="1")
-        meetings = arrange_meetings(members, 2 * leaf_size).join(vectors, "id")
-        found = map_groups(meetings, MEETING, partial(_compare, forest, threshold), "id long, n_links long, family long")
-        sizes = aggregate(cliques, ["family"], n_links="count(*) - 1")
-        linked = materialize(stack(found, spread_join(cliques, sizes, ["family"])))
-
-        components = smallest_linked(linked.selectExpr("id AS a", "family AS b"))
-        counts = aggregate(linked, ["id"], n_links="sum(n_links)")
-        summary = counts.join(components.withColumnRenamed("smallest", "component_id"), "id")
+        summary = _linked_vectors(vectors, threshold, leaf_size, spill, miss_rate)
     own_id = F.col(id_column).cast("long")
     component = F.coalesce("component_id", own_id)
     return attach(rows, id_column, summary).withColumns(
@@ -118,6 +105,24 @@ def group_similar_vectors(
     )
 
 
+@freeing_scratch
+def _linked_vectors(vectors: DataFrame, threshold: float, leaf_size: int, spill: float, miss_rate: float) -> DataFrame:
+    """The `n_links` and `component_id` of each `id` that has a link."""
+    vectors, n_vectors = materialize_counted(vectors)
+    forest = Forest.plan(n_vectors, threshold, leaf_size, spill, miss_rate)
+    slots = materialize(expand(vectors, partial(_route, forest), "bucket long, id long"))
+
+    cliques = materialize(_cliques(slots, vectors, threshold, 2 * leaf_size))
+    members = derive(slots.join(cliques, "id", "left"), family="coalesce(family, id)", weight="1")
+    meetings = arrange_meetings(members, 2 * leaf_size).join(vectors, "id")
+    found = map_groups(meetings, MEETING, partial(_compare, forest, threshold), "id long, n_links long, family long")
+    sizes = aggregate(cliques, ["family"], n_links="count(*) - 1")
+    linked = materialize(stack(found, spread_join(cliques, sizes, ["family"])))
+
+    components = smallest_connected(linked.selectExpr("id AS a", "family AS b")).toDF("id", "component_id")
+    return aggregate(linked, ["id"], n_links="sum(n_links)").join(components, "id")
+
+
 def _cliques(slots: DataFrame, vectors: DataFrame, threshold: float, crowd: int) -> DataFrame:
     """The `family` of each vector within half the threshold's angle of a crowded leaf's pivot.
 

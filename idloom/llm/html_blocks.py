@@ -30,7 +30,8 @@ FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies copyright footer header login masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply search share sidebar social sponsor sponsored subscribe widget".split()
+    "pagination popup promo related replies reply search share sidebar social sponsor sponsored subscribe "
+    "widget".split()
 )
 
 _MARKUP = re.compile(

@@ -142,7 +142,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, text_column: str
     Of equally likely languages, the first in alphabetical order wins.
     """
     shared = PerWorker(docs.sparkSession, model)
-    return annotate(docs, lambda texts: shared.get().predict(texts), "lang_pred string, score double", as_text(text_column))
+    return annotate(
+        docs, lambda texts: shared.get().predict(texts), "lang_pred string, score double", as_text(text_column)
+    )
 
 
 def ngram_features(texts: pa.Array) -> np.ndarray:

@@ -28,8 +28,10 @@ def descend(weights: Weights, gradients: Callable[[], Weights], steps: int, rate
             weights[name] -= size * mean[name] / (np.sqrt(square[name]) + 1e-6)
 
 
-def fit_svm(features: np.ndarray, rows: np.ndarray, positive: np.ndarray, cost: float = 1.0, epochs: int = 8) -> np.ndarray:
-    """The weights of a linear support vector machine on some `rows`, by dual coordinate descent (Hsieh et al., 2008)."""
+def fit_svm(
+    features: np.ndarray, rows: np.ndarray, positive: np.ndarray, cost: float = 1.0, epochs: int = 8
+) -> np.ndarray:
+    """A linear support vector machine on some `rows`, by dual coordinate descent (Hsieh et al., 2008)."""
     chance, ridge = np.random.default_rng(0), 0.5 / cost
     weights, duals = np.zeros(features.shape[1], np.float32), [0.0] * len(rows)
     signs = np.where(positive, 1.0, -1.0).tolist()

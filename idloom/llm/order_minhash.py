@@ -8,7 +8,7 @@ follow edit similarity where plain MinHash follows sets. Texts that agree in one
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 from math import ceil, log
 from typing import NamedTuple
@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idloom.functions.frames import aggregate, derive
-from idloom.graph.components import connected_components
-from idloom.llm.arrays import GOLDEN, bounds_of, lists, mix, owners, ranges, run_bounds
+from idloom.graph.components import connected_components, smallest_connected
+from idloom.llm.arrays import bounds_of, chained, lists, mix, owners, ranges, run_bounds
 from idloom.llm.batches import Columns, expand, map_groups
-from idloom.llm.classes import MEETING, arrange_meetings, smallest_linked
 from idloom.llm.corpus import as_text, attach, one_row_per_id
+from idloom.llm.tiles import MEETING, arrange_meetings
 from idloom.llm.units import Words
 from idloom.operators.skew import spread_join
-from idloom.sources.workspace import materialize, materialize_measured, releasing_shuffles
+from idloom.sources.workspace import freeing_scratch, materialize, materialize_measured, releasing_shuffles
 
 # Comparing a tile takes a matrix of its texts, so even a short one weighs this many shingles.
 _LEAST_WEIGHT = 512
@@ -49,7 +49,8 @@ class Resemblance:
     miss_rate: float = 1e-5
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 0 < self.miss_rate < 1 and min(self.shingle_words, self.sketch_shingles) > 0):
+        shares_fit = 0 < self.threshold <= 1 and 0 < self.miss_rate < 1
+        if not shares_fit or min(self.shingle_words, self.sketch_shingles) < 1:
             raise ValueError(f"Out of range: {self}")
 
     @property
@@ -82,16 +83,7 @@ def group_near_copies(
     docs = one_row_per_id(docs, id_column, text_column)
     texts = docs.select(as_text(text_column).alias("text"), F.col(id_column).cast("long").alias("id")).dropna()
     with releasing_shuffles(docs.sparkSession):
-        digested = derive(texts, digest="unhex(sha2(text, 256))")
-        schema = "id long, digest binary, n_shingles long, sketches array<long>"
-        sketched = materialize(expand(digested, partial(_sketch, resemblance), schema))
-        originals = materialize(aggregate(sketched, ["digest"], original="min(id)"))
-        distinct = sketched.join(originals.selectExpr("original AS id").hint("merge"), "id", "left_semi")
-        classes = smallest_linked(_links(distinct, texts, resemblance, tile_shingles))
-        named = originals.join(classes.withColumnRenamed("id", "original"), "original", "left")
-        members = spread_join(sketched.select("id", "digest"), named, ["digest"])
-        members = materialize(members.selectExpr("id", "coalesce(smallest, original) AS class_id").where("id <> class_id"))
-    classed = attach(docs, id_column, members)
+        classed = attach(docs, id_column, _copies(texts, resemblance, tile_shingles))
     own_id = F.col(id_column).cast("long")
     return classed.withColumns({"kept": F.col("class_id").isNull(), "class_id": F.coalesce("class_id", own_id)})
 
@@ -111,7 +103,7 @@ def shingle(texts: pa.Array, size: int) -> Shingles:
     slots = bounds_of(n_words + size)
     spaced = np.zeros(slots[-1] + size, np.uint64)
     spaced[ranges(slots[:-1], n_words)] = words.hashes
-    hashes = _chained([spaced[step : step + slots[-1]] for step in range(size)])[ranges(slots[:-1], n_shingles)]
+    hashes = chained([spaced[step : step + slots[-1]] for step in range(size)])[ranges(slots[:-1], n_shingles)]
 
     bounds = bounds_of(n_shingles)
     within_text = hashes + np.repeat(mix(np.arange(len(texts))), n_shingles)
@@ -134,7 +126,7 @@ def order_minhash(shingles: Shingles, n_sketches: int, size: int) -> np.ndarray:
         for _ in range(size):
             lowest.append(np.minimum.reduceat(ranked, starts) & _POSITION_BITS)
             ranked[lowest[-1]] |= ~_POSITION_BITS
-        sketches.append(_chained(mix(shingles.hashes[np.sort(lowest, axis=0)])) + multiplier)
+        sketches.append(chained(mix(shingles.hashes[np.sort(lowest, axis=0)])) + multiplier)
     return np.column_stack(sketches).view(np.int64)
 
 
@@ -160,6 +152,19 @@ def aligns(a: np.ndarray, b: np.ndarray, needed: int) -> bool:
     return False
 
 
+@freeing_scratch
+def _copies(texts: DataFrame, resemblance: Resemblance, tile_shingles: int) -> DataFrame:
+    """The `class_id` of each `id` that is not the smallest of its class. Of identical texts, one is searched for."""
+    digested = derive(texts, digest="unhex(sha2(text, 256))")
+    schema = "id long, digest binary, n_shingles long, sketches array<long>"
+    sketched = materialize(expand(digested, partial(_sketch, resemblance), schema))
+    originals = materialize(aggregate(sketched, ["digest"], original="min(id)"))
+    distinct = sketched.join(originals.selectExpr("original AS id").hint("merge"), "id", "left_semi")
+    classes = smallest_connected(_links(distinct, texts, resemblance, tile_shingles)).toDF("original", "smallest")
+    members = spread_join(sketched.select("id", "digest"), originals.join(classes, "original", "left"), ["digest"])
+    return members.selectExpr("id", "coalesce(smallest, original) AS class_id").where("id <> class_id")
+
+
 def _links(sketched: DataFrame, texts: DataFrame, resemblance: Resemblance, tile_shingles: int) -> DataFrame:
     """Enough links to connect any two near copies that agree in a sketch."""
     slots = sketched.selectExpr("explode(sketches) AS bucket", "id", f"greatest(n_shingles, {_LEAST_WEIGHT}) AS weight")
@@ -173,7 +178,9 @@ def _links(sketched: DataFrame, texts: DataFrame, resemblance: Resemblance, tile
     texts = materialize(texts.join(members.select("id").distinct().hint("merge"), "id", "left_semi"))
 
     def verified(meetings: DataFrame) -> DataFrame:
-        return map_groups(meetings.join(texts.hint("merge"), "id"), MEETING, partial(_link_meetings, resemblance), "a long, b long")
+        return map_groups(
+            meetings.join(texts.hint("merge"), "id"), MEETING, partial(_link_meetings, resemblance), "a long, b long"
+        )
 
     tile = "pmod(xxhash64(bucket, id), n_tiles)"
     links = verified(derive(members, low_tile=tile, high_tile=tile, tile=tile, family="id"))
@@ -254,8 +261,3 @@ def _shared_labels(labels: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
     others = np.sort(others)
     return others.take(np.searchsorted(others, values), mode="clip") == values
-
-
-def _chained(columns: list[np.ndarray] | np.ndarray) -> np.ndarray:
-    """One hash of several, which depends on their order."""
-    return reduce(lambda so_far, column: so_far * GOLDEN + column, columns)

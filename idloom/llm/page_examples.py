@@ -26,7 +26,8 @@ class _Writer:
         parts = [self._passage() if chance.random() < 0.9 else self._furniture() for _ in range(chance.randrange(12))]
         heading = self._plain(chance.choice(["h1", "h1", "h2"]), self._words(2, 10)) * (chance.random() < 0.9)
         article = self._marked(CONTENT_TAGS, CONTENT_WORDS, heading + self._passage() + "".join(parts))
-        columns = [self._some_furniture(1), article + self._comments() * (chance.random() < 0.4), self._some_furniture(1)]
+        comments = self._comments() * (chance.random() < 0.4)
+        columns = [self._some_furniture(1), article + comments, self._some_furniture(1)]
         if chance.random() < 0.15:
             middle = f"<table><tr>{''.join(self._plain('td', column) for column in columns)}</tr></table>"
         else:
@@ -44,7 +45,8 @@ class _Writer:
         if tag in ("h2", "h3"):
             return self._plain(tag, self._words(1, 8))
         link = f" {self._link()} " * (self._chance.random() < 0.2)
-        return self._plain(tag, f"{self._words(1, self._chance.choice([5, 40, 120]))}{link}{self._chance.choice('....?!x')}")
+        words = self._words(1, self._chance.choice([5, 40, 120]))
+        return self._plain(tag, words + link + self._chance.choice([*"....?!", ""]))
 
     def _furniture(self) -> str:
         links = [self._link() for _ in range(self._chance.randint(1, 6))]
@@ -62,7 +64,10 @@ class _Writer:
         return "".join(self._furniture() for _ in range(self._chance.randint(0, most)))
 
     def _comments(self) -> str:
-        posts = (f"<div><div>{self._link()}</div><p>{self._words(2, 60)}.</p></div>" for _ in range(self._chance.randint(1, 4)))
+        posts = (
+            f"<div><div>{self._link()}</div><p>{self._words(2, 60)}.</p></div>"
+            for _ in range(self._chance.randint(1, 4))
+        )
         return f'<div class="comments"><h3>{self._words(1, 2)}</h3>{"".join(posts)}</div>'
 
     def _marked(self, tags: frozenset[str], words: frozenset[str], inner: str) -> str:

@@ -68,7 +68,9 @@ class Partitioning(NamedTuple):
     copies: DataFrame
 
 
-def partition_by_prefix(docs: DataFrame, id_column: str, text_column: str, windows: Windows, group_bytes: int) -> Partitioning:
+def partition_by_prefix(
+    docs: DataFrame, id_column: str, text_column: str, windows: Windows, group_bytes: int
+) -> Partitioning:
     """Group the pieces of all identified documents, with at most `group_bytes` in a group of several."""
     texts = docs.select(as_text(text_column).alias("text"), F.col(id_column).cast("long").alias("doc_id"))
     groups, copies = [], []
@@ -88,7 +90,9 @@ def partition_by_prefix(docs: DataFrame, id_column: str, text_column: str, windo
             pieces = _lengthen_prefixes(spread_join(distinct, oversized, ["key"], "left_semi"), windows)
 
 
-def remove_spans(docs: DataFrame, id_column: str, text_column: str, spans: DataFrame, units: type[Units], schema: str) -> DataFrame:
+def remove_spans(
+    docs: DataFrame, id_column: str, text_column: str, spans: DataFrame, units: type[Units], schema: str
+) -> DataFrame:
     """Add the four columns of `schema`: all units, removed units, maximal removed runs and what is kept."""
 
     def remove(texts: pa.Array, listed: pa.Array) -> Columns:

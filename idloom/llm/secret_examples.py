@@ -15,8 +15,8 @@ _ALPHANUMERIC = string.ascii_letters + string.digits
 _ALPHABETS = _ALPHANUMERIC, _ALPHANUMERIC + "+/", _ALPHANUMERIC + "-_", "0123456789ABCDEF", "0123456789abcdef"
 # How widely used kinds of access token begin.
 _TOKEN_PREFIXES = "ghp_", "github_pat_", "glpat-", "sk-", "sk_live_", "xoxb-", "AIza", "ASIA", "hf_", "npm_", "eyJ"
-_SECRET_NAMES = "pwd", "pass", "db_password", "passphrase", "auth", "private_key", "access_key", "secret_key", "credentials"
-_HARMLESS_NAMES = "name", "path", "file", "version", "date", "user", "title", "mode", "host", "id", "see", "note", "url"
+_SECRET_NAMES = "pwd pass db_password passphrase auth private_key access_key secret_key credentials".split()
+_HARMLESS_NAMES = "name path file version date user title mode host id see note url".split()
 _CONSONANTS, _VOWELS = [*"bcdfghklmnprstvwz", "th", "st", "sch", "nd", "ng", ""], [*"aeiou", "ou", "ie", "ea", "io"]
 
 
@@ -75,13 +75,13 @@ def _harmless(chance: Random) -> str:
     )
 
 
-def _anywhere(chance: Random, names: tuple[str, ...], value: str) -> Finding:
+def _anywhere(chance: Random, names: list[str], value: str) -> Finding:
     if chance.random() < 0.4:
         return _assigned(chance, names, value)
     return Finding(_prose(chance) + chance.choice("    \n@("), value, chance.choice("   \n@.,!)") + _prose(chance))
 
 
-def _assigned(chance: Random, names: tuple[str, ...], value: str) -> Finding:
+def _assigned(chance: Random, names: list[str], value: str) -> Finding:
     name, quote = chance.choice([str.lower, str.upper, str.title])(chance.choice(names)), chance.choice(["", '"', "'"])
     before = f"{_prose(chance)} {name}{chance.choice(['=', ' = ', ': '])}{quote}"
     return Finding(before, value, quote + chance.choice(" \n") + _prose(chance))

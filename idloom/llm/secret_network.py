@@ -80,7 +80,9 @@ class _Pass(NamedTuple):
 
 def forward(weights: Weights, findings: Sequence[Finding]) -> _Pass:
     """Convolve over each finding, and pool before, within and after its value by mean and by maximum."""
-    lines = [before[-CONTEXT:].rjust(CONTEXT) + value + after[:CONTEXT].ljust(CONTEXT) for before, value, after in findings]
+    lines = [
+        before[-CONTEXT:].rjust(CONTEXT) + value + after[:CONTEXT].ljust(CONTEXT) for before, value, after in findings
+    ]
     codes = np.minimum(np.frombuffer("".join(lines).encode("utf-32-le"), np.int32), _OTHER)
     sizes = np.array(list(map(len, lines)))
     windows = codes[ranges(bounds_of(sizes)[:-1], sizes - _WIDTH + 1)[:, None] + np.arange(_WIDTH)]

@@ -18,7 +18,11 @@ from idloom.llm.secret_network import CONTEXT, STRETCH, Finding, SecretClassifie
 
 # Each rule's kind, its pattern, of which the last group is the secret, and the least length of that.
 RULES = (
-    ("assign", re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""), 6),
+    (
+        "assign",
+        re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""),
+        6,
+    ),
     ("access", re.compile(r"(AKIA[A-Z0-9]+)"), 20),
     ("hex", re.compile(r"([0-9a-f]{24,})"), 24),
 )
@@ -72,7 +76,9 @@ def fit_secret_classifier(
         "is_secret",
     )
     sample = findings.orderBy(F.xxhash64(*findings.columns)).take(sample_rows)
-    examples = dict.fromkeys([*((Finding(*row[:3]), row.is_secret) for row in sample), *starter_findings(starter_rows // 2)])
+    examples = dict.fromkeys(
+        [*((Finding(*row[:3]), row.is_secret) for row in sample), *starter_findings(starter_rows // 2)]
+    )
     return SecretClassifier.fit([finding for finding, _ in examples], [label for _, label in examples], min_recall)
 
 

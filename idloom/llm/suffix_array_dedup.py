@@ -159,7 +159,9 @@ def _repeated_starts(blocks: np.ndarray, may_start: np.ndarray, length: int) ->
         yield starts[valid[~(opens & np.roll(opens, -1))]]
 
 
-def _common_bytes(blocks: np.ndarray, symbols: np.ndarray, left: np.ndarray, right: np.ndarray, enough: int) -> np.ndarray:
+def _common_bytes(
+    blocks: np.ndarray, symbols: np.ndarray, left: np.ndarray, right: np.ndarray, enough: int
+) -> np.ndarray:
     """How many leading bytes the suffixes at two blocks share, counted until there are `enough`."""
     shared = np.zeros(len(left), np.int64)
     pair = np.arange(len(left))

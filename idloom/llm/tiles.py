@@ -1,9 +1,8 @@
-"""What the two near-duplicate searches share: splitting crowded buckets, and naming the classes."""
+"""Splits the crowded buckets of a near-duplicate search over many tasks, without losing a pair."""
 
 from pyspark.sql import DataFrame
 
 from idloom.functions.frames import aggregate, derive
-from idloom.graph.components import connected_components
 from idloom.operators.skew import spread_join
 from idloom.sources.workspace import materialize
 
@@ -35,10 +34,3 @@ def arrange_meetings(members: DataFrame, tile_weight: int) -> DataFrame:
     )
     meetings = derive(seated, low_tile="least(tile, partner)", high_tile="greatest(tile, partner)")
     return meetings.select(*MEETING, "id", "family", "tile")
-
-
-def smallest_linked(links: DataFrame) -> DataFrame:
-    """For each `id` that a link from `a` to `b` ties to another, the `smallest` ID it can reach."""
-    components = connected_components(links)
-    names = aggregate(components, ["component"], smallest="min(node)")
-    return spread_join(components, names, ["component"]).selectExpr("node AS id", "smallest")

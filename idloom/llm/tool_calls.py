@@ -52,11 +52,14 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
         entries = derive(materialize(_entries(messages, tools)), place=_PLACE, link=_LINK.format("call_id"))
         identified = entries.where("call_id IS NOT NULL")
         first = "min(place) FILTER (WHERE kind = '{}')".format
-        ledger = materialize(aggregate(identified, ["link"], call=first("call"), result=first("result"))).hint("shuffle_hash")
+        ledger = aggregate(identified, ["link"], call=first("call"), result=first("result"))
+        ledger = materialize(ledger).hint("shuffle_hash")
 
         needs = identified.selectExpr("conv_id", "place", "explode(needs) AS needed")
         known = spread_join(derive(needs, link=_LINK.format("needed")), ledger, ["link"], "left")
-        unmet = known.where("call IS NULL OR call > place").selectExpr("struct(conv_id, place) AS entry", "true AS unmet")
+        unmet = known.where("call IS NULL OR call > place").selectExpr(
+            "struct(conv_id, place) AS entry", "true AS unmet"
+        )
         linked = derive(spread_join(identified, ledger, ["link"]), entry="struct(conv_id, place)")
         linked = linked.join(unmet.distinct(), "entry", "left")
         linked = linked.unionByName(entries.where("call_id IS NULL"), allowMissingColumns=True)
@@ -80,7 +83,9 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
         judged = materialize(judged)
     numbered = derive(number_rows(judged, ["conv_id", "anchor", "kind", "place"], "number"), owner="struct(conv_id)")
     placed = spread_join(numbered, aggregate(numbered, ["owner"], first_number="min(number)"), ["owner"])
-    return placed.selectExpr("conv_id", "number - first_number AS position", "turn", "kind", "call_id", "json", "faults")
+    return placed.selectExpr(
+        "conv_id", "number - first_number AS position", "turn", "kind", "call_id", "json", "faults"
+    )
 
 
 def transcripts(entries: DataFrame, part_entries: int = 256) -> DataFrame:
@@ -118,12 +123,16 @@ def _entries(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
 
 def _split_messages(tools: Mapping[str, Schema], *columns: pa.Array) -> Iterator[Columns]:
     contents = zip(*(column.to_pylist() for column in columns[:4]))
-    rows = [(at, step, *entry) for at, content in enumerate(contents) for step, entry in enumerate(_split(tools, *content))]
+    rows = [
+        (at, step, *entry) for at, content in enumerate(contents) for step, entry in enumerate(_split(tools, *content))
+    ]
     source, *entries = map(list, zip(*rows))
     yield *(column.take(source) for column in columns[4:]), *entries
 
 
-def _split(tools: Mapping[str, Schema], text: str, role: str | None, calls: list | None, answers: str | None) -> Iterator[tuple]:
+def _split(
+    tools: Mapping[str, Schema], text: str, role: str | None, calls: list | None, answers: str | None
+) -> Iterator[tuple]:
     if role == "tool":
         yield "result", answers, [], canonical_json({"type": "result", "call_id": answers, "content": text}), []
     else:

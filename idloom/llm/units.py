@@ -1,14 +1,12 @@
 """A slice of texts as one sequence of bytes or of words, without a Python object for each."""
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from idloom.llm.arrays import GOLDEN, bounds_of, lists, merge_spans, mix, owners, ranges
+from idloom.llm.arrays import GOLDEN, bounds_of, chained, lists, merge_spans, mix, owners, ranges
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 # Every ASCII character but the letters and digits.
@@ -78,7 +76,7 @@ class Words:
         return self.hashes[first:last]
 
     def fingerprints(self, first: np.ndarray, count: int) -> np.ndarray:
-        return reduce(lambda so_far, step: so_far * GOLDEN + self.hashes[first + step], range(1, count), self.hashes[first])
+        return chained(self.hashes[first + step] for step in range(count))
 
     def cut(self, first: np.ndarray, counts: np.ndarray) -> pa.Array:
         return self._joined(ranges(first, counts), counts)

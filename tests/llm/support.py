@@ -55,7 +55,8 @@ def patchwork(seed, n_texts, alphabet, separator):
         for _ in range(chance.randrange(5)):
             source = chance.choice([*texts, parts])
             first = chance.randrange(len(source) + 1)
-            parts = parts + source[first : first + chance.randrange(45)] + chance.choices(alphabet, k=chance.randrange(6))
+            parts = parts + source[first : first + chance.randrange(45)]
+            parts += chance.choices(alphabet, k=chance.randrange(6))
         texts.append(parts)
     return [separator.join(parts) for parts in texts]
 

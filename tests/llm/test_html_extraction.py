@@ -76,7 +76,8 @@ def test_an_unseen_layout_and_odd_pages(spark, labeller):
     htmls = [NEWS, None, "", "<p>", "<nav>Home</nav>", f"<article>{'<p>Again.' * 20_000}<p>😀</article>"]
     pages = local_frame(spark, list(enumerate(htmls)), "page_id long, html string")
     rows = by_id(extract_main_text(pages, labeller), "page_id")
-    assert rows[0].text == "Rivers & lakes The river rose by two metres, said the keeper. It fell again. North South The end."
+    article = "Rivers & lakes The river rose by two metres, said the keeper. It fell again. North South The end."
+    assert rows[0].text == article
     assert [rows[at].n_chars for at in range(1, 6)] == [0, 0, 0, 0, 140_001]
 
 

@@ -39,7 +39,9 @@ def test_close_relatives_are_told_apart_without_the_held_out_labels(spark, tmp_p
 
 
 def test_the_model_is_a_hierarchy_and_ignores_partitioning(spark):
-    rows = local_frame(spark, [*labelled(300), (300, None, "es"), (301, "la", None)], "doc_id long, text string, lang string")
+    rows = local_frame(
+        spark, [*labelled(300), (300, None, "es"), (301, "la", None)], "doc_id long, text string, lang string"
+    )
     first, second = (fit_language_model(rows.repartition(n), sample_rows=120) for n in (1, 4))
     assert {family: list(contest.labels) for family, contest in first.within.items()} == {
         "germanic": ["de"],

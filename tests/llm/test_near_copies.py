@@ -10,9 +10,9 @@ import pytest
 
 from idloom.functions.frames import local_frame
 from idloom.llm import jobs
-from idloom.llm.classes import MEETING, arrange_meetings
 from idloom.llm.embedding_dedup import Forest, group_similar_vectors
 from idloom.llm.order_minhash import aligns, group_near_copies, order_minhash, shingle
+from idloom.llm.tiles import MEETING, arrange_meetings
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_column
 
 
@@ -101,7 +101,9 @@ def test_classes_equal_all_pairs(spark, as_on_a_cluster, tile_shingles):
 
 def test_very_long_texts_are_compared_whole(spark):
     start = prose(1, 100_000)
-    texts = [f"{start} {prose(2, 100_000)}", f"{start} {prose(3, 100_000)}", edited(f"{start} {prose(2, 100_000)}", 900, 0)]
+    texts = [
+        f"{start} {prose(2, 100_000)}", f"{start} {prose(3, 100_000)}", edited(f"{start} {prose(2, 100_000)}", 900, 0)
+    ]
     assert [row.class_id for _, row in sorted(by_id(group_near_copies(documents(spark, texts))).items())] == [0, 1, 0]
 
 
@@ -140,7 +142,9 @@ def test_pairs_at_the_threshold_are_found_in_a_deep_forest():
     chance = np.random.default_rng(2)
     first, turn = np.moveaxis(np.linalg.qr(chance.normal(size=(500, 64, 2)))[0], 2, 0)
     forest, planes = Forest.plan(10**9, 0.9, 768, 0.1, 0.01), chance.normal(size=(512, 64))
-    a, b = (set(zip(*forest.leaves(units, planes, forest.n_trees))) for units in (first, 0.9 * first + 0.19**0.5 * turn))
+    a, b = (
+        set(zip(*forest.leaves(units, planes, forest.n_trees))) for units in (first, 0.9 * first + 0.19**0.5 * turn)
+    )
     assert len({row for row, _ in a & b}) >= 0.97 * 500
 
 

@@ -19,7 +19,7 @@ from idloom.llm.substring_dedup import remove_repeated_passages
 from idloom.llm.suffix_array_dedup import remove_repeated_bytes
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, prose, write_table
 
-CLASHING = "id owner spans place given annotations key kept score class_id n_words n_links removed hits secrets a.b".split()
+CLASHING = "id owner spans place given annotations kept score class_id n_words n_links removed hits secrets a.b".split()
 PASSAGE = prose(1, 100)
 
 RUN_ELSEWHERE = """
@@ -32,7 +32,8 @@ from idloom.session import build_session
 
 spark, folder = build_session(2, {"spark.checkpoint.dir": "shared"}), sys.argv[2]
 steps = corpus_pipeline.run, jobs.repeated_passages, jobs.repeated_bytes, jobs.page_texts, jobs.vector_components
-results = [step(spark, folder) for step in steps] + [link_tool_calls(spark.read.parquet(f"{folder}/conversations.parquet"), {})]
+results = [step(spark, folder) for step in steps]
+results += [link_tool_calls(spark.read.parquet(f"{folder}/conversations.parquet"), {})]
 print(all(result.collect() for result in results))
 """
 
@@ -47,8 +48,12 @@ def odd_docs(spark):
 
 def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     clean, item = [prose(at, 150) for at in range(10, 40)], prose(2, 30)
-    texts = [*clean, None, "12 34", clean[0], clean[1] + " more", f"{prose(3, 99)} {item.upper()}", "use token=abc123xyz now"]
-    columns = {"lang": ["en"] * len(texts), "source": ["web"] * len(texts), "n_chars": [len(text or "") for text in texts]}
+    texts = [
+        *clean, None, "12 34", clean[0], clean[1] + " more", f"{prose(3, 99)} {item.upper()}", "use token=abc123xyz now"
+    ]
+    columns = {
+        "lang": ["en"] * len(texts), "source": ["web"] * len(texts), "n_chars": [len(text or "") for text in texts]
+    }
     write_table(tmp_path, "documents", doc_id=range(len(texts)), text=texts, **columns)
     rows = by_id(corpus_pipeline.run(spark, write_table(tmp_path, "benchmark", item_id=[0], text=[item])))
     expected = dict(enumerate(clean)) | {len(texts) - 1: "use token=<SECRET> now"}
@@ -80,7 +85,8 @@ def test_operator_takes_repeated_and_null_ids(odd_docs, operator, column, expect
     docs = odd_docs.withColumn("embedding", F.when(F.col("text") == PASSAGE, F.lit([1.0, 2.0])))
     rows = by_id(operator(docs, id_column="doc_id"))
     assert {at: rows[at][column] for at in expected} == expected
-    assert len(rows) == len(ODD_TEXTS) + 3 and all(row.owner == row.id == row["a.b"] == "theirs" for row in rows.values())
+    assert len(rows) == len(ODD_TEXTS) + 3
+    assert all(row.owner == row.id == row["a.b"] == "theirs" for row in rows.values())
     assert operator(docs.limit(0), id_column="doc_id").collect() == []
 
 

@@ -45,7 +45,9 @@ def kept_bytes(texts, length):
 def test_suffix_array_equals_sorted_suffixes():
     chance = random.Random(0)
     short = [list(text) for size in range(8) for text in product(range(3), repeat=size)]
-    long = [chance.choices(range(chance.randint(1, 6)), k=chance.randrange(40)) * chance.randint(1, 5) for _ in range(400)]
+    long = [
+        chance.choices(range(chance.randint(1, 6)), k=chance.randrange(40)) * chance.randint(1, 5) for _ in range(400)
+    ]
     for text in short + long:
         assert suffix_array(np.array(text, np.int64)).tolist() == sorted(range(len(text)), key=lambda at: text[at:])
 
@@ -90,10 +92,14 @@ def test_a_repeat_is_found_at_the_end_of_a_very_long_text(spark):
 def test_sample_passages(spark, sample_dir):
     expected = kept_words(sample_column(sample_dir, "documents", "text"), 20)
     actual = by_id(jobs.repeated_passages(spark, sample_dir))
-    assert {at: row[1:] for at, row in actual.items()} == {at: (*row[:2], digest(row[2])) for at, row in expected.items()}
+    assert {at: row[1:] for at, row in actual.items()} == {
+        at: (*row[:2], digest(row[2])) for at, row in expected.items()
+    }
 
 
 def test_sample_bytes(spark, sample_dir):
     expected = kept_bytes(sample_column(sample_dir, "documents", "text"), 400)
     actual = by_id(jobs.repeated_bytes(spark, sample_dir))
-    assert {at: row[1:] for at, row in actual.items()} == {at: (*row[:3], digest(row[3])) for at, row in expected.items()}
+    assert {at: row[1:] for at, row in actual.items()} == {
+        at: (*row[:3], digest(row[3])) for at, row in expected.items()
+    }

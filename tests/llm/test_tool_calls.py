@@ -24,14 +24,25 @@ def linked(spark, rows):
 def test_results_follow_their_calls_in_dependency_order(spark, as_on_a_cluster):
     rows = [
         (1, 0, "user", "é\n", None, None),
-        (1, 1, "assistant", None, [call("c", "b", "a"), call("b", "a"), call("z"), call("a", arguments='{ "n" : 2e0 }')], None),
-        *((1, turn, "tool", call_id, None, call_id) for turn, call_id in [(2, "c"), (3, "a"), (6, "b"), (5, "z"), (8, "d")]),
+        (
+            1,
+            1,
+            "assistant",
+            None,
+            [call("c", "b", "a"), call("b", "a"), call("z"), call("a", arguments='{ "n" : 2e0 }')],
+            None,
+        ),
+        *(
+            (1, turn, "tool", call_id, None, call_id)
+            for turn, call_id in [(2, "c"), (3, "a"), (6, "b"), (5, "z"), (8, "d")]
+        ),
         (1, 4, "assistant", "more", [call("d", "c")], None),
         (2, 0, "assistant", "", [call("a")], None),
         (2, 1, "tool", "other", None, "a"),
     ]
     entries = linked(spark, rows + rows[:4])
-    assert " ".join(row.kind[0] + (row.call_id or "") for row in entries) == "m m cz rz ca ra cb rb cc rc m cd rd m ca ra"
+    outline = " ".join(row.kind[0] + (row.call_id or "") for row in entries)
+    assert outline == "m m cz rz ca ra cb rb cc rc m cd rd m ca ra"
     assert [row.position for row in entries] == [*range(13), *range(3)]
     assert not any(row.faults for row in entries)
     assert entries[0].json == '{"content":"é\\n","role":"user","type":"message"}'
@@ -51,7 +62,10 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark):
     rows = [
         (None, 0, "tool", "", None, "a"),
         (None, 1, "assistant", "", calls, None),
-        *((None, 2 + at, "tool", "", None, call_id) for at, call_id in enumerate(["b", "c", "c", "loop", "lost", None])),
+        *(
+            (None, 2 + at, "tool", "", None, call_id)
+            for at, call_id in enumerate(["b", "c", "c", "loop", "lost", None])
+        ),
         (None, 9, "assistant", "", [call("later"), call("a")], None),
         (None, None, None, None, None, None),
     ]
@@ -90,7 +104,9 @@ def test_no_messages_give_no_transcripts(spark):
     assert transcripts(link_tool_calls(spark.createDataFrame([], MESSAGES), {})).collect() == []
 
 
-@pytest.mark.parametrize("text", ["", "{", "NaN", "1e999", '"\\ud800"', "[" * 100_000, '{"a": 1, "a": 1}'], ids=range(7))
+@pytest.mark.parametrize(
+    "text", ["", "{", "NaN", "1e999", '"\\ud800"', "[" * 100_000, '{"a": 1, "a": 1}'], ids=range(7)
+)
 def test_doubtful_json_is_refused(text):
     with pytest.raises(ValueError):
         read_json(text)
