@@ -47,13 +47,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table that lasts until the application or an `own_scratch` block ends.
 
     Unlike a checkpoint, a Parquet table lets later steps prune columns and tells the optimizer
-    its true size, so a join broadcasts it only if it really is small.
+    its true size, so a join broadcasts it only if it really is small. Bulky text is worth a stronger
+    `compression` than the session's.
     """
-    return materialize_measured(rows)[0]
+    return _write(rows, f"{_scratch_folder(rows.sparkSession)}/rows", {}, compression)[0]
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -150,8 +151,10 @@ def _scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def _write(rows: DataFrame, folder: str, measures: dict[str, str]) -> tuple[DataFrame, Measures]:
+def _write(
+    rows: DataFrame, folder: str, measures: dict[str, str], compression: str | None = None
+) -> tuple[DataFrame, Measures]:
     observation = Observation()
     observed = rows.observe(observation, *named(**measures)) if measures else rows
-    observed.write.parquet(folder)
+    observed.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get if measures else {}
