@@ -55,9 +55,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's `doc_id`, `lang`, `source`, `token_ids` and `n_tokens`. A null text has no tokens."""
-    encoded = encode_texts(docs, BpeTokenizer.from_file(TOKENIZER_FILE))
-    return encoded.select("doc_id", "lang", "source", "token_ids", "n_tokens")
+    """Give each document's `doc_id`, `lang`, `source`, `token_ids` and `n_tokens`. A null text has no tokens.
+
+    The tokens are also decoded. With `decoded_sha256`, a reader can check that it has the same vocabulary.
+    """
+    encoded = encode_texts(docs, BpeTokenizer.from_file(TOKENIZER_FILE), decoded=True)
+    digest = F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "lang", "source", "token_ids", "n_tokens", digest)
 
 
 STAGES = [
