@@ -13,7 +13,7 @@ content alone (winnowing; Schleimer et al., 2003). Equal windows choose suffixes
 Hashes only decide what meets what. Whether two windows are equal is decided on their content.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import ceil
 from typing import NamedTuple
@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 
 from idloom.functions.frames import aggregate, derive, stack
 from idloom.llm.arrays import run_starts, span_mask
-from idloom.llm.batches import Columns, annotate, expand, unused_name
-from idloom.llm.corpus import as_text, attach
+from idloom.llm.batches import Columns, annotate, expand, map_groups, unused_name
+from idloom.llm.corpus import as_text, attach, one_row_per_id
 from idloom.llm.units import Units, merged_spans, span_lists
 from idloom.operators.skew import spread_join
-from idloom.sources.workspace import materialize, materialize_counted, releasing_shuffles
+from idloom.sources.workspace import freeing_scratch, materialize, materialize_counted, releasing_shuffles
 
 # The windows of an oversized group's piece are cut into this many runs.
 _FANOUT = 8
@@ -38,6 +38,9 @@ _BLOCK_WINDOWS = 2**15
 _BLOCK_PIECES = 2**13
 _POSITION_BITS = np.uint64(2**32 - 1)
 
+# Takes whole groups of pieces, and gives the `doc_id`, `start` and `end` of the spans to remove.
+Search = Callable[[pa.RecordBatch], Columns]
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -68,44 +71,52 @@ class Partitioning(NamedTuple):
     copies: DataFrame
 
 
-def partition_by_prefix(
-    docs: DataFrame, id_column: str, text_column: str, windows: Windows, group_bytes: int
-) -> Partitioning:
-    """Group the pieces of all identified documents, with at most `group_bytes` in a group of several."""
-    texts = docs.select(as_text(text_column).alias("text"), F.col(id_column).cast("long").alias("doc_id"))
-    groups, copies = [], []
-    with releasing_shuffles(docs.sparkSession):
-        pieces = derive(materialize(_shared_pieces(texts.where("doc_id IS NOT NULL"), windows)), n_copies="1L")
-        while True:
-            distinct = materialize(_first_occurrences(pieces))
-            later = pieces.join(distinct, ["doc_id", "start"], "left_anti")
-            copies.append(later.selectExpr("doc_id", "start", f"start + n_windows + {windows.length - 1} AS end"))
-            sizes = aggregate(distinct, ["key"], n_pieces="count(*)", n_bytes="sum(n_bytes)")
-            too_large = f"n_pieces > 1 AND n_bytes > {group_bytes} AND {windows.reach} > 1"
-            oversized, n_oversized = materialize_counted(sizes.where(too_large).select("key"))
-            if not n_oversized:
-                return Partitioning(stack(*groups, distinct), stack(*copies))
-            groups.append(spread_join(distinct, oversized, ["key"], "left_anti"))
-            windows = Windows(windows.units, windows.length, windows.length - ceil(windows.reach / _FANOUT) + 1)
-            pieces = _lengthen_prefixes(spread_join(distinct, oversized, ["key"], "left_semi"), windows)
-
-
-def remove_spans(
-    docs: DataFrame, id_column: str, text_column: str, spans: DataFrame, units: type[Units], schema: str
+def remove_repeats(
+    docs: DataFrame, id_column: str, text_column: str, windows: Windows, group_bytes: int, search: Search, schema: str
 ) -> DataFrame:
-    """Add the four columns of `schema`: all units, removed units, maximal removed runs and what is kept."""
+    """Remove all later copies of a piece, and what `search` finds in the groups of distinct pieces.
+
+    Adds the four columns of `schema`: all units, removed units, maximal removed runs and what is kept.
+    """
 
     def remove(texts: pa.Array, listed: pa.Array) -> Columns:
-        sequence = units(texts)
-        text, start, end = merged_spans(listed, sequence.bounds)
-        n_units = np.diff(sequence.bounds)
+        units = windows.units(texts)
+        text, start, end = merged_spans(listed, units.bounds)
+        n_units = np.diff(units.bounds)
         n_removed = np.bincount(text, end - start, len(texts)).astype(np.int64)
-        kept = sequence.keep(~span_mask(start, end, sequence.bounds[-1]), n_units - n_removed)
-        return n_units, n_removed, span_lists(text, start, end, sequence.bounds), kept
+        kept = units.keep(~span_mask(start, end, units.bounds[-1]), n_units - n_removed)
+        return n_units, n_removed, span_lists(text, start, end, units.bounds), kept
+
+    docs, listed = one_row_per_id(docs, id_column, text_column), unused_name(docs, "spans")
+    texts = docs.select(as_text(text_column).alias("text"), F.col(id_column).cast("long").alias("doc_id"))
+    with releasing_shuffles(docs.sparkSession):
+        spans = _repeated_spans(texts.dropna(), windows, group_bytes, search).toDF("id", listed)
+    return annotate(attach(docs, id_column, spans), remove, schema, as_text(text_column), listed).drop(listed)
+
 
-    listed = unused_name(docs, "spans")
-    per_document = aggregate(derive(spans, id="doc_id"), ["id"], **{listed: "collect_list(struct(start, end))"})
-    return annotate(attach(docs, id_column, per_document), remove, schema, as_text(text_column), listed).drop(listed)
+def partition_by_prefix(texts: DataFrame, windows: Windows, group_bytes: int) -> Partitioning:
+    """Group the pieces of each `text` and `doc_id`, with at most `group_bytes` in a group of several."""
+    groups, copies = [], []
+    pieces = derive(materialize(_shared_pieces(texts, windows), "zstd"), n_copies="1L")
+    while True:
+        distinct = materialize(_first_occurrences(pieces), "zstd")
+        later = pieces.join(distinct, ["doc_id", "start"], "left_anti")
+        copies.append(later.selectExpr("doc_id", "start", f"start + n_windows + {windows.length - 1} AS end"))
+        sizes = aggregate(distinct, ["key"], n_pieces="count(*)", n_bytes="sum(n_bytes)")
+        too_large = f"n_pieces > 1 AND n_bytes > {group_bytes} AND {windows.reach} > 1"
+        oversized, n_oversized = materialize_counted(sizes.where(too_large).select("key"))
+        if not n_oversized:
+            return Partitioning(stack(*groups, distinct), stack(*copies))
+        groups.append(spread_join(distinct, oversized, ["key"], "left_anti"))
+        windows = Windows(windows.units, windows.length, windows.length - ceil(windows.reach / _FANOUT) + 1)
+        pieces = _lengthen_prefixes(spread_join(distinct, oversized, ["key"], "left_semi"), windows)
+
+
+@freeing_scratch
+def _repeated_spans(texts: DataFrame, windows: Windows, group_bytes: int, search: Search) -> DataFrame:
+    groups, copies = partition_by_prefix(texts, windows, group_bytes)
+    found = map_groups(groups, ["key"], search, "doc_id long, start long, end long")
+    return aggregate(stack(found, copies), ["doc_id"], spans="collect_list(struct(start, end))")
 
 
 class _Runs(NamedTuple):

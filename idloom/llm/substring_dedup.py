@@ -15,9 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from idloom.llm.arrays import bounds_of, common_lengths, ranges, run_starts
-from idloom.llm.batches import Columns, map_groups
-from idloom.llm.corpus import one_row_per_id
-from idloom.llm.repeats import Windows, partition_by_prefix, remove_spans
+from idloom.llm.batches import Columns
+from idloom.llm.repeats import Windows, remove_repeats
 from idloom.llm.units import SPANS, Words
 
 
@@ -43,12 +42,9 @@ def remove_repeated_passages(
     an ID are one document, see `one_row_per_id`; a row without an ID is compared with nothing and
     keeps all its words. An empty table gives an empty result.
     """
-    docs = one_row_per_id(docs, id_column, text_column)
-    windows = Windows(Words, window, min(shortest_prefix, window))
-    groups, copies = partition_by_prefix(docs, id_column, text_column, windows, group_bytes)
-    repeats = map_groups(groups, ["key"], partial(_later_occurrences, window), "doc_id long, start long, end long")
+    windows, search = Windows(Words, window, min(shortest_prefix, window)), partial(_later_occurrences, window)
     schema = f"n_words long, n_removed long, removed {SPANS}, kept_text string"
-    return remove_spans(docs, id_column, text_column, repeats.unionByName(copies), Words, schema)
+    return remove_repeats(docs, id_column, text_column, windows, group_bytes, search, schema)
 
 
 class Subtrees(NamedTuple):

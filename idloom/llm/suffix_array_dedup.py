@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idloom.llm.arrays import bounds_of, common_lengths, run_bounds, run_starts, span_mask
-from idloom.llm.batches import Columns, map_groups
-from idloom.llm.corpus import one_row_per_id
-from idloom.llm.repeats import Windows, partition_by_prefix, remove_spans
+from idloom.llm.batches import Columns
+from idloom.llm.repeats import Windows, remove_repeats
 from idloom.llm.units import SPANS, Bytes
 
 
@@ -46,13 +45,10 @@ def remove_repeated_bytes(
     document, see `one_row_per_id`; a row without an ID is compared with nothing and keeps all its
     bytes. An empty table gives an empty result.
     """
-    docs = one_row_per_id(docs, id_column, text_column)
     windows = Windows(Bytes, length, ceil(length / 3))
-    groups, copies = partition_by_prefix(docs, id_column, text_column, windows, group_bytes)
     search = partial(_repeated_runs, length, min(block_bytes, length))
-    repeats = map_groups(groups, ["key"], search, "doc_id long, start long, end long")
     schema = f"n_bytes long, n_removed long, removed {SPANS}, kept_bytes binary"
-    cleaned = remove_spans(docs, id_column, text_column, repeats.unionByName(copies), Bytes, schema)
+    cleaned = remove_repeats(docs, id_column, text_column, windows, group_bytes, search, schema)
     return cleaned.withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 

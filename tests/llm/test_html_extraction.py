@@ -9,7 +9,7 @@ import pytest
 from idloom.functions.frames import local_frame
 from idloom.llm import block_labeller, jobs
 from idloom.llm.html_blocks import leaf_blocks
-from idloom.llm.html_extraction import block_features, extract_main_text, fit_block_labeller, main_texts
+from idloom.llm.html_extraction import block_features, extract_main_text, fit_block_labeller
 from idloom.llm.page_examples import starter_pages
 from tests.llm.support import assert_gradients, by_id, sample_column
 

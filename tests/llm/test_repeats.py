@@ -78,7 +78,7 @@ def test_bytes_equal_brute_force(spark, as_on_a_cluster, length, block, group_by
 
 def test_a_passage_in_every_document_makes_no_large_group(spark):
     texts = [f"{prose(at, 15)} {prose(-1000, 30)} {prose(-at - 1, 15)}" for at in range(400)]
-    groups, _ = partition_by_prefix(documents(spark, texts), "doc_id", "text", Windows(Words, 20, 8), 2000)
+    groups, _ = partition_by_prefix(documents(spark, texts).select("text", "doc_id"), Windows(Words, 20, 8), 2000)
     assert groups.groupBy("key").sum("n_bytes").groupBy().max("sum(n_bytes)").first()[0] <= 2000
 
 
