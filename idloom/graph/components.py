@@ -7,6 +7,7 @@ analysis", 2020).
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,8 @@ ship_with_tasks(__name__)
 
 # Edges are combined on the map side, this many at a time, before nodes agree on their leaders.
 BATCH_EDGES = 4096
+# As the graph shrinks, so does the number of tasks, or late passes would write mostly empty files.
+_BATCHES_PER_TASK = 4
 
 
 def scope_pairs(scope: DataFrame) -> DataFrame:
@@ -50,8 +53,9 @@ def connected_components(edges: DataFrame, batch_edges: int = BATCH_EDGES) -> Da
     edges, n_edges = materialize_counted(edges.where("a <> b").distinct())
     merges: list[DataFrame] = []
     while n_edges:
-        merges.append(materialize(_leaders(edges, len(merges), batch_edges)))
-        edges, n_edges = materialize_counted(_contract(edges, merges[-1]))
+        n_tasks = ceil(n_edges / (_BATCHES_PER_TASK * batch_edges))
+        merges.append(materialize(_leaders(edges, len(merges), batch_edges).coalesce(n_tasks)))
+        edges, n_edges = materialize_counted(_contract(edges, merges[-1]).coalesce(n_tasks))
 
     labels = (merges.pop() if merges else edges).toDF("node", "component")
     for leaders in reversed(merges):
