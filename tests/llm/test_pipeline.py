@@ -68,7 +68,10 @@ def test_stage_takes_odd_and_empty_tables(spark, tmp_path, odd_docs, name, stage
     n_dropped = {"language_id": 5, "near_dedup": 3, "decontamination": 1}.get(name, 0)
     kept = Counter(row[:3] if name == "bpe_encoding" else row for row in result.collect())
     assert kept.total() == given.total() - n_dropped
-    assert name == "bpe_encoding" or (result.dtypes == odd_docs.dtypes and kept <= given)
+    if name != "bpe_encoding":
+        # The long run of "a" is hexadecimal, which makes it a secret by rule.
+        changed = [(7, "<SECRET>", "en", None, 8)] if name == "secret_scan" else []
+        assert result.dtypes == odd_docs.dtypes and [row[:5] for row in kept - given] == changed
     assert stage(spark, odd_docs.limit(0), folder).collect() == []
 
 
