@@ -45,8 +45,9 @@ def maximum_matching(pairs: DataFrame) -> DataFrame:
         )
         stand_ins = materialize(_shorten_chains(left, len(levels))) if n_left else None
         levels.append((forced, stand_ins))
-        edges = left if stand_ins is None else stand_ins.where("edge = stand_in").select(*_EDGE)
-        n_before, n_edges = n_edges, n_left and edges.count()
+        shortened = left if stand_ins is None else stand_ins.where("edge = stand_in")
+        n_before = n_edges
+        edges, n_edges = materialize_counted(aggregate(shortened, ["id_node", "entity_node"], edge="min(edge)"))
         if n_edges == n_before:
             break
 

@@ -10,7 +10,7 @@ it reaches an entity from any one of its IDs, but an ID only from all its entiti
 
 from pyspark.sql import DataFrame
 
-from idloom.functions.frames import aggregate, derive
+from idloom.functions.frames import aggregate, derive, stack
 from idloom.graph.chains import both_ways, numbered_pairs
 from idloom.graph.components import scope_pairs
 from idloom.graph.spreading import arrival_times
@@ -21,7 +21,18 @@ from idloom.sources.workspace import freeing_scratch, materialize
 @freeing_scratch
 def resolve_by_elimination(scope: DataFrame) -> DataFrame:
     """Each `match_key` that wins an entity, with that `entity_key` and the `round_no` of its claim."""
-    pairs = scope_pairs(scope)
+    pairs = materialize(scope_pairs(scope))
+    # The first round settles nearly everything, catch-all entities included, and needs no graph.
+    lone = aggregate(pairs, ["id"], entity="min(entity)", n_entities="count(*)").where("n_entities = 1")
+    first_claims = materialize(lone.selectExpr("id", "entity", "1 AS round_no"))
+    left = materialize(spread_join(pairs, first_claims.select("entity").distinct(), ["entity"], "left_anti"))
+    claims = stack(first_claims, derive(_claims(left), round_no="round_no + 1"))
+    claimed = aggregate(claims, ["entity", "round_no"], id="min(id)", n_claims="count(*)")
+    return claimed.where("n_claims = 1").selectExpr("id AS match_key", "entity AS entity_key", "round_no")
+
+
+def _claims(pairs: DataFrame) -> DataFrame:
+    """Each `id` that ever claims an `entity`, with the `round_no` in which it does."""
     edges, _ = numbered_pairs(spread_join(pairs, aggregate(pairs, ["id"], n_entities="count(*)"), ["id"]))
     arcs = derive(both_ways(edges), need="if(node = id_node, n_entities - 1, 1)")
     sources = edges.where("n_entities = 1").selectExpr("id_node AS node", "0L AS origin")
@@ -29,7 +40,4 @@ def resolve_by_elimination(scope: DataFrame) -> DataFrame:
 
     claiming = spread_join(edges, times.selectExpr("node AS id_node", "time AS id_time"), ["id_node"])
     claimed = spread_join(claiming, times.selectExpr("node AS entity_node", "time"), ["entity_node"], like=edges)
-    claims = aggregate(claimed.where("time = id_time + 1"), ["entity", "time"], id="min(id)", n_claims="count(*)")
-    return claims.where("n_claims = 1").selectExpr(
-        "id AS match_key", "entity AS entity_key", "int(time div 2 + 1) AS round_no"
-    )
+    return claimed.where("time = id_time + 1").selectExpr("id", "entity", "int(time div 2 + 1) AS round_no")

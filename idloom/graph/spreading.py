@@ -14,8 +14,6 @@ from idloom.operators.skew import spread_join
 from idloom.sources.workspace import Journal, materialize, materialize_counted
 
 _ARC = "node", "arc", "other", "back", "length", "need"
-# Contraction goes on for as long as a level leaves at most this share of the arcs.
-_WORTHWHILE = 0.9
 
 
 def arrival_times(arcs: DataFrame, sources: DataFrame) -> DataFrame:
@@ -26,11 +24,12 @@ def arrival_times(arcs: DataFrame, sources: DataFrame) -> DataFrame:
     """
     arcs, n_arcs = materialize_counted(spread_join(arcs.select(*_ARC), sources.select("node"), ["node"], "left_anti"))
     levels = []
-    while n_arcs:
+    # A level halves the leaves of every tree. What still shrinks after that many is a mesh fraying at its rim.
+    for _ in range(n_arcs.bit_length()):
         removed, arcs = _contract(arcs)
         levels.append(removed)
         n_before, (arcs, n_arcs) = n_arcs, materialize_counted(arcs)
-        if n_arcs > _WORTHWHILE * n_before:
+        if n_arcs in (0, n_before):
             break
 
     times = Journal(sources.selectExpr("node", "0L AS time", "origin"))
