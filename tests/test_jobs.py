@@ -30,6 +30,7 @@ def test_awkward_tables_give_every_statement_something_to_compare(awkward_dir):
         assert [name for name in WITH_SQL if not connection.execute(expected_sql(name)).fetchall()] == []
 
 
+@pytest.mark.filterwarnings("ignore::idloom.errors.LoadSkipped")
 @pytest.mark.parametrize("name", JOBS)
 def test_job_runs_on_empty_tables(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)
