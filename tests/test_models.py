@@ -75,10 +75,12 @@ def test_ids_that_drop_out_had_the_higher_risk(spark, sample_dir, scale):
 
 
 def test_the_early_runs_of_a_growing_feed_count_and_a_cut_short_run_counts_little(spark):
-    runs = [[f"id{n}" for n in range(10 * 2**week)] for week in range(7)]
+    runs = [[f"id{n}" for n in range(int(400 * 1.5**week))] for week in range(7)]
     runs[4] = runs[4][:5]
-    for week in (0, 2, 3, 4, 5, 6):
-        runs[week].append("flaky")
+    # These IDs miss the second run, which is under half the usual size. All but one later leave for good.
+    for id_, last_week in {"flaky": 6, "gone1": 2, "gone2": 2, "gone3": 5}.items():
+        for week in (0, *range(2, last_week + 1)):
+            runs[week].append(id_)
     listings = [(date(2024, 1, 1) + timedelta(weeks=week), id_) for week, ids in enumerate(runs) for id_ in ids]
     risk = dict(forecast_dropouts(archive_of(spark, listings)).collect())
     assert risk["flaky"] > risk["id0"] == risk["id9"]
