@@ -176,10 +176,11 @@ class StoredTable:
         path = f"{self.root}/{folder}"
         # Text relies on a task starting a new file only for a new partition.
         options = {"maxRecordsPerFile": 0} if self._file_format == "text" else {}
+        columns = [f"`{name.replace('`', '``')}`" for name in self.schema.names]
         if self._partition_by is None:
-            rows.selectExpr(*self.schema.names).write.save(path, self._file_format, **options)
+            rows.selectExpr(*columns).write.save(path, self._file_format, **options)
             return {_WHOLE: [folder]}
-        labelled = rows.selectExpr(*self.schema.names, f"{self._partition_by} AS {_PART}")
+        labelled = rows.selectExpr(*columns, f"{self._partition_by} AS {_PART}")
         labelled.write.save(path, self._file_format, partitionBy=_PART, **options)
         return {name.removeprefix(f"{_PART}="): [f"{folder}/{name}"] for name in files.list_names(self.spark, path)}
 

@@ -152,3 +152,10 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(LoadError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_any_column_name_can_be_stored(spark, output_dir):
+    names = ["a.b", "odd `name`"]
+    publish(rows(spark, FIRST_ROWS).toDF(*names), output_dir)
+    stored = read_published(spark, output_dir)
+    assert stored.columns == names and sorted(stored.collect()) == sorted(FIRST_ROWS)
