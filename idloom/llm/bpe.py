@@ -7,6 +7,7 @@ they come up, so a word of n bytes takes O(n log n) steps however long it is.
 
 import json
 import os
+import re
 import unicodedata
 from array import array
 from collections.abc import Callable
@@ -21,6 +22,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from idloom.llm.arrays import bounds_of, lists
 from idloom.llm.batches import Columns, PerWorker, annotate
@@ -33,11 +35,7 @@ _MERGED_AWAY = -1
 
 
 class BpeTokenizer:
-    """A byte-level BPE tokenizer, with or without a mark for the end of a word.
-
-    Character classes and normal forms are those of this Python and its `regex`. Other programs may
-    differ on the newest letters, and on the order of stacked combining marks added after Unicode 9.
-    """
+    """A byte-level BPE tokenizer, with or without a mark for the end of a word."""
 
     def __init__(self, spec: dict) -> None:
         model = spec["model"]
@@ -58,8 +56,7 @@ class BpeTokenizer:
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = map(regex.escape, sorted(self._added, key=len, reverse=True))
         self._added_pattern = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self._normalisers = [_normaliser(step) for step in _steps(spec["normalizer"], "normalizers")]
-        self._word_pattern = regex.compile(_word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers")))
+        self._splitter = _WordSplitter(spec)
         self._known_words = _WordMemory(self.encode_word)
 
         # Without a decoder, a text is decoded as its vocabulary strings with spaces between them.
@@ -116,10 +113,8 @@ class BpeTokenizer:
         for at, part in enumerate(self._added_pattern.split(text)):
             if at % 2:
                 packed.append(array("i", [self._added[part]]).tobytes())
-                continue
-            for normalise in self._normalisers:
-                part = normalise(part)
-            packed.extend(map(self._known_words.__getitem__, self._word_pattern.findall(part, concurrent=False)))
+            else:
+                packed.extend(map(self._known_words.__getitem__, self._splitter.words(part)))
         return b"".join(packed)
 
 
@@ -149,6 +144,32 @@ def decode_tokens(rows: DataFrame, tokenizer: BpeTokenizer, *, ids_column: str =
     )
 
 
+class _WordSplitter:
+    """Normalises a text and cuts it into the words that are merged one by one.
+
+    Whether a recent character is a letter, and how it composes, depends on the Unicode version of the
+    program that is asked. A vocabulary was made with the answers of the `tokenizers` package, so a text
+    with such a character is cut by that package, which is slower. The merges are the same either way.
+    """
+
+    def __init__(self, spec: dict) -> None:
+        self._normalisers = [_normaliser(step) for step in _steps(spec["normalizer"], "normalizers")]
+        self._pattern = regex.compile(_word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers")))
+        self._recent = _recent_character()
+        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        packaged = Tokenizer.from_str(json.dumps(spec | no_model))
+        self._packaged_normaliser, self._packaged_splitter = packaged.normalizer, packaged.pre_tokenizer
+
+    def words(self, text: str) -> list[str]:
+        if text.isascii() or not self._recent.search(text):
+            for normalise in self._normalisers:
+                text = normalise(text)
+            return self._pattern.findall(text, concurrent=False)
+        if self._packaged_normaliser is not None:
+            text = self._packaged_normaliser.normalize_str(text)
+        return [text[start:end] for _, (start, end) in self._packaged_splitter.pre_tokenize_str(text)]
+
+
 class _WordMemory(dict):
     """The packed token IDs of the words met lately."""
 
@@ -172,6 +193,16 @@ def _byte_alphabet() -> list[str]:
     return [letter if letter.isprintable() and letter != " " else next(stand_ins) for letter in map(chr, range(256))]
 
 
+def _recent_character() -> re.Pattern:
+    """Matches any character but those of Unicode 3.2 and plain symbols such as emoji."""
+    settled = [
+        unicodedata.ucd_3_2_0.category(letter) != "Cn" or unicodedata.category(letter) == "So"
+        for letter in map(chr, range(0x20000))
+    ]
+    runs = np.flatnonzero(np.diff([False, *settled, False])).reshape(-1, 2)
+    return re.compile("[^" + "".join(rf"\U{start:08x}-\U{end - 1:08x}" for start, end in runs) + "]")
+
+
 def _steps(component: dict | None, members: str) -> list[dict]:
     return component.get(members, [component]) if component else []
 

@@ -36,6 +36,23 @@ def test_odd_texts_equal_the_library(name):
     assert ours.decode(encoded).to_pylist() == [theirs.decode(ids, skip_special_tokens=False) for ids in expected]
 
 
+@pytest.mark.parametrize("name", [jobs.TOKENIZER_FILE, "byte_bpe_50k.json"])
+def test_every_character_equals_the_library(name):
+    """Each stands beside a letter, a digit and combining marks. The planes of ideographs and beyond are thinned out."""
+    codes = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 251)]
+    texts = [f"a{letter}1{letter} q\u0301{letter}\u0323" for letter in map(chr, codes)]
+    expected = library(name).encode_batch(texts, add_special_tokens=False)
+    encoded = BpeTokenizer.from_file(name).encode(pa.array(texts)).to_pylist()
+    assert [hex(code) for code, ours, theirs in zip(codes, encoded, expected) if ours != theirs.ids] == []
+
+
+def test_recent_characters_on_executors(spark):
+    texts = ["a\U00010D50b \u0C5Cc", "q\u0301\u1DFA <|endoftext|> \U000323B0x"]
+    rows = by_id(encode_texts(documents(spark, texts), BpeTokenizer.from_file(jobs.TOKENIZER_FILE)))
+    expected = library().encode_batch(texts, add_special_tokens=False)
+    assert [rows[at].token_ids for at in range(2)] == [theirs.ids for theirs in expected]
+
+
 def test_byte_level_tokens_decode_to_the_text(spark):
     tokenizer = BpeTokenizer.from_file("byte_bpe_50k.json")
     rows = decode_tokens(encode_texts(documents(spark, ODD_TEXTS), tokenizer), tokenizer).collect()
