@@ -33,6 +33,8 @@ FURNITURE_WORDS = frozenset(
     "pagination popup promo related replies reply search share sidebar social sponsor sponsored subscribe "
     "widget".split()
 )
+# A class with one of these words says what an element has, lacks or is about, as "has-sidebar" and "tag-social" do.
+_DESCRIBING_WORDS = frozenset("category has no tag with".split())
 
 _MARKUP = re.compile(
     rf"""<(?:
@@ -44,6 +46,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Python refuses to convert thousands of digits; any number this long is no character.
 _ENDLESS_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -76,8 +79,16 @@ class Block(NamedTuple):
 
 def leaf_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space reduced to single spaces."""
-    page = _Page()
     parts = _MARKUP.split(html)
+    blocks = _read_page(parts, in_one_form=False)
+    # Some frameworks put the whole page into a form, which then says nothing of what it holds.
+    if all(block.element.furniture for block in blocks) and any(block.element.content for block in blocks):
+        return _read_page(parts, in_one_form=True)
+    return blocks
+
+
+def _read_page(parts: list[str], in_one_form: bool) -> list[Block]:
+    page = _Page(in_one_form)
     page.add_text(parts[0])
     for closing, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if closing:
@@ -91,8 +102,9 @@ def leaf_blocks(html: str) -> list[Block]:
 
 
 class _Page:
-    def __init__(self) -> None:
+    def __init__(self, in_one_form: bool) -> None:
         self.blocks: list[Block] = []
+        self._in_one_form = in_one_form
         self._open = [Element()]
         # For each open element, the position of the nearest block-level one at or above it.
         self._block_at = [0]
@@ -117,7 +129,11 @@ class _Page:
         self._n_elements += 1
         self._n_open[name] += 1
         self._block_at.append(self._block_at[-1] if inline else len(self._open))
-        self._open.append(_child(self._open[-1], name, attributes, self._n_elements))
+        parent = self._open[-1]
+        element = _child(parent, name, attributes, self._n_elements)
+        if self._in_one_form and name == "form" and not (parent.content or self._n_open[name] > 1):
+            element = element._replace(furniture=parent.furniture)
+        self._open.append(element)
 
     def close(self, name: str) -> None:
         if name not in _INLINE:
@@ -173,8 +189,9 @@ def _read_attributes(attributes: str) -> tuple[set[str], bool]:
     for key, value in _ATTRIBUTE.findall(attributes):
         key = key.lower()
         if key in ("class", "id", "role"):
-            words.update(word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", value))
+            for label in value.split():
+                parts = set(map(str.lower, _NAME_WORD.findall(label)))
+                words |= parts if parts.isdisjoint(_DESCRIBING_WORDS) else parts - FURNITURE_WORDS
         elif key == "hidden" or (key == "style" and _HIDING_STYLE.search(value.lower())):
             hidden = True
-    # "has-sidebar" describes a wrapper, not a sidebar.
-    return words if words.isdisjoint(("has", "no", "with")) else words - FURNITURE_WORDS, hidden
+    return words, hidden

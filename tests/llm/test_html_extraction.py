@@ -9,7 +9,7 @@ import pytest
 from idloom.functions.frames import local_frame
 from idloom.llm import block_labeller, jobs
 from idloom.llm.html_blocks import leaf_blocks
-from idloom.llm.html_extraction import block_features, extract_main_text, fit_block_labeller
+from idloom.llm.html_extraction import block_features, extract_main_text, fit_block_labeller, main_texts
 from idloom.llm.page_examples import starter_pages
 from tests.llm.support import assert_gradients, by_id, sample_column
 
@@ -81,6 +81,25 @@ def test_an_unseen_layout_and_odd_pages(spark, labeller):
     assert [rows[at].n_chars for at in range(1, 6)] == [0, 0, 0, 0, 140_001]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<nav><a>Home</a></nav><article class="post tag-social category-search">{}</article><footer>Ours.</footer>',
+        '<article>{}<div class="advert no-print"><p>Buy our boats before the winter comes.</p></div></article>',
+        '<form id="page"><nav><a>Home</a></nav><div id="content">{}</div><footer>Ours.</footer></form>',
+        '<div class="page with-sidebar"><article>{}</article><div class="sidebar"><p>Most read.</p></div></div>',
+    ],
+    ids=["topic classes", "negated class", "page in a form", "wrapper"],
+)
+def test_misleading_markup(labeller, layout):
+    html = layout.format("<h1>Floods</h1><p>The river rose by two metres.</p><p>It fell again on the next day.</p>")
+    assert main_texts(labeller, [html]) == ["Floods The river rose by two metres. It fell again on the next day."]
+
+
+def test_a_page_that_is_only_a_form_has_no_article(labeller):
+    assert main_texts(labeller, ["<main><form><p>Please sign in to go on.</p></form></main>"]) == [""]
+
+
 def test_context_finds_the_article_where_no_markup_names_it(labeller):
     htmls = starter_pages(200, seed=5)
     unnamed = r'(?<=[</])(article|main|aside|dialog|footer|form|header|menu|nav|div)( class="[^"]*")?(?=>)'
