@@ -32,6 +32,8 @@ from idloom.sources.workspace import freeing_scratch, materialize, materialize_m
 _LEAST_WEIGHT = 512
 _POSITION_BITS = np.uint64(2**32 - 1)
 _MATRIX_CELLS = 2**21
+# An alignment is first tried with this many gaps, and then with this factor more each time.
+_FIRST_GAPS, _WIDENING = 512, 8
 
 
 @dataclass(frozen=True)
@@ -130,11 +132,12 @@ def order_minhash(shingles: Shingles, n_sketches: int, size: int) -> np.ndarray:
     return np.column_stack(sketches).view(np.int64)
 
 
-def aligns(a: np.ndarray, b: np.ndarray, needed: int) -> bool:
+def aligns(a: np.ndarray, b: np.ndarray, needed: int, first_gaps: int = _FIRST_GAPS) -> bool:
     """Whether two sequences have a common subsequence of `needed` symbols.
 
     Such an alignment skips at most `len - needed` symbols of each, so only that band around the
     diagonal is filled in. What the other sequence lacks, and what both begin or end with, goes first.
+    Near copies stay close to the diagonal, so narrow bands are tried before the whole one.
     """
     a, b = a[_among(a, b)], b[_among(b, a)]
     for _ in range(2):
@@ -142,14 +145,25 @@ def aligns(a: np.ndarray, b: np.ndarray, needed: int) -> bool:
         a, b, needed = a[n_equal:][::-1], b[n_equal:][::-1], needed - n_equal
     if needed <= 0 or needed > min(len(a), len(b)):
         return needed <= 0
-    best = np.zeros(len(b) + 1, np.int32)
-    for at, symbol in enumerate(a):
-        low, high = max(0, at - (len(a) - needed)), min(len(b), at + len(b) - needed + 1)
-        band = np.maximum(best[low + 1 : high + 1], best[low:high] + (b[low:high] == symbol))
-        np.maximum.accumulate(band, out=best[low + 1 : high + 1])
-        if best[high] >= needed:
+    a, b = sorted((a, b), key=len)
+    gaps = first_gaps
+    while gaps < len(a) - needed:
+        if _aligns_within(a, b, needed, gaps):
             return True
-    return False
+        gaps *= _WIDENING
+    return _aligns_within(a, b, needed, len(a) - needed)
+
+
+def _aligns_within(short: np.ndarray, long: np.ndarray, needed: int, gaps: int) -> bool:
+    """Whether `needed` symbols align in the band that `gaps` skipped symbols of the shorter sequence can reach."""
+    best = np.zeros(len(long) + 1, np.int32)
+    for at, symbol in enumerate(short):
+        low, high = max(0, at - gaps), min(len(long), at + len(long) - len(short) + gaps + 1)
+        band = np.maximum(best[low + 1 : high + 1], best[low:high] + (long[low:high] == symbol))
+        np.maximum.accumulate(band, out=best[low + 1 : high + 1])
+        if not 0 < needed - best[high] < len(short) - at:
+            break
+    return bool(best[high] >= needed)
 
 
 @freeing_scratch

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pytest
 from idloom.functions.frames import local_frame
 from idloom.llm import jobs
 from idloom.llm.embedding_dedup import Forest, group_similar_vectors
-from idloom.llm.order_minhash import aligns, group_near_copies, order_minhash, shingle
+from idloom.llm.order_minhash import _aligns_within, aligns, group_near_copies, order_minhash, shingle
 from idloom.llm.tiles import MEETING, arrange_meetings
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_column
 
@@ -68,6 +69,23 @@ def linked_vectors(matrix):
     return {at: (linked[at].sum() - 1, component, at == component) for at, component in components.items()}
 
 
+def test_widening_bands_equal_the_full_table():
+    chance = np.random.default_rng(1)
+    for _ in range(300):
+        a = chance.integers(chance.integers(2, 60), size=chance.integers(20, 200))
+        b = np.roll(a, chance.integers(len(a)))[chance.random(len(a)) < 0.9]
+        best = common_subsequence(a.tolist(), b.tolist())
+        assert [aligns(a, b, best + more, first_gaps=1) for more in (-3, 0, 1)] == [True, True, False]
+
+
+def test_a_book_with_moved_passages_aligns_in_a_narrow_band(monkeypatch):
+    bands = Mock(wraps=_aligns_within)
+    monkeypatch.setattr("idloom.llm.order_minhash._aligns_within", bands)
+    book = np.arange(200_000)
+    assert aligns(book, np.roll(book, 300), 180_000)
+    assert [call.args[-1] for call in bands.call_args_list] == [512]
+
+
 def test_banded_alignment_equals_the_full_table():
     chance = np.random.default_rng(0)
     for _ in range(1500):
