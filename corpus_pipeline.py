@@ -2,19 +2,27 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that its predecessor kept. All but the last
 return the columns they were given, whatever these are named or hold; an empty table passes through.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT [--resume]
 """
 
+import argparse
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from idloom.llm.bpe import BpeTokenizer, encode_texts
-from idloom.llm.corpus import read_corpus_table
+from idloom.llm.corpus import read_corpus_table, table_fingerprint
 from idloom.llm.decontamination import find_contamination
 from idloom.llm.jobs import TOKENIZER_FILE
 from idloom.llm.language_id import UNDETERMINED, fit_language_model, identify_language
 from idloom.llm.order_minhash import group_near_copies
 from idloom.llm.secret_scan import findings_labelled_by_rules, fit_secret_classifier, scan_secrets
-from idloom.sources.workspace import materialize
+from idloom.session import build_session
+from idloom.sources.stored_table import StoredTable, read_published
+from idloom.sources.workspace import materialize, own_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, min_score: float = 0.5) -> DataFrame:
@@ -81,6 +89,47 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+class StageReport(NamedTuple):
+    """How many documents a stage kept, and whether its table was `reused` from an earlier build."""
+
+    stage: str
+    n_documents: int
+    reused: bool
+
+
+def build(spark: SparkSession, sf_dir: str, output_dir: str, *, resume: bool = False) -> list[StageReport]:
+    """Like `run`, but each result stays as a table in `output_dir`, named after its stage; see `read_published`.
+
+    A table changes all at once, so a build that fails leaves the last complete one standing. With `resume`,
+    a stage is skipped if its table was made from the input that it would get now. A change to the files
+    of `documents` or `benchmark` is noticed, but a change to the code or the tokenizer is not.
+    """
+    docs, reports = read_corpus_table(spark, sf_dir, "documents"), []
+    origin = [table_fingerprint(spark, sf_dir, name) for name in ("documents", "benchmark")]
+    for name, stage in STAGES:
+        table = StoredTable(spark, f"{output_dir}/{name}", StructType())
+        reused = resume and table.notes.get("origin") == origin
+        if not reused:
+            with own_scratch(spark):
+                result = stage(spark, docs, sf_dir)
+                table = StoredTable(spark, table.root, result.schema)
+                table.overwrite(result, origin=origin)
+        docs, origin = read_published(spark, table.root), table.folders()
+        reports.append(StageReport(name, docs.count(), reused))
+    return reports
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder that gets a table for each stage")
+    parser.add_argument("--resume", action="store_true", help="skip the stages already done on these inputs")
+    options = parser.parse_args()
+    with build_session() as spark:
+        for report in build(spark, options.tables, options.output, resume=options.resume):
+            print(f"{report.stage}: {report.n_documents:,} documents{' (reused)' * report.reused}")
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """What an operator reads, with the whole row out of the way of the columns that it adds."""
     return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("given"))
@@ -92,3 +141,7 @@ def _restore(judged: DataFrame, text_column: str = "text") -> DataFrame:
     n_chars = F.when(text != F.col("text"), F.length(text)).otherwise(F.col("given.n_chars"))
     restored = F.col("given").withField("text", text).withField("n_chars", n_chars)
     return judged.select(restored.alias("given")).select("given.*")
+
+
+if __name__ == "__main__":
+    main()

@@ -13,6 +13,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> int:
+    """A number that changes with the path, size or modification time of any file of a table. No content is read."""
+    listing = spark.read.load(f"{data_dir}/{name}.parquet", "binaryFile", recursiveFileLookup=True)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+
+
 def as_text(name: str) -> Column:
     """A text column, also where it holds only nulls and so has no type."""
     return F.col(name).cast("string")

@@ -17,6 +17,7 @@ from idloom.llm.jobs import TOKENIZER_FILE
 from idloom.llm.order_minhash import group_near_copies
 from idloom.llm.substring_dedup import remove_repeated_passages
 from idloom.llm.suffix_array_dedup import remove_repeated_bytes
+from idloom.sources.stored_table import read_published
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, prose, write_table
 
 CLASHING = "id owner spans place given annotations kept score class_id n_words n_links removed hits secrets a.b".split()
@@ -61,6 +62,29 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     assert {at: row.token_ids for at, row in rows.items()} == dict(zip(expected, tokens))
 
 
+def test_a_build_resumes_where_it_failed_unless_its_input_changed(spark, tmp_path, output_dir, monkeypatch):
+    def fail(spark, docs, sf_dir):
+        return docs.where("assert_true(doc_id < 0, 'lost') IS NULL")
+
+    def build(last_stage, resume=True):
+        stages = [("even", lambda spark, docs, sf_dir: docs.where("doc_id % 2 = 0")), ("last", last_stage)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.build(spark, str(tmp_path), output_dir, resume=resume)
+
+    write_table(tmp_path, "documents", doc_id=range(6), text=list("abcdef"), n_chars=[1] * 6, **{"a.b": [0] * 6})
+    write_table(tmp_path, "benchmark", item_id=[0], text=["a"])
+    with pytest.raises(Exception, match="lost"):
+        build(fail)
+    assert build(corpus_pipeline.decontaminate) == [("even", 3, True), ("last", 2, False)]
+    assert build(fail) == [("even", 3, True), ("last", 2, True)]
+    with pytest.raises(Exception, match="lost"):
+        build(fail, resume=False)
+    assert set(by_id(read_published(spark, f"{output_dir}/last"))) == {2, 4}
+    assert build(corpus_pipeline.decontaminate) == [("even", 3, True), ("last", 2, False)]
+    write_table(tmp_path, "benchmark", item_id=[0, 1], text=["a", "c"])
+    assert build(corpus_pipeline.decontaminate) == [("even", 3, False), ("last", 1, False)]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
 def test_stage_takes_odd_and_empty_tables(spark, tmp_path, odd_docs, name, stage):
     folder = write_table(tmp_path, "benchmark", item_id=[0], text=["zzz"])
