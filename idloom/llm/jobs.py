@@ -14,7 +14,14 @@ from idloom.llm.embedding_dedup import group_similar_vectors
 from idloom.llm.html_extraction import extract_main_text, fit_block_labeller
 from idloom.llm.language_id import fit_language_model, identify_language
 from idloom.llm.order_minhash import group_near_copies
-from idloom.llm.secret_scan import LEARNED, RULES, findings_labelled_by_rules, fit_secret_classifier, scan_secrets
+from idloom.llm.secret_scan import (
+    KINDS,
+    LEARNED,
+    RULES,
+    findings_labelled_by_rules,
+    fit_secret_classifier,
+    scan_secrets,
+)
 from idloom.llm.substring_dedup import remove_repeated_passages
 from idloom.llm.suffix_array_dedup import remove_repeated_bytes
 
@@ -49,12 +56,19 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's secrets by rule, with a digest of their spans, and list all spans, learned ones too."""
+    """Count each document's secrets by rule, with a digest of their spans, and list all spans, learned ones too.
+
+    The span of a rule is its whole match, so that of an assignment begins at the name.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     scanned = scan_secrets(docs, fit_secret_classifier(findings_labelled_by_rules(docs)))
 
+    def whole_match(secret: Column) -> Column:
+        rank = F.array_position(F.lit(list(KINDS)), secret.kind)
+        return F.struct(secret.match_start.alias("start"), rank, secret.end.alias("end"), secret.kind.alias("kind"))
+
     def listed(condition: str) -> Column:
-        chosen = F.expr(f"filter(secrets, secret -> {condition})")
+        chosen = F.sort_array(F.transform(F.expr(f"filter(secrets, secret -> {condition})"), whole_match))
         return F.array_join(F.transform(chosen, lambda at: F.concat_ws(":", at.kind, at.start, at.end)), ",")
 
     return scanned.select(
