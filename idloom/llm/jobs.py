@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idloom.llm.bpe import BpeTokenizer, encode_texts
-from idloom.llm.corpus import read_corpus_table
+from idloom.llm.corpus import attach, read_corpus_table
 from idloom.llm.decontamination import find_contamination
 from idloom.llm.embedding_dedup import group_similar_vectors
 from idloom.llm.html_extraction import extract_main_text, fit_block_labeller
@@ -23,7 +23,7 @@ from idloom.llm.secret_scan import (
     scan_secrets,
 )
 from idloom.llm.substring_dedup import remove_repeated_passages
-from idloom.llm.suffix_array_dedup import remove_repeated_bytes
+from idloom.llm.suffix_array_dedup import remove_repeated_bytes, remove_repeated_words
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -91,14 +91,25 @@ def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each document how many bytes lie in 400-byte strings that occur twice, with a digest of the rest."""
-    return remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents")).select(
+    """Tell for each document how many bytes lie in 400-byte strings that occur twice, with a digest of the rest.
+
+    A passage of over 50 words can be shorter than that, so the last two columns tell the same for the
+    words of such passages. Both removals start from the input, and neither affects the other.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    by_bytes = remove_repeated_bytes(docs).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed").cast("long").alias("n_spans"),
         _digest("kept_bytes").alias("kept_sha256"),
     )
+    by_words = remove_repeated_words(docs).select(
+        F.col("doc_id").alias("id"),
+        F.col("n_removed").alias("n_repeated_words"),
+        _digest("kept_text").alias("kept_words_sha256"),
+    )
+    return attach(by_bytes, "doc_id", by_words)
 
 
 def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,26 @@
-"""Removes every occurrence of long repeated byte strings, found with suffix arrays.
+"""Removes every occurrence of long repeated strings of bytes or of words, found with suffix arrays.
 
 `repeats` deals the corpus into shards so that equal strings meet in one. A shard's pieces are laid
-out as a text whose symbols are blocks of bytes, aligned so that equal strings are cut alike. Its
+out as a text whose symbols are blocks of units, aligned so that equal strings are cut alike. Its
 suffix array is built in linear time by grouping (Baier, "Linear-time suffix sorting: a new approach
-for suffix array construction", 2016), and repeats are read off neighbouring suffixes, to the byte.
+for suffix array construction", 2016), and repeats are read off neighbouring suffixes, to the unit.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idloom.llm.arrays import bounds_of, common_lengths, run_bounds, run_starts, span_mask
 from idloom.llm.batches import Columns
 from idloom.llm.repeats import Windows, remove_repeats
-from idloom.llm.units import SPANS, Bytes
+from idloom.llm.units import SPANS, Bytes, Words
 
 
 def remove_repeated_bytes(
@@ -46,12 +47,37 @@ def remove_repeated_bytes(
     bytes. An empty table gives an empty result.
     """
     windows = Windows(Bytes, length, ceil(length / 3))
-    search = partial(_repeated_runs, length, min(block_bytes, length))
+    search = partial(_repeated_runs, _byte_values, length, min(block_bytes, length))
     schema = f"n_bytes long, n_removed long, removed {SPANS}, kept_bytes binary"
     cleaned = remove_repeats(docs, id_column, text_column, windows, group_bytes, search, schema)
     return cleaned.withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
+def remove_repeated_words(
+    docs: DataFrame,
+    length: int = 51,
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    block_words: int = 8,
+    group_bytes: int = 2**19,
+) -> DataFrame:
+    """Remove each word that lies in `length` consecutive words which also start anywhere else.
+
+    This is `remove_repeated_bytes` with words for units, split at ASCII white space and compared
+    exactly. So it also finds a passage whose words are short, or whose lines are wrapped differently.
+
+    Adds, in place of any columns of these names: `n_words`, `n_removed`, `removed` (the maximal runs,
+    in words from 0, end exclusive) and `kept_text` (the other words, joined by one space).
+
+    Null texts, shared or missing IDs and empty tables are treated as in `remove_repeated_bytes`.
+    """
+    windows = Windows(Words, length, ceil(length / 3))
+    search = partial(_repeated_runs, _word_numbers, length, min(block_words, length))
+    schema = f"n_words long, n_removed long, removed {SPANS}, kept_text string"
+    return remove_repeats(docs, id_column, text_column, windows, group_bytes, search, schema)
+
+
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes of a text of non-negative integers, in lexicographic order."""
     group, previous_smaller = _group_by_lyndon_prefix(np.append(symbols, -1))
@@ -108,15 +134,26 @@ def _group_by_lyndon_prefix(text: np.ndarray) -> tuple[list[int], list[int]]:
     return group, previous_smaller
 
 
-def _repeated_runs(length: int, block: int, pieces: pa.RecordBatch) -> Columns:
+def _byte_values(contents: pa.Array) -> np.ndarray:
+    return np.frombuffer(Bytes(contents).raw, np.uint8)
+
+
+def _word_numbers(contents: pa.Array) -> np.ndarray:
+    return pc.split_pattern(contents, b" ").flatten().dictionary_encode().indices.to_numpy()
+
+
+def _repeated_runs(
+    as_numbers: Callable[[pa.Array], np.ndarray], length: int, block: int, pieces: pa.RecordBatch
+) -> Columns:
     """The runs of a shard's strings that it holds more than once."""
     names = "doc_id", "start", "lead", "n_windows", "n_copies"
     doc_id, start, lead, n_windows, n_copies = (pieces[name].to_numpy() for name in names)
-    n_bytes, padding = n_windows + length - 1, -lead % block
-    slots = bounds_of(-(-(padding + n_bytes) // block) * block)
+    units = as_numbers(pieces["content"])
+    n_units, padding = n_windows + length - 1, -lead % block
+    slots = bounds_of(-(-(padding + n_units) // block) * block)
     first, size = slots[:-1] + padding, slots[-1]
-    text = np.zeros(size, np.uint8)
-    text[span_mask(first, first + n_bytes, size)] = np.frombuffer(Bytes(pieces["content"]).raw, np.uint8)
+    text = np.zeros(size, units.dtype)
+    text[span_mask(first, first + n_units, size)] = units
 
     repeated = span_mask(first[n_copies > 1], (first + n_windows)[n_copies > 1], size)
     for starts in _repeated_starts(text.reshape(-1, block), span_mask(first, first + n_windows, size), length):
@@ -131,18 +168,18 @@ def _repeated_runs(length: int, block: int, pieces: pa.RecordBatch) -> Columns:
 
 
 def _repeated_starts(blocks: np.ndarray, may_start: np.ndarray, length: int) -> Iterator[np.ndarray]:
-    """The byte positions among `may_start` whose string of `length` bytes begins at another of them too."""
+    """The positions among `may_start` whose string of `length` units begins at another of them too."""
     block = blocks.shape[1]
     symbols = np.unique(_as_strings(blocks), return_inverse=True)[1]
     order = suffix_array(symbols)
-    shared = np.append(0, _common_bytes(blocks, symbols, order[:-1], order[1:], length))
+    shared = np.append(0, _common_units(blocks, symbols, order[:-1], order[1:], length))
     near = np.maximum(shared, np.roll(shared, -1)) > length - block
     order, shared = order[near], shared[near]
     if not len(order):
         return
 
-    # A string that starts `back` bytes before a block repeats if the suffix at that block has a
-    # neighbour for the remaining bytes which is also preceded by the same `back` bytes.
+    # A string that starts `back` units before a block repeats if the suffix at that block has a
+    # neighbour for the remaining units which is also preceded by the same `back` units.
     before = np.ascontiguousarray(blocks[order - 1, ::-1])
     by_before = np.argsort(_as_strings(before))
     shared_before = np.append(0, common_lengths(before[by_before[:-1]], before[by_before[1:]]))
@@ -155,10 +192,10 @@ def _repeated_starts(blocks: np.ndarray, may_start: np.ndarray, length: int) ->
         yield starts[valid[~(opens & np.roll(opens, -1))]]
 
 
-def _common_bytes(
+def _common_units(
     blocks: np.ndarray, symbols: np.ndarray, left: np.ndarray, right: np.ndarray, enough: int
 ) -> np.ndarray:
-    """How many leading bytes the suffixes at two blocks share, counted until there are `enough`."""
+    """How many leading units the suffixes at two blocks share, counted until there are `enough`."""
     shared = np.zeros(len(left), np.int64)
     pair = np.arange(len(left))
     for step in range(ceil(enough / blocks.shape[1])):
@@ -172,4 +209,4 @@ def _common_bytes(
 
 
 def _as_strings(blocks: np.ndarray) -> np.ndarray:
-    return blocks.view(f"S{blocks.shape[1]}").ravel()
+    return blocks.view(f"S{blocks.shape[1] * blocks.itemsize}").ravel()

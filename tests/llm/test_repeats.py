@@ -1,4 +1,4 @@
-"""Both kinds of substring removal against a brute-force count of all windows."""
+"""Each kind of substring removal against a brute-force count of all windows."""
 
 import random
 import re
@@ -11,9 +11,9 @@ import pytest
 from idloom.llm import jobs
 from idloom.llm.repeats import Windows, partition_by_prefix
 from idloom.llm.substring_dedup import build_subtrees, remove_repeated_passages
-from idloom.llm.suffix_array_dedup import remove_repeated_bytes, suffix_array
+from idloom.llm.suffix_array_dedup import remove_repeated_bytes, remove_repeated_words, suffix_array
 from idloom.llm.units import Words
-from tests.llm.support import ODD_TEXTS, by_id, digest, documents, patchwork, prose, sample_column
+from tests.llm.support import ODD_TEXTS, by_id, digest, documents, patchwork, prose, sample_column, write_table
 
 
 def kept_words(texts, window):
@@ -42,6 +42,17 @@ def kept_bytes(texts, length):
     return result
 
 
+def unrepeated_words(texts, length):
+    split = {doc_id: tuple(re.findall(r"[^\x20\x09-\x0D]+", text or "")) for doc_id, text in texts.items()}
+    counts = Counter(words[at : at + length] for words in split.values() for at in range(len(words) - length + 1))
+    result = {}
+    for doc_id, words in split.items():
+        starts = [at for at in range(len(words) - length + 1) if counts[words[at : at + length]] > 1]
+        removed = {at + step for at in starts for step in range(length)}
+        result[doc_id] = len(removed), " ".join(word for at, word in enumerate(words) if at not in removed)
+    return result
+
+
 def test_suffix_array_equals_sorted_suffixes():
     chance = random.Random(0)
     short = [list(text) for size in range(8) for text in product(range(3), repeat=size)]
@@ -76,6 +87,15 @@ def test_bytes_equal_brute_force(spark, as_on_a_cluster, length, block, group_by
     assert actual == kept_bytes(dict(enumerate(texts)), length)
 
 
+@pytest.mark.parametrize("length, block, group_bytes", [(51, 8, 2**19), (12, 5, 150), (1, 8, 10)])
+def test_words_equal_brute_force(spark, as_on_a_cluster, length, block, group_bytes):
+    alphabet = ["a", "A", "é", "\x00", "b c"] if length < 51 else [prose(at, 3) for at in range(200)]
+    texts = [*ODD_TEXTS, *patchwork(length, 150, alphabet, " \n")]
+    result = remove_repeated_words(documents(spark, texts), length, block_words=block, group_bytes=group_bytes)
+    actual = {at: (row.n_removed, row.kept_text) for at, row in by_id(result).items()}
+    assert actual == unrepeated_words(dict(enumerate(texts)), length)
+
+
 def test_a_passage_in_every_document_makes_no_large_group(spark):
     texts = [f"{prose(at, 15)} {prose(-1000, 30)} {prose(-at - 1, 15)}" for at in range(400)]
     groups, _ = partition_by_prefix(documents(spark, texts).select("text", "doc_id"), Windows(Words, 20, 8), 2000)
@@ -89,6 +109,15 @@ def test_a_repeat_is_found_at_the_end_of_a_very_long_text(spark):
     assert [row.n_removed for row in remove_repeated_bytes(docs).collect()] == [len(passage)] * 2
 
 
+def test_a_long_passage_of_short_words_is_reported_beside_the_bytes(spark, tmp_path):
+    long, short = prose(1, 51), prose(2, 50)
+    texts = [f"a {long} b", f"c {long} d", long.replace(" ", "\n"), f"e {short} f", f"g {short} h"]
+    rows = by_id(jobs.repeated_bytes(spark, write_table(tmp_path, "documents", doc_id=range(5), text=texts)))
+    assert [rows[at].n_repeated_words for at in range(5)] == [51, 51, 51, 0, 0]
+    assert [rows[at].kept_words_sha256 for at in range(5)] == list(map(digest, ["a b", "c d", "", *texts[3:]]))
+    assert [rows[at][1:5] for at in range(5)] == [(len(text), 0, 0, digest(text)) for text in texts]
+
+
 def test_sample_passages(spark, sample_dir):
     expected = kept_words(sample_column(sample_dir, "documents", "text"), 20)
     actual = by_id(jobs.repeated_passages(spark, sample_dir))
@@ -98,8 +127,9 @@ def test_sample_passages(spark, sample_dir):
 
 
 def test_sample_bytes(spark, sample_dir):
-    expected = kept_bytes(sample_column(sample_dir, "documents", "text"), 400)
+    texts = sample_column(sample_dir, "documents", "text")
+    expected, words = kept_bytes(texts, 400), unrepeated_words(texts, 51)
     actual = by_id(jobs.repeated_bytes(spark, sample_dir))
     assert {at: row[1:] for at, row in actual.items()} == {
-        at: (*row[:3], digest(row[3])) for at, row in expected.items()
+        at: (*row[:3], digest(row[3]), words[at][0], digest(words[at][1])) for at, row in expected.items()
     }
