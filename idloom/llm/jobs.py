@@ -24,6 +24,7 @@ from idloom.llm.secret_scan import (
 )
 from idloom.llm.substring_dedup import remove_repeated_passages
 from idloom.llm.suffix_array_dedup import remove_repeated_bytes, remove_repeated_words
+from idloom.sources.workspace import materialize_bucketed, releasing_shuffles
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -97,6 +98,9 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     words of such passages. Both removals start from the input, and neither affects the other.
     """
     docs = read_corpus_table(spark, data_dir, "documents")
+    # Each removal joins the texts by ID twice. One shuffle into buckets serves all four joins.
+    with releasing_shuffles(spark):
+        docs = materialize_bucketed(docs.select("doc_id", "text"), "doc_id", "zstd")
     by_bytes = remove_repeated_bytes(docs).select(
         "doc_id",
         "n_bytes",

@@ -68,6 +68,26 @@ def materialize_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame
     return _write(rows, f"{_scratch_folder(rows.sparkSession)}/rows", measures)
 
 
+def materialize_bucketed(rows: DataFrame, key: str, compression: str | None = None) -> DataFrame:
+    """Like `materialize`, in buckets by `key`, so that later joins and aggregates on it do not shuffle the rows.
+
+    That takes one shuffle, so it pays from the second such step on. There is a bucket for each shuffle
+    partition, or for each input split if those are more.
+    """
+    spark, name = rows.sparkSession, f"scratch_{uuid4().hex}"
+    n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows.rdd.getNumPartitions())
+    n_buckets = min(n_buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    # The catalog would take a relative path to lie in the warehouse.
+    system, location = locate(spark, f"{_scratch_folder(spark)}/rows")
+    writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key)
+    writer.saveAsTable(name, "parquet", path=system.makeQualified(location).toString(), compression=compression)
+    # Only a catalog table can have buckets. Its files, and the frame that reads them, outlast its name.
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 class Journal:
     """A scratch table that each pass of a loop adds to, without rewriting it and without a growing plan.
 

@@ -8,11 +8,12 @@ from itertools import groupby, product
 import numpy as np
 import pytest
 
-from idloom.llm import jobs
+from idloom.llm import jobs, repeats
 from idloom.llm.repeats import Windows, partition_by_prefix
 from idloom.llm.substring_dedup import build_subtrees, remove_repeated_passages
 from idloom.llm.suffix_array_dedup import remove_repeated_bytes, remove_repeated_words, suffix_array
 from idloom.llm.units import Words
+from idloom.sources.workspace import materialize
 from tests.llm.support import ODD_TEXTS, by_id, digest, documents, patchwork, prose, sample_column, write_table
 
 
@@ -118,6 +119,39 @@ def test_a_long_passage_of_short_words_is_reported_beside_the_bytes(spark, tmp_p
     assert [rows[at][1:5] for at in range(5)] == [(len(text), 0, 0, digest(text)) for text in texts]
 
 
+def test_the_report_joins_texts_without_shuffling_them_again(spark, as_on_a_cluster, tmp_path, monkeypatch):
+    steps = []
+    monkeypatch.setattr(repeats, "materialize", lambda rows, *more: steps.append(rows) or materialize(rows, *more))
+    report = jobs.repeated_bytes(spark, write_table(tmp_path, "documents", doc_id=[1, 2], text=[prose(1, 90)] * 2))
+    explain = spark._jvm.PythonSQLUtils.explainString
+    plans = "".join(explain(step._jdf.queryExecution(), "formatted") for step in [*steps, report])
+    shuffled = re.findall(r"\) Exchange\nInput.*", plans)
+    assert steps and shuffled
+    assert [columns for columns in shuffled if "text#" in columns] == []
+    assert [table.name for table in spark.catalog.listTables() if table.name.startswith("scratch")] == []
+
+
+def test_the_report_on_missing_and_repeated_ids_and_null_texts(spark, tmp_path):
+    twice, once = prose(1, 90), prose(2, 90)
+    rows = [(1, twice), (2, "z"), (2, twice), (2, None), (3, once), (3, once), (None, once), (4, None), (5, "")]
+    ids, texts = zip(*rows)
+    report = jobs.repeated_bytes(spark, write_table(tmp_path, "documents", doc_id=ids, text=texts))
+    nothing = digest("")
+    assert {at: row[1:] for at, row in by_id(report).items()} == {
+        **dict.fromkeys([1, 2], (len(twice), len(twice), 1, nothing, 90, nothing)),
+        3: (len(once), 0, 0, digest(once), 0, digest(once)),
+        None: (len(once), 0, 0, digest(once), None, None),
+        **dict.fromkeys([4, 5], (0, 0, 0, nothing, 0, nothing)),
+    }
+
+
+@pytest.mark.parametrize("n_rows", [0, 2])
+def test_the_report_on_a_table_without_any_text(spark, tmp_path, n_rows):
+    data_dir = write_table(tmp_path, "documents", doc_id=np.arange(n_rows), text=[None] * n_rows)
+    report = jobs.repeated_bytes(spark, data_dir)
+    assert [row[1:] for row in report.collect()] == [(0, 0, 0, digest(""), 0, digest(""))] * n_rows
+
+
 def test_sample_passages(spark, sample_dir):
     expected = kept_words(sample_column(sample_dir, "documents", "text"), 20)
     actual = by_id(jobs.repeated_passages(spark, sample_dir))
