@@ -33,14 +33,12 @@ class SourceChanges(Follower):
         self._spellings = StoredTable(spark, f"{folder}/spellings", _SPELLINGS)
         self.links = StoredTable(spark, f"{folder}/links", _LINKS, rule=_LATEST_LINK)
         add_batch(self._spellings, BEFORE_FIRST_BATCH, lambda: count_spellings(feed).where("n_feed = 1"))
-        add_batch(
-            self.links, BEFORE_FIRST_BATCH, lambda: self._changed_links(self._spellings.read(), BEFORE_FIRST_BATCH)
-        )
+        add_batch(self.links, BEFORE_FIRST_BATCH, lambda: self._changed_links(BEFORE_FIRST_BATCH))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the valid lines into the registry copy, and bring the links in line with it."""
         self._upsert.absorb(batch, batch_id)
-        add_batch(self.links, batch_id, lambda: self._changed_links(self._affected_spellings(), batch_id))
+        add_batch(self.links, batch_id, lambda: self._changed_links(batch_id))
 
     def result(self) -> DataFrame:
         """The links that stand now."""
@@ -49,18 +47,22 @@ class SourceChanges(Follower):
     def _scope(self, rows: DataFrame) -> DataFrame:
         return scope_rows(rows, *self._keys).select("row_key", "match_key", "entity_key")
 
-    def _affected_spellings(self) -> DataFrame:
+    def _affected_spellings(self, scope: DataFrame) -> DataFrame:
         """A row bears on its own ID and on the other IDs of its entity, both where it was and where it is."""
         registry = self._upsert.registry
         offered = registry.read_added()
         replaced = self._scope(registry.at(registry.version - 1).read()).join(offered, "row_key", "left_semi")
         touched = materialize(stack(self._scope(offered), replaced))
         entities = touched.select("entity_key").distinct()
-        neighbours = spread_join(self._scope(registry.read()), entities, ["entity_key"], "left_semi")
-        return self._spellings.read().join(stack(touched, neighbours).select("match_key").distinct(), "match_key")
+        neighbours = spread_join(scope, entities, ["entity_key"], "left_semi")
+        ids = stack(touched, neighbours).select("match_key").distinct()
+        return materialize(self._spellings.read().join(ids, "match_key"))
 
-    def _changed_links(self, spellings: DataFrame, batch_id: int) -> DataFrame:
-        judged = materialize(_judge(spellings, self._scope(self._upsert.registry.read())))
+    def _changed_links(self, batch_id: int) -> DataFrame:
+        # Each read of the registry merges the versions of all its rows anew, so the steps below share one.
+        scope = materialize(self._scope(self._upsert.registry.read()))
+        spellings = self._spellings.read() if batch_id == BEFORE_FIRST_BATCH else self._affected_spellings(scope)
+        judged = materialize(_judge(spellings, scope))
         standing = narrowed_to(self.links.read(), judged, ["ext_id"]).toDF("ext_id", "old_entity_key", "old_source_key")
         same = "entity_key <=> old_entity_key AND source_key <=> old_source_key"
         return derive(judged.join(standing, "ext_id", "left").where(f"NOT ({same})"), batch_id=f"{batch_id}L")
@@ -68,7 +70,6 @@ class SourceChanges(Follower):
 
 def _judge(spellings: DataFrame, scope: DataFrame) -> DataFrame:
     """Each spelling with the `entity_key` and `source_key` of its one scope row, if that is its entity's only one."""
-    spellings = materialize(spellings)
     rows = spread_join(scope, spellings.select("match_key").distinct(), ["match_key"], "left_semi")
     ids = aggregate(rows, ["match_key"], n_rows="count(*)", entity_key="min(entity_key)", source_key="min(row_key)")
     unique = materialize(ids.where("n_rows = 1").drop("n_rows"))

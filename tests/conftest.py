@@ -1,6 +1,9 @@
 import os
+import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from idloom.session import build_session
 from tests.awkward import awkward_tables
@@ -46,6 +49,28 @@ def as_on_a_cluster(configure, monkeypatch):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def scans(spark, monkeypatch):
+    """How often the writes and collects of one test read each Parquet table, which goes by its column names."""
+    counted = Counter()
+
+    def watch(owner, name):
+        action = getattr(owner, name)
+
+        def counting(self, *args, **kwargs):
+            rows = self._df if owner is DataFrameWriter else self
+            tables = re.findall(r"Relation \[(.*?)\] parquet", rows._jdf.queryExecution().optimizedPlan().toString())
+            counted.update(tuple(re.findall(r"(\w+)#", columns)) for columns in tables)
+            return action(self, *args, **kwargs)
+
+        monkeypatch.setattr(owner, name, counting)
+
+    watch(DataFrameWriter, "parquet")
+    watch(DataFrameWriter, "save")
+    watch(type(spark.range(0)), "collect")
+    return counted
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     if "TEST_DATA_DIR" not in os.environ:

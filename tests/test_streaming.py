@@ -13,7 +13,7 @@ from idloom.errors import LoadError
 from idloom.functions.frames import local_frame
 from idloom.jobs import streams
 from idloom.jobs.sql import expected_sql
-from idloom.schemas import LONG, schema
+from idloom.schemas import LONG, REGISTRY, schema
 from idloom.sources.merging import MergeRule
 from idloom.sources.registry import StoredRegistry
 from idloom.sources.stored_table import StoredTable, read_published
@@ -174,6 +174,25 @@ def test_links_are_added_moved_and_withdrawn_as_source_rows_change(spark, tmp_pa
     assert changes_after(20, registry_row(61, "x", 77), registry_row(60, "901", 60), late) == [("300", 6, 6)]
 
 
+def test_source_changes_merge_the_registry_once_per_batch(spark, as_on_a_cluster, scans, tmp_path):
+    lines = [(0, "f", as_bulk_line(registry_row(60, "900", 60)))]
+    data_dir = write_tables(tmp_path, registry=example.REGISTRY, feed=zip(["100", "900"]), bulk_lines=lines)
+    assert tuples(streams.stream_source_changes(spark, data_dir)) == Counter([("100", 1, 1), ("900", 60, 60)])
+    # The original rows and the upserted ones are scanned apart, and a merge reads them twice and three times.
+    for_first_links, for_touched_rows, for_one_merge = 1, 3, 5
+    assert scans[*REGISTRY.names, "line_id", "origin"] == for_first_links + for_touched_rows + for_one_merge
+
+
+def test_source_changes_with_nulls_and_repeated_rows(spark, tmp_path):
+    no_id = (5, None, *registry_row(5, "x", 4)[2:])
+    registry = [registry_row(1, "a", 1), *[registry_row(2, "b", 2)] * 2, registry_row(3, "c", None)]
+    registry += [registry_row(4, "d", 4), no_id, *[registry_row(6, "e", 6)] * 2, registry_row(7, "f", 7)]
+    # The missing and the empty line are made up for the test.
+    lines = [*[(0, "f", as_bulk_line(registry_row(6, "e", 66)))] * 2, (1, "f", None), (2, "f", "")]
+    data_dir = write_tables(tmp_path, registry=registry, feed=zip([*"aAbcdeff", "", None]), bulk_lines=lines)
+    assert tuples(streams.stream_source_changes(spark, data_dir)) == Counter([("a", 1, 1), ("A", 1, 1), ("e", 66, 6)])
+
+
 def test_a_stream_whose_progress_is_lost_stops_instead_of_skipping_input(spark, tmp_path, output_dir):
     data_dir = write_tables(tmp_path / "tables", feed_archive=[(1, date(2024, 1, 1), "a", None, datetime(2024, 1, 1))])
     streams.stream_feed_staging(spark, data_dir, output_dir=output_dir)
