@@ -7,7 +7,7 @@ from idloom.graph.components import smallest_connected
 from idloom.operators.hygiene import ROW_TO_KEEP
 from idloom.operators.matching import fold_ids
 from idloom.operators.similarity import held_ids, similar_sets
-from idloom.operators.skew import spread_join
+from idloom.operators.skew import join_counted, spread_join
 from idloom.schemas import REGISTRY
 from idloom.sources.workspace import freeing_scratch, materialize
 
@@ -45,7 +45,8 @@ def _duplicates(held: DataFrame) -> DataFrame:
         ], size="count(*)", first_hash="bit_xor(xxhash64(1, id))", second_hash="bit_xor(xxhash64(2, id))"
     )
     sets = materialize(sets.where("size > 1"))
-    firsts = spread_join(sets, aggregate(sets, contents, first="min(entity_key)"), contents)
+    repeated = aggregate(sets, contents, first="min(entity_key)", n_entities="count(*)").where("n_entities > 1")
+    firsts = join_counted(sets, repeated, contents, "n_entities")
     copies = materialize(firsts.where("entity_key <> first").select("entity_key", "first"))
-    similar = similar_sets(materialize(spread_join(held, copies, ["entity_key"], "left_anti")))
+    similar = similar_sets(held, sizes=sets.join(copies, "entity_key", "left_anti").select("entity_key", "size"))
     return stack(copies.toDF("a", "b"), similar.selectExpr("entity_a AS a", "entity_b AS b"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from idloom.functions.frames import aggregate, derive
 from idloom.operators.matching import fold_ids
-from idloom.operators.skew import join_small, spread_join
+from idloom.operators.skew import join_counted, join_small, spread_join
 from idloom.sources.workspace import materialize
 
 # Signatures of a `match_key` at the position `at`. A gap stands for any one character.
@@ -59,10 +59,15 @@ def similar_entities(rows: DataFrame, threshold: float = 0.5, min_shared: int =
     return similar_sets(materialize(held_ids(rows)), threshold, min_shared)
 
 
-def similar_sets(held: DataFrame, threshold: float = 0.5, min_shared: int = 2) -> DataFrame:
-    """All pairs of entities that share `min_shared` IDs and have a Jaccard `similarity` of at least `threshold`."""
+def similar_sets(
+    held: DataFrame, threshold: float = 0.5, min_shared: int = 2, sizes: DataFrame | None = None
+) -> DataFrame:
+    """All pairs of entities that share `min_shared` IDs and have a Jaccard `similarity` of at least `threshold`.
+
+    `sizes` has the number of IDs, `size`, of each `entity_key`, if that is known. Only those entities are compared.
+    """
     shared = shared_ids(held)
-    proposed = materialize(candidate_pairs(held, shared, threshold, min_shared))
+    proposed = materialize(candidate_pairs(held, shared, threshold, min_shared, sizes))
     offered = spread_join(shared.select("entity_key", "id"), proposed, ["entity_key"], like=shared)
     in_both = offered.join(shared.selectExpr("entity_key AS other_key", "id"), ["other_key", "id"])
     measured = aggregate(in_both, ["entity_key", "other_key", "size", "other_size"], n_shared="count(*)")
@@ -76,10 +81,13 @@ def similar_sets(held: DataFrame, threshold: float = 0.5, min_shared: int = 2) -
 
 def shared_ids(held: DataFrame) -> DataFrame:
     """The held IDs that have several `holders`."""
-    return materialize(spread_join(held, aggregate(held, ["id"], holders="count(*)").where("holders > 1"), ["id"]))
+    ids = aggregate(held, ["id"], holders="count(*)").where("holders > 1")
+    return materialize(join_counted(held, ids, ["id"], "holders"))
 
 
-def candidate_pairs(held: DataFrame, shared: DataFrame, threshold: float, min_shared: int) -> DataFrame:
+def candidate_pairs(
+    held: DataFrame, shared: DataFrame, threshold: float, min_shared: int, sizes: DataFrame | None = None
+) -> DataFrame:
     """The pairs of entities that have two of their rarest IDs in common, which all similar pairs do.
 
     This is prefix filtering with pairs as signatures (Wang et al., "Local similarity search for
@@ -88,7 +96,9 @@ def candidate_pairs(held: DataFrame, shared: DataFrame, threshold: float, min_sh
     of any g + 1 shared IDs, two fall into the same of g classes. Where one shared ID can be enough,
     there are no classes and each ID is a signature.
     """
-    slack = _slack(shared, aggregate(held, ["entity_key"], size="count(*)"), threshold, min_shared)
+    if sizes is None:
+        sizes = aggregate(held, ["entity_key"], size="count(*)")
+    slack = _slack(shared, sizes, threshold, min_shared)
     rare = spread_join(shared, slack.where("as_larger >= 0"), ["entity_key", "holders"])
     classes = aggregate(
         derive(rare, id_class="pmod(xxhash64(id), greatest(n_classes, 1))"),

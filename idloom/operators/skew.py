@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idloom.functions.frames import aggregate, derive
+from idloom.sources.workspace import materialize_measured
 
 # A key is hot from about this many rows on.
 HOT_ROWS = 10_000
@@ -53,6 +54,17 @@ def spread_join(
     return salted.join(copied, [*on, "salt"], how).drop("salt")
 
 
+def join_counted(rows: DataFrame, groups: DataFrame, on: Sequence[str], n_rows: str) -> DataFrame:
+    """`spread_join` with some `groups` of those very rows, whose column `n_rows` has counted them.
+
+    The counts tell which keys are hot, so the rows are not read once more to look for those.
+    """
+    groups, seen = materialize_measured(groups, most=f"coalesce(max({n_rows}), 0)")
+    if seen["most"] < HOT_ROWS:
+        return rows.join(groups, list(on))
+    return spread_join(rows, groups, on, like=repeat_rows(groups.where(f"{n_rows} >= {HOT_ROWS}"), n_rows))
+
+
 def join_small(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table that should not grow with the data, such as names, settings or a calendar.
 

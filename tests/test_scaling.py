@@ -11,7 +11,7 @@ from idloom.functions.frames import local_frame
 from idloom.jobs import linking
 from idloom.operators import bulk
 from idloom.operators.numbering import number_rows
-from idloom.operators.skew import join_small, leading, narrowed_to, repeat_rows, spread_join
+from idloom.operators.skew import join_counted, join_small, leading, narrowed_to, repeat_rows, spread_join
 from idloom.sources.workspace import materialize, materialize_counted
 from tests.support import frame, tuples
 
@@ -46,6 +46,16 @@ def test_spread_join_splits_a_hot_key(skewed):
     assert largest_share(spread_join(skewed, sizes, ["key"]).where("count = 2020")) < 0.5
 
 
+def test_join_counted_splits_a_hot_key_without_searching_the_rows(skewed, scans):
+    rows = materialize(skewed)
+    sizes = rows.groupBy("key").count()
+    joined = join_counted(rows, sizes, ["key"], "count")
+    assert scans["id", "key"] == 1
+    assert tuples(joined) == tuples(rows.join(sizes, "key"))
+    assert largest_share(joined.where("count = 2020")) < 0.5
+    assert join_counted(rows, sizes.where("count < 0"), ["key"], "count").isEmpty()
+
+
 def test_spread_join_refuses_to_keep_unmatched_lookup_rows(skewed):
     with pytest.raises(ValueError, match="full"):
         spread_join(skewed, skewed, ["key"], "full")

@@ -6,6 +6,7 @@ from itertools import combinations, product
 
 import pytest
 
+from idloom.functions.frames import local_frame
 from idloom.graph.duplicates import plan_merges
 from idloom.jobs import review, upkeep
 from idloom.operators.similarity import candidate_pairs, held_ids, shared_ids, similar_entities
@@ -83,6 +84,26 @@ def test_a_chain_of_duplicates_is_merged_in_the_copy(spark, tmp_path, output_dir
     assert tuples(read_published(spark, f"{output_dir}/registry_copy")) == Counter(expected)
 
 
+def test_merging_reads_the_held_ids_three_times(spark, as_on_a_cluster, scans):
+    """Once to sum up each entity, once to count the holders of each ID, and once to pick the shared IDs."""
+    placed = [(id_, entity) for entity, ids in {1: "ab", 2: "ab", 3: "abc", 4: "cd", 5: "a"}.items() for id_ in ids]
+    merges = plan_merges(frame(spark, "registry", [registry_row(key, *place) for key, place in enumerate(placed)]))
+    assert tuples(merges, "old_entity_key", "new_entity_key") == {(1, 1): 2, (2, 1): 2, (3, 1): 3}
+    assert scans["entity_key", "id"] == 3
+
+
+def test_merging_with_nulls_and_repeated_rows(spark):
+    """A missing ID counts towards the size of a set, but only exact copies share it."""
+    ids_of = {1: ["a", None], 2: ["A", None], 3: ["", "b"], 4: ["", "b", "c", None], None: ["", "b"]}
+    ids_of |= {5: ["d", "e"], 6: ["d", "e", "f", "g", None], 7: ["h"], 8: ["h"], 9: ["a", "i", None]}
+    rows = [(10 * (key or 0) + at, key, 1, id_, None) for key, ids in ids_of.items() for at, id_ in enumerate(ids)]
+    columns = "row_key bigint, entity_key bigint, namespace_key bigint, ext_id string, is_preferred int"
+    expected = [(10, 1, 1, 10), (20, 2, 1, 10), (30, 3, 3, 30), (31, 3, 3, 31)]
+    expected += [(40, 4, 3, 30), (41, 4, 3, 31), (42, 4, 3, 42)]
+    assert tuples(plan_merges(local_frame(spark, rows * 2, columns))) == Counter(expected * 2)
+    assert plan_merges(local_frame(spark, [], columns)).isEmpty()
+
+
 def test_a_marker_entered_50000_times_is_merged_without_listing_its_pairs(spark):
     columns = "id AS row_key", "id div 2 AS entity_key", "1L AS namespace_key", "string(id % 2) AS ext_id"
     merges = plan_merges(spark.range(100_000).selectExpr(*columns, "1 AS is_preferred"))
